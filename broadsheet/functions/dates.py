@@ -38,6 +38,11 @@ def day_of(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
+def day_text(time: Column | str) -> Column:
+    """``yyyy-MM-dd``, without the plus sign that Spark puts before a five-digit year."""
+    return F.ltrim(day_of(time).cast("string"), F.lit("+"))
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")
@@ -56,6 +61,4 @@ def hour_of(time: Column | str) -> Column:
 def iso_text(time: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffff``, always with six fraction digits."""
     second = F.extract(F.lit("second"), time).cast("string")
-    return F.format_string(
-        "%sT%02d:%02d:%s", day_of(time).cast("string"), F.hour(time), F.minute(time), F.lpad(second, 9, "0")
-    )
+    return F.format_string("%sT%02d:%02d:%s", day_text(time), F.hour(time), F.minute(time), F.lpad(second, 9, "0"))

@@ -1,24 +1,22 @@
 """The results of the plans, stated independently in DuckDB SQL over the snapshot's tables.
 
-Each file is named for its plan. ``${name}`` stands for the shared subquery in ``shared/name.sql``,
-and ``${name(argument)}`` for the shared expression there, applied to a column.
+Each file is named for its plan. Within a file, ``${name}`` stands for the query in ``name.sql``, here
+or in ``shared``, and ``${name(column)}`` for the expression there with the column as its ARGUMENT.
 """
 
 import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_REFERENCE = re.compile(r"\$\{(\w+)(?:\(([\w.]+)\))?\}")
+_INCLUSION = re.compile(r"\$\{(\w+)(?:\(([\w.]+)\))?\}")
 
 
 def statements() -> dict[str, str]:
     """Each plan's SQL by the plan's name, ready to run."""
-    return {path.stem: _expanded(path.read_text(encoding="utf-8")) for path in sorted(_FOLDER.glob("*.sql"))}
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
 
+    def expanded(name: str, argument: str | None = None) -> str:
+        text = texts[name].replace("ARGUMENT", argument or "")
+        return _INCLUSION.sub(lambda match: f"(\n{expanded(*match.groups())})", text)
 
-def _expanded(text: str) -> str:
-    def shared(match: re.Match) -> str:
-        body = (_FOLDER / "shared" / f"{match[1]}.sql").read_text(encoding="utf-8")
-        return f"(\n{_expanded(body.replace('ARGUMENT', match[2] or ''))})"
-
-    return _REFERENCE.sub(shared, text)
+    return {path.stem: expanded(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}

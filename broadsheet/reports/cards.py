@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.dates import day_of
+from broadsheet.functions.dates import day_of, day_text
 from broadsheet.jobs.models import stage
 from broadsheet.operators.joins import union_all
 from broadsheet.operators.pick import top_n
@@ -46,7 +46,7 @@ def dashboard(gold: DataFrame) -> DataFrame:
         "by_category": (by_category(gold), F.col("category")),
         "by_source": (by_source(gold), F.col("source")),
         "top_authors": (top_authors(gold), F.col("author")),
-        "over_time": (daily_volume(gold), F.col("article_date")),
+        "over_time": (daily_volume(gold), day_text("article_date")),
         "latest_articles": (latest_articles(gold).withColumn("article_count", F.lit(1)), F.col("id")),
     }
     return union_all(
@@ -59,7 +59,7 @@ def gap_to_marts(gold: DataFrame) -> DataFrame:
     """The sources, categories and days for which a card shows another count than the mart does."""
 
     def labels(rows: DataFrame, time: str, on_card: bool) -> DataFrame:
-        dimensions = rows.select("source", "category", day_of(time).cast("string").alias("day"))
+        dimensions = rows.select("source", "category", day_text(time).alias("day"))
         return dimensions.unpivot([], None, "dimension", "label").withColumn("on_card", F.lit(on_card))
 
     in_marts = labels(stage(gold), "published_at", False).where((F.col("dimension") != "day") | F.isnotnull("label"))

@@ -16,6 +16,8 @@ from broadsheet.sources.table import Table
 class Lake:
     """Holds no state of its own: each method opens the latest version of what is stored under ``root``."""
 
+    RESTORABLE = ("bronze_objects", "silver_articles", "articles_gold", "offset_commits")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(Location(spark, root))
