@@ -5,8 +5,7 @@ readers run as Arrow functions.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import partial
 from html import unescape
 from html.entities import html5
@@ -30,6 +29,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _ATTRIBUTES = r"""(?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )? )*+"""
+# Splitting at this gives five items per match: the text before it, then its four groups.
 _MARKUP = re.compile(
     rf"""<(?:
         (script|style) (?=[\s/>]) {_ATTRIBUTES} (?<!/)> (?: .*? </\1 (?=[\s/>]) [^>]*+ >? | .*+ )
@@ -77,69 +77,75 @@ def _decoded(text: str) -> str:
     return _ENTITY.sub(_entity_text, text) if "&" in text else text
 
 
-def _pieces(html: str) -> Iterator[tuple[str, str | None, str | None]]:
-    """Each run of text outside templates, with the name and attributes of the tag that ends it, if any."""
+def _split(html: str) -> tuple[list[str], list[str], list[str | None]]:
+    """The runs of text outside templates, and the name and attributes of the tag that ends each, if one does."""
     parts = _MARKUP.split(html)
     if len(parts) > 1 and parts[-2]:
         # A tag that never ends is prose, such as "a <b".
         parts[-6:] = [f"{parts[-6]}<{parts[-2]}"]
-    templates = 0
-    for text, tag, attributes in zip(parts[::5], parts[2::5] + [None], parts[3::5] + [None]):
-        tag = tag and tag.lower()
-        if tag == "template" and not attributes.endswith("/"):
-            if not templates:
-                yield text, None, None
-            templates += 1
-        elif not templates:
-            yield text, tag, attributes
-        elif tag == "/template":
-            templates -= 1
+    texts, attributes = parts[::5], [*parts[3::5], None]
+    tags = [tag.lower() if tag else "" for tag in parts[2::5]] + [""]
+    if "template" in tags:
+        depth = 0
+        for at in range(tags.index("template"), len(tags)):
+            if depth:
+                texts[at] = ""
+            if tags[at] == "template" and not attributes[at].endswith("/"):
+                depth += 1
+            elif tags[at] == "/template" and depth:
+                depth -= 1
+            if depth:
+                tags[at] = ""
+    return texts, tags, attributes
 
 
 def _visible_text(html: str | None) -> str:
     if html and "<" in html:
-        html = " ".join([text for text, _, _ in _pieces(html)])
+        html = " ".join(_split(html)[0])
     return " ".join(_decoded(html or "").split())
 
 
 def _rules_met(tag: str, attributes: str) -> list[str]:
     rules = [tag] if tag in STORY_ELEMENTS else []
-    if "-" in attributes or "&" in attributes:
+    if attributes and _STORY_CLASS.search(_decoded(attributes)):
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         rules += _STORY_CLASS.findall(_decoded(values.get("class", "")))
     return rules
 
 
 def _outline(html: str, nest_paragraphs: bool) -> tuple[list[str], list[list], dict[str, list]]:
-    """The text runs of a page, its paragraphs as spans of runs, and each rule's block as a span of paragraphs."""
+    """The text runs of a page, its paragraphs as spans of runs, and each rule's block as a span of paragraphs.
+
+    A span is ``[start, end]``, and its end stays None while the element is open.
+    """
     runs, paragraphs, blocks = [], [], {}
-    stack, open_tags = [], Counter()
-    for text, tag, attributes in _pieces(html):
-        if text and open_tags["p"]:
+    stack, open_count = [], defaultdict(int)
+    for text, tag, attributes in zip(*_split(html)):
+        if text and open_count["p"]:
             runs.append(_decoded(text).strip())
-        if not tag:
-            continue
-        if tag[0] != "/":
-            if tag == "p" and open_tags["p"] and not nest_paragraphs:
-                paragraphs[-1][1], open_tags["p"] = len(runs), 0
-            paragraph = [len(runs), None]
+        if tag and tag[0] != "/":
+            own_runs = [len(runs), None]
+            is_flat_paragraph = tag == "p" and not nest_paragraphs
+            if is_flat_paragraph and open_count["p"]:
+                paragraphs[-1][1], open_count["p"] = len(runs), 0
             if tag == "p":
-                paragraphs.append(paragraph)
-            block = [len(paragraphs), None if nest_paragraphs or tag != "p" else 0]
+                paragraphs.append(own_runs)
+            own_paragraphs = [0, 0] if is_flat_paragraph else [len(paragraphs), None]
             for rule in _rules_met(tag, attributes):
-                blocks.setdefault(rule, block)
-            stack.append((tag, paragraph, block))
-            open_tags[tag] += 1
+                blocks.setdefault(rule, own_paragraphs)
+            stack.append((tag, own_runs, own_paragraphs))
+            open_count[tag] += 1
             if tag not in _VOID and not attributes.endswith("/"):
                 continue
-        closing = tag.lstrip("/")
-        while open_tags[closing]:
-            name, paragraph, block = stack.pop()
-            if paragraph[1] is None:
-                paragraph[1], block[1] = len(runs), len(paragraphs)
-                open_tags[name] -= 1
-                if name == closing:
-                    break
+        # An end tag closes the innermost open element of its name, and all that was left open inside.
+        closing, closed = tag.lstrip("/"), None
+        while open_count[closing] and closed != closing:
+            name, own_runs, own_paragraphs = stack.pop()
+            if own_paragraphs[1] is None:
+                own_paragraphs[1] = len(paragraphs)
+            if own_runs[1] is None:
+                own_runs[1], closed = len(runs), name
+                open_count[name] -= 1
     return runs, paragraphs, blocks
 
 

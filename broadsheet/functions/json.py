@@ -10,13 +10,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from broadsheet.functions.evaluation import let
 from broadsheet.schemas import TEXT
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_SPACE = " \t\r\n"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_START = {"#": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -52,18 +53,14 @@ def member_types(array_text: Column) -> Column:
     """For each object of a well-formed array, its members as ``(field, json_type)``."""
 
     def describe(member: Column) -> Column:
-        sql_type = F.substring_index(F.schema_of_variant(member["value"]), "<", 1)
-        json_type = (
-            F.when(member["value"].isNull() | F.is_variant_null(member["value"]), "null")
-            .when(sql_type == "STRING", "string")
-            .when(sql_type == "BOOLEAN", "boolean")
-            .when(sql_type == "ARRAY", "array")
-            .when(sql_type == "OBJECT", "object")
-            .otherwise("number")
-        )
-        return F.struct(member["key"].alias("field"), json_type.alias("json_type"))
-
-    objects = F.from_json(array_text, ArrayType(MapType(TEXT, VariantType())))
+        json_type = F.when(member["value"].isNull(), "null")
+        for start, name in _TYPE_BY_START.items():
+            json_type = json_type.when(member["value"].startswith(start), name)
+        field = F.substr(member["key"], F.lit(2))
+        return F.struct(field.alias("field"), json_type.otherwise("number").alias("json_type"))
+
+    # Read as text, "7" and 7 look alike. With a mark before every string, the first character tells the type.
+    objects = member_texts(F.regexp_replace(array_text, _JSON_STRING, '"#$1"'))
     return F.transform(objects, lambda members: F.transform(last_of_each_key(F.map_entries(members)), describe))
 
 
@@ -80,9 +77,8 @@ def last_of_each_key(entries: Column) -> Column:
 
 def add_members(object_text: Column, **members: Column) -> Column:
     """A well-formed object with further members at its end; its own text stays as it is."""
-    trimmed = F.rtrim(object_text, F.lit(_JSON_SPACE))
-    unclosed = F.left(trimmed, F.length(trimmed) - 1)
-    is_empty = F.rtrim(unclosed, F.lit(_JSON_SPACE)).endswith("{")
+    unclosed = F.regexp_extract(object_text, r"(?s)\A(.*)\}", 1)
+    is_empty = object_text.rlike(r"\A\s*\{\s*\}")
     added = F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]))
     return F.concat(unclosed, F.when(is_empty, "").otherwise(","), F.substr(added, F.lit(2)))
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import day_of
 from broadsheet.functions.html import html_to_text
+from broadsheet.operators.joins import union_all
 from broadsheet.schemas import TEXT, schema_of
 from broadsheet.session import materialize
 from broadsheet.sources import bronze
 from broadsheet.sources.lake import Lake
+from broadsheet.sources.objects import Listing
 from broadsheet.sources.table import Table, retry_on_conflict
 
 log = logging.getLogger(__name__)
@@ -31,9 +33,8 @@ class Archiving:
 
 def cleaned_records(parsed: DataFrame, prefix: str = bronze.PENDING) -> DataFrame:
     """The Silver rows for parsed Bronze files whose keys start with ``prefix``. Nothing is dropped or checked."""
-    return bronze.records_of(parsed, with_extra=True).transform(with_clean_content).withColumn(
-        "object_key", bronze.silver_key("object_key", prefix)
-    )
+    renamed = parsed.withColumn("object_key", bronze.silver_key("object_key", prefix))
+    return with_clean_content(bronze.records_of(renamed, with_extra=True))
 
 
 def with_clean_content(records: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def with_clean_content(records: DataFrame) -> DataFrame:
 def clean_bronze(lake: Lake) -> Archiving:
     """Clean all pending files into Silver and archive them. Unreadable ones stay and are reported."""
     pending = lake.bronze.list(bronze.PENDING)
-    if pending.isEmpty():
+    if not pending.tasks:
         log.info("No Bronze file is pending.")
         return Archiving(archived=0, unreadable=0)
     write_silver(lake, pending)
@@ -58,21 +59,23 @@ def clean_bronze(lake: Lake) -> Archiving:
 
 
 @retry_on_conflict
-def write_silver(lake: Lake, pending: DataFrame) -> Table:
+def write_silver(lake: Lake, pending: Listing) -> Table:
     """Add the listed files to Silver in one commit. Those that it has already are not even opened."""
     silver = lake.silver()
-    new = with_silver_status(pending, silver.read()).where(~F.col("in_silver"))
+    new = pending.narrowed_to(with_silver_status(pending.files, silver.read()).where("NOT in_silver"))
     return silver.append(cleaned_records(bronze.parse_files(lake.bronze.read(new))))
 
 
-def archive_handled(lake: Lake, pending: DataFrame) -> Archiving:
+def archive_handled(lake: Lake, pending: Listing) -> Archiving:
     """Archive the listed files that Silver has or that hold no record, and report the unreadable ones."""
-    files = with_silver_status(pending, lake.silver().read())
-    rest = record_counts(lake.bronze.read(files.where(~F.col("in_silver"))))
-    handled = files.where("in_silver").select("path").union(rest.where(F.col("records") == 0).select("path"))
+    files = with_silver_status(pending.files, lake.silver().read())
+    others = _record_counts(lake, pending.narrowed_to(files.where("NOT in_silver")))
+    # The verdicts are stored before any file moves, because a moved file could not be judged again.
+    verdicts = materialize(union_all([files.where("in_silver"), others]), "verdicts")
+    handled = pending.narrowed_to(verdicts.where("in_silver OR records = 0"))
     archived = lake.bronze.move(handled, bronze.ARCHIVED, bronze.DISPLACED)
     log.info("Archived %d Bronze files.", archived)
-    return Archiving(archived, report_unreadable(lake, rest))
+    return Archiving(archived, _report_unreadable(lake, verdicts.where("in_silver IS NULL")))
 
 
 def with_silver_status(files: DataFrame, silver: DataFrame) -> DataFrame:
@@ -82,32 +85,17 @@ def with_silver_status(files: DataFrame, silver: DataFrame) -> DataFrame:
     return files.withColumn("silver_key", key).join(known, "silver_key", "left").fillna({"in_silver": False})
 
 
-def record_counts(files: DataFrame) -> DataFrame:
-    """Store how many ``records`` each file holds, null if it is unreadable, so that the files may then move."""
-    counts = bronze.parse_files(files).select("object_key", "path", F.array_size("records").alias("records"))
-    return materialize(counts, "record-counts")
-
-
 def unreadable_files(lake: Lake) -> Table:
     """Every Bronze file that a run has found unreadable."""
     return lake.table("unreadable_files", schema_of(object_key=TEXT, path=TEXT))
 
 
-@retry_on_conflict
-def report_unreadable(lake: Lake, counts: DataFrame) -> int:
-    unreadable = counts.where(F.isnull("records"))
-    if found := unreadable.count():
-        report = unreadable_files(lake)
-        report.append(unreadable.join(report.read(), "object_key", "left_anti"))
-        log.warning("%d Bronze files are unreadable and stay where they are; see %s.", found, report.path)
-    return found
-
-
 def read_bronze(lake: Lake) -> DataFrame:
     """The records of all readable Bronze files, pending and archived. The other files are reported."""
-    files = lake.bronze.read(lake.bronze.list())
-    report_unreadable(lake, record_counts(files))
-    return bronze.records_of(bronze.parse_files(files)).withColumn("run_kind", bronze.run_kind("object_key"))
+    listing = lake.bronze.list()
+    _report_unreadable(lake, materialize(_record_counts(lake, listing), "verdicts"))
+    records = bronze.records_of(bronze.parse_files(lake.bronze.read(listing)))
+    return records.withColumn("run_kind", bronze.run_kind("object_key"))
 
 
 @retry_on_conflict
@@ -118,7 +106,7 @@ def rebuild_from_archive(lake: Lake) -> DataFrame:
     """
     prefix = bronze.ARCHIVED + bronze.PENDING
     parsed = bronze.parse_files(lake.bronze.read(lake.bronze.list(prefix)))
-    emptied = parsed.where(F.array_size("records") == 0).withColumn("object_key", bronze.silver_key("object_key", prefix))
+    emptied = parsed.where("array_size(records) = 0").withColumn("object_key", bronze.silver_key("object_key", prefix))
     before = lake.silver()
     after = before.upsert(cleaned_records(parsed, prefix), ["object_key"], erase=emptied)
 
@@ -140,3 +128,19 @@ def compact_by_day(lake: Lake) -> Table:
     """
     rows = lake.silver().read().withColumn("processed_day", day_of("processed_at"))
     return lake.table("silver_by_day").replace(rows.hint("rebalance", "processed_day"), partition_by=["processed_day"])
+
+
+def _record_counts(lake: Lake, listing: Listing) -> DataFrame:
+    """How many ``records`` each file holds; null if it is unreadable."""
+    parsed = bronze.parse_files(lake.bronze.read(listing))
+    return parsed.select("object_key", "path", F.array_size("records").alias("records"))
+
+
+@retry_on_conflict
+def _report_unreadable(lake: Lake, counts: DataFrame) -> int:
+    unreadable = counts.where(F.isnull("records"))
+    if found := unreadable.count():
+        report = unreadable_files(lake)
+        report.append(unreadable.join(report.read(), "object_key", "left_anti"))
+        log.warning("%d Bronze files are unreadable and stay where they are; see %s.", found, report.path)
+    return found

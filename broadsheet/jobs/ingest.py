@@ -38,7 +38,11 @@ class Downloads:
     def new_fetches(self, run_kind: str, done: Table) -> DataFrame:
         """The downloads of the runs of one kind whose ``run_id`` is not in ``done``."""
         fetches = self.fetches.where(F.col("run_kind") == run_kind)
-        return fetches.join(done.read().select("run_id").distinct(), "run_id", "left_anti")
+        if done.version == 0:
+            return fetches
+        # Once stored, the new ids have a known size, so Spark can broadcast them and need not shuffle any feed.
+        new_runs = fetches.select("run_id").distinct().join(done.read(), "run_id", "left_anti")
+        return fetches.join(materialize(new_runs, "new-runs"), "run_id", "left_semi")
 
 
 @retry_on_conflict
@@ -62,8 +66,7 @@ def land_batch_runs(lake: Lake, downloads: Downloads, per_feed: int = ITEMS_PER_
 
 def landed_articles(lake: Lake) -> DataFrame:
     """The records of the batch runs that wait in Bronze, with their ``run_id`` and their ``pos`` in the run."""
-    listing = lake.bronze.list(bronze.PENDING).where(F.col("object_key").rlike(_RUN_FILE_PARTS))
-    records = bronze.records_of(bronze.parse_files(lake.bronze.read(listing)))
+    records = bronze.pending_records(lake.bronze).where(F.col("object_key").rlike(_RUN_FILE_PARTS))
     run_id, part = (F.regexp_extract("object_key", _RUN_FILE_PARTS, group).cast("long") for group in (1, 2))
     pos = (part * bronze.RECORDS_PER_FILE + F.col("pos")).cast("int")
     return records.select(run_id.alias("run_id"), pos.alias("pos"), *ARTICLE.names)

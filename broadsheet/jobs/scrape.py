@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import iso_text
 from broadsheet.functions.feeds import ITEM_FIELDS, parse_feed
 from broadsheet.functions.html import main_text
-from broadsheet.operators.joins import lookup
+from broadsheet.operators.joins import broadcast_if_small, lookup
 from broadsheet.operators.ordered import integer_block, running_total
 from broadsheet.operators.pick import first_n, keep_last
 from broadsheet.session import materialize
@@ -79,7 +79,7 @@ def with_content(items: DataFrame, texts: DataFrame) -> DataFrame:
 
 def listed(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     """The downloads of listed feeds, with the feed's ``list_position``."""
-    return fetches.join(sources.select("source", "list_position"), "source")
+    return fetches.join(broadcast_if_small(sources.select("source", "list_position")), "source")
 
 
 def within_quota(items: DataFrame, quota: int) -> DataFrame:

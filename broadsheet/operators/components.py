@@ -3,31 +3,38 @@
 In each step every node joins the node of lowest random rank among itself and its neighbours, and
 the edges are renamed to match (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via
 local contractions", 2018). The graph loses a constant share of its nodes per step, so even one
-long chain needs only logarithmically many steps, each cheaper than the last.
+long chain needs only logarithmically many steps, each cheaper than the last. As in the paper, a
+remainder that has been counted and found small is finished by union-find.
 
 All joins are between stored tables, the case in which adaptive execution splits a hub's partition.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.session import materialize
 
+# So few edges take one task a fraction of a second, less than a further distributed step would.
+SMALL_REMAINDER = 100_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """``(node, component)`` for the nodes that the undirected ``edges (a, b)`` tie to another node.
 
     ``component`` is one of the component's nodes.
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     steps = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while edges.count() > small_remainder:
         steps.append(_leaders(edges, seed=len(steps)))
         for end in ("a", "b"):
             edges = edges.join(steps[-1].withColumnRenamed("node", end), end).drop(end)
             edges = edges.withColumnRenamed("component", end)
         edges = _simplified(edges)
+    labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
 
     # From the smallest graph back to the original one, so that the large table is joined only once.
     for leaders in reversed(steps):
@@ -37,11 +44,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(proper.distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")), "leaders")
+
+
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An edge from each node to the least node of its component, whatever order the edges come in."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted([root(a), root(b)])
+            parent[high] = low
+    if parent:
+        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)

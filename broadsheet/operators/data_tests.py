@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import union_all
+from broadsheet.operators.joins import broadcast_if_small, union_all
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,8 +18,15 @@ class DataTest:
     kind: str
     accepted: DataFrame | None = None
 
-    def names(self) -> list[Column]:
-        return [F.lit(self.column).alias("column_name"), F.lit(self.kind).alias("test")]
+    def finding(self, condition: str = "true") -> Column:
+        """``(column_name, test, failing_value)`` for a row whose column meets the SQL ``condition``; else null."""
+        fields = f"'{self.column}' AS column_name, '{self.kind}' AS test, string(`{self.column}`) AS failing_value"
+        return F.expr(f"CASE WHEN {condition} THEN struct({fields}) END")
+
+    @property
+    def applies(self) -> str:
+        """The SQL condition for the rows that can fail this test."""
+        return f"`{self.column}` IS NULL" if self.kind == "not_null" else f"`{self.column}` IS NOT NULL"
 
 
 def not_null(*columns: str) -> list[DataTest]:
@@ -37,24 +44,14 @@ def accepted_values(column: str, accepted: DataFrame) -> list[DataTest]:
 
 def failing_values(rows: DataFrame, tests: Sequence[DataTest], **evidence: Column) -> DataFrame:
     """``(column_name, test, failing_value, records)`` per value that fails, with the aggregates ``evidence``."""
-
-    def suspect(test: DataTest) -> Column:
-        value = F.col(test.column)
-        applies = value.isNull() if test.kind == "not_null" else value.isNotNull()
-        return F.when(applies, F.struct(*test.names(), value.cast("string").alias("failing_value")))
-
     keys = ["column_name", "test", "failing_value"]
     counted = (
-        _one_row_each(rows, [suspect(test) for test in tests])
+        _one_row_each(rows, [test.finding(test.applies) for test in tests])
         .groupBy(keys)
         .agg(F.count("*").alias("records"), *[column.alias(name) for name, column in evidence.items()])
-        .where((F.col("test") != "unique") | (F.col("records") > 1))
+        .where("test != 'unique' OR records > 1")
     )
-    allowed = [
-        test.accepted.select(*test.names(), F.col(test.column).cast("string").alias("failing_value"))
-        for test in tests
-        if test.accepted is not None
-    ]
+    allowed = [_one_row_each(test.accepted, [test.finding()]) for test in tests if test.accepted is not None]
     return counted.join(union_all(allowed), keys, "left_anti") if allowed else counted
 
 
@@ -65,26 +62,24 @@ def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """
     marked, failures = rows, []
     for number, test in enumerate(tests):
-        value, match = F.col(test.column), f"_accepted_{number}"
         if test.kind == "not_null":
-            failures.append(F.when(value.isNull(), F.struct(*test.names())))
+            failures.append(test.finding(test.applies))
         elif test.kind == "accepted_values":
-            marked = marked.join(test.accepted.toDF(match), value == F.col(match), "left")
-            failures.append(F.when(value.isNotNull() & F.isnull(match), F.struct(*test.names())))
+            match = f"_accepted_{number}"
+            accepted = broadcast_if_small(test.accepted.toDF(match))
+            marked = marked.join(accepted, F.col(test.column) == F.col(match), "left")
+            failures.append(test.finding(f"{test.applies} AND {match} IS NULL"))
     return _one_row_each(marked, failures).select(*rows.columns, "column_name", "test")
 
 
 def outcomes(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """``(column_name, test, failures, passed)`` per test. Failures are rows for not_null, else values."""
-    weight = F.when(F.col("test") == "not_null", F.col("records")).otherwise(1)
-    found = failing_values(rows, tests).select("column_name", "test", weight.alias("failures"))
-    declared = rows.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.array(*[F.struct(*test.names(), F.lit(0).alias("failures")) for test in tests]))
-    )
-    totals = found.unionByName(declared).groupBy("column_name", "test").agg(F.sum("failures").alias("failures"))
+    found = failing_values(rows, tests).selectExpr("column_name", "test", "if(test = 'not_null', records, 1) failures")
+    declared = rows.sparkSession.sql("VALUES " + ", ".join(f"('{test.column}', '{test.kind}', 0)" for test in tests))
+    totals = found.union(declared).groupBy("column_name", "test").agg(F.sum("failures").alias("failures"))
     return totals.withColumn("passed", F.col("failures") == 0)
 
 
 def _one_row_each(rows: DataFrame, findings: list[Column]) -> DataFrame:
     exploded = rows.withColumn("_finding", F.explode(F.array(*findings)))
-    return exploded.where(F.isnotnull("_finding")).select(*rows.columns, "_finding.*")
+    return exploded.where(F.isnotnull("_finding")).select("*", "_finding.*").drop("_finding")

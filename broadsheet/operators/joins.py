@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_BYTES = 16 << 20
 # A key with more rows than this is cut into pieces of about this size.
 ROWS_PER_PIECE = 100_000
 # The bound on the broadcast list of hot keys. A key beyond it holds under 0.1% of the rows and is joined uncut.
@@ -17,6 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcasting if they fit. Otherwise a join with them shuffles."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= most_bytes else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

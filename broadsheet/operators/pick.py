@@ -41,21 +41,11 @@ def first_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, place: s
 
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` of all rows, with their ``place`` from 1 as the first column."""
+    # The window sees only the n rows that the limit leaves, in one partition.
     place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
     return rows.orderBy(*order).limit(n).coalesce(1).select(place.alias("place"), "*")
 
 
-def first_of_new_keys(incoming: DataFrame, existing: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """What an insert that skips known keys adds: the first incoming row of each key that ``existing`` lacks.
-
-    The existing keys are first narrowed to those that arrive. When the load is small enough for
-    Spark to broadcast, the table is therefore only scanned and never shuffled.
-    """
-    keys = list(keys)
-    known = existing.select(keys).join(incoming.select(keys).distinct(), keys, "left_semi")
-    return keep_first(incoming, keys, order).join(known, keys, "left_anti").select(incoming.columns)
-
-
 def _keep(choose, rows: DataFrame, keys: Sequence[str], order: Order, totals: dict[str, Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     aggregates = [total.alias(name) for name, total in totals.items()]

@@ -44,9 +44,10 @@ def bronze_to_silver_restart(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = Lake.sandbox(Snapshot(spark, folder), "bronze_objects", "silver_articles")
     pending = lake.bronze.list(bronze.PENDING)
-    clean.write_silver(lake, pending.where(F.col("object_key").startswith(f"{bronze.PENDING}batch_")))
+    batch_files = pending.files.where(F.col("object_key").startswith(f"{bronze.PENDING}batch_"))
+    clean.write_silver(lake, pending.narrowed_to(batch_files))
     clean.clean_bronze(Lake(spark, lake.root))
-    return layers.trace_files(lake, pending, silver_records=lake.silver().read())
+    return layers.trace_files(lake, pending.files, silver_records=lake.silver().read())
 
 
 def silver_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:

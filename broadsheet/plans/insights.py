@@ -85,18 +85,28 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested category for every article. The accuracy on held-out articles is logged."""
-    predictions = subjects.predict_categories(stage(Snapshot(spark, folder).spread("articles_gold")))
+    predictions = subjects.predict_categories(_texts(spark, folder))
     for overall in subjects.held_out_accuracy(predictions).where("label IS NULL").collect():
         log.info("Held-out accuracy is %.3f on %d articles.", overall.accuracy, overall.articles)
     return predictions
 
 
+def category_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the suggested categories can be trusted: the held-out accuracy per category and overall."""
+    return subjects.held_out_accuracy(subjects.predict_categories(_texts(spark, folder)))
+
+
 def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every article in one of twelve topics. Each topic's size and most telling words are logged."""
-    clustered = subjects.cluster_topics(stage(Snapshot(spark, folder).spread("articles_gold")))
-    for found in sorted(subjects.describe_topics(clustered).collect()):
-        log.info("Topic %d has %d articles: %s", *found)
-    return clustered.select("article_id", "category", "cluster")
+    topics = subjects.cluster_topics(_texts(spark, folder))
+    for description in sorted(topics.descriptions.collect()):
+        log.info("Topic %d has %d articles: %s", *description)
+    return topics.articles
+
+
+def topic_cluster_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and the most telling words of each of the twelve topics."""
+    return subjects.cluster_topics(_texts(spark, folder)).descriptions
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +115,7 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return stage(_gold(spark, folder))
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return stage(Snapshot(spark, folder).spread("articles_gold"))

@@ -60,7 +60,7 @@ def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
     run_together(spark, [daily, hourly])
     return trace_files(
         lake,
-        pending,
+        pending.files,
         silver_records=lake.silver().read(),
         gold_rows=lake.gold().read(),
         quarantined=lake.quarantine().read(),

@@ -37,14 +37,14 @@ def topic_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the topic from its start into Bronze, and read the records back."""
     lake, messages = _lake_and_topic(spark, folder)
     consumers.drain_to_bronze(lake, messages)
-    return _pending_records(lake).select(*LOG_PLACE.names, *ARTICLE.names)
+    return bronze.pending_records(lake.bronze).select(*LOG_PLACE.names, *ARTICLE.names)
 
 
 def topic_resume_from_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Land in Bronze what the Bronze writer's consumer group has not read yet, and read the records back."""
     lake, messages = _lake_and_topic(spark, folder, "offset_commits")
     consumers.resume_from_commits(lake, messages)
-    return _pending_records(lake).select(*LOG_PLACE.names, "id", "title", "source")
+    return bronze.pending_records(lake.bronze).select(*LOG_PLACE.names, "id", "title", "source")
 
 
 def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,10 +115,6 @@ def _lake_and_topic(spark: SparkSession, folder: str, *layers: str) -> tuple[Lak
     return Lake.sandbox(snapshot, *layers), snapshot.stream("topic_messages")
 
 
-def _pending_records(lake: Lake) -> DataFrame:
-    return bronze.records_of(bronze.parse_files(lake.bronze.read(lake.bronze.list(bronze.PENDING))))
-
-
 def _in_waves(rows: DataFrame, arrival: Column, waves: int) -> Iterator[DataFrame]:
     """All of ``rows``, in consecutive parts of about equal size by the number ``arrival``."""
     rows = rows.withColumn("_arrival", arrival.cast("double"))

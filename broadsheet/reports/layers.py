@@ -45,7 +45,7 @@ def cleaning_plan(files: DataFrame, silver: DataFrame) -> DataFrame:
 
 def trace_files(lake: Lake, files: DataFrame, **layers: DataFrame) -> DataFrame:
     """Where each of the once pending ``files`` lies now, and how many of its records each of ``layers`` holds."""
-    stored = lake.bronze.list().select(F.col("object_key").alias("final_key"))
+    stored = lake.bronze.list().files.select(F.col("object_key").alias("final_key"))
     original = F.regexp_replace("final_key", f"^{bronze.ARCHIVED}", "")
     # A file that is both pending and archived has not been handled, and its pending key sorts last.
     places = stored.groupBy(original.alias("object_key")).agg(F.max("final_key").alias("final_key"))

@@ -5,6 +5,7 @@ Words are hashed into a fixed number of features, so the size of the models does
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
@@ -33,13 +34,16 @@ TOPICS = 12
 # A word must occur in this many texts to say anything about a topic.
 MIN_TEXTS_PER_WORD = 5
 TEXTS_PER_TASK = 100_000
+MIN_TASKS = 16
 WORDS_PER_TOPIC = 10
 
 
-def words() -> Column:
-    """The distinct lower-cased words of an article's title and content."""
-    text = F.lower(F.concat_ws(" ", "title", "content"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
+@dataclass(frozen=True)
+class Topics:
+    """Each article's ``cluster``, and each cluster's number of ``articles`` and most telling ``words``."""
+
+    articles: DataFrame
+    descriptions: DataFrame
 
 
 def predict_categories(staged: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def predict_categories(staged: DataFrame) -> DataFrame:
         .when(F.lit(len({end for row in classes for end in (row.lowest, row.highest)}) == 1), 1)
         .otherwise(F.pmod("group", F.lit(FOLDS)))
     )
-    features = _with_word_features(articles.withColumns({"words": words(), "fold": fold}), "features")
+    features = _with_word_features(articles.select("article_id", "category", _text(), fold.alias("fold")), "features")
     with cached(features.select("article_id", "category", "fold", "features")) as features:
         learnable = features.where(F.col("category").isin([row.category for row in classes]))
         taught = learnable.select("fold", "category").distinct().collect()
@@ -90,32 +94,34 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_topics(staged: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFrame:
-    """Add each article's ``words`` and its ``cluster``, found by spherical k-means on their IDF weights.
+def cluster_topics(staged: DataFrame, topics: int = TOPICS, seed: int = 1) -> Topics:
+    """Group articles by spherical k-means on the IDF weights of their words.
 
     Copies of a text are learned from once. The texts are laid out by their content alone, so the
     grouping does not depend on how the input happens to be split or ordered.
     """
-    # The empty word is in every text and no weight is quite zero: a vector of length zero has no direction.
-    articles = staged.withColumn("words", F.array_append(words(), ""))
-    count = staged.count()
-    if count == 0:
-        return articles.withColumn("cluster", F.lit(0))
-    tasks = max(topics, math.ceil(count / TEXTS_PER_TASK))
-    texts = articles.select("words").repartition(tasks, "words").distinct().sortWithinPartitions(F.xxhash64("words"))
-    with cached(_with_word_features(texts, "present").select("present")) as training:
-        rarity = IDF(inputCol="present", outputCol="weighted", minDocFreq=MIN_TEXTS_PER_WORD).fit(training).idf
-        weigh = ElementwiseProduct(
-            scalingVec=Vectors.dense(rarity.toArray() + 1e-6), inputCol="present", outputCol="features"
-        )
-        k_means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="cluster")
-        model = k_means.fit(weigh.transform(training))
-    return model.transform(weigh.transform(_with_word_features(articles, "present"))).drop("present", "features")
-
-
-def describe_topics(clustered: DataFrame, n: int = WORDS_PER_TOPIC) -> DataFrame:
-    """Each cluster's size and its ``n`` most telling words: those frequent in it and rare outside."""
-    counts = clustered.select("cluster", F.explode("words").alias("word")).groupBy("cluster", "word").count()
+    articles = staged.select("article_id", "category", _text())
+    clustered = _with_word_features(articles, "present")
+    if count := articles.count():
+        tasks = max(MIN_TASKS, math.ceil(count / TEXTS_PER_TASK))
+        texts = articles.select("text").distinct().repartition(tasks, F.xxhash64("text")).sortWithinPartitions("text")
+        with cached(_with_word_features(texts, "present").select("present")) as training:
+            rarity = IDF(inputCol="present", outputCol="weighted", minDocFreq=MIN_TEXTS_PER_WORD).fit(training).idf
+            # No weight is quite zero, because a vector of length zero has no direction.
+            weights = Vectors.dense(rarity.toArray() + 1e-6)
+            weigh = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+            k_means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="cluster")
+            clustered = k_means.fit(weigh.transform(training)).transform(weigh.transform(clustered))
+    else:
+        clustered = clustered.withColumn("cluster", F.lit(0))
+    with cached(clustered.select("article_id", "category", "cluster", "words")) as clustered:
+        return Topics(materialize(clustered.drop("words"), "clusters"), materialize(_describe(clustered), "topics"))
+
+
+def _describe(clustered: DataFrame, n: int = WORDS_PER_TOPIC) -> DataFrame:
+    """A word is telling if it is frequent in the cluster and rare outside."""
+    words = clustered.select("cluster", F.explode(F.array_distinct("words")).alias("word"))
+    counts = words.groupBy("cluster", "word").count()
     # A word has one row per cluster here. The empty word is in every article and so counts them.
     telling = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word")) ** 1.5
     is_size = F.col("word") == ""
@@ -126,8 +132,15 @@ def describe_topics(clustered: DataFrame, n: int = WORDS_PER_TOPIC) -> DataFrame
     )
 
 
+def _text() -> Column:
+    return F.concat_ws(" ", "title", "content").alias("text")
+
+
 def _with_word_features(rows: DataFrame, name: str) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol=name, numFeatures=WORD_FEATURES, binary=True).transform(rows)
+    """Add the ``words`` of ``text``, and as ``name`` which ones occur. The empty word occurs in every text."""
+    words = F.split(F.lower(F.concat("text", F.lit(" "))), r"[^\p{L}\p{M}\p{N}]+")
+    hashing = HashingTF(inputCol="words", outputCol=name, numFeatures=WORD_FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("words", words))
 
 
 def _judge_fold(features: DataFrame, fold: int, classes: Sequence[str]) -> DataFrame:

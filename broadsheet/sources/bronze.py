@@ -9,6 +9,7 @@ from broadsheet.functions.evaluation import once
 from broadsheet.functions.json import last_of_each_key, member_texts, parse_object_array
 from broadsheet.functions.text import swap_prefix
 from broadsheet.schemas import ARTICLE, TEXT, schema_of
+from broadsheet.sources.objects import ObjectFolder
 
 # The prefixes of file names: waiting in Bronze, done with in Bronze, and cleaned in Silver.
 PENDING = "raw_news/"
@@ -58,3 +59,8 @@ def records_of(parsed: DataFrame, with_extra: bool = False) -> DataFrame:
         others = F.filter(F.map_entries("element.members"), lambda member: ~member["key"].isin(RECORD.names))
         columns.append(F.map_from_entries(last_of_each_key(others)).alias("extra"))
     return rows.select("object_key", "pos", *columns)
+
+
+def pending_records(store: ObjectFolder) -> DataFrame:
+    """The records of the readable files that wait to be cleaned."""
+    return records_of(parse_files(store.read(store.list(PENDING))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,8 @@ class Location:
     """A file or folder. ``str`` gives its full address, scheme included."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -20,7 +21,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

@@ -46,6 +46,20 @@ def key_of_path(path: str) -> str:
     return unquote(re.sub(_EMPTY_PART, "", path))
 
 
+@dataclass(frozen=True)
+class Listing:
+    """``files`` as ``(object_key, path, size_bytes)``, and how many ``tasks`` should share them; 0 for no files."""
+
+    files: DataFrame
+    tasks: int
+
+    def narrowed_to(self, files: DataFrame) -> "Listing":
+        return Listing(files, self.tasks)
+
+    def dealt_out(self, *columns: str) -> DataFrame:
+        return self.files.select(*columns).repartition(max(self.tasks, 1), "path")
+
+
 @dataclass(frozen=True)
 class ObjectFolder:
     """The files under ``root``, a full address such as ``hdfs://host/lake/bronze``."""
@@ -53,8 +67,8 @@ class ObjectFolder:
     spark: SparkSession
     root: str
 
-    def list(self, prefix: str = "") -> DataFrame:
-        """``(object_key, path, size_bytes)`` of the files now in the folder ``prefix``, at any depth."""
+    def list(self, prefix: str = "") -> Listing:
+        """The files that are now in the folder ``prefix``, at any depth."""
         root = self.root
 
         def descend(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
@@ -78,9 +92,12 @@ class ObjectFolder:
         # Subfolders are spread over the tasks and listed side by side.
         children = top.mapInArrow(lambda batches: descend(batches, False), _LISTING).repartition("path")
         entries = children.mapInArrow(lambda batches: descend(batches, True), _LISTING)
-        return materialize(entries.where(F.isnotnull("size_bytes")), "listing")
+        files = materialize(entries.where(F.isnotnull("size_bytes")), "listing")
+        count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+        by_size = math.ceil(((size or 0) + count * BYTES_PER_OPENING) / BYTES_PER_TASK)
+        return Listing(files, min(count, max(by_size, self.spark.sparkContext.defaultParallelism)))
 
-    def read(self, listing: DataFrame) -> DataFrame:
+    def read(self, listing: Listing) -> DataFrame:
         """``(object_key, path, body)`` of the listed files that still exist. ``body`` is null unless it is UTF-8."""
         root = self.root
 
@@ -97,10 +114,7 @@ class ObjectFolder:
             if files:
                 yield pa.RecordBatch.from_pylist(files)
 
-        size = listing.agg(F.sum(F.col("size_bytes") + BYTES_PER_OPENING)).first()[0] or 0
-        tasks = max(self._cores(), math.ceil(size / BYTES_PER_TASK))
-        names = listing.select("object_key", "path").repartition(tasks, "path")
-        files = names.mapInArrow(load, "object_key string, path string, body binary")
+        files = listing.dealt_out("object_key", "path").mapInArrow(load, "object_key string, path string, body binary")
         return files.withColumn("body", _as_text(F.col("body")))
 
     def watch(self, prefix: str, files_per_batch: int) -> DataFrame:
@@ -133,7 +147,7 @@ class ObjectFolder:
 
         return self._sum_over_tasks(pieces, store)
 
-    def move(self, listing: DataFrame, into: str, displaced: str) -> int:
+    def move(self, listing: Listing, into: str, displaced: str) -> int:
         """Move the listed files under the prefix ``into``; return the number moved.
 
         A file that is in the way is first copied under ``displaced``, so no content is ever lost.
@@ -151,10 +165,7 @@ class ObjectFolder:
                     system.move(source, target)
                     yield 1
 
-        return self._sum_over_tasks(listing.select("path").repartition(self._cores(), "path"), relocate)
-
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
+        return self._sum_over_tasks(listing.dealt_out("path"), relocate)
 
     def _sum_over_tasks(self, rows: DataFrame, action: Callable[..., Iterator[int]]) -> int:
         root = self.root

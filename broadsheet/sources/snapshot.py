@@ -50,4 +50,5 @@ class Snapshot:
         cores = self.spark.sparkContext.defaultParallelism
         if Location(self.spark, self.path(name)).size_bytes() >= cores * ROW_GROUP_BYTES:
             return rows
-        return rows.repartition(cores)
+        # The first two columns identify a row in every table.
+        return rows.repartition(cores, *rows.columns[:2])

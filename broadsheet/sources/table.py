@@ -115,7 +115,7 @@ class Table:
             rows = rows.where(F.col("commit") >= F.coalesce("_renewed_at", F.lit(0)))
         if state.upserts:
             rows = rows.where(F.isnull("_erased"))
-        return rows.select(*self.schema.names, *["commit"] * with_commit)
+        return rows.to(schema_of(self.schema, commit=LONG) if with_commit else self.schema)
 
     def start_from(self, parquet_path: str) -> Table:
         """Take the rows of an existing Parquet data set without copying it. It is only ever read."""
@@ -152,7 +152,7 @@ class Table:
     def _scan(self, commits: Sequence[int]) -> DataFrame:
         stored = schema_of(self.schema, _erased=BooleanType(), commit=LONG)
         if not commits:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in stored]).limit(0)
+            return self.spark.range(0).select().to(stored).limit(0)
         folders = [f"{self.path}/commit={number}" for number in commits]
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
 
@@ -163,8 +163,9 @@ class Table:
         folder = Location(self.spark, self.path)
         staged = folder.make_temporary_child("_staged")
         if rows is not None:
-            columns = [name for name in (*following.schema.names, "_erased") if name in rows.columns]
-            rows.select(columns).write.mode("append").partitionBy(*state.partition_by).parquet(str(staged))
+            given = set(rows.columns)
+            columns = [field for field in schema_of(following.schema, _erased=BooleanType()) if field.name in given]
+            rows.to(StructType(columns)).write.mode("append").partitionBy(*state.partition_by).parquet(str(staged))
             unchanged = (state.marks, state.schema) == (self.marks, self._state.schema)
             if skip_empty and unchanged and self.spark.read.schema(following.schema).parquet(str(staged)).isEmpty():
                 return self

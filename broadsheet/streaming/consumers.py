@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.json import add_members
 from broadsheet.jobs import clean, load
-from broadsheet.operators.joins import lookup
+from broadsheet.operators.joins import broadcast_if_small, lookup
 from broadsheet.schemas import LOG_PLACE
 from broadsheet.session import cached, materialize
 from broadsheet.sources import bronze, topic
@@ -18,7 +18,6 @@ from broadsheet.sources.table import retry_on_conflict
 from broadsheet.streaming.running import Batch, for_each_batch
 
 BRONZE_WRITER = "bronze-writer"
-# This also bounds the list of names that is broadcast to filter a batch of files.
 FILES_PER_BATCH = 100_000
 
 
@@ -43,12 +42,12 @@ def watch_bronze(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> clean.Ar
     def to_silver(batch: Batch) -> None:
         silver = lake.silver()
         names = clean.with_silver_status(batch.rows.select("object_key"), silver.read())
-        new = batch.rows.join(F.broadcast(names.where("in_silver").select("object_key")), "object_key", "left_anti")
+        known = broadcast_if_small(materialize(names.where("in_silver").select("object_key"), "known-files"))
+        new = batch.rows.join(known, "object_key", "left_anti")
         silver.append(clean.cleaned_records(bronze.parse_files(new)))
 
     (Location(lake.spark, lake.bronze.root) / bronze.PENDING).make_folder()
-    files = lake.bronze.watch(bronze.PENDING, min(files_per_batch, FILES_PER_BATCH))
-    for_each_batch(lake, "watch_bronze", files, to_silver)
+    for_each_batch(lake, "watch_bronze", lake.bronze.watch(bronze.PENDING, files_per_batch), to_silver)
     return clean.archive_handled(lake, lake.bronze.list(bronze.PENDING))
 
 
@@ -62,8 +61,8 @@ def stream_to_gold(lake: Lake, messages: DataFrame) -> None:
     def to_gold(batch: Batch) -> None:
         with cached(topic.decode(batch.rows)) as decoded:
             batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
-            records = materialize(load.check(clean.with_clean_content(topic.articles_of(decoded))), "checked")
-        batch.append_once(lake.quarantine(), records.where(~load.is_good()))
+            records = materialize(clean.with_clean_content(topic.articles_of(decoded)), "cleaned")
+        batch.append_once(lake.quarantine(), load.bad_records(records))
         load.insert_new_ids(lake.gold(), records)
 
     for_each_batch(lake, "stream_to_gold", messages, to_gold)

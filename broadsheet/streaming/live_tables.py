@@ -14,6 +14,7 @@ from broadsheet.functions.html import html_to_text
 from broadsheet.functions.text import is_filled
 from broadsheet.jobs.models import is_complete
 from broadsheet.jobs.scrape import succeeded
+from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import LOG_PLACE
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.topic import articles_of, decode
@@ -62,7 +63,7 @@ def source_totals(lake: Lake, messages: DataFrame) -> DataFrame:
 def hourly_quality(lake: Lake, messages: DataFrame, sources: DataFrame) -> DataFrame:
     """Per hour of sending, the deliveries that are undecodable, lack a required field or name an unlisted source."""
     article = F.col("article")
-    listed = sources.select(F.col("source").alias("listed"))
+    listed = broadcast_if_small(sources.select(F.col("source").alias("listed")))
     quality = (
         decode(messages)
         .join(listed, article["source"] == F.col("listed"), "left")

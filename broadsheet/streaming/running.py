@@ -44,12 +44,12 @@ class Batch:
 
 def catch_up(lake: Lake, name: str, writer: DataStreamWriter) -> None:
     """Process all that is new to the stream called ``name``, then return."""
-    with _state_defaults(lake.spark):
+    with _stream_defaults(lake.spark):
         query = writer.option("checkpointLocation", lake.checkpoint(name)).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def for_each_batch(
@@ -76,11 +76,13 @@ def keep_current(lake: Lake, name: str, aggregation: DataFrame, keys: Sequence[s
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open while a stream starts and takes its own copy of them."""
-    defaults = dict(STATE_SETTINGS)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a stream runs, the settings that the session leaves open."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Spark would otherwise start one task per file of a batch, only to look up its size.
+    defaults = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

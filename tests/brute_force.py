@@ -212,7 +212,7 @@ def _cleaned_files(folder: str, prefix: str) -> list[dict]:
     return rows
 
 
-def _cleaned_messages(folder: str) -> list[dict]:
+def cleaned_messages(folder: str) -> list[dict]:
     messages = sorted(table(folder, "topic_messages"), key=lambda m: (m["partition_no"], m["msg_offset"]))
     return [m | cleaned(record_of(value)) for m in messages if isinstance(value := parse_json(m["msg_value"]), dict)]
 
@@ -361,7 +361,7 @@ def batch_and_stream_to_gold(folder):
     files = [row | {"origin": "silver"} for row in table(folder, "silver_articles")]
     files += [row | {"origin": "bronze"} for row in bronze_to_silver(folder)]
     files.sort(key=lambda row: (row["object_key"], row["pos"]))
-    waiting = loadable(files + [row | {"origin": "topic"} for row in _cleaned_messages(folder)])
+    waiting = loadable(files + [row | {"origin": "topic"} for row in cleaned_messages(folder)])
     rows = _first_per_id([row | {"origin": "gold"} for row in table(folder, "articles_gold")] + waiting)
     return [pick(row, "id", "origin", "title", "source", "content", "date") for row in rows]
 
@@ -383,13 +383,13 @@ def overlapping_runs(folder):
 
 def stream_topic_to_gold(folder):
     taken = {row["id"] for row in table(folder, "articles_gold")}
-    rows = [row for row in _first_per_id(loadable(_cleaned_messages(folder))) if row["id"] not in taken]
+    rows = [row for row in _first_per_id(loadable(cleaned_messages(folder))) if row["id"] not in taken]
     return [pick(row, *FIELDS, "partition_no", "msg_offset", processed_by="silver") for row in rows]
 
 
 def stream_daily_volume(folder):
     days = defaultdict(list)
-    for row in _cleaned_messages(folder):
+    for row in cleaned_messages(folder):
         time = row["sent_at"] if row["date"] is None else parse_date(row["date"])
         if all(value is not None for value in (row["id"], row["title"], time)) and len(row["content"]) > 10:
             days[time.astype("datetime64[D]")].append(row)

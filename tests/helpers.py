@@ -1,12 +1,16 @@
 """Building small tables, and comparing results whatever their row order."""
 
+import io
 import json
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -107,3 +111,35 @@ def put_bronze(lake: Lake, key: str, body: list | str | bytes) -> None:
 def bronze_files(lake: Lake) -> dict[str, bytes]:
     folder = bronze_folder(lake)
     return {str(path.relative_to(folder)): path.read_bytes() for path in sorted(folder.rglob("*")) if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark, values: dict):
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def crashing_at(owner, name: str, when=lambda *args, **kwargs: True):
+    """Expect the block to die on a call of ``owner.name`` for which ``when`` holds."""
+    real = getattr(owner, name)
+
+    def crash(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise RuntimeError("rehearsed crash")
+        return real(*args, **kwargs)
+
+    with mock.patch.object(owner, name, crash), pytest.raises(Exception, match="rehearsed crash"):
+        yield
