@@ -14,14 +14,14 @@ def plan(spark, data_dir):
 
 
 def columns_read(plan):
-    return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+    return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
 
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
         ("card_total_articles", ""),
-        ("dashboard_refresh", "id title author category source date processed_at"),
+        ("dashboard_refresh", "id author category source date processed_at"),
         ("ingest_lag_by_source", "source date processed_at"),
         ("stable_article_ids", "object_key pos id source url"),
         ("gold_load_stats", "object_key pos id title author date category source processing_layer"),
@@ -29,7 +29,7 @@ def columns_read(plan):
     ],
 )
 def test_only_the_needed_columns_are_read(plan, name, columns):
-    assert columns_read(plan(name).replace(">\n", ",>\n")) == set(columns.split())
+    assert columns_read(plan(name)) == set(columns.split())
 
 
 def test_staging_needs_no_shuffle(plan):
