@@ -1,4 +1,4 @@
-"""The command line: one command per job, for a scheduler to call. The exit status is 1 if data was refused."""
+"""One command per job, for a scheduler to call. The exit status is 1 if a data test fails or a strict load stops."""
 
 import argparse
 import inspect
@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.jobs import clean, ingest, load, models, quality, runs
+from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs
+from broadsheet.jobs.scrape import STREAMING_QUOTA
 from broadsheet.plans import cleaning, insights, loading, scraping, streams, warehouse
 from broadsheet.plans import runs as whole_runs
 from broadsheet.session import build_session
@@ -41,6 +42,51 @@ def plans_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+# Each command's purpose and arguments.
+COMMANDS = {
+    "daily": ("land, clean, load, build the models and test them", "lake snapshot"),
+    "hourly": ("publish, consume, clean and load", "lake snapshot"),
+    "land": ("scrape new batch runs into Bronze", "lake snapshot"),
+    "publish": ("scrape new streaming runs into the topic", "lake snapshot --quota --kafka"),
+    "consume": ("read the topic until caught up", "lake into --kafka"),
+    "clean": ("clean pending Bronze files into Silver and archive them", "lake --stream"),
+    "reclean": ("replace Silver files by cleaning their archived originals again", "lake"),
+    "load": ("insert Silver's new ids into Gold", "lake --strict --replay"),
+    "merge": ("update Gold to the latest version of each id", "lake"),
+    "models": ("rebuild the four marts", "lake --daily-only"),
+    "test": ("run the data tests on the built models", "lake snapshot"),
+    "deliver": ("insert Gold into a database", "lake url --user --jdbc-class"),
+    "restore": ("start layers of a lake from a snapshot", "lake snapshot layers"),
+    "import-gold": ("add a database's articles to Gold", "lake url --user --jdbc-class"),
+    "import-silver": ("add JSON files that are clean already to Silver", "lake folder"),
+    "compact": ("rewrite a layer as one commit and print the folders that it no longer needs", "lake layer"),
+    "show": ("show one of the lake's tables", "lake table --output"),
+    "plans": ("list the jobs and reports that can be run on a snapshot", ""),
+    "plan": ("run one of them; the snapshot is not changed", "snapshot name --output"),
+}
+
+_ARGUMENTS = {
+    "lake": {"help": "the lake's folder"},
+    "snapshot": {"help": "a folder of input tables"},
+    "folder": {"help": "the folder that holds cleaned_news/"},
+    "into": {"choices": CONSUMERS},
+    "layer": {"choices": ["silver_articles", "articles_gold"]},
+    "layers": {"nargs": "+", "choices": Lake.RESTORABLE},
+    "name": {"choices": plans_by_name(), "metavar": "name"},
+    "table": {"help": "such as articles_gold, quarantine or mart_daily_volume"},
+    "url": {"help": "a JDBC URL"},
+    "--daily-only": {"action": "store_true", "help": "only renew the daily mart's days that gained articles"},
+    "--jdbc-class": {"help": "such as org.postgresql.Driver"},
+    "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "use this Kafka topic"},
+    "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
+    "--quota": {"type": int, "default": STREAMING_QUOTA, "help": "the most messages per run"},
+    "--replay": {"action": "store_true", "help": "read all of Silver, not only what is new"},
+    "--stream": {"action": "store_true", "help": "work through the files in micro-batches"},
+    "--strict": {"action": "store_true", "help": "stop at the first file with a bad record"},
+    "--user": {"help": f"the database user, whose password is read from ${PASSWORD_VARIABLE}"},
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -76,7 +122,7 @@ def _run_job(lake: Lake, options: argparse.Namespace) -> bool:
             messages = topic.kafka_messages(lake.spark, *options.kafka) if options.kafka else topic.lake_messages(lake)
             CONSUMERS[options.into](lake, messages)
         case "clean":
-            clean.clean_bronze(lake)
+            (consumers.watch_bronze if options.stream else clean.clean_bronze)(lake)
         case "reclean":
             clean.rebuild_from_archive(lake)
         case "load":
@@ -86,18 +132,27 @@ def _run_job(lake: Lake, options: argparse.Namespace) -> bool:
         case "merge":
             load.merge_latest(lake)
         case "models":
-            models.build_models(lake)
+            (models.refresh_daily_volume if options.daily_only else models.build_models)(lake)
         case "test":
             return quality.run_model_tests(lake, models.stored_models(lake), snapshot.table("feed_sources")).passed
         case "deliver":
-            login = {"user": options.user, "driver": options.jdbc_class, "password": os.environ.get(PASSWORD_VARIABLE)}
-            properties = {name: value for name, value in login.items() if value}
-            Database(lake.spark, options.url, properties=properties).deliver(lake.gold().read())
+            _database(lake.spark, options).deliver(lake.gold().read())
+        case "import-gold":
+            migrate.import_gold(lake, _database(lake.spark, options))
+        case "import-silver":
+            migrate.import_silver_files(lake, options.folder)
+        case "compact":
+            print(*lake.table(options.layer).compact().unused_folders(), sep="\n")
         case "show":
             _hand_over(lake.table(options.table).read(), options.output)
     return True
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    login = {"user": options.user, "driver": options.jdbc_class, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, options.url, properties={name: value for name, value in login.items() if value})
+
+
 def _hand_over(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -108,44 +163,8 @@ def _hand_over(rows: DataFrame, output: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    folders = {"lake": "the lake's folder", "snapshot": "a folder of input tables"}
-
-    def command(name: str, purpose: str, *needs: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
-        for folder in needs:
-            added.add_argument(folder, help=folders[folder])
-        return added
-
-    def with_kafka(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="use this Kafka topic")
-        return added
-
-    def with_output(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
-        return added
-
-    restore = command("restore", "start layers of a lake from a snapshot", "lake", "snapshot")
-    restore.add_argument("layers", nargs="+", choices=Lake.RESTORABLE)
-    command("daily", "land, clean, load, build the models and test them", "lake", "snapshot")
-    command("hourly", "publish, consume, clean and load", "lake", "snapshot")
-    command("land", "scrape new batch runs into Bronze", "lake", "snapshot")
-    publish = with_kafka(command("publish", "scrape new streaming runs into the topic", "lake", "snapshot"))
-    publish.add_argument("--quota", type=int, default=ingest.STREAMING_QUOTA, help="the most messages per run")
-    with_kafka(command("consume", "read the topic until caught up", "lake")).add_argument("into", choices=CONSUMERS)
-    command("clean", "clean pending Bronze files into Silver and archive them", "lake")
-    command("reclean", "replace Silver files by cleaning their archived originals again", "lake")
-    loader = command("load", "insert Silver's new ids into Gold", "lake")
-    loader.add_argument("--strict", action="store_true", help="stop at the first file with a bad record")
-    loader.add_argument("--replay", action="store_true", help="read all of Silver, not only what is new")
-    command("merge", "update Gold to the latest version of each id", "lake")
-    command("models", "rebuild the four marts", "lake")
-    command("test", "run the data tests on the built models", "lake", "snapshot")
-    deliver = command("deliver", f"insert Gold into a database; the password comes from ${PASSWORD_VARIABLE}", "lake")
-    deliver.add_argument("url", help="a JDBC URL")
-    deliver.add_argument("--user")
-    deliver.add_argument("--jdbc-class", help="such as org.postgresql.Driver")
-    with_output(command("show", "show one of the lake's tables", "lake")).add_argument("table")
-    command("plans", "list the jobs and reports that can be run on a snapshot")
-    plan = with_output(command("plan", "run one of them; the snapshot is not changed", "snapshot"))
-    plan.add_argument("name", choices=plans_by_name(), metavar="name")
+    for name, (purpose, arguments) in COMMANDS.items():
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

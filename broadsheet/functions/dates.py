@@ -40,7 +40,7 @@ def day_of(time: Column | str) -> Column:
 
 def day_text(time: Column | str) -> Column:
     """``yyyy-MM-dd``, without the plus sign that Spark puts before a five-digit year."""
-    return F.ltrim(day_of(time).cast("string"), F.lit("+"))
+    return F.replace(day_of(time).cast("string"), F.lit("+"), F.lit(""))
 
 
 def month_of(time: Column | str) -> Column:

@@ -23,6 +23,8 @@ from broadsheet.sources.table import Table, retry_on_conflict
 log = logging.getLogger(__name__)
 
 SILVER_LAYER = "silver"
+# The list of Silver's files is brought up to date once it is this many commits behind.
+MOST_UNLISTED_COMMITS = 8
 
 
 @dataclass(frozen=True)
@@ -62,13 +64,13 @@ def clean_bronze(lake: Lake) -> Archiving:
 def write_silver(lake: Lake, pending: Listing) -> Table:
     """Add the listed files to Silver in one commit. Those that it has already are not even opened."""
     silver = lake.silver()
-    new = pending.narrowed_to(with_silver_status(pending.files, silver.read()).where("NOT in_silver"))
+    new = pending.narrowed_to(with_silver_status(pending.files, silver_files(lake, silver)).where("NOT in_silver"))
     return silver.append(cleaned_records(bronze.parse_files(lake.bronze.read(new))))
 
 
 def archive_handled(lake: Lake, pending: Listing) -> Archiving:
     """Archive the listed files that Silver has or that hold no record, and report the unreadable ones."""
-    files = with_silver_status(pending.files, lake.silver().read())
+    files = with_silver_status(pending.files, silver_files(lake, lake.silver()))
     others = _record_counts(lake, pending.narrowed_to(files.where("NOT in_silver")))
     # The verdicts are stored before any file moves, because a moved file could not be judged again.
     verdicts = materialize(union_all([files.where("in_silver"), others]), "verdicts")
@@ -78,6 +80,21 @@ def archive_handled(lake: Lake, pending: Listing) -> Archiving:
     return Archiving(archived, _report_unreadable(lake, verdicts.where("in_silver IS NULL")))
 
 
+def silver_files(lake: Lake, silver: Table) -> DataFrame:
+    """The ``object_key`` of every file in ``silver``, possibly repeated.
+
+    Older commits are looked up in a list of names, so a run does not scan all the records there ever were.
+    """
+    names = lake.table("silver_files", schema_of(object_key=TEXT))
+    listed = names.marks.get("silver version", 0)
+    is_current = silver.only_appended_since(listed)
+    recent = silver.read(since=listed if is_current else 0).select("object_key")
+    if silver.version - listed <= MOST_UNLISTED_COMMITS:
+        return recent.union(names.read()) if is_current else recent
+    write = names.append if is_current else names.replace
+    return write(recent.distinct(), {"silver version": silver.version}).read()
+
+
 def with_silver_status(files: DataFrame, silver: DataFrame) -> DataFrame:
     """Add ``silver_key``, null unless the file is pending, and whether that key is ``in_silver``."""
     known = silver.select(F.col("object_key").alias("silver_key")).distinct().withColumn("in_silver", F.lit(True))

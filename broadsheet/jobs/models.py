@@ -64,24 +64,26 @@ def stage(gold: DataFrame) -> DataFrame:
 
 
 def articles_by_source(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("source").agg(
+    sources = staged.groupBy("source").agg(
         F.count("*").alias("article_count"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.min("published_at").alias("first_article_date"),
         F.max("published_at").alias("last_article_date"),
     )
+    return sources.orderBy(F.desc("article_count"), "source")
 
 
 def articles_by_category(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("category").agg(
+    categories = staged.groupBy("category").agg(
         F.count("*").alias("article_count"),
         F.count_distinct("source").alias("source_count"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+    return categories.orderBy(F.desc("article_count"), "category")
 
 
 def daily_volume(staged: DataFrame) -> DataFrame:
-    return _per_day(_per_day_and_source(staged))
+    return _per_day(_per_day_and_source(staged)).orderBy(F.desc("published_date"))
 
 
 def top_authors(staged: DataFrame, n: int = TOP_AUTHORS) -> DataFrame:

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import month_of
@@ -14,7 +14,6 @@ from broadsheet.jobs.models import has_content, has_usable_date
 from broadsheet.jobs.scrape import DEFAULT_CATEGORY, DEFAULT_TITLE
 from broadsheet.operators.joins import union_all
 from broadsheet.schemas import ARTICLE
-from broadsheet.session import materialize
 from broadsheet.sources import bronze
 from broadsheet.sources.lake import Lake
 
@@ -86,15 +85,15 @@ def reconciliation(files: DataFrame, silver: DataFrame, gold: DataFrame) -> Data
     """Per source, its distinct ids in each layer, and those that the next layer has under no source."""
     layers = {"bronze": bronze.records_of(bronze.parse_files(files)), "silver": silver, "gold": gold}
     sightings = union_all(rows.select("id", "source", F.lit(name).alias("layer")) for name, rows in layers.items())
-    pairs = materialize(
+    pairs = (
         sightings.where(F.isnotnull("id"))
         .groupBy("id", "source")
-        .agg(*[F.bool_or(F.col("layer") == name).alias(name) for name in layers]),
-        "id-sources",
+        .agg(*[F.bool_or(F.col("layer") == name).alias(name) for name in layers])
     )
-    reached = pairs.groupBy("id").agg(F.bool_or("silver").alias("in_silver"), F.bool_or("gold").alias("in_gold"))
+    # However often an id repeats, it is down to one row per source here.
+    anywhere = {f"in_{name}": F.bool_or(name).over(Window.partitionBy("id")) for name in ("silver", "gold")}
     return (
-        pairs.join(reached, "id")
+        pairs.withColumns(anywhere)
         .groupBy("source")
         .agg(
             *[F.count_if(name).alias(f"{name}_ids") for name in layers],

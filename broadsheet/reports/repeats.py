@@ -4,7 +4,7 @@ Every scrape draws a new id, so the id catches no re-scrape; source and url do.
 scraped without end, so nothing here brings all copies of one url into one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import fold, is_filled, null_if_empty
@@ -59,10 +59,9 @@ def latest_copies(gold: DataFrame) -> DataFrame:
 def inflation(staged: DataFrame) -> DataFrame:
     """Per source, how much re-scraping swells its article count, and how many of its urls others carry too."""
     copies = staged.where(is_filled("url")).groupBy("source", "url").agg(F.count("*").alias("copies"))
-    copies = materialize(copies, "copies")
-    carriers = copies.groupBy("url").agg(F.count("source").alias("carriers"))
+    # However often a url was scraped, it is down to one row per source here.
     return (
-        copies.join(carriers, "url")
+        copies.withColumn("carriers", F.count("source").over(Window.partitionBy("url")))
         .groupBy("source")
         .agg(
             F.sum("copies").alias("article_count"),

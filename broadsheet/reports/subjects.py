@@ -22,19 +22,19 @@ from broadsheet.operators.joins import lookup, union_all
 from broadsheet.operators.pick import first_n
 from broadsheet.session import cached, materialize, run_together
 
-WORD_FEATURES = 1 << 15
+WORD_FEATURES = 1 << 14
 
 # A category is a label once this many articles have it.
 MIN_LABELLED = 20
 # The classifier tells apart this many of the most frequent labels, which bounds it at 64 MB.
-MODEL_CLASSES = 256
+MODEL_CLASSES = 512
 FOLDS = 3
 
 TOPICS = 12
 # A word must occur in this many texts to say anything about a topic.
 MIN_TEXTS_PER_WORD = 5
 TEXTS_PER_TASK = 100_000
-MIN_TASKS = 16
+MIN_TASKS = 8
 WORDS_PER_TOPIC = 10
 
 

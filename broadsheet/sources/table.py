@@ -26,6 +26,8 @@ MOST_PENDING_UPSERTS = 16
 MOST_ATTEMPTS = 10
 
 _STATE_FILE = "_state.json"
+# Writing no rows leaves at most one file with a footer, which is far smaller than this.
+_SURELY_ROWS_BYTES = 64 << 10
 
 Marks = Mapping[str, int | str]
 
@@ -145,9 +147,12 @@ class Table:
             rows = union_all([rows, erase.select(*keys, F.lit(True).alias("_erased"))])
         upserts = [*self._state.upserts, self.version + 1]
         table = self._commit(rows, marks, skip_empty=True, upserts=upserts, upsert_keys=keys)
-        if len(table._state.upserts) > MOST_PENDING_UPSERTS:
-            return table.replace(table.read(), partition_by=self._state.partition_by)
-        return table
+        return table.compact() if len(table._state.upserts) > MOST_PENDING_UPSERTS else table
+
+    def compact(self) -> Table:
+        """Rewrite the same rows as one commit of well-sized files."""
+        partition_by = self._state.partition_by
+        return self.replace(self.read().hint("rebalance", *partition_by), partition_by=partition_by)
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
         stored = schema_of(self.schema, _erased=BooleanType(), commit=LONG)
@@ -167,9 +172,13 @@ class Table:
             columns = [field for field in schema_of(following.schema, _erased=BooleanType()) if field.name in given]
             rows.to(StructType(columns)).write.mode("append").partitionBy(*state.partition_by).parquet(str(staged))
             unchanged = (state.marks, state.schema) == (self.marks, self._state.schema)
-            if skip_empty and unchanged and self.spark.read.schema(following.schema).parquet(str(staged)).isEmpty():
+            if skip_empty and unchanged and self._holds_no_rows(staged):
                 return self
         (staged / _STATE_FILE).write_text(json.dumps(dataclasses.asdict(state)))
         if not staged.publish_as(folder / f"commit={following.version}"):
             raise WriteConflict(self.path)
         return following
+
+    def _holds_no_rows(self, folder: Location) -> bool:
+        is_tiny = folder.size_bytes() < _SURELY_ROWS_BYTES
+        return is_tiny and self.spark.read.schema(self.schema).parquet(f"{folder}/*").isEmpty()

@@ -22,10 +22,11 @@ def lake_messages(lake: Lake) -> DataFrame:
     return lake.spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d").parquet(f"{path}/commit=*")
 
 
-def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """A Kafka topic as a stream, from its earliest offsets."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+def kafka_messages(spark: SparkSession, servers: str, topic: str, per_batch: int = 100_000_000) -> DataFrame:
+    """A Kafka topic as a stream, from its earliest offsets. A backlog comes ``per_batch`` messages at a time."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = reader.options(subscribe=topic, startingOffsets="earliest", maxOffsetsPerTrigger=per_batch)
+    return from_kafka_rows(reader.load())
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

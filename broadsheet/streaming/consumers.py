@@ -1,15 +1,16 @@
 """Streams that carry articles from one layer to the next, each record exactly once."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.json import add_members
 from broadsheet.jobs import clean, load
 from broadsheet.operators.joins import broadcast_if_small, lookup
 from broadsheet.schemas import LOG_PLACE
-from broadsheet.session import cached, materialize
+from broadsheet.session import materialize
 from broadsheet.sources import bronze, topic
 from broadsheet.sources.files import Location
 from broadsheet.sources.lake import Lake
@@ -23,7 +24,7 @@ FILES_PER_BATCH = 100_000
 
 def drain_to_bronze(lake: Lake, messages: DataFrame) -> None:
     """Land every new delivery in Bronze as it came. Messages that are no articles become dead letters."""
-    for_each_batch(lake, "drain_to_bronze", messages, lambda batch: _land(lake, batch, batch.rows))
+    for_each_batch(lake, "drain_to_bronze", messages, partial(_land, lake))
 
 
 def resume_from_commits(lake: Lake, messages: DataFrame, group: str = BRONZE_WRITER) -> None:
@@ -41,7 +42,7 @@ def watch_bronze(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> clean.Ar
     @retry_on_conflict
     def to_silver(batch: Batch) -> None:
         silver = lake.silver()
-        names = clean.with_silver_status(batch.rows.select("object_key"), silver.read())
+        names = clean.with_silver_status(batch.rows.select("object_key"), clean.silver_files(lake, silver))
         known = broadcast_if_small(materialize(names.where("in_silver").select("object_key"), "known-files"))
         new = batch.rows.join(known, "object_key", "left_anti")
         silver.append(clean.cleaned_records(bronze.parse_files(new)))
@@ -59,9 +60,9 @@ def stream_to_gold(lake: Lake, messages: DataFrame) -> None:
 
     @retry_on_conflict
     def to_gold(batch: Batch) -> None:
-        with cached(topic.decode(batch.rows)) as decoded:
-            batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
-            records = materialize(clean.with_clean_content(topic.articles_of(decoded)), "cleaned")
+        decoded = topic.decode(batch.rows)
+        batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
+        records = materialize(clean.with_clean_content(topic.articles_of(decoded)), "cleaned")
         batch.append_once(lake.quarantine(), load.bad_records(records))
         load.insert_new_ids(lake.gold(), records)
 
@@ -69,26 +70,30 @@ def stream_to_gold(lake: Lake, messages: DataFrame) -> None:
 
 
 @retry_on_conflict
-def _land(lake: Lake, batch: Batch, messages: DataFrame) -> None:
+def _land(lake: Lake, batch: Batch, keep_redeliveries: bool = True) -> None:
     """Write a batch's files to a hidden folder and rename that into Bronze, where a replay will find it."""
     store = Location(lake.spark, lake.bronze.root)
     folder = f"{bronze.PENDING}topic_{batch.stream_id}_{batch.number:010d}"
     if (store / folder).exists() or (store / (bronze.ARCHIVED + folder)).exists():
         return
-    with cached(topic.decode(messages)) as decoded:
-        batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
-        staged = store.make_temporary_child("_staged")
-        if ObjectFolder(lake.spark, str(staged)).write(_file_records(decoded), bronze.json_array):
-            (store / bronze.PENDING).make_folder()
-            staged.publish_as(store / folder)
+    decoded = topic.decode(batch.rows)
+    batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
+    articles = decoded.where(F.isnotnull("article")).select(*LOG_PLACE.names, "msg_value")
+    records = _file_records(articles if keep_redeliveries else articles.distinct())
+    staged = store.make_temporary_child("_staged")
+    if ObjectFolder(lake.spark, str(staged)).write(records, bronze.json_array):
+        (store / bronze.PENDING).make_folder()
+        staged.publish_as(store / folder)
+
 
+def _file_records(articles: DataFrame) -> DataFrame:
+    """``(file name, JSON text)`` per message. Each task cuts its own messages into files, without a shuffle.
 
-def _file_records(decoded: DataFrame) -> DataFrame:
-    """``(file name, JSON text)`` per article. Each task cuts its own messages into files, without a shuffle."""
-    articles = decoded.where(F.isnotnull("article")).sortWithinPartitions(*LOG_PLACE.names)
+    Sorting first makes a repeated task write the very same files.
+    """
     file_no = F.expr(f"monotonically_increasing_id() div {bronze.RECORDS_PER_FILE}")
     place = {key: F.col(name) for name, key in bronze.PLACE_KEYS.items()}
-    return articles.select(
+    return articles.sortWithinPartitions(*LOG_PLACE.names).select(
         F.format_string("streaming_%012d.json", file_no).alias("name"),
         add_members(F.col("msg_value"), **place).alias("record"),
     )
@@ -98,17 +103,15 @@ def _file_records(decoded: DataFrame) -> DataFrame:
 def _land_unread(lake: Lake, group: str, batch: Batch) -> None:
     commits = lake.offset_commits()
     own = commits.read().where(F.col("consumer_group") == group)
-    positions = topic.latest_commits(own).select("partition_no", "next_offset", "committed_at")
-    with cached(batch.rows.dropDuplicates(LOG_PLACE.names)) as messages:
-        placed = lookup(messages, positions, ["partition_no"], spread_by=["msg_offset"])
-        unread = placed.where(F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset")))
-        _land(lake, batch, unread)
-
-        # A new commit must count as the latest even if the one before carries a time in the future.
-        advanced = unread.groupBy("partition_no").agg(
-            (F.max("msg_offset") + 1).alias("next_offset"),
-            F.greatest(F.max("committed_at"), F.localtimestamp()).alias("committed_at"),
-        )
-        last_id = commits.read().agg(F.max("commit_id")).first()[0] or 0
-        numbered = advanced.repartition(1).withColumn("commit_id", F.monotonically_increasing_id() + last_id + 1)
-        commits.append(numbered.withColumn("consumer_group", F.lit(group)))
+    positions = broadcast_if_small(topic.latest_commits(own).select("partition_no", "next_offset", "committed_at"))
+    unread = batch.rows.join(positions, "partition_no", "left").where("next_offset IS NULL OR msg_offset >= next_offset")
+    _land(lake, replace(batch, rows=unread), keep_redeliveries=False)
+
+    # A new commit must count as the latest even if the one before carries a time in the future.
+    advanced = unread.groupBy(F.lit(group).alias("consumer_group"), "partition_no").agg(
+        (F.max("msg_offset") + 1).alias("next_offset"),
+        F.greatest(F.max("committed_at"), F.localtimestamp()).alias("committed_at"),
+    )
+    last_id = commits.read().agg(F.max("commit_id")).first()[0] or 0
+    turn = F.row_number().over(Window.partitionBy("consumer_group").orderBy("partition_no"))
+    commits.append(advanced.withColumn("commit_id", turn.cast("long") + last_id))

@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
-from broadsheet.jobs import clean, ingest, load, models, quality, runs
-from broadsheet.sources import bronze
+from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs
+from broadsheet.sources import bronze, objects
+from broadsheet.sources.database import Database
 from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.table import Table
 from tests.awkward import feed, plain_items
@@ -75,6 +77,23 @@ def test_cleaning_keeps_extra_keys_archives_and_reports(lake):
     assert tuples(clean.unreadable_files(lake).read(), "object_key") == [("raw_news/latin1.json",)]
 
 
+def test_the_list_of_silver_files_follows_appends_and_erasures(spark, lake, monkeypatch):
+    def names():
+        return "".join(key[-1] for (key,) in tuples(clean.silver_files(lake, lake.silver()).distinct()))
+
+    monkeypatch.setattr(clean, "MOST_UNLISTED_COMMITS", 1)
+    for known in ("a", "ab", "abc", "abcd"):
+        add_silver(lake, known[-1], article("1"))
+        assert names() == known
+    erased = frame(spark, "silver_articles", [{"object_key": "cleaned_news/a"}])
+    lake.silver().upsert(erased.limit(0), ["object_key"], erase=erased)
+    assert names() == "bcd"
+    add_silver(lake, "e", article("1"))
+
+    assert names() == names() == "bcde"
+    assert lake.table("silver_files").version == 3
+
+
 def test_cleaning_an_empty_store_writes_nothing(lake, tmp_path):
     clean.clean_bronze(lake)
     assert list(tmp_path.iterdir()) == []
@@ -198,3 +217,48 @@ def test_hourly_runs_continue_from_one_another(spark, lake):
 
     titles = tuples(lake.gold().read(), "title")
     assert len(set(titles)) == len(titles) == 18
+
+
+def test_tasks_that_die_after_writing_a_file_lose_and_double_nothing(spark, lake, monkeypatch, tmp_path):
+    put, died = objects._put, tmp_path / "died"
+
+    def put_and_die(*arguments):
+        put(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            died.touch()
+            raise OSError("rehearsed loss of a task")
+
+    monkeypatch.setattr(objects, "_put", put_and_die)
+    monkeypatch.setattr(bronze, "RECORDS_PER_FILE", 2)
+
+    ingest.land_batch_runs(lake, downloads(spark, "batch", 1, 2))
+    runs.hourly_run(lake, downloads(spark, "streaming", 3, 4))
+
+    ids, titles = zip(*tuples(lake.silver().read(), "id", "title"))
+    assert died.exists() and len(set(ids)) == len(set(titles)) == len(titles) == 36
+
+
+def test_cleaned_files_are_imported_as_they_are_and_once(lake, tmp_path):
+    folder = tmp_path / "old" / "cleaned_news"
+    folder.mkdir(parents=True)
+    record = article("a", content="<b>", processed_at="2025-05-01T10:00:00.5", processing_layer="silver", lang="fr")
+    (folder / "1.json").write_text(json.dumps([record, {}], indent=2))
+
+    for _ in range(2):
+        migrate.import_silver_files(lake, str(folder.parent))
+    (folder / "2.json").write_text("[")
+    with pytest.raises(Exception, match="cleaned_news/2.json is not a JSON array"):
+        migrate.import_silver_files(lake, str(folder.parent))
+
+    assert tuples(lake.silver().read(), "object_key", "pos", "content", "processed_at", "processing_layer", "extra") == [
+        ("cleaned_news/1.json", 0, "<b>", at("2025-05-01T10:00:00.5"), "silver", [("lang", "fr")]),
+        ("cleaned_news/1.json", 1, None, None, None, []),
+    ]
+
+
+def test_a_databases_articles_are_imported_unless_gold_has_their_id(spark, lake):
+    database = Database.embedded(spark)
+    database.deliver(frame(spark, "articles_gold", [{"id": id, "title": "theirs"} for id in "ab"]))
+    lake.gold().append(frame(spark, "articles_gold", [{"id": "a", "title": "ours"}]))
+
+    assert tuples(migrate.import_gold(lake, database).read(), "id", "title") == [("a", "ours"), ("b", "theirs")]
