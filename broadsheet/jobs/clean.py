@@ -29,8 +29,11 @@ MOST_UNLISTED_COMMITS = 8
 
 @dataclass(frozen=True)
 class Archiving:
+    """How many files were archived, stay as unreadable, and stay because they still have to be cleaned."""
+
     archived: int
     unreadable: int
+    waiting: int = 0
 
 
 def cleaned_records(parsed: DataFrame, prefix: str = bronze.PENDING) -> DataFrame:
@@ -68,16 +71,21 @@ def write_silver(lake: Lake, pending: Listing) -> Table:
     return silver.append(cleaned_records(bronze.parse_files(lake.bronze.read(new))))
 
 
+@retry_on_conflict
 def archive_handled(lake: Lake, pending: Listing) -> Archiving:
     """Archive the listed files that Silver has or that hold no record, and report the unreadable ones."""
     files = with_silver_status(pending.files, silver_files(lake, lake.silver()))
     others = _record_counts(lake, pending.narrowed_to(files.where("NOT in_silver")))
-    # The verdicts are stored before any file moves, because a moved file could not be judged again.
+    # The verdicts are stored before any file moves, because a repeated task could not read a moved file.
     verdicts = materialize(union_all([files.where("in_silver"), others]), "verdicts")
     handled = pending.narrowed_to(verdicts.where("in_silver OR records = 0"))
     archived = lake.bronze.move(handled, bronze.ARCHIVED, bronze.DISPLACED)
     log.info("Archived %d Bronze files.", archived)
-    return Archiving(archived, _report_unreadable(lake, verdicts.where("in_silver IS NULL")))
+    left = verdicts.where("in_silver IS NULL")
+    unreadable, waiting = left.selectExpr("count_if(records IS NULL)", "count_if(records > 0)").first()
+    if unreadable:
+        _report_unreadable(lake, left)
+    return Archiving(archived, unreadable, waiting)
 
 
 def silver_files(lake: Lake, silver: Table) -> DataFrame:
@@ -110,7 +118,7 @@ def unreadable_files(lake: Lake) -> Table:
 def read_bronze(lake: Lake) -> DataFrame:
     """The records of all readable Bronze files, pending and archived. The other files are reported."""
     listing = lake.bronze.list()
-    _report_unreadable(lake, materialize(_record_counts(lake, listing), "verdicts"))
+    _report_unreadable(lake, _record_counts(lake, listing))
     records = bronze.records_of(bronze.parse_files(lake.bronze.read(listing)))
     return records.withColumn("run_kind", bronze.run_kind("object_key"))
 
@@ -154,10 +162,8 @@ def _record_counts(lake: Lake, listing: Listing) -> DataFrame:
 
 
 @retry_on_conflict
-def _report_unreadable(lake: Lake, counts: DataFrame) -> int:
-    unreadable = counts.where(F.isnull("records"))
-    if found := unreadable.count():
-        report = unreadable_files(lake)
-        report.append(unreadable.join(report.read(), "object_key", "left_anti"))
-        log.warning("%d Bronze files are unreadable and stay where they are; see %s.", found, report.path)
-    return found
+def _report_unreadable(lake: Lake, counts: DataFrame) -> None:
+    report = unreadable_files(lake)
+    news = counts.where(F.isnull("records")).join(report.read(), "object_key", "left_anti")
+    if report.append(news).version > report.version:
+        log.warning("Some Bronze files are unreadable and stay where they are; see %s.", report.path)

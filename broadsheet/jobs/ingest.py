@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 
 TOPIC_PARTITIONS = 12
 
-_RUN_FILE = bronze.PENDING + "batch_run%010d_part%05d.json"
+# Runs share a folder by the thousand, which keeps folders small and lets them be listed side by side.
+_RUN_FILE = bronze.PENDING + "runs_%07d/batch_run%010d_part%05d.json"
 _RUN_FILE_PARTS = r"/batch_run(-?\d+)_part(\d+)\.json$"
 
 
@@ -54,7 +55,7 @@ def land_batch_runs(lake: Lake, downloads: Downloads, per_feed: int = ITEMS_PER_
     """
     landed = lake.table("landed_runs", schema_of(run_id=LONG))
     fetches = downloads.new_fetches("batch", landed)
-    name = F.format_string(_RUN_FILE, "run_id", F.floor(F.col("seq") / bronze.RECORDS_PER_FILE))
+    name = F.format_string(_RUN_FILE, F.expr("run_id div 1000"), "run_id", F.expr(f"seq div {bronze.RECORDS_PER_FILE}"))
     articles = scrape_runs(fetches, downloads.sources, downloads.pages, per_feed).withColumn("object_key", name)
     in_files = articles.repartition("object_key").sortWithinPartitions("object_key", "seq")
     records = in_files.select("object_key", _as_json_with_new_id())

@@ -159,7 +159,7 @@ def refresh_daily_volume(lake: Lake) -> DataFrame:
     added = counts.read(since=applied).groupBy("published_date").agg(F.sum("articles").alias("added"))
     if counts.only_appended_since(applied):
         renewed = _per_day(counts.read().join(added, "published_date", "left_semi"))
-        mart = mart.upsert(renewed, ["published_date"], marks)
+        mart = mart.upsert(renewed, ["published_date"], marks).compact_if_due()
     else:
         mart = mart.replace(_per_day(counts.read()), marks)
     return mart.read().join(added, "published_date", "left").fillna({"added": 0})

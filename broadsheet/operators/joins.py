@@ -33,16 +33,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def lookup(
     rows: DataFrame,
-    reference: DataFrame,
+    details: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """Left join ``rows`` to ``reference``, which has at most one row per key, salting the hot keys.
+    """Left join ``rows`` to ``details``, which has at most one row per key, salting the hot keys.
 
     The rows of a hot key are dealt into pieces by a hash of ``spread_by``, columns that tell them
-    apart, and its reference row is repeated for each piece. Other keys are not repeated. Adaptive
-    execution cannot do this when ``reference`` comes straight from an aggregation, as it mostly does.
+    apart, and its row of ``details`` is repeated for each piece. Other keys are not repeated.
+    Adaptive execution cannot split a join whose other side comes straight from an aggregation.
 
     ``rows`` is read twice, so it should be stored or cheap. Null keys match.
     """
@@ -55,7 +55,7 @@ def lookup(
     )
     pieces = F.coalesce("_pieces", F.lit(1))
     dealt = join_null_safe(rows, hot, keys, "left").withColumn("_piece", F.pmod(F.xxhash64(*spread_by), pieces))
-    repeated = join_null_safe(reference, hot, keys, "left").withColumn(
+    repeated = join_null_safe(details, hot, keys, "left").withColumn(
         "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
     return join_null_safe(dealt.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"], "left").drop("_piece")

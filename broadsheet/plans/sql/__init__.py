@@ -11,12 +11,13 @@ _FOLDER = Path(__file__).parent
 _INCLUSION = re.compile(r"\$\{(\w+)(?:\(([\w.]+)\))?\}")
 
 
-def statements() -> dict[str, str]:
-    """Each plan's SQL by the plan's name, ready to run."""
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+def names() -> list[str]:
+    """The plans that have SQL."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
-    def expanded(name: str, argument: str | None = None) -> str:
-        text = texts[name].replace("ARGUMENT", argument or "")
-        return _INCLUSION.sub(lambda match: f"(\n{expanded(*match.groups())})", text)
 
-    return {path.stem: expanded(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
+def statement(name: str, argument: str | None = None) -> str:
+    """The SQL called ``name``, with all that it includes filled in."""
+    [path] = _FOLDER.rglob(f"{name}.sql")
+    text = path.read_text(encoding="utf-8").replace("ARGUMENT", argument or "")
+    return _INCLUSION.sub(lambda match: f"(\n{statement(*match.groups())})", text)

@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT source, list_sort(list(floor((epoch_us(processed_at) - epoch_us(date)) / 1e6)::BIGINT)) AS lags, count(*) AS n
+    SELECT source, count(*) AS n,
+           list_sort(list(floor((epoch_us(processed_at) - epoch_us(date)) / 1e6)::BIGINT)) AS lags
     FROM articles_gold
     WHERE date IS NOT NULL AND processed_at IS NOT NULL
     GROUP BY source

@@ -1,6 +1,7 @@
 WITH timed AS (
     SELECT source, processed_at,
-           epoch_us(processed_at) - lag(epoch_us(processed_at)) OVER (PARTITION BY source ORDER BY processed_at) AS pause
+           epoch_us(processed_at) - lag(epoch_us(processed_at)) OVER (PARTITION BY source ORDER BY processed_at)
+               AS pause
     FROM articles_gold
     WHERE processed_at IS NOT NULL
 )

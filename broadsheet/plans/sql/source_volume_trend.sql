@@ -5,7 +5,8 @@ WITH counts AS (
     GROUP BY source, processed_day
 ),
 calendar AS (
-    SELECT source, unnest(generate_series(min(processed_day), max(processed_day), INTERVAL 1 DAY))::DATE AS processed_day
+    SELECT source,
+           unnest(generate_series(min(processed_day), max(processed_day), INTERVAL 1 DAY))::DATE AS processed_day
     FROM counts
     GROUP BY source
 )

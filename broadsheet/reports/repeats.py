@@ -115,6 +115,8 @@ def story_groups(gold: DataFrame) -> DataFrame:
     members = lookup(titled, components, ["title"], spread_by=["id"]).select("id", "source", story.alias("story"))
     members = materialize(members, "members")
     stories = members.groupBy("story").agg(
-        F.min("id").alias("story_id"), F.count("*").alias("story_size"), F.count_distinct("source").alias("source_count")
+        F.min("id").alias("story_id"),
+        F.count("*").alias("story_size"),
+        F.count_distinct("source").alias("source_count"),
     )
     return lookup(members, stories, ["story"], spread_by=["id"]).select("id", "story_id", "story_size", "source_count")

@@ -57,4 +57,4 @@ def weekly_lag_quantiles(gold: DataFrame) -> DataFrame:
         .groupBy(week_of("processed_at").alias("week_start"))
         .agg(F.count("*").alias("articles"), F.percentile_approx("lag", fractions, QUANTILE_ACCURACY).alias("lags"))
     )
-    return weeks.select("week_start", "articles", *[F.col("lags")[i].alias(name) for i, name in enumerate(LAG_PERCENTS)])
+    return weeks.withColumns({name: F.col("lags")[at] for at, name in enumerate(LAG_PERCENTS)}).drop("lags")

@@ -49,8 +49,8 @@ class Topics:
 def predict_categories(staged: DataFrame) -> DataFrame:
     """Each article's ``label``, if it has one, and the label ``predicted`` from its words, with a ``confidence``.
 
-    Articles are split into folds by url, and each fold is judged by a naive Bayes model trained on
-    the others. No article is judged by a model that saw it, or a re-scrape of it.
+    Articles are split into folds by url, and each fold is scored by a naive Bayes model trained on
+    the others. No article is scored by a model that saw it, or a re-scrape of it.
     """
     articles = staged.withColumn("group", F.xxhash64(F.coalesce(null_if_empty("url"), "article_id")))
     labels = materialize(
@@ -73,11 +73,11 @@ def predict_categories(staged: DataFrame) -> DataFrame:
     with cached(features.select("article_id", "category", "fold", "features")) as features:
         learnable = features.where(F.col("category").isin([row.category for row in classes]))
         taught = learnable.select("fold", "category").distinct().collect()
-        judges = [
-            partial(_judge_fold, features, fold, sorted({row.category for row in taught if row.fold != fold}))
+        scorings = [
+            partial(_score_fold, features, fold, sorted({row.category for row in taught if row.fold != fold}))
             for fold in range(FOLDS)
         ]
-        predictions = materialize(union_all(run_together(staged.sparkSession, judges)), "predictions")
+        predictions = materialize(union_all(run_together(staged.sparkSession, scorings)), "predictions")
     named = labels.select("category", F.col("category").alias("label"))
     labelled = lookup(predictions, named, ["category"], spread_by=["article_id"])
     return labelled.select("article_id", "label", "predicted", "confidence")
@@ -143,14 +143,14 @@ def _with_word_features(rows: DataFrame, name: str) -> DataFrame:
     return hashing.transform(rows.withColumn("words", words))
 
 
-def _judge_fold(features: DataFrame, fold: int, classes: Sequence[str]) -> DataFrame:
+def _score_fold(features: DataFrame, fold: int, classes: Sequence[str]) -> DataFrame:
     """Predictions for one fold, from a model of ``classes`` that is trained on the other folds."""
-    judged = features.where(F.col("fold") == fold)
+    scored = features.where(F.col("fold") == fold)
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if classes:
         training = features.withColumn("label", F.array_position(F.lit(classes), F.col("category")) - 1)
         model = NaiveBayes(smoothing=0.1).fit(training.where((F.col("fold") != fold) & (F.col("label") >= 0)))
-        judged = model.transform(judged)
+        scored = model.transform(scored)
         predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
-    return judged.select("article_id", "category", predicted.alias("predicted"), confidence.alias("confidence"))
+    return scored.select("article_id", "category", predicted.alias("predicted"), confidence.alias("confidence"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import union_all
 from broadsheet.operators.ordered import integer_block, merge_spans
+from broadsheet.session import materialize
 from broadsheet.sources.topic import latest_commits
 
 
@@ -54,21 +55,14 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     Blocks that lie wholly after a group's position count by their totals. Only in the one block that
     holds the position are single offsets looked at.
     """
+    positions = materialize(_positions(messages, commits), "positions")
     offsets = (
         messages.groupBy("partition_no", "msg_offset")
         .agg(F.min("sent_at").alias("oldest"))
         .withColumns({"block": integer_block("msg_offset"), "waiting": F.lit(1)})
     )
-    blocks = offsets.groupBy("partition_no", "block").agg(F.count("*").alias("waiting"), F.min("oldest").alias("oldest"))
-
-    groups = commits.agg(F.collect_set("consumer_group")).scalar()
-    committed = latest_commits(commits).select("consumer_group", "partition_no", "next_offset")
-    positions = (
-        offsets.groupBy("partition_no")
-        .agg((F.max("msg_offset") + 1).alias("end_offset"))
-        .withColumn("groups", groups)
-        .select(F.explode("groups").alias("consumer_group"), "partition_no", "end_offset")
-        .join(committed.withColumnRenamed("next_offset", "committed_offset"), ["consumer_group", "partition_no"], "left")
+    blocks = offsets.groupBy("partition_no", "block").agg(
+        F.count("*").alias("waiting"), F.min("oldest").alias("oldest")
     )
     own_block = integer_block("committed_offset")
     whole = positions.join(blocks, "partition_no").where(own_block.isNull() | (F.col("block") > own_block))
@@ -78,3 +72,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy("consumer_group", "partition_no", "committed_offset", "end_offset")
         .agg(F.coalesce(F.sum("waiting"), F.lit(0)).alias("pending"), F.min("oldest").alias("oldest_pending_at"))
     )
+
+
+def _positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each partition's ``end_offset`` and, for each of the few consumer groups, its ``committed_offset`` or null."""
+    ends = messages.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("end_offset"))
+    groups = commits.agg(F.collect_set("consumer_group")).scalar()
+    readers = ends.withColumn("groups", groups).withColumn("consumer_group", F.explode("groups"))
+    return readers.join(latest_commits(commits), ["consumer_group", "partition_no"], "left").select(
+        "consumer_group", "partition_no", F.col("next_offset").alias("committed_offset"), "end_offset"
+    )

@@ -96,4 +96,5 @@ def forecast_backtest(staged: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
 
 def _per_source_and_day(staged: DataFrame) -> DataFrame:
     known = staged.where(F.isnotnull("source") & F.isnotnull("ingested_at"))
-    return known.groupBy("source", day_of("ingested_at").alias("processed_day")).agg(F.count("*").alias("article_count"))
+    day = day_of("ingested_at").alias("processed_day")
+    return known.groupBy("source", day).agg(F.count("*").alias("article_count"))

@@ -21,7 +21,7 @@ from broadsheet.operators.joins import join_null_safe, union_all
 from broadsheet.schemas import LONG, schema_of
 from broadsheet.sources.files import Location
 
-# Readers apply upserts with a join. After this many, the table is rewritten so that they need not.
+# Readers apply upserts with a join. After this many, a rewrite that spares them the join is due.
 MOST_PENDING_UPSERTS = 16
 MOST_ATTEMPTS = 10
 
@@ -146,8 +146,10 @@ class Table:
         if erase is not None:
             rows = union_all([rows, erase.select(*keys, F.lit(True).alias("_erased"))])
         upserts = [*self._state.upserts, self.version + 1]
-        table = self._commit(rows, marks, skip_empty=True, upserts=upserts, upsert_keys=keys)
-        return table.compact() if len(table._state.upserts) > MOST_PENDING_UPSERTS else table
+        return self._commit(rows, marks, skip_empty=True, upserts=upserts, upsert_keys=keys)
+
+    def compact_if_due(self) -> Table:
+        return self.compact() if len(self._state.upserts) > MOST_PENDING_UPSERTS else self
 
     def compact(self) -> Table:
         """Rewrite the same rows as one commit of well-sized files."""

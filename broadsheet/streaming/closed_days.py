@@ -65,7 +65,10 @@ def _advance(lake: Lake, lateness: timedelta, batch: Batch) -> None:
         on_time = articles.where(~_is_closed(was_open)).select(state.schema.names).distinct()
 
         published = closed_days(lake)
-        first_open = published.marks[_FIRST_OPEN] if batch.is_in(published) else _first_open(articles, lateness, was_open)
+        if batch.is_in(published):
+            first_open = published.marks[_FIRST_OPEN]
+        else:
+            first_open = _first_open(articles, lateness, was_open)
         if first_open == was_open:
             state.append(on_time, batch.marks)
             return

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.json import add_members
 from broadsheet.jobs import clean, load
-from broadsheet.operators.joins import broadcast_if_small, lookup
+from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import LOG_PLACE
 from broadsheet.session import materialize
 from broadsheet.sources import bronze, topic
@@ -49,7 +49,12 @@ def watch_bronze(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> clean.Ar
 
     (Location(lake.spark, lake.bronze.root) / bronze.PENDING).make_folder()
     for_each_batch(lake, "watch_bronze", lake.bronze.watch(bronze.PENDING, files_per_batch), to_silver)
-    return clean.archive_handled(lake, lake.bronze.list(bronze.PENDING))
+    done = clean.archive_handled(lake, lake.bronze.list(bronze.PENDING))
+    if not done.waiting:
+        return done
+    # The stream sees each name once, so a file that was repaired in place needs a batch run.
+    swept = clean.clean_bronze(lake)
+    return replace(swept, archived=done.archived + swept.archived)
 
 
 def stream_to_gold(lake: Lake, messages: DataFrame) -> None:
@@ -104,7 +109,8 @@ def _land_unread(lake: Lake, group: str, batch: Batch) -> None:
     commits = lake.offset_commits()
     own = commits.read().where(F.col("consumer_group") == group)
     positions = broadcast_if_small(topic.latest_commits(own).select("partition_no", "next_offset", "committed_at"))
-    unread = batch.rows.join(positions, "partition_no", "left").where("next_offset IS NULL OR msg_offset >= next_offset")
+    placed = batch.rows.join(positions, "partition_no", "left")
+    unread = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
     _land(lake, replace(batch, rows=unread), keep_redeliveries=False)
 
     # A new commit must count as the latest even if the one before carries a time in the future.

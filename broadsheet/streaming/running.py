@@ -71,7 +71,10 @@ def keep_current(lake: Lake, name: str, aggregation: DataFrame, keys: Sequence[s
     def table() -> Table:
         return lake.table(name, aggregation.schema.toNullable())
 
-    for_each_batch(lake, name, aggregation, lambda batch: table().upsert(batch.rows, keys), mode="update")
+    def upsert(batch: Batch) -> None:
+        table().upsert(batch.rows, keys).compact_if_due()
+
+    for_each_batch(lake, name, aggregation, upsert, mode="update")
     return table().read()
 
 

@@ -178,7 +178,8 @@ def _fetches() -> list[dict]:
         "<title>\u00a0Café &amp;amp; 👍\n</title><dc:creator>Cy</dc:creator><author>Al</author><pubDate>soon</pubDate>",
         "<link> https://alpha.example/live </link><dc:creator/><author>Al</author><pubDate>2025-05-01</pubDate>",
         "<link>https://alpha.example/live</link><description>lead <b>nested</b> tail</description>",
-        "<description><![CDATA[<p>An <item>in</item> CDATA</p>]]><!-- <item/> --> too</description><x><title>n</title></x>",
+        "<description><![CDATA[<p>An <item>in</item> CDATA</p>]]><!-- <item/> --> too</description>"
+        "<x><title>too deep</title></x>",
         f"<link>https://new.example/1</link><author>{'a' * 256}</author><item><title>inner</title></item>",
         "<link>https://new.example/1</link><title>Later title</title>",
     ]

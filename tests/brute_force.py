@@ -101,7 +101,10 @@ def story(html: str | None, nested: bool = True) -> tuple[str, str | None, int]:
 
     root = Document(html).root
     for rule in ("article", "article-body", "post-content", "entry-content", "story-body", "main"):
-        blocks = [e for e in root.elements() if (rule in (e.attributes.get("class") or "") if "-" in rule else e.tag == rule)]
+        if rule in ("article", "main"):
+            blocks = [element for element in root.elements() if element.tag == rule]
+        else:
+            blocks = [element for element in root.elements() if rule in (element.attributes.get("class") or "")]
         if blocks and len(" ".join(found := paragraphs(blocks[0]))) > 200:
             return rule, " ".join(found), len(found)
     found = paragraphs(root)[:20]
@@ -249,7 +252,9 @@ def feed_fetch_health(folder):
         if not succeeded(fetch):
             row["no_response" if fetch["http_status"] is None else "http_errors"] += 1
         elif items := parse_feed(fetch["body"]):
-            row.update(with_items=row["with_items"] + 1, items=row["items"] + len(items), last_good_at=fetch["fetched_at"])
+            row["with_items"] += 1
+            row["items"] += len(items)
+            row["last_good_at"] = fetch["fetched_at"]
         else:
             row["malformed" if items is None else "without_items"] += 1
     return list(health.values())
@@ -280,7 +285,8 @@ def feed_cap_losses(folder):
     ]
     rows = []
     for feed in table(folder, "feed_sources"):
-        offered, reached, taken = (len({i["link"] for i in s if i["source"] == feed["source"]} - {None}) for s in stages)
+        links = [{item["link"] for item in items if item["source"] == feed["source"]} - {None} for items in stages]
+        offered, reached, taken = map(len, links)
         losses = {"lost_to_quota": reached - taken, "lost_to_cap": offered - reached}
         rows.append(pick(feed, "source", offered=offered, taken=taken, **losses))
     return rows
@@ -325,7 +331,8 @@ def feeds_to_topic(folder):
 
 
 def hourly_stream_run(folder):
-    return [pick(row, *FIELDS[1:], processed_by="silver") for row in loadable(map(cleaned, _taken(folder, "streaming")))]
+    rows = loadable(map(cleaned, _taken(folder, "streaming")))
+    return [pick(row, *FIELDS[1:], processed_by="silver") for row in rows]
 
 
 def daily_batch_run(folder):
@@ -367,7 +374,8 @@ def batch_and_stream_to_gold(folder):
 
 
 def overlapping_runs(folder):
-    silver = sorted(table(folder, "silver_articles") + bronze_to_silver(folder), key=lambda r: (r["object_key"], r["pos"]))
+    silver = table(folder, "silver_articles") + bronze_to_silver(folder)
+    silver.sort(key=lambda row: (row["object_key"], row["pos"]))
     gold = _first_per_id([row | {"object_key": None} for row in table(folder, "articles_gold")] + loadable(silver))
     in_silver, in_gold = grouped(silver, "object_key"), grouped(gold, "object_key")
     rows = []

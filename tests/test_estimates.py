@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from broadsheet.jobs.models import stage
 from broadsheet.plans import insights, warehouse
 from broadsheet.reports import sketches, subjects
-from tests.brute_force import grouped
+from tests.brute_force import grouped, pick
 from tests.helpers import article, assert_same_rows, frame, read_table, rows_of, tuples
 
 
@@ -75,7 +75,9 @@ def test_frequent_authors_among_more_than_the_sketch_can_hold(spark):
 
 def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     timed = [r for r in read_table(folder, "articles_gold") if r["date"] is not None and r["processed_at"] is not None]
-    weeks = grouped([r | {"week": np.busday_offset(day(r["processed_at"]), 0, "backward", "Mon")} for r in timed], "week")
+    for row in timed:
+        row["week"] = np.busday_offset(day(row["processed_at"]), 0, "backward", "Mon")
+    weeks = grouped(timed, "week")
 
     estimates = rows_of(insights.approx_lag_quantiles(spark, folder))
 
@@ -136,7 +138,7 @@ def test_no_article_learns_its_label_from_its_own_url(spark):
 def test_topics_follow_the_categories(spark, folder, staged):
     rows = rows_of(insights.topic_clusters(spark, folder))
 
-    assert sorted((r["article_id"], r["category"]) for r in rows) == sorted((r["article_id"], r["category"]) for r in staged)
+    assert_same_rows(*[[pick(row, "article_id", "category") for row in side] for side in (rows, staged)])
     assert {row["cluster"] for row in rows} <= set(range(12))
     categorised = [row for row in rows if row["category"] != "General"]
     if len(categorised) >= 1000:

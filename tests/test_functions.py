@@ -149,7 +149,8 @@ def test_a_feed_with_any_error_gives_no_items(check):
     broken = [None, "", good[:-1], good + "x", feed("", "A & B"), feed("<x:y/>"), "<html><br></html>"]
     broken.append(f'<!DOCTYPE rss [<!ENTITY e0 "a">{bomb}]><rss><item><title>&e12;</title></item></rss>')
     broken.append('<!DOCTYPE rss [<!ENTITY e SYSTEM "file:///made/up">]><rss><item><title>&e;</title></item></rss>')
-    check(lambda body: parse_feed(body, ["title"], first=1), dict.fromkeys(broken) | {good: [{"title": "a"}], feed(): []})
+    expected = dict.fromkeys(broken) | {good: [{"title": "a"}], feed(): []}
+    check(lambda body: parse_feed(body, ["title"], first=1), expected)
 
 
 def test_the_creator_is_found_by_prefix_or_by_address(check):
@@ -176,7 +177,8 @@ def test_only_exactly_one_json_object_is_parsed(check):
 
 def test_only_exactly_one_array_of_objects_is_parsed(check):
     unreadable = ["", "{}", "null", "[{}", "[{}]]", "[{}],[{}]", "[{},]", "[{}, null]", '[{}, "{}"]', "[[]]", '[""]']
-    check(lambda body: F.array_size(parse_object_array(body, PAIR)), dict.fromkeys(unreadable) | {"[]": 0, "[{},{}]": 2})
+    expected = dict.fromkeys(unreadable) | {"[]": 0, "[{},{}]": 2}
+    check(lambda body: F.array_size(parse_object_array(body, PAIR)), expected)
 
 
 def test_member_types_tell_text_from_what_it_spells(apply):

@@ -43,7 +43,7 @@ def test_a_large_run_lands_as_several_json_arrays_and_only_once(spark, lake, mon
     assert ingest.land_batch_runs(lake, downloads(spark, "batch", 7)) == 9
     files = bronze_files(lake)
     assert {key: len(json.loads(body)) for key, body in files.items()} == {
-        f"raw_news/batch_run0000000007_part0000{part}.json": size for part, size in enumerate([4, 4, 1])
+        f"raw_news/runs_0000000/batch_run0000000007_part0000{part}.json": size for part, size in enumerate([4, 4, 1])
     }
     titles = [f"{source}-7 {n}" for source in ("Alpha", "Beta", "Gamma") for n in range(3)]
     assert tuples(ingest.landed_articles(lake), "pos", "title") == list(enumerate(titles))
@@ -73,7 +73,8 @@ def test_cleaning_keeps_extra_keys_archives_and_reports(lake):
     [row] = rows_of(lake.silver().read())
     assert (row["content"], dict(row["extra"])) == ("a&b", {"lang": "fr", "image": '{"w":1}'})
     assert lake.silver().version == 1
-    assert [*bronze_files(lake)] == ["archived/raw_news/empty.json", "archived/raw_news/sub/a.json", "raw_news/latin1.json"]
+    archived = ["archived/raw_news/empty.json", "archived/raw_news/sub/a.json"]
+    assert list(bronze_files(lake)) == [*archived, "raw_news/latin1.json"]
     assert tuples(clean.unreadable_files(lake).read(), "object_key") == [("raw_news/latin1.json",)]
 
 
@@ -250,7 +251,8 @@ def test_cleaned_files_are_imported_as_they_are_and_once(lake, tmp_path):
     with pytest.raises(Exception, match="cleaned_news/2.json is not a JSON array"):
         migrate.import_silver_files(lake, str(folder.parent))
 
-    assert tuples(lake.silver().read(), "object_key", "pos", "content", "processed_at", "processing_layer", "extra") == [
+    columns = ["object_key", "pos", "content", "processed_at", "processing_layer", "extra"]
+    assert tuples(lake.silver().read(), *columns) == [
         ("cleaned_news/1.json", 0, "<b>", at("2025-05-01T10:00:00.5"), "silver", [("lang", "fr")]),
         ("cleaned_news/1.json", 1, None, None, None, []),
     ]

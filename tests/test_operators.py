@@ -23,9 +23,8 @@ def chance():
 
 
 def test_choosing_rows(spark):
-    rows = spark.createDataFrame(
-        [("a", 2, "x"), ("a", None, "y"), ("a", 1, "z"), (None, 5, "p"), (None, 5, "q")], "key string, time int, v string"
-    )
+    values = [("a", 2, "x"), ("a", None, "y"), ("a", 1, "z"), (None, 5, "p"), (None, 5, "q")]
+    rows = spark.createDataFrame(values, "key string, time int, v string")
 
     assert tuples(keep_first(rows, ["key"], ["time", "v"])) == [(None, 5, "p"), ("a", None, "y")]
     latest = keep_last(rows, ["key"], [*null_is_latest("time"), "v"], n=F.count("*"))
@@ -39,10 +38,10 @@ def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, hot_key):
     keys = [hot_key] * 900 + [f"k{n}" for n in range(100)]
     values = {hot_key: 1, "k7": 2, "unused": 3}
     rows = spark.createDataFrame(list(enumerate(keys)), "n int, key string")
-    reference = spark.createDataFrame(list(values.items()), "key string, value int")
+    details = spark.createDataFrame(list(values.items()), "key string, value int")
 
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        joined = tuples(lookup(rows, reference, ["key"], ["n"], 20).withColumn("task", F.spark_partition_id()))
+        joined = tuples(lookup(rows, details, ["key"], ["n"], 20).withColumn("task", F.spark_partition_id()))
 
     assert [row[:3] for row in joined] == [(n, key, values.get(key)) for n, key in enumerate(keys)]
     tasks = [row[3] for row in joined]

@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from broadsheet.schemas import INT, TEXT, schema_of
 from broadsheet.session import materialize, run_together
 from broadsheet.sources import table as table_module
 from broadsheet.sources.database import Database
+from broadsheet.sources.files import Location
 from broadsheet.sources.objects import key_of_path, path_of_key
 from broadsheet.sources.table import WriteConflict, retry_on_conflict
 from tests.helpers import bronze_files, frame, put_bronze, tuples
@@ -56,7 +58,9 @@ def test_upserts_replace_and_erase_whole_keys_and_are_folded_in(lake, pairs, tmp
     assert tuples(table.read()) == [(None, 7), ("a", 6), ("c", 5)]
     with pytest.raises(ValueError):
         table.upsert(pairs(), ["value"])
-    table = table.append(pairs(("a", 8))).upsert(pairs(("b", 9)), ["key"]).upsert(pairs(("b", 10)), ["key"])
+    table = table.append(pairs(("a", 8))).upsert(pairs(("b", 9)), ["key"])
+    assert table.compact_if_due() is table
+    table = table.upsert(pairs(("b", 10)), ["key"]).compact_if_due()
 
     assert tuples(table.read()) == [(None, 7), ("a", 6), ("a", 8), ("b", 10), ("c", 5)]
     assert len(table.unused_folders()) == table.version - 1
@@ -72,6 +76,18 @@ def test_a_writer_with_an_old_version_loses(lake, pairs):
     assert tuples(lake.table("t").read()) == [("winner", 1)]
 
 
+def test_a_folder_that_loses_the_rename_itself_stays_invisible(spark, lake, pairs):
+    table = lake.table("t", PAIRS).append(pairs(("winner", 1)))
+    folder = Location(spark, table.path)
+    staged, taken = folder.make_temporary_child("_staged"), folder / "commit=1"
+    pairs(("loser", 2)).write.mode("append").parquet(str(staged))
+
+    # The name still looks free when it is checked.
+    with mock.patch.object(taken, "exists", side_effect=[False, True]):
+        assert not staged.publish_as(taken)
+    assert tuples(lake.table("t").read()) == [("winner", 1)]
+
+
 def test_racing_writers_each_build_on_the_others(spark, lake, pairs):
     @retry_on_conflict
     def add_next_number(name):

@@ -116,15 +116,20 @@ def test_the_stream_to_gold_inserts_each_id_once_over_all_batches(lake):
     assert tuples(lake.dead_letters().read(), "msg_offset", "reason") == [(3, "not_object")]
 
 
-def test_the_watcher_cleans_each_file_once(lake):
+def test_the_watcher_cleans_each_file_once_also_one_that_was_repaired(lake):
     for name in "ab":
         put_bronze(lake, f"raw_news/{name}.json", [article(name)])
     with dying_after_the_batch():
         consumers.watch_bronze(lake, files_per_batch=1)
     put_bronze(lake, "raw_news/late/c.json", [article("c")])
+    put_bronze(lake, "raw_news/d.json", "[")
 
-    assert consumers.watch_bronze(lake) == clean.Archiving(archived=3, unreadable=0)
-    assert tuples(lake.silver().read(), "id") == [("a",), ("b",), ("c",)]
+    with mock.patch.object(clean, "clean_bronze", side_effect=AssertionError("the stream should have done this")):
+        assert consumers.watch_bronze(lake) == clean.Archiving(archived=3, unreadable=1)
+    put_bronze(lake, "raw_news/d.json", [article("d")])
+
+    assert consumers.watch_bronze(lake) == clean.Archiving(archived=1, unreadable=0)
+    assert tuples(lake.silver().read(), "id") == [("a",), ("b",), ("c",), ("d",)]
 
 
 def test_a_closed_day_is_never_revised_and_its_articles_leave_the_state(lake):
