@@ -18,7 +18,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Noting the Python line behind every column expression triples the time that it takes to build a plan.
+    # A run has several hundred generated classes, and the default cache of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

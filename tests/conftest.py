@@ -30,8 +30,6 @@ def spark(tmp_path_factory):
         "local[4,2]",
         {
             "spark.driver.memory": "3g",
-            # The tests are many tiny jobs, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -25,7 +25,7 @@ def columns_read(plan):
         ("ingest_lag_by_source", "source date processed_at"),
         ("stable_article_ids", "object_key pos id source url"),
         ("gold_load_stats", "object_key pos id title author date category source processing_layer"),
-        ("consumer_lag", "partition_no msg_offset sent_at commit_id consumer_group next_offset committed_at"),
+        ("consumer_lag", "partition_no msg_offset sent_at consumer_group committed_offset end_offset"),
     ],
 )
 def test_only_the_needed_columns_are_read(plan, name, columns):
