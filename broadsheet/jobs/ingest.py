@@ -100,7 +100,7 @@ def publish_streaming_runs(
     )
     sent = dict(messages.groupBy("partition_no").count().collect())
     ends = [topic.marks.get(f"end of {partition}", 0) for partition in range(partitions)]
-    numbered = running_total(messages, ["partition_no"], integer_block("run_id", bits=12), ["run_id", "seq"], F.lit(1))
+    numbered = running_total(messages, ["partition_no"], integer_block("run_id", bits=10), ["run_id", "seq"], F.lit(1))
     topic.append(
         numbered.withColumn("msg_offset", F.get(F.lit(ends), F.col("partition_no").cast("int")) + F.col("before")),
         marks={f"end of {partition}": ends[partition] + count for partition, count in sent.items()},

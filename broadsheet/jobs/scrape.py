@@ -94,8 +94,8 @@ def scrape_runs(
     items = feed_items(listed(fetches, sources), first=per_feed)
     if quota is None:
         items = materialize(items, "items")
-        # Download ids are unique, so a block holds the items of at most 4,096 downloads.
-        block = F.struct("list_position", integer_block("fetch_id", bits=12))
+        # Download ids are unique, so a block holds the items of at most 1,024 downloads.
+        block = F.struct("list_position", integer_block("fetch_id", bits=10))
         numbered = running_total(items, ["run_id"], block, POLLING_ORDER, F.lit(1)).withColumnRenamed("before", "seq")
     else:
         items = numbered = materialize(within_quota(items, quota), "items")

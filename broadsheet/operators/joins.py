@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_BYTES = 16 << 20
-# A key with more rows than this is cut into pieces of about this size.
-ROWS_PER_PIECE = 100_000
+# A key with more rows than this is cut into pieces of about this size, though not into more than there can be tasks.
+ROWS_PER_PIECE = 4_000
+MOST_PIECES = 20_000
 # The bound on the broadcast list of hot keys. A key beyond it holds under 0.1% of the rows and is joined uncut.
 MOST_HOT_KEYS = 1_000
 
@@ -48,7 +49,7 @@ def lookup(
     """
     hot = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_piece), F.lit(MOST_PIECES)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), *keys)
         .limit(MOST_HOT_KEYS)

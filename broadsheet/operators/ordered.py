@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from broadsheet.operators.joins import join_null_safe
 from broadsheet.session import materialize
 
-# Distinct integers are blocked by all but their lowest bits, which bounds a block at 65,536 rows.
-BLOCK_BITS = 16
+# Distinct integers are blocked by all but their lowest bits, which bounds a block at 16,384 rows.
+BLOCK_BITS = 14
 
 
 def integer_block(number: Column | str, bits: int = BLOCK_BITS) -> Column:

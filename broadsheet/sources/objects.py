@@ -57,7 +57,7 @@ class Listing:
         return Listing(files, self.tasks)
 
     def dealt_out(self, *columns: str) -> DataFrame:
-        return self.files.select(*columns).repartition(max(self.tasks, 1), "path")
+        return self.files.select(*columns).repartition(max(self.tasks, 1))
 
 
 @dataclass(frozen=True)

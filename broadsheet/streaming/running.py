@@ -82,8 +82,12 @@ def keep_current(lake: Lake, name: str, aggregation: DataFrame, keys: Sequence[s
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in, while a stream runs, the settings that the session leaves open."""
     cores = str(spark.sparkContext.defaultParallelism)
-    # Spark would otherwise start one task per file of a batch, only to look up its size.
-    defaults = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults = {
+        **STATE_SETTINGS,
+        # For a batch of many small files, Spark would start a task per file to find it and one per 32 to read them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = cores
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
