@@ -3,15 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_BYTES = 16 << 20
 # A key with more rows than this is cut into pieces of about this size, though not into more than there can be tasks.
 ROWS_PER_PIECE = 4_000
 MOST_PIECES = 20_000
-# The bound on the broadcast list of hot keys. A key beyond it holds under 0.1% of the rows and is joined uncut.
-MOST_HOT_KEYS = 1_000
+# Bounds the broadcast list of hot keys, at two numbers each. A further key has under 0.01% of the rows and stays whole.
+MOST_HOT_KEYS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,16 +47,19 @@ def lookup(
 
     ``rows`` is read twice, so it should be stored or cheap. Null keys match.
     """
+    rows, details = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, details))
     hot = F.broadcast(
-        rows.groupBy(*keys)
+        rows.groupBy("_key_hash")
         .agg(F.least(F.ceil(F.count("*") / rows_per_piece), F.lit(MOST_PIECES)).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
+        .where("_pieces > 1")
+        .orderBy(F.desc("_pieces"), "_key_hash")
         .limit(MOST_HOT_KEYS)
     )
     pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_piece", F.pmod(F.xxhash64(*spread_by), pieces))
-    repeated = join_null_safe(details, hot, keys, "left").withColumn(
-        "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    return join_null_safe(dealt.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"], "left").drop("_piece")
+
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        return side.join(hot, "_key_hash", "left").withColumn("_piece", piece).drop("_key_hash", "_pieces")
+
+    dealt = with_piece(rows, F.pmod(F.xxhash64(*spread_by), pieces))
+    repeated = with_piece(details, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_null_safe(dealt, repeated, [*keys, "_piece"], "left").drop("_piece")

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
@@ -32,6 +33,7 @@ BYTES_PER_BATCH = 16 << 20
 BYTES_PER_OPENING = 64 << 10
 
 _LISTING = "object_key string, path string, size_bytes long"
+_HIDDEN = "(?:^|/)[._]"
 # In a path, a lone "%" stands for an empty part of the key.
 _EMPTY_PART = "(?<![^/])%(?![^/])"
 
@@ -54,6 +56,7 @@ class Listing:
     tasks: int
 
     def narrowed_to(self, files: DataFrame) -> "Listing":
+        """The listing of ``files``, which are some of these."""
         return Listing(files, self.tasks)
 
     def dealt_out(self, *columns: str) -> DataFrame:
@@ -69,29 +72,11 @@ class ObjectFolder:
 
     def list(self, prefix: str = "") -> Listing:
         """The files that are now in the folder ``prefix``, at any depth."""
-        root = self.root
-
-        def descend(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-            system, base = _open(root)
-            for batch in batches:
-                is_file = batch["size_bytes"].is_valid()
-                yield batch.filter(is_file)
-                for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                    selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=deep)
-                    found = [(entry.path[len(base) + 1 :], entry.size) for entry in system.get_file_info(selector)]
-                    entries = [
-                        {"object_key": key_of_path(path), "path": path, "size_bytes": size}
-                        for path, size in found
-                        if not re.search("(?:^|/)[._]", path)
-                    ]
-                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-        top = self.spark.range(1, numPartitions=1).select(
-            F.lit(prefix).alias("object_key"), F.lit(prefix).alias("path"), F.lit(None).cast("long").alias("size_bytes")
-        )
+        top = self.spark.sql("SELECT :path AS object_key, :path AS path, bigint(NULL) AS size_bytes", {"path": prefix})
+        children = top.mapInArrow(partial(_open_folders, self.root, False), _LISTING)
         # Subfolders are spread over the tasks and listed side by side.
-        children = top.mapInArrow(lambda batches: descend(batches, False), _LISTING).repartition("path")
-        entries = children.mapInArrow(lambda batches: descend(batches, True), _LISTING)
+        spread = children.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        entries = spread.mapInArrow(partial(_open_folders, self.root, True), _LISTING)
         files = materialize(entries.where(F.isnotnull("size_bytes")), "listing")
         count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
         by_size = math.ceil(((size or 0) + count * BYTES_PER_OPENING) / BYTES_PER_TASK)
@@ -102,7 +87,7 @@ class ObjectFolder:
         root = self.root
 
         def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = _open(root)
+            system, base = _connect(root)
             files, held = [], 0
             for key, path in _rows(batches):
                 with suppress(FileNotFoundError):
@@ -171,11 +156,24 @@ class ObjectFolder:
         root = self.root
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"done": [sum(action(*_open(root), _rows(batches)))]})
+            yield pa.record_batch({"done": [sum(action(*_connect(root), _rows(batches)))]})
 
         return sum(task.done for task in rows.mapInArrow(run, "done long").collect())
 
 
+def _open_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder of a listing, which is an entry without a size, by its visible entries."""
+    system, base = _connect(root)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid())
+        for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
+            inside = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+            sizes = {entry.path.removeprefix(f"{base}/"): entry.size for entry in system.get_file_info(inside)}
+            paths = [path for path in sizes if not re.search(_HIDDEN, path)]
+            columns = [[key_of_path(path) for path in paths], paths, [sizes[path] for path in paths]]
+            yield pa.record_batch(columns, schema=batch.schema)
+
+
 def _as_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
@@ -185,7 +183,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*[column.to_pylist() for column in batch.columns])
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def _connect(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))
 
 

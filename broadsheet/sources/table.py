@@ -28,8 +28,10 @@ MOST_ATTEMPTS = 10
 _STATE_FILE = "_state.json"
 # Writing no rows leaves at most one file with a footer, which is far smaller than this.
 _SURELY_ROWS_BYTES = 64 << 10
+# A key that is erased is stored as one row with this flag.
+_ERASURE = schema_of(_erased=BooleanType())
 
-Marks = Mapping[str, int | str]
+Marks = Mapping[str, int]
 
 
 class WriteConflict(Exception):
@@ -53,19 +55,24 @@ def retry_on_conflict(step: Callable) -> Callable:
 
 @dataclasses.dataclass(frozen=True)
 class _State:
+    """What each commit notes about the table, so that readers need only the latest note."""
+
     schema: dict | None = None
-    base: str | None = None
-    replaced_at: int = 0
+    marks: Marks = dataclasses.field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    # The commit that last set the whole table, and the outside data set that it took, if it took one.
+    replaced_at: int = 0
+    base: str | None = None
+    # The commits since then whose rows take the place of older rows with the same keys.
     upserts: Sequence[int] = ()
     upsert_keys: Sequence[str] = ()
-    marks: Marks = dataclasses.field(default_factory=dict)
 
 
 @dataclasses.dataclass(frozen=True)
 class Table:
     """One version of a table. Writing returns the next version, or raises :class:`WriteConflict`.
 
+    Rows are matched to the schema by name: other columns are left out, and missing ones read as null.
     ``marks`` are small values saved in the same rename as the rows. Jobs note there how far they
     have read their input, so that a restart neither loses nor repeats anything.
     """
@@ -73,30 +80,30 @@ class Table:
     spark: SparkSession
     path: str
     version: int
+    _declared: StructType | None
     _state: _State
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: StructType | None = None) -> Table:
-        """The latest version. A new table has ``schema``, or else that of the first rows written."""
+        """The latest version. Without a ``schema``, it has that of the rows that began or last replaced it."""
         folder = Location(spark, path)
         commits = [name.removeprefix("commit=") for name in folder.child_names() if name.startswith("commit=")]
         version = max(map(int, commits), default=0)
-        if version == 0:
-            return cls(spark, str(folder), 0, _State(schema.jsonValue() if schema else None))
-        state = json.loads((folder / f"commit={version}/{_STATE_FILE}").read_text())
-        return cls(spark, str(folder), version, _State(**state))
+        state = json.loads((folder / f"commit={version}/{_STATE_FILE}").read_text()) if version else {}
+        return cls(spark, str(folder), version, schema, _State(**state))
 
     @property
     def schema(self) -> StructType:
-        if self._state.schema is None:
+        if not self._has_schema:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return StructType.fromJson(self._state.schema)
+        return self._declared or StructType.fromJson(self._state.schema)
 
     @property
     def marks(self) -> Marks:
         return self._state.marks
 
     def only_appended_since(self, version: int) -> bool:
+        """Whether all rows of ``version`` are still there as they were."""
         return max([self._state.replaced_at, *self._state.upserts]) <= version
 
     def unused_folders(self) -> list[str]:
@@ -120,19 +127,24 @@ class Table:
         return rows.to(schema_of(self.schema, commit=LONG) if with_commit else self.schema)
 
     def start_from(self, parquet_path: str) -> Table:
-        """Take the rows of an existing Parquet data set without copying it. It is only ever read."""
-        base = str(Location(self.spark, parquet_path))
-        return self._commit(None, None, base=base, replaced_at=self.version + 1, upserts=())
+        """Begin with the rows of an existing Parquet data set, without copying it. It is only ever read."""
+        if self.version:
+            raise FileExistsError(f"{self.path} has been written to already.")
+        return self._publish(self._stage(), self._next(base=str(Location(self.spark, parquet_path)), replaced_at=1))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Table:
         """Add ``rows``. With no rows and no new marks, nothing is committed."""
-        return self._commit(rows, marks, skip_empty=True)
+        if not self._has_schema:
+            return self.replace(rows, marks)
+        return self._add(rows, self._next(marks))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows`` the whole table."""
-        return self._commit(
-            rows, marks, base=None, replaced_at=self.version + 1, upserts=(), partition_by=partition_by
+        schema = self._declared or rows.schema.toNullable()
+        following = self._next(
+            marks, schema, partition_by=partition_by, replaced_at=self.version + 1, base=None, upserts=()
         )
+        return self._publish(following._stage(rows), following)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None, erase: DataFrame | None = None
@@ -141,14 +153,17 @@ class Table:
 
         Only the new rows are written, however large the table is.
         """
+        if not self._has_schema:
+            return self.replace(rows, marks)
         if self._state.upserts and list(keys) != list(self._state.upsert_keys):
             raise ValueError(f"{self.path} is upserted by {self._state.upsert_keys}, not by {keys}.")
         if erase is not None:
             rows = union_all([rows, erase.select(*keys, F.lit(True).alias("_erased"))])
         upserts = [*self._state.upserts, self.version + 1]
-        return self._commit(rows, marks, skip_empty=True, upserts=upserts, upsert_keys=keys)
+        return self._add(rows, self._next(marks, upserts=upserts, upsert_keys=keys))
 
     def compact_if_due(self) -> Table:
+        """Compact the table if many upserts have piled up."""
         return self.compact() if len(self._state.upserts) > MOST_PENDING_UPSERTS else self
 
     def compact(self) -> Table:
@@ -156,31 +171,46 @@ class Table:
         partition_by = self._state.partition_by
         return self.replace(self.read().hint("rebalance", *partition_by), partition_by=partition_by)
 
+    @property
+    def _has_schema(self) -> bool:
+        return bool(self._declared or self._state.schema)
+
     def _scan(self, commits: Sequence[int]) -> DataFrame:
-        stored = schema_of(self.schema, _erased=BooleanType(), commit=LONG)
+        stored = schema_of(self.schema, _ERASURE, commit=LONG)
         if not commits:
             return self.spark.range(0).select().to(stored).limit(0)
         folders = [f"{self.path}/commit={number}" for number in commits]
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
 
-    def _commit(self, rows: DataFrame | None, marks: Marks | None, skip_empty: bool = False, **changes) -> Table:
-        schema = self._state.schema or rows.drop("_erased").schema.toNullable().jsonValue()
-        state = dataclasses.replace(self._state, schema=schema, marks={**self.marks, **(marks or {})}, **changes)
-        following = Table(self.spark, self.path, self.version + 1, state)
-        folder = Location(self.spark, self.path)
-        staged = folder.make_temporary_child("_staged")
+    def _next(self, marks: Marks | None = None, schema: StructType | None = None, **changes) -> Table:
+        """The version that a write will make."""
+        state = dataclasses.replace(
+            self._state, schema=(schema or self.schema).jsonValue(), marks={**self.marks, **(marks or {})}, **changes
+        )
+        return dataclasses.replace(self, version=self.version + 1, _state=state)
+
+    def _add(self, rows: DataFrame, following: Table) -> Table:
+        staged = following._stage(rows)
+        if following.marks == self.marks and self._holds_no_rows(staged):
+            return self
+        return self._publish(staged, following)
+
+    def _stage(self, rows: DataFrame | None = None) -> Location:
+        staged = Location(self.spark, self.path).make_temporary_child("_staged")
         if rows is not None:
             given = set(rows.columns)
-            columns = [field for field in schema_of(following.schema, _erased=BooleanType()) if field.name in given]
-            rows.to(StructType(columns)).write.mode("append").partitionBy(*state.partition_by).parquet(str(staged))
-            unchanged = (state.marks, state.schema) == (self.marks, self._state.schema)
-            if skip_empty and unchanged and self._holds_no_rows(staged):
-                return self
-        (staged / _STATE_FILE).write_text(json.dumps(dataclasses.asdict(state)))
-        if not staged.publish_as(folder / f"commit={following.version}"):
+            rows = rows.to(StructType([field for field in schema_of(self.schema, _ERASURE) if field.name in given]))
+            rows.write.mode("append").partitionBy(*self._state.partition_by).parquet(str(staged))
+        return staged
+
+    def _publish(self, staged: Location, following: Table) -> Table:
+        (staged / _STATE_FILE).write_text(json.dumps(dataclasses.asdict(following._state)))
+        if not staged.publish_as(Location(self.spark, f"{self.path}/commit={following.version}")):
             raise WriteConflict(self.path)
         return following
 
     def _holds_no_rows(self, folder: Location) -> bool:
-        is_tiny = folder.size_bytes() < _SURELY_ROWS_BYTES
-        return is_tiny and self.spark.read.schema(self.schema).parquet(f"{folder}/*").isEmpty()
+        if folder.size_bytes() >= _SURELY_ROWS_BYTES:
+            return False
+        parts = [f"{folder}/{name}" for name in folder.child_names() if not name.startswith("_")]
+        return not parts or self.spark.read.schema(self.schema).parquet(*parts).isEmpty()

@@ -18,6 +18,7 @@ from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import LOG_PLACE
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.topic import articles_of, decode
+from broadsheet.streaming.repeats import first_occurrences
 from broadsheet.streaming.running import catch_up, keep_current
 
 MATCH_HOURS = 6
@@ -33,7 +34,7 @@ def daily_volume(lake: Lake, messages: DataFrame) -> DataFrame:
         .withColumn("content", html_to_text("content"))
         .where(is_complete())
     )
-    first_seen = articles.unpivot("published_date", ["id", "source"], "field", "value").dropna().dropDuplicates()
+    first_seen = first_occurrences(articles.unpivot("published_date", ["id", "source"], "field", "value").dropna())
     volume = first_seen.groupBy("published_date").agg(
         F.count_if(F.col("field") == "id").alias("article_count"),
         F.count_if(F.col("field") == "source").alias("active_sources"),
@@ -45,7 +46,7 @@ def source_totals(lake: Lake, messages: DataFrame) -> DataFrame:
     """Per source, its distinct articles, its latest message, and the span of its publication times."""
     articles = articles_of(decode(messages)).where(F.isnotnull("id"))
     # An id counts once, but every message moves the times, a resent one too.
-    new_ids = articles.select("source", "id").dropDuplicates()
+    new_ids = first_occurrences(articles.select("source", "id"))
     times = articles.select("source", "sent_at", parse_feed_date(F.col("date")).alias("published_at"))
     totals = (
         new_ids.unionByName(times, allowMissingColumns=True)
@@ -154,4 +155,4 @@ def page_matches(
 def _linked_articles(messages: DataFrame, *fields: str) -> DataFrame:
     """The articles that have a url, without redeliveries."""
     articles = articles_of(decode(messages)).where(is_filled("url"))
-    return articles.select(*LOG_PLACE.names, "sent_at", "id", "url", *fields).dropDuplicates(LOG_PLACE.names)
+    return first_occurrences(articles.select(*LOG_PLACE.names, "sent_at", "id", "url", *fields), LOG_PLACE.names)

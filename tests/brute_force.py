@@ -260,6 +260,17 @@ def feed_fetch_health(folder):
     return list(health.values())
 
 
+def feed_run_yield(folder):
+    keys = ("run_id", "run_kind", "source")
+    listed = {row["source"] for row in table(folder, "feed_sources")}
+    items, taken = grouped(_items(folder), *keys), grouped(_taken(folder, "batch") + _taken(folder, "streaming"), *keys)
+    return [
+        pick(fetches[0], *keys, fetches=len(fetches), items=len(items[key]), articles=len(taken[key]))
+        for key, fetches in grouped(table(folder, "feed_fetches"), *keys).items()
+        if fetches[0]["source"] in listed
+    ]
+
+
 def feed_new_links(folder):
     known = {row["url"] for name in ("silver_articles", "articles_gold") for row in table(folder, name)} | {None}
     new = sorted((i for i in _items(folder) if i["link"] not in known), key=lambda i: (i["fetched_at"], i["fetch_id"]))

@@ -116,12 +116,15 @@ def test_categories_are_predicted_for_held_out_articles(spark, folder, staged):
     sizes = Counter(row["category"] for row in staged if row["category"] != "General")
     labels = {row["article_id"]: row["category"] if sizes[row["category"]] >= 20 else None for row in staged}
 
-    rows = rows_of(insights.category_prediction(spark, folder))
+    predictions = insights.category_prediction(spark, folder)
+    rows = rows_of(predictions)
 
     assert len(rows) == len(staged) and {row["article_id"]: row["label"] for row in rows} == labels
     assert all(sizes[row["predicted"]] >= 20 and 0 <= row["confidence"] <= 1 for row in rows)
     right = [row["predicted"] == row["label"] for row in rows if row["label"] is not None]
     assert len(right) < 1000 or fmean(right) >= 0.6
+    overall = tuples(subjects.held_out_accuracy(predictions).where("label IS NULL"))
+    assert overall == ([(None, len(right), pytest.approx(fmean(right)))] if right else [])
 
 
 def test_no_article_learns_its_label_from_its_own_url(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.schemas import INT, TEXT, schema_of
-from broadsheet.session import materialize, run_together
+from broadsheet.session import materialize, run_together, scratch_folder
 from broadsheet.sources import table as table_module
 from broadsheet.sources.database import Database
 from broadsheet.sources.files import Location
@@ -41,6 +41,22 @@ def test_an_empty_append_commits_nothing(lake, pairs):
         lake.table("t").read()
 
 
+def test_a_table_can_gain_a_column(lake, pairs):
+    wider = pairs(("b", 2)).withColumn("note", F.lit("new"))
+    lake.table("declared", PAIRS).append(pairs(("a", 1)))
+    lake.table("derived").append(pairs(("a", 1))).replace(wider)
+
+    declared = lake.table("declared", schema_of(PAIRS, note=TEXT)).append(wider)
+
+    assert tuples(declared.read()) == [("a", 1, None), ("b", 2, "new")]
+    assert tuples(lake.table("derived").read()) == [("b", 2, "new")]
+
+
+def test_a_table_with_rows_cannot_be_started_again(lake, pairs, tmp_path):
+    with pytest.raises(FileExistsError):
+        lake.table("t", PAIRS).append(pairs(("a", 1))).start_from(str(tmp_path))
+
+
 def test_a_failed_write_shows_no_row(spark, lake):
     value = F.when(F.col("id") == 99, F.raise_error("rehearsed")).otherwise(1)
     with pytest.raises(Exception, match="rehearsed"):
@@ -104,6 +120,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_gets_no_machine_local_scratch_folder_or_database():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+    with pytest.raises(RuntimeError, match="JDBC URL"):
+        Database.embedded(cluster)
+
+
 @pytest.mark.parametrize("key", ["a/b.json", "../../x", "/abs", "a//b/", "_a/.b", "%", "%25 +é:*?", ""])
 def test_any_key_has_a_visible_path_inside_the_folder(key):
     path = path_of_key(key)
