@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.json import add_members
@@ -114,10 +114,10 @@ def _land_unread(lake: Lake, group: str, batch: Batch) -> None:
     _land(lake, replace(batch, rows=unread), keep_redeliveries=False)
 
     # A new commit must count as the latest even if the one before carries a time in the future.
-    advanced = unread.groupBy(F.lit(group).alias("consumer_group"), "partition_no").agg(
+    advanced = unread.groupBy("partition_no").agg(
         (F.max("msg_offset") + 1).alias("next_offset"),
         F.greatest(F.max("committed_at"), F.localtimestamp()).alias("committed_at"),
     )
     last_id = commits.read().agg(F.max("commit_id")).first()[0] or 0
-    turn = F.row_number().over(Window.partitionBy("consumer_group").orderBy("partition_no"))
-    commits.append(advanced.withColumn("commit_id", turn.cast("long") + last_id))
+    commit_id = last_id + 1 + F.col("partition_no")
+    commits.append(advanced.withColumns({"commit_id": commit_id, "consumer_group": F.lit(group)}))

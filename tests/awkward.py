@@ -97,6 +97,7 @@ def _gold(chance: random.Random) -> list[dict]:
     rows += [article(f"c{n}", title=f"Link {(n + 1) // 2}", url=f"https://chain.example/{n // 2}") for n in range(24)]
     rows += [article(f"u{n}", title="", url="https://untitled.example") for n in range(2)]
     rows += [article("👍" * 255, content="long " * 10_000), article("", source="Only once")]
+    rows += [article("g1 "), article("g1 |")]
     return [row | {"date": chance.choice(dates), "processed_at": chance.choice(TIMES)} for row in rows]
 
 
