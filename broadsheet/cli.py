@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs
+from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs, serve
 from broadsheet.jobs.scrape import STREAMING_QUOTA
 from broadsheet.plans import cleaning, insights, loading, scraping, streams, warehouse
 from broadsheet.plans import runs as whole_runs
@@ -55,7 +55,8 @@ COMMANDS = {
     "merge": ("update Gold to the latest version of each id", "lake"),
     "models": ("rebuild the four marts", "lake --daily-only"),
     "test": ("run the data tests on the built models", "lake snapshot"),
-    "deliver": ("insert Gold into a database", "lake url --user --jdbc-class"),
+    "deliver": ("insert Gold's new rows into a database", "lake url --user --jdbc-class --replay"),
+    "dashboard": ("store the data of the six dashboard cards", "lake"),
     "restore": ("start layers of a lake from a snapshot", "lake snapshot layers"),
     "import-gold": ("add a database's articles to Gold", "lake url --user --jdbc-class"),
     "import-silver": ("add JSON files that are clean already to Silver", "lake folder"),
@@ -80,7 +81,7 @@ _ARGUMENTS = {
     "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "use this Kafka topic"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
     "--quota": {"type": int, "default": STREAMING_QUOTA, "help": "the most messages per run"},
-    "--replay": {"action": "store_true", "help": "read all of Silver, not only what is new"},
+    "--replay": {"action": "store_true", "help": "read all of the input, not only what is new"},
     "--stream": {"action": "store_true", "help": "work through the files in micro-batches"},
     "--strict": {"action": "store_true", "help": "stop at the first file with a bad record"},
     "--user": {"help": f"the database user, whose password is read from ${PASSWORD_VARIABLE}"},
@@ -136,7 +137,9 @@ def _run_job(lake: Lake, options: argparse.Namespace) -> bool:
         case "test":
             return quality.run_model_tests(lake, models.stored_models(lake), snapshot.table("feed_sources")).passed
         case "deliver":
-            _database(lake.spark, options).deliver(lake.gold().read())
+            serve.deliver_gold(lake, _database(lake.spark, options), options.replay)
+        case "dashboard":
+            serve.refresh_dashboard(lake)
         case "import-gold":
             migrate.import_gold(lake, _database(lake.spark, options))
         case "import-silver":

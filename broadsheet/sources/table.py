@@ -167,9 +167,8 @@ class Table:
         return self.compact() if len(self._state.upserts) > MOST_PENDING_UPSERTS else self
 
     def compact(self) -> Table:
-        """Rewrite the same rows as one commit of well-sized files."""
-        partition_by = self._state.partition_by
-        return self.replace(self.read().hint("rebalance", *partition_by), partition_by=partition_by)
+        """Rewrite the same rows as one commit. Tasks read many small files each, so this needs no shuffle."""
+        return self.replace(self.read(), partition_by=self._state.partition_by)
 
     @property
     def _has_schema(self) -> bool:

@@ -1,11 +1,13 @@
 """What the jobs leave in the lake, also when they are run again or die halfway. All articles are made up."""
 
 import json
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
 
-from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs
+from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs, serve
+from broadsheet.session import run_together
 from broadsheet.sources import bronze, objects
 from broadsheet.sources.database import Database
 from broadsheet.sources.objects import ObjectFolder
@@ -220,6 +222,17 @@ def test_hourly_runs_continue_from_one_another(spark, lake):
     assert len(set(titles)) == len(titles) == 18
 
 
+def test_the_daily_and_hourly_runs_may_overlap(spark, lake):
+    daily = partial(runs.daily_run, lake, downloads(spark, "batch", 1))
+    hourly = partial(runs.hourly_run, lake, downloads(spark, "streaming", 2))
+
+    run_together(spark, [daily, hourly])
+
+    titles = tuples(lake.gold().read(), "title")
+    assert len(set(titles)) == len(titles) == lake.silver().read().count() == 18
+    assert all(key.startswith("archived/") for key in bronze_files(lake))
+
+
 def test_tasks_that_die_after_writing_a_file_lose_and_double_nothing(spark, lake, monkeypatch, tmp_path):
     put, died = objects._put, tmp_path / "died"
 
@@ -264,3 +277,15 @@ def test_a_databases_articles_are_imported_unless_gold_has_their_id(spark, lake)
     lake.gold().append(frame(spark, "articles_gold", [{"id": "a", "title": "ours"}]))
 
     assert tuples(migrate.import_gold(lake, database).read(), "id", "title") == [("a", "ours"), ("b", "theirs")]
+
+
+def test_each_database_is_offered_only_what_gold_gained(spark, lake):
+    first, second = Database.embedded(spark), Database.embedded(spark)
+    for ids in ("abc", "d"):
+        lake.gold().append(frame(spark, "articles_gold", [{"id": id, "title": ""} for id in ids]))
+        serve.deliver_gold(lake, first)
+
+    deliveries = serve.deliver_gold(lake, second).read(with_commit=True)
+
+    assert tuples(deliveries, "commit", "offered") == [(1, 3), (2, 1), (3, 4)]
+    assert first.read().count() == second.read().count() == 4
