@@ -124,7 +124,7 @@ class Table:
             rows = rows.where(F.col("commit") >= F.coalesce("_renewed_at", F.lit(0)))
         if state.upserts:
             rows = rows.where(F.isnull("_erased"))
-        return rows.to(schema_of(self.schema, commit=LONG) if with_commit else self.schema)
+        return _fitted(rows, schema_of(self.schema, commit=LONG) if with_commit else self.schema)
 
     def start_from(self, parquet_path: str) -> Table:
         """Begin with the rows of an existing Parquet data set, without copying it. It is only ever read."""
@@ -197,8 +197,7 @@ class Table:
     def _stage(self, rows: DataFrame | None = None) -> Location:
         staged = Location(self.spark, self.path).make_temporary_child("_staged")
         if rows is not None:
-            given = set(rows.columns)
-            rows = rows.to(StructType([field for field in schema_of(self.schema, _ERASURE) if field.name in given]))
+            rows = _fitted(rows, schema_of(self.schema, _ERASURE))
             rows.write.mode("append").partitionBy(*self._state.partition_by).parquet(str(staged))
         return staged
 
@@ -213,3 +212,10 @@ class Table:
             return False
         parts = [f"{folder}/{name}" for name in folder.child_names() if not name.startswith("_")]
         return not parts or self.spark.read.schema(self.schema).parquet(*parts).isEmpty()
+
+
+def _fitted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` that ``rows`` has. ``DataFrame.to`` would rebuild every map outside generated code."""
+    given = set(rows.columns)
+    types = {field.name: field.dataType.simpleString() for field in schema if field.name in given}
+    return rows.selectExpr([f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()])
