@@ -34,6 +34,7 @@ CONSUMERS = {
 
 
 def plans_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the plan modules."""
     return {
         name: function
         for module in (whole_runs, scraping, cleaning, loading, warehouse, streams, insights)
@@ -89,6 +90,7 @@ _ARGUMENTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("broadsheet").setLevel(logging.INFO)

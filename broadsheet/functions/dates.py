@@ -31,10 +31,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
+    """Whole seconds since the start of 1970."""
     return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar day."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 

@@ -29,10 +29,12 @@ def has_content() -> Column:
 
 
 def has_usable_date() -> Column:
+    """Whether an article's own date can serve as its publication time."""
     return F.isnotnull("date") & (F.year("date") <= 9999)
 
 
 def is_complete() -> Column:
+    """Whether a row has all that staging asks for: an id, a title and real content."""
     return F.isnotnull("id") & F.isnotnull("title") & has_content()
 
 
@@ -64,6 +66,7 @@ def stage(gold: DataFrame) -> DataFrame:
 
 
 def articles_by_source(staged: DataFrame) -> DataFrame:
+    """Per source, null included: its articles, its latest ingestion and the span of its publication times."""
     sources = staged.groupBy("source").agg(
         F.count("*").alias("article_count"),
         F.max("ingested_at").alias("last_ingested_at"),
@@ -74,6 +77,7 @@ def articles_by_source(staged: DataFrame) -> DataFrame:
 
 
 def articles_by_category(staged: DataFrame) -> DataFrame:
+    """Per category: its articles, its distinct sources and its latest ingestion."""
     categories = staged.groupBy("category").agg(
         F.count("*").alias("article_count"),
         F.count_distinct("source").alias("source_count"),
@@ -83,10 +87,12 @@ def articles_by_category(staged: DataFrame) -> DataFrame:
 
 
 def daily_volume(staged: DataFrame) -> DataFrame:
+    """Per day of publication: its articles and distinct sources. Articles without any time are left out."""
     return _per_day(_per_day_and_source(staged)).orderBy(F.desc("published_date"))
 
 
 def top_authors(staged: DataFrame, n: int = TOP_AUTHORS) -> DataFrame:
+    """The ``n`` authors with most articles; ties go by name."""
     authors = (
         staged.where(F.isnotnull("author"))
         .groupBy("author")

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class QualityReport:
+    """One row of ``outcomes`` per test, and whether all of them ``passed``."""
+
     outcomes: DataFrame
     passed: bool
 

@@ -16,6 +16,8 @@ from broadsheet.streaming.consumers import drain_to_bronze
 
 @dataclass(frozen=True)
 class DailyRun:
+    """What a daily run loaded, built and found."""
+
     load: Load
     models: dict[str, DataFrame]
     quality: QualityReport

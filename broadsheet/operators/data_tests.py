@@ -14,6 +14,8 @@ from broadsheet.operators.joins import broadcast_if_small, union_all
 
 @dataclass(frozen=True, eq=False)
 class DataTest:
+    """One test of one column. The functions below make lists of them, which add up with ``+``."""
+
     column: str
     kind: str
     accepted: DataFrame | None = None
@@ -30,10 +32,12 @@ class DataTest:
 
 
 def not_null(*columns: str) -> list[DataTest]:
+    """Each of ``columns`` must have a value in every row; empty text is one."""
     return [DataTest(column, "not_null") for column in columns]
 
 
 def unique(*columns: str) -> list[DataTest]:
+    """In each of ``columns``, no value may occur twice."""
     return [DataTest(column, "unique") for column in columns]
 
 

@@ -17,6 +17,7 @@ BLOCK_BITS = 14
 
 
 def integer_block(number: Column | str, bits: int = BLOCK_BITS) -> Column:
+    """The block of ``2 ** bits`` consecutive integers that ``number`` lies in."""
     return F.shiftright(number, bits)
 
 

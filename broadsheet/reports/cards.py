@@ -13,14 +13,17 @@ LATEST_ARTICLES = 20
 
 
 def total_articles(gold: DataFrame) -> DataFrame:
+    """One row with the number of articles, also when there are none."""
     return _count_by(gold)
 
 
 def by_category(gold: DataFrame) -> DataFrame:
+    """Null, empty and blank categories are separate groups."""
     return _count_by(gold, "category")
 
 
 def by_source(gold: DataFrame) -> DataFrame:
+    """Each source's articles and its ``share`` of all."""
     return _count_by(gold, "source").withColumn("share", F.col("article_count") / total_articles(gold).scalar())
 
 
@@ -30,6 +33,7 @@ def top_authors(gold: DataFrame, n: int = TOP_AUTHORS) -> DataFrame:
 
 
 def daily_volume(gold: DataFrame) -> DataFrame:
+    """The articles without a date form one group."""
     return _count_by(gold, day_of("date").alias("article_date"))
 
 

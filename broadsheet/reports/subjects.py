@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import null_if_empty
@@ -62,14 +62,8 @@ def predict_categories(staged: DataFrame) -> DataFrame:
     )
     classes = labels.orderBy(F.desc("articles"), "category").limit(MODEL_CLASSES).collect()
 
-    # Two labelled groups are pinned to different folds, so that even a tiny table leaves each fold a teacher.
-    fold = (
-        F.when(F.col("group") == min((row.lowest for row in classes), default=0), 0)
-        .when(F.col("group") == max((row.highest for row in classes), default=0), 1)
-        .when(F.lit(len({end for row in classes for end in (row.lowest, row.highest)}) == 1), 1)
-        .otherwise(F.pmod("group", F.lit(FOLDS)))
-    )
-    features = _with_word_features(articles.select("article_id", "category", _text(), fold.alias("fold")), "features")
+    texts = articles.select("article_id", "category", _text(), _fold(classes))
+    features = _with_word_features(texts, "features")
     with cached(features.select("article_id", "category", "fold", "features")) as features:
         learnable = features.where(F.col("category").isin([row.category for row in classes]))
         taught = learnable.select("fold", "category").distinct().collect()
@@ -143,6 +137,18 @@ def _with_word_features(rows: DataFrame, name: str) -> DataFrame:
     return hashing.transform(rows.withColumn("words", words))
 
 
+def _fold(classes: Sequence[Row]) -> Column:
+    """The fold of each ``group``, by its hash.
+
+    The lowest and highest labelled groups are pinned to different folds, so that even in a tiny
+    table no fold holds all there is to learn from. A lone labelled group gets a fold to itself.
+    """
+    group = F.col("group")
+    lowest, highest = min((row.lowest for row in classes), default=0), max((row.highest for row in classes), default=0)
+    others = F.lit(1) if lowest == highest else F.pmod(group, F.lit(FOLDS))
+    return F.when(group == lowest, 0).when(group == highest, 1).otherwise(others).alias("fold")
+
+
 def _score_fold(features: DataFrame, fold: int, classes: Sequence[str]) -> DataFrame:
     """Predictions for one fold, from a model of ``classes`` that is trained on the other folds."""
     scored = features.where(F.col("fold") == fold)

@@ -27,10 +27,12 @@ RECORD = schema_of(ARTICLE, **dict.fromkeys(PLACE_KEYS.values(), TEXT))
 
 
 def json_array(records: Iterable[str]) -> str:
+    """The text of a Bronze file, from the JSON text of its records."""
     return "[\n" + ",\n".join(records) + "\n]\n"
 
 
 def silver_key(object_key: Column | str, prefix: str = PENDING) -> Column:
+    """The name in Silver of the Bronze file whose key starts with ``prefix``."""
     return swap_prefix(object_key, prefix, CLEANED)
 
 

@@ -40,25 +40,33 @@ class Lake:
                 tables[layer]().start_from(snapshot.path(layer))
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
+        """Any table by name. It comes into being with its first write."""
         return Table.open(self.spark, f"{self.root}/tables/{name}", schema)
 
     def silver(self) -> Table:
+        """Every cleaned record, with the file and position that it came from."""
         return self.table("silver_articles", schemas.SILVER_TABLE)
 
     def gold(self) -> Table:
+        """One valid article per id."""
         return self.table("articles_gold", schemas.GOLD_TABLE)
 
     def quarantine(self) -> Table:
+        """The records that Gold refused, with the reasons."""
         return self.table("quarantine", schemas.QUARANTINE)
 
     def topic(self) -> Table:
+        """The published messages, which can be read as a stream."""
         return self.table("topic_messages", schemas.TOPIC_TABLE)
 
     def dead_letters(self) -> Table:
+        """The messages that were no articles."""
         return self.table("dead_letters", schemas.DEAD_LETTERS)
 
     def offset_commits(self) -> Table:
+        """The consumer groups' positions in the topic."""
         return self.table("offset_commits", schemas.OFFSET_COMMITS)
 
     def checkpoint(self, stream: str) -> str:
+        """The folder for a stream's positions and state."""
         return f"{self.root}/checkpoints/{stream}"

@@ -45,6 +45,7 @@ def path_of_key(key: str) -> str:
 
 
 def key_of_path(path: str) -> str:
+    """The reverse of :func:`path_of_key`."""
     return unquote(re.sub(_EMPTY_PART, "", path))
 
 
@@ -60,6 +61,7 @@ class Listing:
         return Listing(files, self.tasks)
 
     def dealt_out(self, *columns: str) -> DataFrame:
+        """Some columns of the files, shared evenly among the tasks."""
         return self.files.select(*columns).repartition(max(self.tasks, 1))
 
 

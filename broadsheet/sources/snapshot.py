@@ -34,6 +34,7 @@ class Snapshot:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:

@@ -30,6 +30,7 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, per_batch: int
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
+    """The Kafka connector's columns as messages."""
     return rows.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("msg_offset"),

@@ -27,14 +27,17 @@ _FIRST_OPEN = "first open day"
 
 
 def open_articles(lake: Lake) -> Table:
+    """The state: the articles of the days that are still open."""
     return lake.table("open_day_articles", schema_of(sent_day=DateType(), id=TEXT, source=TEXT))
 
 
 def closed_days(lake: Lake) -> Table:
+    """The published volumes, one row per day, only ever appended to."""
     return lake.table("closed_days", schema_of(sent_day=DateType(), article_count=LONG, active_sources=LONG))
 
 
 def late_messages(lake: Lake) -> Table:
+    """The messages that arrived after their day had closed, unchanged."""
     return lake.table("late_messages", MESSAGES)
 
 

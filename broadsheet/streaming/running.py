@@ -36,9 +36,11 @@ class Batch:
         return {self.stream_id: self.number}
 
     def is_in(self, table: Table) -> bool:
+        """Whether ``table`` has taken this batch already."""
         return table.marks.get(self.stream_id, -1) >= self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> Table:
+        """Append ``rows`` for this batch, unless an earlier attempt did."""
         return table if self.is_in(table) else table.append(rows, self.marks)
 
 
