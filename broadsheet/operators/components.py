@@ -5,8 +5,6 @@ the edges are renamed to match (Lacki, Mirrokni and Wlodarczyk, "Connected compo
 local contractions", 2018). The graph loses a constant share of its nodes per step, so even one
 long chain needs only logarithmically many steps, each cheaper than the last. As in the paper, a
 remainder that has been counted and found small is finished by union-find.
-
-All joins are between stored tables, the case in which adaptive execution splits a hub's partition.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import lookup
 from broadsheet.session import materialize
 
 # So few edges take one task a fraction of a second, less than a further distributed step would.
@@ -30,19 +29,21 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
     edges = _simplified(edges)
     while edges.count() > small_remainder:
         steps.append(_leaders(edges, seed=len(steps)))
-        for end in ("a", "b"):
-            edges = edges.join(steps[-1].withColumnRenamed("node", end), end).drop(end)
-            edges = edges.withColumnRenamed("component", end)
-        edges = _simplified(edges)
+        edges = _simplified(_renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]))
     labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
 
     # From the smallest graph back to the original one, so that the large table is joined only once.
     for leaders in reversed(steps):
-        merged = leaders.join(labels.toDF("component", "final"), "component", "left")
-        labels = merged.select("node", F.coalesce("final", "component").alias("component"))
+        labels = _renamed(leaders, "component", labels)
     return labels
 
 
+def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` that has a label by its component. A hub's rows are salted."""
+    labelled = lookup(rows, labels.toDF(column, "_label"), [column], spread_by=rows.columns)
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(proper.distinct(), "edges")

@@ -101,7 +101,7 @@ def story_groups(gold: DataFrame) -> DataFrame:
 
     pairs = rows.select("url", "title").dropna().distinct()
     anchors = materialize(pairs.groupBy("url").agg(F.min("title").alias("anchor")), "anchors")
-    edges = pairs.join(anchors, "url").select(F.col("title").alias("a"), F.col("anchor").alias("b"))
+    edges = lookup(pairs, anchors, ["url"], spread_by=["title"]).selectExpr("title AS a", "anchor AS b")
     components = connected_components(edges).withColumnRenamed("node", "title")
 
     # A row without a title of its own takes that of its url, if the url has one.

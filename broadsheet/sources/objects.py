@@ -34,19 +34,26 @@ BYTES_PER_OPENING = 64 << 10
 
 _LISTING = "object_key string, path string, size_bytes long"
 _HIDDEN = "(?:^|/)[._]"
-# In a path, a lone "%" stands for an empty part of the key.
-_EMPTY_PART = "(?<![^/])%(?![^/])"
+# What a path may hold beyond its escaped key: a break within a long name, and percent signs at the end of a name.
+_BREAK = "%-/-"
+_PADDING = "%+(?![^/])"
 
 
 def path_of_key(key: str) -> str:
-    """A relative path for any key: it stays inside its folder, and no reader takes it for a hidden file."""
-    parts = [quote(part, safe="") or "%" for part in key.split("/")]
-    return "/".join(f"%{ord(part[0]):X}{part[1:]}" if part[0] in "._" else part for part in parts)
+    """A relative path for any key. An ordinary key such as ``raw_news/batch_1.json`` is its own path.
+
+    Others are escaped so that they stay inside the folder, are not taken for hidden files, have no
+    empty or overlong name, and never need one name for both a file and a folder.
+    """
+    names = [re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe="")) for name in key.split("/")]
+    folders = [f"{name}%%" if not name or name.endswith(".json") else name for name in names[:-1]]
+    file = names[-1] if names[-1].endswith(".json") else f"{names[-1]}%"
+    return re.sub("([^/]{200})(?=[^/])", rf"\1{_BREAK}", "/".join([*folders, file]))
 
 
 def key_of_path(path: str) -> str:
     """The reverse of :func:`path_of_key`."""
-    return unquote(re.sub(_EMPTY_PART, "", path))
+    return unquote(re.sub(_PADDING, "", path.replace(_BREAK, "")))
 
 
 @dataclass(frozen=True)
@@ -113,7 +120,8 @@ class ObjectFolder:
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
             .load(f"{self.root}/{prefix}")
         )
-        path = F.regexp_replace(F.substr("path", F.lit(len(self.root) + 2)), _EMPTY_PART, "")
+        relative = F.substr("path", F.lit(len(self.root) + 2))
+        path = F.regexp_replace(F.replace(relative, F.lit(_BREAK)), _PADDING, "")
         key = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
         return files.select(key.alias("object_key"), _as_text(F.col("content")).alias("body"))
 

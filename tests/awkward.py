@@ -124,6 +124,7 @@ def _raw_records(chance: random.Random, count: int) -> list[dict]:
 def _bronze(chance: random.Random) -> list[dict]:
     odd = [{}, {"id": 7, "title": True, "ID": "x", "tags": ["a"], "image": {"id": "inner"}, "score": 1.5, "n": None}]
     keys = ["batch_1.json", "batch_9.json", "deep/er/streaming_9.json", "_hidden", "a b+%20é=[1]*.json", "../up", "/x"]
+    keys += ["", "deep", "batch_9.json/inner.json", "é" * 200]
     bodies = {f"raw_news/{key}": json.dumps(_raw_records(chance, 5), indent=2) for key in keys}
     bodies |= {f"raw_news/broken_{n}.json": text for n, text in enumerate(["", "[{}", "[{}] []", "[{}, 1]", "[null]"])}
     bodies |= {

@@ -3,6 +3,8 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from broadsheet.schemas import INT, TEXT, schema_of
@@ -130,11 +132,16 @@ def test_a_cluster_gets_no_machine_local_scratch_folder_or_database():
         Database.embedded(cluster)
 
 
-@pytest.mark.parametrize("key", ["a/b.json", "../../x", "/abs", "a//b/", "_a/.b", "%", "%25 +é:*?", ""])
-def test_any_key_has_a_visible_path_inside_the_folder(key):
+KEYS = st.lists(st.sampled_from([*"/._%- +é:*a", "..", ".json", "%25", "%-/-", "x" * 199]), max_size=8).map("".join)
+
+
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(KEYS, KEYS)
+def test_any_key_has_a_visible_path_of_its_own_inside_the_folder(key, more):
     path = path_of_key(key)
     assert key_of_path(path) == key
-    assert all(part and part[0] not in "._" for part in path.split("/"))
+    assert all(0 < len(name) < 230 and name[0] not in "._" for name in path.split("/"))
+    assert not path_of_key(f"{key}/{more}").startswith(f"{path}/")
 
 
 def test_listing_shows_empty_files_but_no_hidden_ones(lake):
