@@ -47,19 +47,24 @@ def lookup(
 
     ``rows`` is read twice, so it should be stored or cheap. Null keys match.
     """
-    rows, details = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, details))
-    hot = F.broadcast(
-        rows.groupBy("_key_hash")
+    hot = hot_keys(rows, keys, rows_per_piece)
+    dealt = with_pieces(rows, keys, hot).withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.col("_pieces")))
+    repeated = with_pieces(details, keys, hot).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
+    return join_null_safe(dealt.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"], "left").drop("_piece")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """The hashes of the keys that have more than ``rows_per_piece`` rows, each with the number of pieces it needs."""
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.least(F.ceil(F.count("*") / rows_per_piece), F.lit(MOST_PIECES)).alias("_pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"), "_key_hash")
         .limit(MOST_HOT_KEYS)
     )
-    pieces = F.coalesce("_pieces", F.lit(1))
 
-    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
-        return side.join(hot, "_key_hash", "left").withColumn("_piece", piece).drop("_key_hash", "_pieces")
 
-    dealt = with_piece(rows, F.pmod(F.xxhash64(*spread_by), pieces))
-    repeated = with_piece(details, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_null_safe(dealt, repeated, [*keys, "_piece"], "left").drop("_piece")
+def with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_pieces`` from the result of :func:`hot_keys`, without a shuffle. It is 1 for any other key."""
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna({"_pieces": 1}).drop("_key_hash")

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.sources.files import Location
 
 T = TypeVar("T")
+# Computes rows once, under a label, and gives them back as a stored table.
+Store = Callable[[DataFrame, str], DataFrame]
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,21 +41,20 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="broadsheet-"))
-        shared = context.getCheckpointDir()
-    return str(Location(spark, shared).make_temporary_child(label))
+    return str(_shared_folder(spark).make_temporary_child(label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A stand-in for :func:`materialize` whose results last only for the ``with`` block."""
+    numbers = count()
+    with _shared_folder(spark).short_lived_child("steps") as folder:
+        yield lambda rows, label: _written(rows, f"{folder}/{label}-{next(numbers)}")
 
 
 @contextmanager
@@ -69,3 +71,19 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="broadsheet-"))
+        shared = context.getCheckpointDir()
+    return Location(spark, shared)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,16 @@ class Location:
         self._system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def short_lived_child(self, label: str) -> Iterator[Location]:
+        """Make a folder under a new random name, and remove it when the ``with`` block ends."""
+        child = self.make_temporary_child(label)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+            self._system.cancelDeleteOnExit(child._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
