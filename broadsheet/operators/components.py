@@ -3,71 +3,48 @@
 In each step every node joins the node of lowest random rank among itself and its neighbours, and
 the edges are renamed to match (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via
 local contractions", 2018). The graph loses a constant share of its nodes per step, so even one
-long chain needs only logarithmically many steps, each cheaper than the last. As in the paper, a
-remainder that has been counted and found small is finished by union-find.
-"""
+long chain needs only logarithmically many steps, each cheaper than the last.
 
-from collections.abc import Iterable, Iterator
+Leaders are chosen by an aggregate that combines before the shuffle. Every join is between stored
+tables, so adaptive execution splits the rows of a hub over many tasks.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import lookup
-from broadsheet.session import materialize
+from broadsheet.session import Store, materialize, scratch_space
 
-# So few edges take one task a fraction of a second, less than a further distributed step would.
-SMALL_REMAINDER = 100_000
 
-
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Store = materialize) -> DataFrame:
     """``(node, component)`` for the nodes that the undirected ``edges (a, b)`` tie to another node.
 
-    ``component`` is one of the component's nodes.
+    ``component`` is one of the component's nodes. The result is stored by ``keep``; the steps' tables are freed.
     """
-    steps = []
-    edges = _simplified(edges)
-    while edges.count() > small_remainder:
-        steps.append(_leaders(edges, seed=len(steps)))
-        edges = _simplified(_renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]))
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
+    with scratch_space(edges.sparkSession) as store:
+        steps = []
+        edges = store(_simplified(edges), "edges")
+        while not edges.isEmpty():
+            steps.append(store(_leaders(edges, seed=len(steps)), "leaders"))
+            edges = store(_simplified(_renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1])), "edges")
 
-    # From the smallest graph back to the original one, so that the large table is joined only once.
-    for leaders in reversed(steps):
-        labels = _renamed(leaders, "component", labels)
-    return labels
+        # From the smallest graph back to the original one, so that the large table is joined only once.
+        labels = steps.pop() if steps else edges.toDF("node", "component")
+        for leaders in reversed(steps):
+            labels = _renamed(leaders, "component", labels)
+        return keep(labels, "components")
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` that has a label by its component. A hub's rows are salted."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column], spread_by=rows.columns)
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    """Replace each node in ``column`` that has a label by its component."""
+    labelled = rows.join(labels.toDF(column, "_label"), column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(proper.distinct(), "edges")
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")), "leaders")
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An edge from each node to the least node of its component, whatever order the edges come in."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted([root(a), root(b)])
-            parent[high] = low
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))

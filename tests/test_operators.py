@@ -104,12 +104,11 @@ def test_value_periods_continue_across_blocks(spark, chance):
     assert sorted(tuples(periods), key=str) == sorted(expected, key=str)
 
 
-@pytest.mark.parametrize("small_remainder", [0, 40, 10_000])
-def test_connected_components_of_a_chain_a_hub_and_pairs(spark, small_remainder):
+def test_connected_components_of_a_chain_a_hub_and_pairs(spark):
     chain, hub = list(pairwise(range(60))), [(n, 100) for n in range(101, 140)]
     edges = spark.createDataFrame([*chain, *hub, (200, 201), (201, 200), (300, 300)], "a long, b long")
 
-    labelled = tuples(connected_components(edges, small_remainder), "component", "node")
+    labelled = tuples(connected_components(edges), "component", "node")
 
     components = [[node for _, node in members] for _, members in groupby(labelled, lambda row: row[0])]
     assert components == [list(range(60)), list(range(100, 140)), [200, 201]]
