@@ -1,11 +1,24 @@
 """Each operator as a function of ``(spark, folder)``, over whole tables and with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.corpus import whole_text
+from broadsheet.llm import bpe, chat, toxicity
+from broadsheet.llm.corpus import in_fold, whole_text
 from broadsheet.llm.exact_dedup import find_exact_duplicates, without_white_space
 from broadsheet.llm.jaccard_join import find_near_duplicates
+from broadsheet.llm.language_model import score_texts, train_language_model
+from broadsheet.llm.license_templates import BASE_NAMES
+from broadsheet.llm.licenses import label_list, scan_licenses
+from broadsheet.llm.mixing import mix_schedule, tempered_weights
+from broadsheet.llm.quality_classifier import fit_quality, score_quality
+from broadsheet.llm.quality_rules import apply_rules, learn_rules
+from broadsheet.llm.text_statistics import text_statistics
+from broadsheet.session import materialize
+
+QUALITY_THRESHOLD = 0.7
+# The declared length, in powers of two. Language and source are left out, so that they bias no score.
+QUALITY_METADATA = ["floor(log2(n_chars))"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,16 +26,124 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels, without the quarter that is held out to measure the classifiers."""
+    return table(spark, folder, "labels").where(~_label_held_out())
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Label each document with its licences, and count where the four most common families are named."""
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["template"] < len(BASE_NAMES))
+    return scan_licenses(_texts(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        label_list(base).alias("base_labels"),
+        label_list(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["coverage"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that chains of 80% similar sets of five-word shingles connect."""
     return find_near_duplicates(_texts(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model trained on six sevenths of them."""
+    docs, held_out = _texts(spark, folder), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every piece of every document its slot in a mixture that tones large sources down."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    return mix_schedule(docs, tempered_weights(docs))
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format ``conversations``, and digest for each what can be read back from its windows and loss masks."""
+    return chat_digests(chat.format_chats(conversations))
+
+
+def chat_digests(windows: DataFrame) -> DataFrame:
+    """Per conversation, the counts and SHA-256 of its turns and of its targets, read from formatted ``windows``."""
+    new_turns = F.filter(chat.read_turns(F.col("text")), lambda _, place: place >= F.col("n_repeated"))
+    lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    targets = chat.read_targets(F.col("text"), F.col("loss_spans"))
+    read = F.struct("first_turn", lines.alias("turns"), targets.alias("targets"))
+    whole = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length("text")).alias("formatted_chars")
+    )
+    turns, loss = F.flatten("read.turns"), F.array_join(F.flatten("read.targets"), "")
+    return whole.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a factorisation machine."""
+    docs = table(spark, folder, "documents")
+    model = fit_quality(docs, training_labels(spark, folder), metadata=QUALITY_METADATA)
+    return _with_prediction(score_quality(docs, model), QUALITY_THRESHOLD)
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep or reject every document by two fixed rules and a learned decision list, and name the rule."""
+    statistics = materialize(text_statistics(_texts(spark, folder)), "text-statistics")
+    verdicts = apply_rules(statistics, learn_rules(statistics, training_labels(spark, folder)))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each document which copy of its text stays, white space aside."""
     digest = F.sha2(without_white_space(whole_text()), 256)
     return find_exact_duplicates(_texts(spark, folder), text_sha256=digest)
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document, and digest both results."""
+    vocabulary = bpe.Vocabulary.load(spark)
+    return bpe.encode(_texts(spark, folder), vocabulary).select("doc_id", *token_digests(vocabulary))
+
+
+def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
+    """The number of ``ids``, their SHA-256 in decimal, and that of their decoding."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    ]
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity by the clauses that the grammar matches."""
+    docs = _texts(spark, folder)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder))
+    return _with_prediction(toxicity.score_toxicity(docs, model), toxicity.THRESHOLD)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _label_held_out() -> Column:
+    return in_fold(2, 4).alias("held_out")
+
+
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _label_held_out(), "score", predicted, *scores.columns[2:])

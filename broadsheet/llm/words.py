@@ -77,7 +77,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists, none null, into stretches of about ``size`` bytes or elements. No value is cut."""
+    """Cut texts or lists, none null, into stretches of about ``size`` bytes or elements. No value is cut.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        return slices(values.field(0), size)
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     starts = offsets_of(lengths.to_numpy() + 1)[:-1] // size
     cuts = np.flatnonzero(np.diff(starts, prepend=-1)).tolist()
