@@ -28,12 +28,13 @@ MAIN_TEXT = schema_of(rule=TEXT, main_text=TEXT, paragraphs=INT)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
-_ATTRIBUTES = r"""(?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )? )*+"""
-# Splitting at this gives five items per match: the text before it, then its four groups.
+# A slash before the closing bracket is left over, unless it is the end of an unquoted value.
+_ATTRIBUTES = r"""(?: [^>=/]++ | /(?!>) | = \s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+"""
+# Splitting at this gives six items per match: the text before it, then its five groups.
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style) (?=[\s/>]) {_ATTRIBUTES} (?<!/)> (?: .*? </\1 (?=[\s/>]) [^>]*+ >? | .*+ )
-      | (/? [a-z] [^\s/>]*+) ({_ATTRIBUTES}) >
+        (script|style) (?=[\s/>]) {_ATTRIBUTES} > (?: .*? </\1 (?=[\s/>]) [^>]*+ >? | .*+ )
+      | (/? [a-z] [^\s/>]*+) ({_ATTRIBUTES}) (/?) >
       | !-- (?: -?> | .*? --> | .*+ )
       | [!?/] [^>]*+ >
       | ([a-z!?/] .*+)
@@ -77,26 +78,26 @@ def _decoded(text: str) -> str:
     return _ENTITY.sub(_entity_text, text) if "&" in text else text
 
 
-def _split(html: str) -> tuple[list[str], list[str], list[str | None]]:
-    """The runs of text outside templates, and the name and attributes of the tag that ends each, if one does."""
+def _split(html: str) -> tuple[list[str], list[str], list[str | None], list[str | None]]:
+    """The runs of text outside templates, and the name, attributes and closing slash of any tag that ends each."""
     parts = _MARKUP.split(html)
     if len(parts) > 1 and parts[-2]:
         # A tag that never ends is prose, such as "a <b".
-        parts[-6:] = [f"{parts[-6]}<{parts[-2]}"]
-    texts, attributes = parts[::5], [*parts[3::5], None]
-    tags = [tag.lower() if tag else "" for tag in parts[2::5]] + [""]
+        parts[-7:] = [f"{parts[-7]}<{parts[-2]}"]
+    texts, attributes, slashes = parts[::6], [*parts[3::6], None], [*parts[4::6], None]
+    tags = [tag.lower() if tag else "" for tag in parts[2::6]] + [""]
     if "template" in tags:
         depth = 0
         for at in range(tags.index("template"), len(tags)):
             if depth:
                 texts[at] = ""
-            if tags[at] == "template" and not attributes[at].endswith("/"):
+            if tags[at] == "template" and not slashes[at]:
                 depth += 1
             elif tags[at] == "/template" and depth:
                 depth -= 1
             if depth:
                 tags[at] = ""
-    return texts, tags, attributes
+    return texts, tags, attributes, slashes
 
 
 def _visible_text(html: str | None) -> str:
@@ -120,7 +121,7 @@ def _outline(html: str, nest_paragraphs: bool) -> tuple[list[str], list[list], d
     """
     runs, paragraphs, blocks = [], [], {}
     stack, open_count = [], defaultdict(int)
-    for text, tag, attributes in zip(*_split(html)):
+    for text, tag, attributes, slash in zip(*_split(html)):
         if text and open_count["p"]:
             runs.append(_decoded(text).strip())
         if tag and tag[0] != "/":
@@ -135,7 +136,7 @@ def _outline(html: str, nest_paragraphs: bool) -> tuple[list[str], list[list], d
                 blocks.setdefault(rule, own_paragraphs)
             stack.append((tag, own_runs, own_paragraphs))
             open_count[tag] += 1
-            if tag not in _VOID and not attributes.endswith("/"):
+            if tag not in _VOID and not slash:
                 continue
         # An end tag closes the innermost open element of its name, and all that was left open inside.
         closing, closed = tag.lstrip("/"), None
