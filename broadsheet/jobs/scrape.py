@@ -59,11 +59,13 @@ def with_main_text(pages: DataFrame, nest_paragraphs: bool = True) -> DataFrame:
 def linked_texts(pages: DataFrame, items: DataFrame) -> DataFrame:
     """``(link, page_id, main_text)`` of the latest successful download of each page that ``items`` link to.
 
-    Only these downloads are parsed, each once, however many items share the link.
+    The downloads are chosen without their HTML. Only the chosen ones are then read and parsed, each once,
+    however many items share the link.
     """
-    downloads = pages.where(succeeded()).select(F.col("url").alias("link"), "fetched_at", "page_id", "html")
-    latest = keep_last(downloads, ["link"], ["fetched_at", "page_id"])
-    wanted = latest.join(items.select("link").distinct(), "link", "left_semi")
+    downloads = pages.where(succeeded()).withColumnRenamed("url", "link")
+    linked = downloads.select("link", "fetched_at", "page_id").join(items.select("link").distinct(), "link", "left_semi")
+    chosen = materialize(keep_last(linked, ["link"], ["fetched_at", "page_id"]).select("page_id"), "chosen-pages")
+    wanted = downloads.join(broadcast_if_small(chosen), "page_id", "left_semi")
     return with_main_text(wanted).select("link", "page_id", "main_text")
 
 
