@@ -1,34 +1,34 @@
 """What articles are about, learned from their words: suggested categories, and topics found without labels.
 
-Words are hashed into a fixed number of features, so the size of the models does not grow with the data.
+Words are hashed into a fixed number of features. The classifier is a table of counts, so any number of labels fits.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import null_if_empty
 from broadsheet.jobs.scrape import DEFAULT_CATEGORY
-from broadsheet.operators.joins import lookup, union_all
+from broadsheet.operators.joins import lookup
 from broadsheet.operators.pick import first_n
-from broadsheet.session import cached, materialize, run_together
+from broadsheet.session import cached, materialize, scratch_space
 
 WORD_FEATURES = 1 << 14
 
 # A category is a label once this many articles have it.
 MIN_LABELLED = 20
-# The classifier tells apart this many of the most frequent labels, which bounds it at 64 MB.
-MODEL_CLASSES = 512
 FOLDS = 3
+# What is added to every count of a word under a label.
+SMOOTHING = 0.1
+# Log probabilities are added up as whole millionths, so that the order of adding changes no prediction.
+_UNIT = 1e-6
+# A feature that every text has. Its weights are the labels' priors.
+_ANY_TEXT = -1
 
 TOPICS = 12
 # A word must occur in this many texts to say anything about a topic.
@@ -60,21 +60,16 @@ def predict_categories(staged: DataFrame) -> DataFrame:
         .where(F.col("articles") >= MIN_LABELLED),
         "labels",
     )
-    classes = labels.orderBy(F.desc("articles"), "category").limit(MODEL_CLASSES).collect()
-
-    texts = articles.select("article_id", "category", _text(), _fold(classes))
-    features = _with_word_features(texts, "features")
-    with cached(features.select("article_id", "category", "fold", "features")) as features:
-        learnable = features.where(F.col("category").isin([row.category for row in classes]))
-        taught = learnable.select("fold", "category").distinct().collect()
-        scorings = [
-            partial(_score_fold, features, fold, sorted({row.category for row in taught if row.fold != fold}))
-            for fold in range(FOLDS)
-        ]
-        predictions = materialize(union_all(run_together(staged.sparkSession, scorings)), "predictions")
     named = labels.select("category", F.col("category").alias("label"))
-    labelled = lookup(predictions, named, ["category"], spread_by=["article_id"])
-    return labelled.select("article_id", "label", "predicted", "confidence")
+    hashed = F.array_distinct(F.transform(_words(_text()), lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES))))
+    texts = articles.select("article_id", "category", _fold(labels), F.array_append(hashed, _ANY_TEXT).alias("features"))
+
+    with scratch_space(staged.sparkSession) as store:
+        labelled = lookup(texts, named, ["category"], spread_by=["article_id"])
+        texts = store(labelled.withColumn("text_no", F.monotonically_increasing_id()), "texts")
+        best = _best_labels(texts, store(_naive_bayes(texts), "model"))
+        predictions = texts.join(best, "text_no", "left").select("article_id", "label", "predicted", "confidence")
+        return materialize(predictions, "predictions")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -130,33 +125,60 @@ def _text() -> Column:
     return F.concat_ws(" ", "title", "content").alias("text")
 
 
+def _words(text: Column) -> Column:
+    """The words of ``text`` in lower case. The empty word occurs in every text."""
+    return F.split(F.lower(F.concat(text, F.lit(" "))), r"[^\p{L}\p{M}\p{N}]+")
+
+
 def _with_word_features(rows: DataFrame, name: str) -> DataFrame:
-    """Add the ``words`` of ``text``, and as ``name`` which ones occur. The empty word occurs in every text."""
-    words = F.split(F.lower(F.concat("text", F.lit(" "))), r"[^\p{L}\p{M}\p{N}]+")
+    """Add the ``words`` of ``text``, and as ``name`` which ones occur."""
     hashing = HashingTF(inputCol="words", outputCol=name, numFeatures=WORD_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("words", words))
+    return hashing.transform(rows.withColumn("words", _words(F.col("text"))))
 
 
-def _fold(classes: Sequence[Row]) -> Column:
+def _fold(labels: DataFrame) -> Column:
     """The fold of each ``group``, by its hash.
 
     The lowest and highest labelled groups are pinned to different folds, so that even in a tiny
     table no fold holds all there is to learn from. A lone labelled group gets a fold to itself.
     """
     group = F.col("group")
-    lowest, highest = min((row.lowest for row in classes), default=0), max((row.highest for row in classes), default=0)
+    lowest, highest = labels.agg(F.min("lowest"), F.max("highest")).first()
     others = F.lit(1) if lowest == highest else F.pmod(group, F.lit(FOLDS))
-    return F.when(group == lowest, 0).when(group == highest, 1).otherwise(others).alias("fold")
-
-
-def _score_fold(features: DataFrame, fold: int, classes: Sequence[str]) -> DataFrame:
-    """Predictions for one fold, from a model of ``classes`` that is trained on the other folds."""
-    scored = features.where(F.col("fold") == fold)
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if classes:
-        training = features.withColumn("label", F.array_position(F.lit(classes), F.col("category")) - 1)
-        model = NaiveBayes(smoothing=0.1).fit(training.where((F.col("fold") != fold) & (F.col("label") >= 0)))
-        scored = model.transform(scored)
-        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return scored.select("article_id", "category", predicted.alias("predicted"), confidence.alias("confidence"))
+    return F.when(group == lowest, 0).when(group == highest, 1).otherwise(others).cast("int").alias("fold")
+
+
+def _naive_bayes(texts: DataFrame) -> DataFrame:
+    """For each fold, the model that the other folds teach, as ``(fold, feature, predicted, weight, per_word)``.
+
+    There is a row only where a label has the feature, and its weight is the gain over a word that the
+    label lacks. The cost of such a word is ``per_word``, on the row of ``_ANY_TEXT``.
+    """
+    taught = texts.where(F.isnotnull("label")).select("fold", "label", F.explode("features").alias("feature"))
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    counts = (
+        taught.groupBy(taught.columns)
+        .count()
+        .withColumn("fold", other_folds)
+        .groupBy("fold", "feature", F.col("label").alias("predicted"))
+        .agg(F.sum("count").alias("texts"))
+    )
+    is_prior = F.col("feature") == _ANY_TEXT
+    # A label has at most one row per feature here.
+    n_words = F.sum(F.when(~is_prior, F.col("texts"))).over(Window.partitionBy("fold", "predicted"))
+    weight = F.when(is_prior, F.log(F.col("texts") + SMOOTHING)).otherwise(F.log1p(F.col("texts") / SMOOTHING))
+    per_word = F.when(is_prior, -F.log(n_words / SMOOTHING + WORD_FEATURES)).otherwise(0)
+    return counts.withColumns({"weight": F.floor(weight / _UNIT), "per_word": F.floor(per_word / _UNIT)}).drop("texts")
+
+
+def _best_labels(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """``(text_no, predicted, confidence)``. Both sides are stored, so adaptive execution splits frequent words."""
+    words = texts.select("text_no", "fold", (F.size("features") - 1).alias("n"), F.explode("features").alias("feature"))
+    scores = (
+        words.join(model, ["fold", "feature"])
+        .groupBy("text_no", "predicted")
+        .agg(F.expr("sum(weight + n * per_word) AS score"))
+        .withColumn("odds", F.exp((F.col("score") - F.max("score").over(Window.partitionBy("text_no"))) * _UNIT))
+    )
+    confidence = F.round(1 / F.sum("odds"), 9).alias("confidence")
+    return scores.groupBy("text_no").agg(F.expr("max(struct(score, predicted)).predicted AS predicted"), confidence)
