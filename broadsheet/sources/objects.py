@@ -9,6 +9,7 @@ Every operation can be repeated, so a task may be lost and run again at any poin
 
 import hashlib
 import math
+import os
 import posixpath
 import re
 import uuid
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -25,15 +26,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import union_all
 from broadsheet.session import materialize
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
+ENTRIES_PER_BATCH = 10_000
 # Opening a file costs about as much as reading this many bytes of it.
 BYTES_PER_OPENING = 64 << 10
 
 _LISTING = "object_key string, path string, size_bytes long"
-_HIDDEN = "(?:^|/)[._]"
 # What a path may hold beyond its escaped key: a break within a long name, and percent signs at the end of a name.
 _BREAK = "%-/-"
 _PADDING = "%+(?![^/])"
@@ -80,16 +82,19 @@ class ObjectFolder:
     root: str
 
     def list(self, prefix: str = "") -> Listing:
-        """The files that are now in the folder ``prefix``, at any depth."""
-        top = self.spark.sql("SELECT :path AS object_key, :path AS path, bigint(NULL) AS size_bytes", {"path": prefix})
-        children = top.mapInArrow(partial(_open_folders, self.root, False), _LISTING)
-        # Subfolders are spread over the tasks and listed side by side.
-        spread = children.repartition(self.spark.sparkContext.defaultParallelism, "path")
-        entries = spread.mapInArrow(partial(_open_folders, self.root, True), _LISTING)
-        files = materialize(entries.where(F.isnotnull("size_bytes")), "listing")
-        count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
-        by_size = math.ceil(((size or 0) + count * BYTES_PER_OPENING) / BYTES_PER_TASK)
-        return Listing(files, min(count, max(by_size, self.spark.sparkContext.defaultParallelism)))
+        """The files that are now in the folder ``prefix``, at any depth. Each level's folders are opened side by side."""
+        folders = self.spark.sql("SELECT '' AS object_key, :path AS path, bigint(NULL) AS size_bytes", {"path": prefix})
+        open_folders, tasks = partial(_open_folders, self.root), self.spark.sparkContext.defaultParallelism
+        levels, count, size, n_folders = [], 0, 0, 1
+        while n_folders:
+            children = (folders.repartition(tasks) if levels else folders).mapInArrow(open_folders, _LISTING)
+            levels.append(materialize(children.repartition(tasks, "path").mapInArrow(open_folders, _LISTING), "listing"))
+            folders = levels[-1].where(F.isnull("size_bytes"))
+            found = levels[-1].selectExpr("count(size_bytes)", "sum(size_bytes)", "count_if(size_bytes IS NULL)").first()
+            count, size, n_folders = count + found[0], size + (found[1] or 0), found[2]
+        files = union_all(levels).where(F.isnotnull("size_bytes"))
+        by_size = math.ceil((size + count * BYTES_PER_OPENING) / BYTES_PER_TASK)
+        return Listing(files, min(count, max(by_size, tasks)))
 
     def read(self, listing: Listing) -> DataFrame:
         """``(object_key, path, body)`` of the listed files that still exist. ``body`` is null unless it is UTF-8."""
@@ -171,17 +176,26 @@ class ObjectFolder:
         return sum(task.done for task in rows.mapInArrow(run, "done long").collect())
 
 
-def _open_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder of a listing, which is an entry without a size, by its visible entries."""
     system, base = _connect(root)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-            inside = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-            sizes = {entry.path.removeprefix(f"{base}/"): entry.size for entry in system.get_file_info(inside)}
-            paths = [path for path in sizes if not re.search(_HIDDEN, path)]
-            columns = [[key_of_path(path) for path in paths], paths, [sizes[path] for path in paths]]
-            yield pa.record_batch(columns, schema=batch.schema)
+            inside = _entries(system, f"{base}/{folder}".rstrip("/"))
+            visible = ((posixpath.join(folder, name), size) for name, size in inside if not name.startswith((".", "_")))
+            while page := [(key_of_path(path), path, size) for path, size in islice(visible, ENTRIES_PER_BATCH)]:
+                yield pa.record_batch(list(zip(*page)), schema=batch.schema)
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """Names and sizes. Arrow hands over a folder's entries all at once, so a mounted folder is read past it."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from ((entry.base_name, entry.size) for entry in system.get_file_info(fs.FileSelector(folder, True)))
+    elif os.path.isdir(folder):
+        for entry in os.scandir(folder):
+            with suppress(FileNotFoundError):
+                yield entry.name, None if entry.is_dir() else entry.stat().st_size
 
 
 def _as_text(content: Column) -> Column:
