@@ -6,10 +6,21 @@ import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that ``path`` lies on. One that the path names need not be reachable."""
+    return urlsplit(path).scheme or urlsplit(str(Location(spark, path))).scheme
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme. An address with a host is left as it is, so Spark needs no connector for it."""
+    return path.rstrip("/") if urlsplit(path).netloc else str(Location(spark, path))
+
+
 class Location:
     """A file or folder. ``str`` gives its full address, scheme included."""
 

@@ -7,21 +7,39 @@ from pyspark.sql.types import StructType
 
 from broadsheet import schemas
 from broadsheet.session import scratch_folder
-from broadsheet.sources.files import Location
+from broadsheet.sources.files import Location, full_address, scheme_of
 from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.snapshot import Snapshot
 from broadsheet.sources.table import Table
 
+# The file systems that rename a folder in one step, which every commit to a table relies on.
+ATOMIC_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs")
+
+
+class Log(Table):
+    """A table that streams read file by file. Rewriting it would hand them its rows again, so that is refused."""
+
+    def replace(self, *args, **kwargs) -> Table:
+        raise PermissionError(f"{self.path} is read as a stream and can only be appended to.")
+
+    upsert = replace
+
 
 class Lake:
-    """Holds no state of its own: each method opens the latest version of what is stored under ``root``."""
+    """Holds no state of its own: each method opens the latest version of what is stored under ``root``.
+
+    Bronze may lie apart, under a ``bronze_root`` that needs no atomic renames, such as a bucket.
+    """
 
     RESTORABLE = ("bronze_objects", "silver_articles", "articles_gold", "offset_commits")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bronze_root: str | None = None):
+        if (scheme := scheme_of(spark, root)) not in ATOMIC_SCHEMES:
+            raise ValueError(f"Tables need atomic renames, which {scheme} lacks. Only the Bronze root can lie there.")
         self.spark = spark
         self.root = str(Location(spark, root))
-        self.bronze = ObjectFolder(spark, f"{self.root}/bronze")
+        self.bronze_is_apart = bronze_root is not None
+        self.bronze = ObjectFolder(spark, full_address(spark, bronze_root or f"{self.root}/bronze"))
 
     @classmethod
     def sandbox(cls, snapshot: Snapshot, *layers: str) -> Lake:
@@ -57,7 +75,7 @@ class Lake:
 
     def topic(self) -> Table:
         """The published messages, which can be read as a stream."""
-        return self.table("topic_messages", schemas.TOPIC_TABLE)
+        return Log.open(self.spark, f"{self.root}/tables/topic_messages", schemas.TOPIC_TABLE)
 
     def dead_letters(self) -> Table:
         """The messages that were no articles."""
