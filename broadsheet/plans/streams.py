@@ -98,13 +98,13 @@ def stream_page_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the topic in its stored order over three runs, closing days on the way.
+    """Replay the topic over three runs, each with a third of every partition's offsets, closing days on the way.
 
     Returns each day's volume, whether it is final, and how many deliveries came too late for it.
     """
     snapshot = Snapshot(spark, folder)
     lake = Lake.sandbox(snapshot)
-    for wave in _in_waves(snapshot.table("topic_messages"), F.monotonically_increasing_id(), 3):
+    for wave in topic.offset_ranges(snapshot.table("topic_messages"), 3):
         lake.topic().append(wave)
         closed_days.close_days(lake, topic.lake_messages(lake))
     return closed_days.day_overview(lake)

@@ -15,12 +15,15 @@ SCHEMAS = {
     "topic_messages": schemas.MESSAGES,
     "offset_commits": schemas.OFFSET_COMMITS,
     "bronze_objects": schemas.BRONZE_OBJECTS,
+    "silver_objects": schemas.BRONZE_OBJECTS,
     "silver_articles": schemas.SILVER_ARTICLES,
     "articles_gold": schemas.GOLD_ARTICLES,
 }
 
 # The usual size of a Parquet row group, the smallest piece that a task can read.
 ROW_GROUP_BYTES = 128 << 20
+# No file is too old to be read, and a backlog comes in bounded batches, so a failure repeats only one of them.
+FILE_STREAM = {"maxFileAge": "36500d", "maxBytesPerTrigger": 64 << 30}
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Snapshot:
         """A table as a stream, read in place."""
         # The braces make the path a pattern, which lets the file source take a single file too.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self._spread(name, self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern))
+        return self._spread(name, self.spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM).parquet(pattern))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.evaluation import once
 from broadsheet.functions.json import is_json, parse_object
+from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.pick import keep_last
 from broadsheet.schemas import ARTICLE, MESSAGES
+from broadsheet.session import materialize
 from broadsheet.sources.files import Location
 from broadsheet.sources.lake import Lake
+from broadsheet.sources.snapshot import FILE_STREAM
 
 
 def lake_messages(lake: Lake) -> DataFrame:
     """The lake's topic as a stream, from its start."""
     path = lake.topic().path
     Location(lake.spark, path).make_folder()
-    return lake.spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d").parquet(f"{path}/commit=*")
+    return lake.spark.readStream.schema(MESSAGES).options(**FILE_STREAM).parquet(f"{path}/commit=*")
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, per_batch: int = 100_000_000) -> DataFrame:
@@ -50,6 +53,14 @@ def forward_messages(lake: Lake, options: dict[str, str], sink: str = "kafka") -
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def offset_ranges(messages: DataFrame, parts: int) -> list[DataFrame]:
+    """Stored messages in consecutive ``parts``, each with an equal share of every partition's range of offsets."""
+    ends = messages.groupBy("partition_no").agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
+    placed = messages.join(broadcast_if_small(materialize(ends, "offset-ranges")), "partition_no")
+    part = F.expr(f"(msg_offset - low) * {parts} div (high - low + 1)")
+    return [placed.where(part == number).select(messages.columns) for number in range(parts)]
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add the struct ``article``; null unless the value is exactly one JSON object."""
     return messages.withColumn("article", once(parse_object(F.col("msg_value"), ARTICLE)))
