@@ -5,7 +5,7 @@ depend on batch sizes, order of arrival or restarts. Distinct values are held as
 each, never as a set per group, so a busy source or day is spread over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import day_of, epoch_seconds, hour_of, parse_feed_date
@@ -14,12 +14,13 @@ from broadsheet.functions.html import html_to_text
 from broadsheet.functions.text import is_filled
 from broadsheet.jobs.models import is_complete
 from broadsheet.jobs.scrape import succeeded
-from broadsheet.operators.joins import broadcast_if_small
-from broadsheet.schemas import LOG_PLACE
+from broadsheet.operators.joins import broadcast_if_small, lookup, union_all
+from broadsheet.schemas import LOG_PLACE, LONG, TEXT, TIME, schema_of
 from broadsheet.sources.lake import Lake
+from broadsheet.sources.table import Table
 from broadsheet.sources.topic import articles_of, decode
 from broadsheet.streaming.repeats import first_occurrences
-from broadsheet.streaming.running import catch_up, keep_current
+from broadsheet.streaming.running import Batch, for_each_batch, keep_current
 
 MATCH_HOURS = 6
 
@@ -119,37 +120,46 @@ def source_bursts(lake: Lake, messages: DataFrame) -> DataFrame:
     )
 
 
-def page_matches(
-    lake: Lake, messages: DataFrame, pages: DataFrame, hours: int = MATCH_HOURS, pieces: int = 2
-) -> DataFrame:
+def page_matches(lake: Lake, messages: DataFrame, pages: DataFrame, hours: int = MATCH_HOURS) -> DataFrame:
     """Pair each article with the successful downloads of its url in the ``hours`` up to its sending time.
 
-    The join key holds a time slot of that length and one of ``pieces`` salts, so that a live page's
-    messages are spread over many tasks and compared only with nearby downloads. Each download is
-    kept ``2 * pieces`` times for that. Neither number may change once the stream has run.
+    A join of two streams would have to fix its salting in advance, for every url. Here the state is the
+    table ``page_events``, and each batch is joined anew, so just the urls that are hot by then are split.
     """
+    articles = articles_of(decode(messages)).select(*LOG_PLACE.names, "id", "url", F.col("sent_at").alias("time"))
+    downloads = pages.where(succeeded()).select("page_id", "url", F.col("fetched_at").alias("time"))
+    arrivals = union_all([articles, downloads]).where(is_filled("url"))
 
-    def slot(time: str) -> Column:
-        return F.floor(epoch_seconds(F.col(time)) / (hours * 3600))
+    def matches() -> Table:
+        return lake.table("page_matches", schema_of(LOG_PLACE, page_id=LONG, id=TEXT, url=TEXT, fetched_at=TIME))
 
-    articles = _linked_articles(messages).withColumns(
-        {"slot": slot("sent_at"), "piece": F.pmod(F.xxhash64(*LOG_PLACE.names), F.lit(pieces)).cast("int")}
-    )
-    downloads = (
-        pages.where(succeeded())
-        .select("page_id", "url", "fetched_at")
-        .withColumn("slot", F.explode(F.array(slot("fetched_at"), slot("fetched_at") + 1)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
-    )
-    age = F.col("sent_at") - F.col("fetched_at")
-    matches = (
-        articles.join(downloads, ["url", "slot", "piece"])
-        .where(age.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(hours))))
-        .select(*LOG_PLACE.names, "page_id", "id", "url", "fetched_at")
+    def advance(batch: Batch) -> None:
+        events = batch.append_once(lake.table("page_events", arrivals.schema.toNullable()), batch.rows.distinct())
+        batch.append_once(matches(), _new_matches(events, hours))
+
+    for_each_batch(lake, "page_events", arrivals, advance)
+    return matches().read()
+
+
+def _new_matches(events: Table, hours: int) -> DataFrame:
+    """The pairs of which at least one side first came with the latest commit of ``events``.
+
+    Keys hold a time slot of ``hours``, so a message is compared only with nearby downloads.
+    """
+
+    def in_slots(rows: DataFrame) -> DataFrame:
+        slot = F.floor(epoch_seconds(F.col("time")) / (hours * 3600))
+        return rows.withColumn("slot", F.explode(F.sequence(slot, slot + F.isnotnull("page_id").cast("int"))))
+
+    touched = in_slots(events.read(since=events.version - 1)).select("url", "slot").distinct()
+    nearby = in_slots(events.read(with_commit=True)).join(broadcast_if_small(touched), ["url", "slot"], "left_semi")
+    seen = nearby.groupBy(*events.schema.names, "slot").agg((F.min("commit") == events.version).alias("is_new"))
+    articles = seen.where(F.isnull("page_id")).drop("page_id")
+    downloads = seen.where(F.isnotnull("page_id")).selectExpr(
+        "url", "slot", "page_id", "time AS fetched_at", "is_new AS page_is_new"
     )
-    path = f"{lake.root}/page_matches"
-    catch_up(lake, "page_matches", matches.writeStream.format("parquet").option("path", path))
-    return lake.spark.read.schema(matches.schema).parquet(path)
+    in_time = F.expr(f"time - fetched_at BETWEEN INTERVAL 0 HOURS AND INTERVAL {hours} HOURS")
+    return lookup(articles, downloads, ["url", "slot"], LOG_PLACE.names).where(in_time).where("is_new OR page_is_new")
 
 
 def _linked_articles(messages: DataFrame, *fields: str) -> DataFrame:
