@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.jobs import load, models, quality
+from broadsheet.jobs import load, models, quality, serve
 from broadsheet.operators.joins import union_all
 from broadsheet.reports import cards, layers
+from broadsheet.sources.database import Database
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.snapshot import Snapshot
 
@@ -13,8 +14,7 @@ from broadsheet.sources.snapshot import Snapshot
 _STACKED_NAMES = {
     "active_sources": "source_count",
     "sources_written_for": "source_count",
-    "last_ingested_at": "latest_at",
-    "latest_article_date": "latest_at",
+    "latest_article_date": "last_article_date",
 }
 
 
@@ -46,13 +46,20 @@ def mart_top_authors(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_models_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build staging and the four marts; returns the marts stacked."""
     built = models.build_models(Lake.sandbox(Snapshot(spark, folder), "articles_gold"))
-    stacked = union_all(
-        built[name]
-        .withColumnsRenamed(_STACKED_NAMES)
-        .withColumns({"model": F.lit(name), "group_value": F.col(built[name].columns[0]).cast("string")})
-        for name in models.MARTS
-    )
-    return stacked.select("model", "group_value", "article_count", "source_count", "latest_at")
+    latest_at = F.when(F.col("model") == "mart_top_authors", F.col("last_article_date")).otherwise(F.col("last_ingested_at"))
+    return _stacked(built).select("model", "group_value", "article_count", "source_count", latest_at.alias("latest_at"))
+
+
+def marts_publish_to_database(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Deliver the marts, load Silver, and deliver them again; returns them stacked, as the database holds them.
+
+    By default the database is embedded.
+    """
+    database = database or Database.embedded(spark)
+    lake = Lake.sandbox(Snapshot(spark, folder), "articles_gold", "silver_articles")
+    serve.deliver_marts(lake, database)
+    load.load_with_quarantine(lake)
+    return _stacked(serve.deliver_marts(lake, database))
 
 
 def warehouse_data_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +133,14 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def _built_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return models.build_mart(Lake.sandbox(Snapshot(spark, folder)), name, stg_articles(spark, folder))
+
+
+def _stacked(marts: dict[str, DataFrame]) -> DataFrame:
+    stacked = union_all(
+        marts[name]
+        .withColumnsRenamed(_STACKED_NAMES)
+        .withColumns({"model": F.lit(name), "group_value": F.col(marts[name].columns[0]).cast("string")})
+        for name in models.MARTS
+    )
+    times = ["last_ingested_at", "first_article_date", "last_article_date"]
+    return stacked.select("model", "group_value", "article_count", "source_count", *times)
