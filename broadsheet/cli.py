@@ -57,10 +57,12 @@ COMMANDS = {
     "models": ("rebuild the four marts", "lake --daily-only"),
     "test": ("run the data tests on the built models", "lake snapshot"),
     "deliver": ("insert Gold's new rows into a database", "lake url --user --jdbc-class --replay"),
+    "deliver-marts": ("rebuild the marts and replace them in a database", "lake url --user --jdbc-class"),
     "dashboard": ("store the data of the six dashboard cards", "lake"),
     "restore": ("start layers of a lake from a snapshot", "lake snapshot layers"),
     "import-gold": ("add a database's articles to Gold", "lake url --user --jdbc-class"),
     "import-silver": ("add JSON files that are clean already to Silver", "lake folder"),
+    "export-silver": ("write Silver out as JSON files", "lake folder"),
     "compact": ("rewrite a layer as one commit and print the folders that it no longer needs", "lake layer"),
     "show": ("show one of the lake's tables", "lake table --output"),
     "plans": ("list the jobs and reports that can be run on a snapshot", ""),
@@ -72,7 +74,7 @@ _ARGUMENTS = {
     "snapshot": {"help": "a folder of input tables"},
     "folder": {"help": "the folder that holds cleaned_news/"},
     "into": {"choices": CONSUMERS},
-    "layer": {"choices": ["silver_articles", "articles_gold"]},
+    "layer": {"choices": ["silver_articles", "articles_gold", "quarantine", "dead_letters", "load_reports"]},
     "layers": {"nargs": "+", "choices": Lake.RESTORABLE},
     "name": {"choices": plans_by_name(), "metavar": "name"},
     "table": {"help": "such as articles_gold, quarantine or mart_daily_volume"},
@@ -103,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "plan":
         _hand_over(plans_by_name()[options.name](spark, options.snapshot), options.output)
         return 0
-    return 0 if _run_job(Lake(spark, options.lake), options) else 1
+    return 0 if _run_job(Lake(spark, options.lake, options.bronze), options) else 1
 
 
 def _run_job(lake: Lake, options: argparse.Namespace) -> bool:
@@ -140,12 +142,16 @@ def _run_job(lake: Lake, options: argparse.Namespace) -> bool:
             return quality.run_model_tests(lake, models.stored_models(lake), snapshot.table("feed_sources")).passed
         case "deliver":
             serve.deliver_gold(lake, _database(lake.spark, options), options.replay)
+        case "deliver-marts":
+            serve.deliver_marts(lake, _database(lake.spark, options))
         case "dashboard":
             serve.refresh_dashboard(lake)
         case "import-gold":
             migrate.import_gold(lake, _database(lake.spark, options))
         case "import-silver":
             migrate.import_silver_files(lake, options.folder)
+        case "export-silver":
+            migrate.export_silver_files(lake, options.folder)
         case "compact":
             print(*lake.table(options.layer).compact().unused_folders(), sep="\n")
         case "show":
@@ -172,4 +178,6 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if "lake" in arguments:
+            command.add_argument("--bronze", help="keep Bronze here, such as in a bucket, instead of in the lake")
     return parser

@@ -16,27 +16,68 @@ from broadsheet.functions.evaluation import let
 from broadsheet.schemas import TEXT
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_TYPE_BY_START = {"#": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"({_IN_STRING})"'
+# All up to the next number outside a string, and that number. One in the place of a key ends the search.
+_NEXT_NUMBER = rf'\G((?:"{_IN_STRING}"|[^"\d-]++)*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+# Spark would write such a number in its own way, as it does 1.10 or 1e3.
+_RESPELLED_NUMBER = r'"\s*+:\s*+(?:-?\d++[.eE]|-0)'
+# Read as text, "7" and 7 look alike. With # before every string and = before every number, the start tells the type.
+_TYPE_BY_START = {"#": "string", "=": "number", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_NESTED_MARK = f'(")#({_IN_STRING}")|"=([^"]*+)"'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """The struct of string fields that ``text`` encodes; null unless it is exactly one JSON object."""
+    """The struct of string fields that ``text`` encodes; null unless it is exactly one JSON object.
+
+    Numbers and booleans are given as they are written.
+    """
     key = schema.names[0]
-    return _parse_whole(text, schema, f'{{"{key}":"', '"}', lambda seal: seal[key], lambda value: value)
+    return _parse_whole(_with_exact_numbers(text), schema, f'{{"{key}":"', '"}', lambda seal: seal[key], lambda v: v)
 
 
 def parse_object_array(text: Column, schema: StructType) -> Column:
-    """The structs of string fields that ``text`` encodes; null unless it is exactly one JSON array of objects."""
-    key = schema.names[0]
-    return _parse_whole(
-        text,
-        ArrayType(schema),
-        f'[{{"{key}":"',
-        '"}]',
-        lambda seal: F.get(seal, 0)[key],
-        lambda values: F.when(F.forall(values, lambda value: value.isNotNull()), values),
-    )
+    """As :func:`parse_object`, for exactly one JSON array of objects."""
+    return _parse_array(_with_exact_numbers(text), schema, schema.names[0])
+
+
+def parse_member_array(text: Column) -> Column:
+    """For each object of an array, a map of all its members; null unless ``text`` is exactly one array of objects.
+
+    Values keep their types, and are read with :func:`value_text`, :func:`value_json` and :func:`value_type`.
+    """
+
+    def members(marked: Column) -> Column:
+        entries = F.transform(F.map_entries(marked), lambda entry: F.struct(_unmarked(entry["key"]), entry["value"]))
+        return F.map_from_entries(_last_of_each_key(entries.cast("array<struct<key: string, value: string>>")))
+
+    marked_text = F.regexp_replace(F.regexp_replace(text, _STRING, '"#$1"'), _NEXT_NUMBER, '$1"=$2"')
+    return F.transform(_parse_array(marked_text, MapType(TEXT, TEXT), "seal"), members)
+
+
+def value_text(value: Column) -> Column:
+    """A member's decoded string; any other value as JSON, and null as null."""
+    is_marked = value.startswith("#") | value.startswith("=")
+    return F.when(is_marked, _unmarked(value)).otherwise(F.regexp_replace(value, _NESTED_MARK, "$1$2$3"))
+
+
+def value_json(value: Column) -> Column:
+    """A member's value as JSON text, with numbers as they were written."""
+    return F.when(value.startswith("#"), _quoted(_unmarked(value))).otherwise(F.coalesce(value_text(value), F.lit("null")))
+
+
+def value_type(value: Column) -> Column:
+    """The name of a member's JSON type."""
+    name = F.when(value.isNull(), "null")
+    for start, kind in _TYPE_BY_START.items():
+        name = name.when(value.startswith(start), kind)
+    return name
+
+
+def object_json(members: Column) -> Column:
+    """The text of an object, from a map of its keys to the JSON text of their values."""
+    pairs = F.transform(F.map_entries(members), lambda entry: F.concat_ws(":", _quoted(entry["key"]), entry["value"]))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
 def is_json(text: Column) -> Column:
@@ -44,27 +85,27 @@ def is_json(text: Column) -> Column:
     return _parse_whole(text, TEXT, '"', '"', lambda seal: seal, lambda _: F.lit(True)).isNotNull()
 
 
-def member_texts(array_text: Column) -> Column:
-    """For each object of a well-formed array, a map from its keys to their values as text."""
-    return F.from_json(array_text, ArrayType(MapType(TEXT, TEXT)))
+def add_members(object_text: Column, **members: Column) -> Column:
+    """A well-formed object with further members at its end; its own text stays as it is."""
+    unclosed = F.regexp_extract(object_text, r"(?s)\A(.*)\}", 1)
+    is_empty = object_text.rlike(r"\A\s*\{\s*\}")
+    added = F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]))
+    return F.concat(unclosed, F.when(is_empty, "").otherwise(","), F.substr(added, F.lit(2)))
 
 
-def member_types(array_text: Column) -> Column:
-    """For each object of a well-formed array, its members as ``(field, json_type)``."""
+def _with_exact_numbers(text: Column) -> Column:
+    return F.when(text.rlike(_RESPELLED_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
 
-    def describe(member: Column) -> Column:
-        json_type = F.when(member["value"].isNull(), "null")
-        for start, name in _TYPE_BY_START.items():
-            json_type = json_type.when(member["value"].startswith(start), name)
-        field = F.substr(member["key"], F.lit(2))
-        return F.struct(field.alias("field"), json_type.otherwise("number").alias("json_type"))
 
-    # Read as text, "7" and 7 look alike. With a mark before every string, the first character tells the type.
-    objects = member_texts(F.regexp_replace(array_text, _JSON_STRING, '"#$1"'))
-    return F.transform(objects, lambda members: F.transform(last_of_each_key(F.map_entries(members)), describe))
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def last_of_each_key(entries: Column) -> Column:
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
+def _last_of_each_key(entries: Column) -> Column:
     """Map entries without those whose key comes again: of a repeated JSON key, the last one counts."""
 
     def without_repeats(members: Column) -> Column:
@@ -75,12 +116,15 @@ def last_of_each_key(entries: Column) -> Column:
     return let(entries, without_repeats)
 
 
-def add_members(object_text: Column, **members: Column) -> Column:
-    """A well-formed object with further members at its end; its own text stays as it is."""
-    unclosed = F.regexp_extract(object_text, r"(?s)\A(.*)\}", 1)
-    is_empty = object_text.rlike(r"\A\s*\{\s*\}")
-    added = F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]))
-    return F.concat(unclosed, F.when(is_empty, "").otherwise(","), F.substr(added, F.lit(2)))
+def _parse_array(text: Column, element: DataType, key: str) -> Column:
+    return _parse_whole(
+        text,
+        ArrayType(element),
+        f'[{{"{key}":"',
+        '"}]',
+        lambda seal: F.get(seal, 0)[key],
+        lambda values: F.when(F.forall(values, lambda value: value.isNotNull()), values),
+    )
 
 
 def _parse_whole(
@@ -91,9 +135,12 @@ def _parse_whole(
     read_seal: Callable[[Column], Column],
     result: Callable[[Column], Column],
 ) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before_seal}"), seal, F.lit(f"{after_seal}]"))
-    return let(
-        F.from_json(sealed, ArrayType(kind), _STANDARD_JSON),
-        lambda pair: F.when(read_seal(F.get(pair, 1)) == seal, result(F.get(pair, 0))),
-    )
+    def parse(whole: Column) -> Column:
+        seal = F.xxhash64(whole).cast("string")
+        sealed = F.concat(F.lit("["), whole, F.lit(f",{before_seal}"), seal, F.lit(f"{after_seal}]"))
+        return let(
+            F.from_json(sealed, ArrayType(kind), _STANDARD_JSON),
+            lambda pair: F.when(read_seal(F.get(pair, 1)) == seal, result(F.get(pair, 0))),
+        )
+
+    return let(text, parse)

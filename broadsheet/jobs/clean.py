@@ -37,9 +37,9 @@ class Archiving:
 
 
 def cleaned_records(parsed: DataFrame, prefix: str = bronze.PENDING) -> DataFrame:
-    """The Silver rows for parsed Bronze files whose keys start with ``prefix``. Nothing is dropped or checked."""
+    """The Silver rows for wholly parsed files whose keys start with ``prefix``. Nothing is dropped or checked."""
     renamed = parsed.withColumn("object_key", bronze.silver_key("object_key", prefix))
-    return with_clean_content(bronze.records_of(renamed, with_extra=True))
+    return with_clean_content(bronze.with_log_place(bronze.whole_records_of(renamed)))
 
 
 def with_clean_content(records: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def write_silver(lake: Lake, pending: Listing) -> Table:
     """Add the listed files to Silver in one commit. Those that it has already are not even opened."""
     silver = lake.silver()
     new = pending.narrowed_to(with_silver_status(pending.files, silver_files(lake, silver)).where("NOT in_silver"))
-    return silver.append(cleaned_records(bronze.parse_files(lake.bronze.read(new))))
+    return silver.append(cleaned_records(bronze.parse_whole_files(lake.bronze.read(new))))
 
 
 @retry_on_conflict
@@ -117,10 +117,9 @@ def unreadable_files(lake: Lake) -> Table:
 
 def read_bronze(lake: Lake) -> DataFrame:
     """The records of all readable Bronze files, pending and archived. The other files are reported."""
-    listing = lake.bronze.list()
-    _report_unreadable(lake, _record_counts(lake, listing))
-    records = bronze.records_of(bronze.parse_files(lake.bronze.read(listing)))
-    return records.withColumn("run_kind", bronze.run_kind("object_key"))
+    parsed = materialize(bronze.parse_files(lake.bronze.read(lake.bronze.list())).drop("body"), "bronze-records")
+    _report_unreadable(lake, parsed.withColumn("records", F.array_size("records.id")))
+    return bronze.records_of(parsed).withColumn("run_kind", bronze.run_kind("object_key"))
 
 
 @retry_on_conflict
@@ -130,7 +129,7 @@ def rebuild_from_archive(lake: Lake) -> DataFrame:
     Returns the new rows with their ``change``: 'new', 'same' or 'changed'. The archive is only read.
     """
     prefix = bronze.ARCHIVED + bronze.PENDING
-    parsed = bronze.parse_files(lake.bronze.read(lake.bronze.list(prefix)))
+    parsed = bronze.parse_whole_files(lake.bronze.read(lake.bronze.list(prefix)))
     emptied = parsed.where("array_size(records) = 0").withColumn("object_key", bronze.silver_key("object_key", prefix))
     before = lake.silver()
     after = before.upsert(cleaned_records(parsed, prefix), ["object_key"], erase=emptied)

@@ -1,34 +1,65 @@
-"""Bring the layers of an existing installation into a lake. Bronze files need no import: they are read as they are."""
+"""Move layers between a lake and other installations. Bronze files need no import: they are read as they are."""
 
+import json
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.dates import parse_feed_date
+from broadsheet.functions.dates import iso_text, parse_feed_date
 from broadsheet.jobs.clean import silver_files
+from broadsheet.operators.joins import join_null_safe, union_all
+from broadsheet.schemas import ARTICLE, FILE_PLACE, TEXT, schema_of
+from broadsheet.session import scratch_space
 from broadsheet.sources import bronze
 from broadsheet.sources.database import Database
-from broadsheet.sources.files import Location
+from broadsheet.sources.files import full_address
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.table import Table, retry_on_conflict
 
+log = logging.getLogger(__name__)
+
+# The keys of a record in a Silver file, in their order.
+SILVER_KEYS = (*ARTICLE.names, "processed_at", "processing_layer")
+
 
 @retry_on_conflict
 def import_silver_files(lake: Lake, folder: str) -> Table:
     """Add the JSON array files under ``<folder>/cleaned_news/`` that Silver lacks, without cleaning them again.
 
-    An unreadable file fails the import, and then nothing is added.
+    The files are only read. An unreadable one gives no rows, and an invalid ``processed_at`` becomes
+    null; :func:`import_problems` lists both.
     """
-    silver, store = lake.silver(), ObjectFolder(lake.spark, str(Location(lake.spark, folder)))
-    listing = store.list(bronze.CLEANED)
+    silver, files = lake.silver(), ObjectFolder(lake.spark, full_address(lake.spark, folder))
+    listing = files.list(bronze.CLEANED)
     new = listing.narrowed_to(listing.files.join(silver_files(lake, silver).distinct(), "object_key", "left_anti"))
-    unreadable = F.raise_error(F.concat("object_key", F.lit(" is not a JSON array of objects.")))
-    parsed = bronze.parse_files(store.read(new)).withColumn("records", F.coalesce("records", unreadable))
-    own_columns = {
-        "processed_at": parse_feed_date(F.col("extra.processed_at")),
-        "processing_layer": F.col("extra.processing_layer"),
-    }
-    extra = F.map_filter("extra", lambda key, _: ~key.isin(*own_columns))
-    return silver.append(bronze.records_of(parsed, with_extra=True).withColumns({**own_columns, "extra": extra}))
+    with scratch_space(lake.spark) as store:
+        parsed = store(bronze.parse_whole_files(files.read(new)).select("object_key", "records"), "parsed")
+        records = bronze.whole_records_of(parsed, SILVER_KEYS).withColumnRenamed("processed_at", "value")
+        records = records.withColumn("processed_at", parse_feed_date(F.col("value")))
+        unreadable = parsed.where(F.isnull("records")).select("object_key", F.lit("unreadable").alias("problem"))
+        undated = records.where("processed_at IS NULL AND value IS NOT NULL").select("object_key", "pos", "value")
+        _report(lake, union_all([unreadable, undated.withColumn("problem", F.lit("processed_at_invalid"))]))
+        return silver.append(records)
+
+
+def import_problems(lake: Lake) -> Table:
+    """The files that an import could not read, and the records whose ``processed_at`` it could not."""
+    return lake.table("import_problems", schema_of(FILE_PLACE, problem=TEXT, value=TEXT))
+
+
+def export_silver_files(lake: Lake, folder: str) -> int:
+    """Write each Silver file under ``folder`` as one indented JSON array; return the number of records.
+
+    A file appears whole or not at all, and takes the place of one with the same key.
+    """
+    time = F.regexp_replace(iso_text("processed_at"), r"\.000000$", "")
+    records = lake.silver().read().withColumn("processed_at", F.when(F.isnotnull("processed_at"), time))
+    texts = records.select("object_key", "pos", F.to_json(F.struct(*SILVER_KEYS), {"ignoreNullFields": "false"}))
+    in_files = texts.repartition("object_key").sortWithinPartitions("object_key", "pos").drop("pos")
+    return ObjectFolder(lake.spark, full_address(lake.spark, folder)).write(in_files, _indented_array)
 
 
 @retry_on_conflict
@@ -36,3 +67,13 @@ def import_gold(lake: Lake, database: Database) -> Table:
     """Add the database's articles whose id Gold lacks."""
     gold = lake.gold()
     return gold.append(database.read().join(gold.read(), "id", "left_anti"))
+
+
+def _report(lake: Lake, problems: DataFrame) -> None:
+    report = import_problems(lake)
+    if report.append(join_null_safe(problems, report.read(), FILE_PLACE.names, "left_anti")).version > report.version:
+        log.warning("Some files or times could not be read; see %s.", report.path)
+
+
+def _indented_array(records: Sequence[str]) -> str:
+    return json.dumps(list(map(json.loads, records)), indent=2, ensure_ascii=False)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import parse_feed_date
-from broadsheet.jobs import clean, models, quality
+from broadsheet.functions.json import object_json
+from broadsheet.jobs import clean, migrate, models, quality
 from broadsheet.reports import layers, repeats
 from broadsheet.schemas import ARTICLE, SILVER_ARTICLES
+from broadsheet.session import scratch_folder
 from broadsheet.sources import bronze
 from broadsheet.sources.lake import Lake
+from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.snapshot import Snapshot
 
 
@@ -50,6 +53,35 @@ def bronze_to_silver_restart(spark: SparkSession, folder: str) -> DataFrame:
     return layers.trace_files(lake, pending.files, silver_records=lake.silver().read())
 
 
+def object_store_run(spark: SparkSession, folder: str, bronze_root: str | None = None) -> DataFrame:
+    """Land, clean and archive Bronze files under a root of their own, which needs no atomic renames.
+
+    ``bronze_root`` may be a bucket; by default it is a scratch folder. Returns where each pending
+    file ended up and how many records Silver holds for it.
+    """
+    lake = Lake(spark, scratch_folder(spark, "lake"), bronze_root or scratch_folder(spark, "bucket"))
+    lake.restore(Snapshot(spark, folder), "bronze_objects", "silver_articles")
+    pending = lake.bronze.list(bronze.PENDING)
+    clean.clean_bronze(lake)
+    return layers.trace_files(lake, pending.files, silver_records=lake.silver().read())
+
+
+def silver_files_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Import an older Silver store from its JSON files, keeping extra keys; returns the table."""
+    snapshot, files = Snapshot(spark, folder), ObjectFolder(spark, scratch_folder(spark, "silver-files"))
+    files.write(snapshot.spread("silver_objects").select("object_key", "body"))
+    silver = migrate.import_silver_files(Lake.sandbox(snapshot), files.root).read()
+    extra = F.when(F.size("extra") > 0, object_json(F.col("extra")))
+    return silver.select(*SILVER_ARTICLES.names, F.size("extra").alias("extra_count"), extra.alias("extra"))
+
+
+def silver_files_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write Silver out as one JSON array per cleaned file, for readers outside Spark, and read the files back."""
+    files = ObjectFolder(spark, scratch_folder(spark, "silver-files"))
+    migrate.export_silver_files(Lake.sandbox(Snapshot(spark, folder), "silver_articles"), files.root)
+    return files.read(files.list()).select("object_key", F.json_array_length("body").cast("long").alias("records"), "body")
+
+
 def silver_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the archived files again, replace their Silver files, and show what changed."""
     lake = Lake.sandbox(Snapshot(spark, folder), "bronze_objects", "silver_articles")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import month_of
-from broadsheet.functions.json import member_types
+from broadsheet.functions.json import value_type
 from broadsheet.functions.text import is_filled
 from broadsheet.jobs.clean import with_silver_status
 from broadsheet.jobs.models import has_content, has_usable_date
@@ -63,14 +63,12 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     An expected key that a record lacks is counted under the type 'missing'.
     """
-    readable = bronze.parse_files(files).where(F.isnotnull("records"))
-    records = readable.select("object_key", "written_at", F.explode(member_types(F.col("body"))).alias("members"))
-    missing = F.transform(
-        F.array_except(F.lit(ARTICLE.names), "members.field"),
-        lambda field: F.struct(field.alias("field"), F.lit("missing").alias("json_type")),
-    )
+    records = bronze.parse_whole_files(files).select("object_key", "written_at", F.explode("records").alias("members"))
+    absent = F.array_except(F.lit(ARTICLE.names), F.map_keys("members"))
+    missing = F.map_from_entries(F.transform(absent, lambda field: F.struct(field, F.lit("missing"))))
+    types = F.map_concat(F.transform_values("members", lambda _, value: value_type(value)), missing)
     return (
-        records.select("object_key", "written_at", F.inline(F.concat("members", missing)))
+        records.select("object_key", "written_at", F.explode(types).alias("field", "json_type"))
         .groupBy("field", "json_type")
         .agg(
             F.col("field").isin(ARTICLE.names).alias("expected"),

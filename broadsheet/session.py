@@ -34,6 +34,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """A separate session with the settings of ``spark``, and ``defaults`` for those that it leaves open."""
+    separate = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items():
+        if separate.conf.isModifiable(key):
+            separate.conf.set(key, value)
+    return separate
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,12 +1,12 @@
 """The Bronze store: raw article records in files that each hold one JSON array."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.evaluation import once
-from broadsheet.functions.json import last_of_each_key, member_texts, parse_object_array
+from broadsheet.functions.json import parse_member_array, parse_object_array, value_json, value_text
 from broadsheet.functions.text import swap_prefix
 from broadsheet.schemas import ARTICLE, TEXT, schema_of
 from broadsheet.sources.objects import ObjectFolder
@@ -47,20 +47,29 @@ def parse_files(files: DataFrame) -> DataFrame:
     return files.withColumn("records", once(parse_object_array(F.col("body"), RECORD)))
 
 
-def records_of(parsed: DataFrame, with_extra: bool = False) -> DataFrame:
-    """One row per record of parsed files, with its places and its eight fields.
-
-    ``with_extra`` adds all other keys as the map ``extra``, which takes a second pass over the text.
-    """
-    arrays = [F.col("records"), member_texts(F.col("body")).alias("members")] if with_extra else [F.col("records")]
-    rows = parsed.select("object_key", F.posexplode(F.arrays_zip(*arrays)).alias("pos", "element"))
-    record = F.col("element.records")
-    columns = [record[field].alias(field) for field in ARTICLE.names]
-    columns += [record[key].try_cast("long").alias(name) for name, key in PLACE_KEYS.items()]
-    if with_extra:
-        others = F.filter(F.map_entries("element.members"), lambda member: ~member["key"].isin(RECORD.names))
-        columns.append(F.map_from_entries(last_of_each_key(others)).alias("extra"))
-    return rows.select("object_key", "pos", *columns)
+def parse_whole_files(files: DataFrame) -> DataFrame:
+    """As :func:`parse_files`, but with every key of each record, for :func:`whole_records_of`."""
+    return files.withColumn("records", once(parse_member_array(F.col("body"))))
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One row per record of parsed files, with its places and its eight fields."""
+    rows = parsed.select("object_key", F.posexplode("records").alias("pos", "record"))
+    return with_log_place(rows.select("object_key", "pos", "record.*"))
+
+
+def whole_records_of(parsed: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
+    """One row per record: its place, the text of ``fields``, and ``extra``, the JSON text of each other key's value."""
+    rows = parsed.select("object_key", F.posexplode("records").alias("pos", "members"))
+    others = F.map_filter("members", lambda key, _: ~key.isin(*fields))
+    texts = [value_text(F.col("members")[field]).alias(field) for field in fields]
+    return rows.select("object_key", "pos", *texts, F.transform_values(others, lambda _, v: value_json(v)).alias("extra"))
+
+
+def with_log_place(records: DataFrame) -> DataFrame:
+    """Replace the keys that note a record's place in the topic by ``partition_no`` and ``msg_offset``."""
+    place = {name: F.col(key).try_cast("long") for name, key in PLACE_KEYS.items()}
+    return records.withColumns(place).drop(*PLACE_KEYS.values())
 
 
 def pending_records(store: ObjectFolder) -> DataFrame:

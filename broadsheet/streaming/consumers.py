@@ -1,25 +1,31 @@
 """Streams that carry articles from one layer to the next, each record exactly once."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate, groupby
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.json import add_members
 from broadsheet.jobs import clean, load
 from broadsheet.operators.joins import broadcast_if_small
-from broadsheet.schemas import LOG_PLACE
-from broadsheet.session import materialize
+from broadsheet.schemas import LOG_PLACE, SILVER_TABLE
+from broadsheet.session import cached, scratch_space, session_with
 from broadsheet.sources import bronze, topic
 from broadsheet.sources.files import Location
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.objects import ObjectFolder
-from broadsheet.sources.table import retry_on_conflict
+from broadsheet.sources.table import Table, retry_on_conflict
 from broadsheet.streaming.running import Batch, for_each_batch
 
 BRONZE_WRITER = "bronze-writer"
 FILES_PER_BATCH = 100_000
+RECORDS_PER_INSERT = 100_000_000
+
+_TAKEN = "inbox version"
 
 
 def drain_to_bronze(lake: Lake, messages: DataFrame) -> None:
@@ -30,10 +36,11 @@ def drain_to_bronze(lake: Lake, messages: DataFrame) -> None:
 def resume_from_commits(lake: Lake, messages: DataFrame, group: str = BRONZE_WRITER) -> None:
     """Land in Bronze, once each, the messages that a consumer group has not yet read, and commit its new positions.
 
-    The positions are all the state there is. As for any consumer group, this relies on each
-    partition handing out new offsets in rising order from one batch to the next.
+    The positions move only once the stream has caught up, and until then the offsets landed so far are
+    noted. The batches of one run may therefore bring a partition's offsets in any order, and more than once.
     """
     for_each_batch(lake, f"group_{group}", messages, partial(_land_unread, lake, group))
+    _commit_positions(lake, group)
 
 
 def watch_bronze(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> clean.Archiving:
@@ -43,12 +50,19 @@ def watch_bronze(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> clean.Ar
     def to_silver(batch: Batch) -> None:
         silver = lake.silver()
         names = clean.with_silver_status(batch.rows.select("object_key"), clean.silver_files(lake, silver))
-        known = broadcast_if_small(materialize(names.where("in_silver").select("object_key"), "known-files"))
-        new = batch.rows.join(known, "object_key", "left_anti")
-        silver.append(clean.cleaned_records(bronze.parse_files(new)))
-
+        with scratch_space(lake.spark) as store:
+            known = broadcast_if_small(store(names.where("in_silver").select("object_key"), "known-files"))
+            new = batch.rows.join(known, "object_key", "left_anti")
+            silver.append(clean.cleaned_records(bronze.parse_whole_files(new)))
+
+    # For a batch of many small files, Spark would start a task per file to find it and one per 32 to read them.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lake.spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    watched = replace(lake.bronze, spark=session_with(lake.spark, for_small_files))
     (Location(lake.spark, lake.bronze.root) / bronze.PENDING).make_folder()
-    for_each_batch(lake, "watch_bronze", lake.bronze.watch(bronze.PENDING, files_per_batch), to_silver)
+    for_each_batch(lake, "watch_bronze", watched.watch(bronze.PENDING, files_per_batch), to_silver)
     done = clean.archive_handled(lake, lake.bronze.list(bronze.PENDING))
     if not done.waiting:
         return done
@@ -60,64 +74,132 @@ def watch_bronze(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> clean.Ar
 def stream_to_gold(lake: Lake, messages: DataFrame) -> None:
     """Decode, clean and check new messages, and insert each id that Gold lacks.
 
-    Gold itself remembers the ids, so repeats are caught however far apart, with no stream state.
+    A source may cut its backlog across partitions, so the micro-batches only fill the table ``topic_inbox``.
+    Once the stream has caught up, that is inserted batch by batch in the order of the log. Gold itself
+    remembers the ids, so repeats are caught however far apart, with no stream state.
     """
 
     @retry_on_conflict
-    def to_gold(batch: Batch) -> None:
-        decoded = topic.decode(batch.rows)
-        batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
-        records = materialize(clean.with_clean_content(topic.articles_of(decoded)), "cleaned")
-        batch.append_once(lake.quarantine(), load.bad_records(records))
-        load.insert_new_ids(lake.gold(), records)
+    def to_inbox(batch: Batch) -> None:
+        with cached(topic.decode(batch.rows)) as decoded:
+            batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
+            batch.append_once(_inbox(lake), clean.with_clean_content(topic.articles_of(decoded)))
+
+    for_each_batch(lake, "stream_to_gold", messages, to_inbox)
+    _insert_inbox(lake)
 
-    for_each_batch(lake, "stream_to_gold", messages, to_gold)
+
+def _inbox(lake: Lake) -> Table:
+    return lake.table("topic_inbox", SILVER_TABLE)
+
+
+@retry_on_conflict
+def _insert_inbox(lake: Lake) -> None:
+    gold, quarantine, inbox = lake.gold(), lake.quarantine(), _inbox(lake)
+    records, done = inbox.read(gold.marks.get(_TAKEN, 0), with_commit=True), {_TAKEN: inbox.version}
+    with scratch_space(lake.spark) as store:
+        verdicts = store(load.verdicts_on(records), "verdicts")
+        unseen = verdicts.where(F.col("commit") > quarantine.marks.get(_TAKEN, 0))
+        if spans := list(_partition_spans(verdicts)):
+            quarantine.append(load.bad_records(unseen), done)
+        for span in spans:
+            parts = [rows.where(F.col("partition_no").between(*span)).drop("commit") for rows in (records, verdicts)]
+            gold = load.insert_new_ids(gold, *parts, done if span == spans[-1] else None)
+
+
+def _partition_spans(records: DataFrame) -> Iterator[tuple[int, int]]:
+    """The topic's partitions in order, as ranges of about ``RECORDS_PER_INSERT`` records."""
+    sizes = sorted(records.groupBy("partition_no").count().collect())
+    starts = accumulate((count for _, count in sizes), initial=0)
+    for _, span in groupby(zip(sizes, starts), lambda pair: pair[1] // RECORDS_PER_INSERT):
+        partitions = [partition for (partition, _), _ in span]
+        yield partitions[0], partitions[-1]
 
 
 @retry_on_conflict
 def _land(lake: Lake, batch: Batch, keep_redeliveries: bool = True) -> None:
-    """Write a batch's files to a hidden folder and rename that into Bronze, where a replay will find it."""
-    store = Location(lake.spark, lake.bronze.root)
+    """Write a batch's articles to a folder of their own in Bronze, such that a replay adds nothing twice."""
     folder = f"{bronze.PENDING}topic_{batch.stream_id}_{batch.number:010d}"
+    # Only whether a message is an article is kept of its decoding.
+    with cached(topic.decode(batch.rows).withColumn("article", F.when(F.isnotnull("article"), True))) as decoded:
+        batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
+        articles = decoded.where("article").select(*LOG_PLACE.names, "msg_value")
+        write = _write_file_by_file if lake.bronze_is_apart else _write_at_once
+        write(lake, folder, articles if keep_redeliveries else articles.distinct())
+
+
+def _write_at_once(lake: Lake, folder: str, articles: DataFrame) -> None:
+    """Write the files to a hidden folder and rename that into Bronze, where a replay will find it."""
+    store = Location(lake.spark, lake.bronze.root)
     if (store / folder).exists() or (store / (bronze.ARCHIVED + folder)).exists():
         return
-    decoded = topic.decode(batch.rows)
-    batch.append_once(lake.dead_letters(), topic.dead_letters_of(decoded))
-    articles = decoded.where(F.isnotnull("article")).select(*LOG_PLACE.names, "msg_value")
-    records = _file_records(articles if keep_redeliveries else articles.distinct())
     staged = store.make_temporary_child("_staged")
-    if ObjectFolder(lake.spark, str(staged)).write(records, bronze.json_array):
+    if ObjectFolder(lake.spark, str(staged)).write(_file_records(articles), bronze.json_array):
         (store / bronze.PENDING).make_folder()
         staged.publish_as(store / folder)
 
 
+def _write_file_by_file(lake: Lake, folder: str, articles: DataFrame) -> None:
+    """Without a rename, a message's file must follow from its place alone, so that a replay adds just the missing ones.
+
+    Further deliveries of a message have their own files, which bounds a file however often one is repeated.
+    """
+    side = isqrt(bronze.RECORDS_PER_FILE)
+    first = F.format_string("%d_%d", "partition_no", F.expr(f"msg_offset div {bronze.RECORDS_PER_FILE}"))
+    further = F.format_string("%d_%d_again%d", "partition_no", F.expr(f"msg_offset div {side}"), F.expr(f"copy div {side}"))
+    name = F.concat(F.lit(f"{folder}/streaming_"), F.when(F.col("copy") == 0, first).otherwise(further), F.lit(".json"))
+    copies = articles.groupBy(articles.columns).count().withColumn("copy", F.expr("explode(sequence(0, count - 1))"))
+    in_files = copies.withColumn("name", name).repartition("name").sortWithinPartitions("name", "msg_offset")
+    lake.bronze.write(in_files.select("name", _record()), bronze.json_array, unless_under=["", bronze.ARCHIVED])
+
+
 def _file_records(articles: DataFrame) -> DataFrame:
     """``(file name, JSON text)`` per message. Each task cuts its own messages into files, without a shuffle.
 
     Sorting first makes a repeated task write the very same files.
     """
     file_no = F.expr(f"monotonically_increasing_id() div {bronze.RECORDS_PER_FILE}")
+    name = F.format_string("streaming_%012d.json", file_no).alias("name")
+    return articles.sortWithinPartitions(*LOG_PLACE.names).select(name, _record())
+
+
+def _record() -> Column:
     place = {key: F.col(name) for name, key in bronze.PLACE_KEYS.items()}
-    return articles.sortWithinPartitions(*LOG_PLACE.names).select(
-        F.format_string("streaming_%012d.json", file_no).alias("name"),
-        add_members(F.col("msg_value"), **place).alias("record"),
-    )
+    return add_members(F.col("msg_value"), **place).alias("record")
+
+
+def _progress(lake: Lake, group: str) -> tuple[Table, DataFrame, Table, int]:
+    """The commits, the group's positions, the offsets that it has landed, and the version of those last committed."""
+    commits = lake.offset_commits()
+    own = topic.latest_commits(commits.read().where(F.col("consumer_group") == group))
+    landed = lake.table(f"offsets_landed_by_{group}", LOG_PLACE)
+    return commits, own.select("partition_no", "next_offset", "committed_at"), landed, commits.marks.get(group, 0)
 
 
 @retry_on_conflict
 def _land_unread(lake: Lake, group: str, batch: Batch) -> None:
-    commits = lake.offset_commits()
-    own = commits.read().where(F.col("consumer_group") == group)
-    positions = broadcast_if_small(topic.latest_commits(own).select("partition_no", "next_offset", "committed_at"))
-    placed = batch.rows.join(positions, "partition_no", "left")
+    _, positions, landed, committed = _progress(lake, group)
+    placed = batch.rows.join(broadcast_if_small(positions), "partition_no", "left")
     unread = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
+    if landed.version > committed:
+        again = landed.read(since=committed).intersect(unread.select(LOG_PLACE.names))
+        unread = unread.join(broadcast_if_small(again), LOG_PLACE.names, "left_anti")
     _land(lake, replace(batch, rows=unread), keep_redeliveries=False)
+    batch.append_once(landed, unread.select(LOG_PLACE.names).distinct())
 
-    # A new commit must count as the latest even if the one before carries a time in the future.
-    advanced = unread.groupBy("partition_no").agg(
-        (F.max("msg_offset") + 1).alias("next_offset"),
-        F.greatest(F.max("committed_at"), F.localtimestamp()).alias("committed_at"),
-    )
+
+@retry_on_conflict
+def _commit_positions(lake: Lake, group: str) -> None:
+    commits, positions, landed, committed = _progress(lake, group)
+    if landed.version == committed:
+        return
+    ends = landed.read(since=committed).groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
     last_id = commits.read().agg(F.max("commit_id")).first()[0] or 0
-    commit_id = last_id + 1 + F.col("partition_no")
-    commits.append(advanced.withColumns({"commit_id": commit_id, "consumer_group": F.lit(group)}))
+    commit = {
+        "commit_id": last_id + 1 + F.col("partition_no"),
+        "consumer_group": F.lit(group),
+        # A new commit must count as the latest even if the one before carries a time in the future.
+        "committed_at": F.greatest("committed_at", F.localtimestamp()),
+    }
+    advanced = ends.join(positions.drop("next_offset"), "partition_no", "left").withColumns(commit)
+    commits.append(advanced, {group: landed.version})

@@ -1,6 +1,7 @@
 """Run a stream until it has caught up, with its positions and state kept in the lake."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,13 @@ class Batch:
 
 def catch_up(lake: Lake, name: str, writer: DataStreamWriter) -> None:
     """Process all that is new to the stream called ``name``, then return."""
-    with _stream_defaults(lake.spark):
+    # A stream takes a copy of the session's settings as it starts.
+    with _STARTING, _stream_defaults(lake.spark):
         query = writer.option("checkpointLocation", lake.checkpoint(name)).trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def for_each_batch(
@@ -82,16 +85,10 @@ def keep_current(lake: Lake, name: str, aggregation: DataFrame, keys: Sequence[s
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in, while a stream runs, the settings that the session leaves open."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {
-        **STATE_SETTINGS,
-        # For a batch of many small files, Spark would start a task per file to find it and one per 32 to read them.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": "256k",
-    }
+    """Fill in, for a moment, the settings that the session leaves open."""
+    defaults = dict(STATE_SETTINGS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
