@@ -72,6 +72,7 @@ def tables() -> dict[str, list[dict]]:
         "bronze_objects": _bronze(chance),
         "silver_articles": _silver(chance),
         "articles_gold": _gold(chance),
+        "silver_objects": _silver_files(chance),
     }
 
 
@@ -142,6 +143,13 @@ def _bronze(chance: random.Random) -> list[dict]:
     return [{"object_key": key, "written_at": chance.choice(TIMES[1:]), "body": body} for key, body in bodies.items()]
 
 
+def _silver_files(chance: random.Random) -> list[dict]:
+    extras = {"pos": "7", "n": 7.5, "a.b": None, "é": {"x": ["#", "=1", True]}, "_topic_offset": 1, '"': "\x01]"}
+    timed = [{"processed_at": time, "processing_layer": 1, **extras} for time in [*DATES, SKIPPED_HOUR, "soon", 5]]
+    files = [file | {"object_key": file["object_key"].replace("raw_", "cleaned_")} for file in _bronze(chance)]
+    return [*files, {"object_key": "cleaned_news/timed.json", "written_at": TIMES[1], "body": json.dumps(timed)}]
+
+
 def _messages(chance: random.Random) -> list[dict]:
     values = [*_raw_records(chance, 40), *[_record(chance, f"m{n % 9}") for n in range(20)], *_refused()]
     values += [None, " { } ", '{"id": 5, "title": false, "nested": {"source": "x"}}', *NOT_OBJECTS, *NOT_JSON]

@@ -122,7 +122,7 @@ def parse_feed(body: str | None) -> list[dict] | None:
         return text.strip() or None
 
     try:
-        items = minidom.parseString(body or "").getElementsByTagNameNS(None, "item")
+        items = minidom.parseString(body or "").documentElement.getElementsByTagNameNS(None, "item")
     except ExpatError:
         return None
     tags = {name: name for name in ("title", "link", "description", "category", "author")}
@@ -419,6 +419,56 @@ def stream_daily_volume(folder):
     ]
 
 
+def stream_closed_days(folder):
+    offsets = {key: [m["msg_offset"] for m in rows] for key, rows in grouped(table(folder, "topic_messages"), "partition_no").items()}
+    articles = [row | {"day": row["sent_at"].astype("datetime64[D]")} for row in cleaned_messages(folder) if row["id"] is not None]
+    for row in articles:
+        low, high = min(offsets[row["partition_no"],]), max(offsets[row["partition_no"],])
+        row["wave"] = (row["msg_offset"] - low) * 3 // (high - low + 1)
+    first_open = np.datetime64("0001-01-01")
+    for _, wave in sorted(grouped(articles, "wave").items()):
+        for row in wave:
+            row["late"] = row["day"] < first_open
+        first_open = max(first_open, *[row["day"] - 1 for row in wave])
+    return [
+        {
+            "sent_day": day,
+            "closed": day < first_open,
+            "article_count": len({row["id"] for row in rows if not row["late"]}),
+            "active_sources": len({row["source"] for row in rows if not row["late"]} - {None}),
+            "late_deliveries": sum(row["late"] for row in rows),
+        }
+        for (day,), rows in grouped(articles, "day").items()
+    ]
+
+
+def silver_files_import(folder):
+    rows = []
+    for file in table(folder, "silver_objects"):
+        records = parse_json(file["body"]) if file["object_key"].startswith("cleaned_news/") else None
+        for pos, record in enumerate(records if isinstance(records, list) and {*map(type, records)} <= {dict} else []):
+            time, layer = record.pop("processed_at", None), record.pop("processing_layer", None)
+            extra = {key: value for key, value in record.items() if key not in FIELDS}
+            rows.append(
+                pick(file, "object_key", pos=pos, **record_of(record), processing_layer=record_of({"id": layer})["id"])
+                | {"processed_at": parse_date(str(time)), "extra_count": len(extra)}
+                | {"extra": json.dumps(extra, sort_keys=True) if extra else None}
+            )
+    return rows
+
+
+def silver_files_export(folder):
+    def stored(row: dict) -> dict:
+        time = None if row["processed_at"] is None else row["processed_at"].item().isoformat()
+        return pick(row, *FIELDS, processed_at=time, processing_layer=row["processing_layer"])
+
+    files = grouped(sorted(table(folder, "silver_articles"), key=lambda row: row["pos"]), "object_key")
+    return [
+        {"object_key": key, "records": len(rows), "body": json.dumps([*map(stored, rows)], indent=2, ensure_ascii=False)}
+        for (key,), rows in files.items()
+    ]
+
+
 def story_groups(folder):
     gold = table(folder, "articles_gold")
     leader = {}

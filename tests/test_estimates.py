@@ -123,8 +123,28 @@ def test_categories_are_predicted_for_held_out_articles(spark, folder, staged):
     assert all(sizes[row["predicted"]] >= 20 and 0 <= row["confidence"] <= 1 for row in rows)
     right = [row["predicted"] == row["label"] for row in rows if row["label"] is not None]
     assert len(right) < 1000 or fmean(right) >= 0.6
-    overall = tuples(subjects.held_out_accuracy(predictions).where("label IS NULL"))
-    assert overall == ([(None, len(right), pytest.approx(fmean(right)))] if right else [])
+    labelled = [row for row in rows if row["label"] is not None]
+    groups = grouped(labelled, "label") | ({(None,): labelled} if labelled else {})
+    assert_same_rows(
+        rows_of(insights.category_accuracy(spark, folder)),
+        [
+            {"label": label, "articles": len(group), "accuracy": fmean(row["predicted"] == row["label"] for row in group)}
+            for (label,), group in groups.items()
+        ],
+    )
+
+
+def test_the_rarest_of_many_labels_can_be_predicted(spark):
+    sizes = {f"tag{number}": 21 for number in range(600)} | {"rarest": 20}
+    records = [
+        article(f"{label}-{n}", category=label, title="", content=f"all about {label}")
+        for label, size in sizes.items()
+        for n in range(size)
+    ]
+
+    predictions = subjects.predict_categories(staged_frame(spark, records))
+
+    assert Counter(tuples(predictions, "label", "predicted")) == {(label, label): size for label, size in sizes.items()}
 
 
 def test_no_article_learns_its_label_from_its_own_url(spark):
@@ -143,6 +163,8 @@ def test_topics_follow_the_categories(spark, folder, staged):
 
     assert_same_rows(*[[pick(row, "article_id", "category") for row in side] for side in (rows, staged)])
     assert {row["cluster"] for row in rows} <= set(range(12))
+    described = tuples(insights.topic_cluster_words(spark, folder), "cluster", "articles")
+    assert dict(described) == Counter(row["cluster"] for row in rows)
     categorised = [row for row in rows if row["category"] != "General"]
     if len(categorised) >= 1000:
         clusters = [Counter(row["category"] for row in rows) for rows in grouped(categorised, "cluster").values()]

@@ -13,7 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from broadsheet.functions import dates, text
 from broadsheet.functions.feeds import DUBLIN_CORE, parse_feed
 from broadsheet.functions.html import html_to_text, main_text
-from broadsheet.functions.json import add_members, is_json, member_types, parse_object, parse_object_array
+from broadsheet.functions.json import (
+    add_members,
+    is_json,
+    parse_member_array,
+    parse_object,
+    parse_object_array,
+    value_json,
+    value_text,
+    value_type,
+)
 from broadsheet.schemas import TEXT, TIME, schema_of
 from tests import brute_force
 from tests.awkward import NOT_JSON, NOT_OBJECTS, SKIPPED_HOUR, feed
@@ -93,6 +102,14 @@ def test_markup_becomes_a_space(check):
     )
 
 
+def test_a_slash_that_ends_an_unquoted_value_closes_no_tag(check):
+    hidden = ["a<script src=//cdn.example/js/>var x=1;</script>b", "a<template id=t/>x</template>b", "a<style x=1 />b"]
+    check(html_to_text, dict.fromkeys(hidden, "a b"))
+    story = f"<p>{'x' * 201}</p></article>"
+    rules = {f"<article data-url=/news/>{story}": "article", f"<article data-url='/news/'/>{story}": "fallback"}
+    check(lambda html: main_text(html)["rule"], rules)
+
+
 def test_entities_are_decoded_once(check):
     check(
         html_to_text,
@@ -149,7 +166,7 @@ def test_a_feed_with_any_error_gives_no_items(check):
     broken = [None, "", good[:-1], good + "x", feed("", "A & B"), feed("<x:y/>"), "<html><br></html>"]
     broken.append(f'<!DOCTYPE rss [<!ENTITY e0 "a">{bomb}]><rss><item><title>&e12;</title></item></rss>')
     broken.append('<!DOCTYPE rss [<!ENTITY e SYSTEM "file:///made/up">]><rss><item><title>&e;</title></item></rss>')
-    expected = dict.fromkeys(broken) | {good: [{"title": "a"}], feed(): []}
+    expected = dict.fromkeys(broken) | {good: [{"title": "a"}], feed(): [], "<item><title>root</title></item>": []}
     check(lambda body: parse_feed(body, ["title"], first=1), expected)
 
 
@@ -179,13 +196,30 @@ def test_only_exactly_one_array_of_objects_is_parsed(check):
     unreadable = ["", "{}", "null", "[{}", "[{}]]", "[{}],[{}]", "[{},]", "[{}, null]", '[{}, "{}"]', "[[]]", '[""]']
     expected = dict.fromkeys(unreadable) | {"[]": 0, "[{},{}]": 2}
     check(lambda body: F.array_size(parse_object_array(body, PAIR)), expected)
+    check(lambda body: F.array_size(parse_member_array(body)), expected)
+
+
+def test_numbers_keep_the_text_that_they_were_written_in(check):
+    numbers = ["1.10", "1e3", "-2.50E-03", "100000000.5", "12345678901234567890.123", "9" * 30, "-0", "7"]
+    bodies = {f'{{"title": "a\\": 1.0 \\\\", "n": [0.5], "id" : {number}}}': number for number in numbers}
+    bodies |= dict.fromkeys(f'{{"n": 1.5, {member}}}' for member in ['"id": 01.5', '"id": 1.', '"id": -', '2.5: 1'])
+    bodies['{"n": 1.5, "id": ": 1.50"}'] = ": 1.50"
+    arrays = {f"[{body}]": number for body, number in bodies.items()}
+
+    check(lambda body: parse_object(body, PAIR)["id"], bodies)
+    check(lambda body: parse_object_array(body, PAIR)[0]["id"], arrays)
+    check(lambda body: value_text(parse_member_array(body)[0]["id"]), arrays)
+
 
+def test_members_tell_text_from_what_it_spells(apply):
+    def described(describe):
+        return dict(apply(lambda text: F.transform_values(parse_member_array(text)[0], lambda _, v: describe(v)), [body])[0])
 
-def test_member_types_tell_text_from_what_it_spells(apply):
-    body = r'[{"a": "7", "b": -7e999, "c": "\"{", "d": {"x": 1, "x": 2}, "": [], "f": 1, "f": false, "#": null}]'
-    [[members]] = apply(member_types, [body])
-    expected = {"a": "string", "b": "number", "c": "string", "d": "object", "": "array", "f": "boolean", "#": "null"}
-    assert [(member["field"], member["json_type"]) for member in members] == list(expected.items())
+    body = r'[{"a": "7", "b": -7e999, "c": "\"{]", "d": {"x": 1.0, "x": "=2"}, "": [], "f": 1, "f": false, "#": null}]'
+    types = {"a": "string", "b": "number", "c": "string", "d": "object", "": "array", "f": "boolean", "#": "null"}
+    texts = ['"7"', "-7e999", r'"\"{]"', '{"x":1.0,"x":"=2"}', "[]", "false", "null"]
+    assert described(value_type) == types
+    assert described(value_json) == dict(zip(types, texts))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -10,8 +11,10 @@ from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs,
 from broadsheet.session import run_together
 from broadsheet.sources import bronze, objects
 from broadsheet.sources.database import Database
+from broadsheet.sources.lake import Lake
 from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.table import Table
+from broadsheet.streaming import consumers
 from tests.awkward import feed, plain_items
 from tests.helpers import article, at, bronze_files, crashing_at, frame, put_bronze, rows_of, tuples
 
@@ -73,7 +76,7 @@ def test_cleaning_keeps_extra_keys_archives_and_reports(lake):
     assert clean.clean_bronze(lake) == clean.Archiving(archived=0, unreadable=1)
 
     [row] = rows_of(lake.silver().read())
-    assert (row["content"], dict(row["extra"])) == ("a&b", {"lang": "fr", "image": '{"w":1}'})
+    assert (row["content"], dict(row["extra"])) == ("a&b", {"lang": '"fr"', "image": '{"w":1}'})
     assert lake.silver().version == 1
     archived = ["archived/raw_news/empty.json", "archived/raw_news/sub/a.json"]
     assert list(bronze_files(lake)) == [*archived, "raw_news/latin1.json"]
@@ -152,6 +155,21 @@ def test_a_load_reads_only_new_silver_and_quarantines_each_record_once(lake):
     assert tuples(lake.quarantine().read(), "object_key", "pos", "reasons") == [("cleaned_news/2", 0, ["date_invalid"])]
 
 
+def test_every_loaded_file_is_reported_once_despite_a_crash_or_an_overlap(lake):
+    add_silver(lake, "1", article("a"), article("a"), article(None))
+    with crashing_at(Table, "append", writes_to("load_reports")):
+        runs.clean_and_load(lake)
+    add_silver(lake, "2", article("a"), article("b"))
+    overtaken = load.load_with_quarantine(lake)
+    add_silver(lake, "3", article("c"))
+
+    runs.clean_and_load(lake)
+    reports = load.report_load(lake, overtaken).read().drop("reported_at")
+
+    counts = [(3, 1, 1, 1), (2, 0, 1, 1), (1, 0, 1, 0)]
+    assert tuples(reports) == [(f"cleaned_news/{n}", *row) for n, row in enumerate(counts, 1)]
+
+
 def test_the_daily_mart_follows_loads_and_merges_by_writing_only_touched_days(lake):
     def refresh():
         added = {str(day): n for day, n in tuples(models.refresh_daily_volume(lake), "published_date", "added")}
@@ -252,25 +270,56 @@ def test_tasks_that_die_after_writing_a_file_lose_and_double_nothing(spark, lake
     assert died.exists() and len(set(ids)) == len(set(titles)) == len(titles) == 36
 
 
+def test_bronze_apart_needs_no_folder_rename_and_survives_a_move_that_only_copied(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), str(tmp_path / "bucket"))
+    with crashing_at(ObjectFolder, "move"), mock.patch.object(consumers, "_write_at_once", side_effect=AssertionError):
+        runs.hourly_run(lake, downloads(spark, "streaming", 1))
+    landed = bronze_files(lake)
+    for key, body in landed.items():
+        put_bronze(lake, f"archived/{key}", body)
+
+    runs.hourly_run(lake, downloads(spark, "streaming", 1))
+
+    assert lake.silver().read().count() == lake.gold().read().count() == 9
+    assert tuples(lake.bronze.list().files, "object_key") == [(f"archived/{key}",) for key in sorted(landed)]
+    assert not (tmp_path / "lake" / "bronze").exists()
+
+
 def test_cleaned_files_are_imported_as_they_are_and_once(lake, tmp_path):
     folder = tmp_path / "old" / "cleaned_news"
     folder.mkdir(parents=True)
     record = article("a", content="<b>", processed_at="2025-05-01T10:00:00.5", processing_layer="silver", lang="fr")
-    (folder / "1.json").write_text(json.dumps([record, {}], indent=2))
+    (folder / "1.json").write_text(json.dumps([record, {}, {"processed_at": "soon"}], indent=2))
+    (folder / "2.json").write_text("[")
 
     for _ in range(2):
         migrate.import_silver_files(lake, str(folder.parent))
-    (folder / "2.json").write_text("[")
-    with pytest.raises(Exception, match="cleaned_news/2.json is not a JSON array"):
-        migrate.import_silver_files(lake, str(folder.parent))
 
     columns = ["object_key", "pos", "content", "processed_at", "processing_layer", "extra"]
     assert tuples(lake.silver().read(), *columns) == [
-        ("cleaned_news/1.json", 0, "<b>", at("2025-05-01T10:00:00.5"), "silver", [("lang", "fr")]),
+        ("cleaned_news/1.json", 0, "<b>", at("2025-05-01T10:00:00.5"), "silver", [("lang", '"fr"')]),
         ("cleaned_news/1.json", 1, None, None, None, []),
+        ("cleaned_news/1.json", 2, None, None, None, []),
+    ]
+    assert tuples(migrate.import_problems(lake).read()) == [
+        ("cleaned_news/1.json", 2, "processed_at_invalid", "soon"),
+        ("cleaned_news/2.json", None, "unreadable", None),
     ]
 
 
+def test_an_export_replaces_its_files_with_the_same_bytes_and_writes_none_for_no_rows(lake, tmp_path):
+    folder = tmp_path / "export"
+    assert migrate.export_silver_files(lake, str(folder)) == 0 and not folder.exists()
+    add_silver(lake, "sub/1.json", article("a"), article("é"))
+    migrate.export_silver_files(lake, str(folder))
+    [file] = [path for path in folder.rglob("*") if path.is_file()]
+    first = file.read_bytes()
+    file.write_text("stale")
+
+    assert migrate.export_silver_files(lake, str(folder)) == 2
+    assert (folder / "cleaned_news/sub/1.json").read_bytes() == first
+
+
 def test_a_databases_articles_are_imported_unless_gold_has_their_id(spark, lake):
     database = Database.embedded(spark)
     database.deliver(frame(spark, "articles_gold", [{"id": id, "title": "theirs"} for id in "ab"]))
@@ -289,3 +338,13 @@ def test_each_database_is_offered_only_what_gold_gained(spark, lake):
 
     assert tuples(deliveries, "commit", "offered") == [(1, 3), (2, 1), (3, 4)]
     assert first.read().count() == second.read().count() == 4
+
+
+def test_a_delivery_counts_the_merged_rows_that_the_database_keeps_older(spark, lake):
+    database = Database.embedded(spark)
+    for name, ids, day in [("1", "ab", "2025-05-01"), ("2", "bc", "2025-05-02")]:
+        add_silver(lake, name, *map(article, ids), processed=day)
+        load.merge_latest(lake)
+        deliveries = serve.deliver_gold(lake, database)
+
+    assert tuples(deliveries.read(), "offered", "outdated") == [(2, 0), (2, 1)]

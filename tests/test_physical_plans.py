@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from broadsheet.cli import plans_by_name
-from tests.helpers import plan_of
+from broadsheet.jobs import load
+from broadsheet.sources.lake import Lake
+from broadsheet.sources.snapshot import Snapshot
+from tests.helpers import plan_of, settings
 
 
 @pytest.fixture
@@ -13,6 +19,24 @@ def plan(spark, data_dir):
     return lambda name: plan_of(plans_by_name()[name](spark, str(data_dir / "sf0.001")))
 
 
+@contextmanager
+def plans_of_writes():
+    """Collect the plans of all steps that are stored on the way, which the final plan does not show."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting_the_plan):
+        yield plans
+
+
+def inputs_of(plans, operator):
+    """The names of the columns that go into any ``operator``."""
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(rf"\) \w*{operator}.*\nInput (.*)", "\n".join(plans)))))
+
+
 def columns_read(plan):
     return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
@@ -63,4 +87,25 @@ def test_rows_are_chosen_before_the_shuffle(plan, name, partial_step):
 
 @pytest.mark.parametrize("name", ["card_by_source", "consumer_lag", "source_freshness", "source_volume_trend"])
 def test_totals_and_calendars_need_no_cross_join(plan, name):
-    assert not re.search("Cartesian|NestedLoop", plan(name))
+    with plans_of_writes() as steps:
+        steps.append(plan(name))
+    assert not re.search("Cartesian|NestedLoop", "\n".join(steps))
+
+
+def test_the_latest_download_is_chosen_without_its_html(spark, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_of_writes() as steps:
+        steps.append(plan("article_full_text"))
+
+    assert "fetched_at" in inputs_of(steps, "Aggregate")
+    assert "html" not in inputs_of(steps, "(?:Aggregate|Exchange|Sort)")
+
+
+def test_a_load_checks_each_record_once_and_shuffles_only_the_winners_content(spark, data_dir):
+    lake = Lake.sandbox(Snapshot(spark, str(data_dir / "sf0.001")), "silver_articles", "articles_gold")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_of_writes() as steps:
+        load.report_load(lake, load.load_with_quarantine(lake))
+
+    assert sum("date_invalid" in step for step in steps) == 1
+    [insert] = [step for step in steps if "processed_by" in step and "content" in inputs_of([step], "Aggregate")]
+    assert insert.index(") BroadcastHashJoin") < insert.index(") Exchange")

@@ -2,16 +2,21 @@ from functools import partial
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from broadsheet.schemas import INT, TEXT, schema_of
-from broadsheet.session import materialize, run_together, scratch_folder
+from broadsheet.session import materialize, run_together, scratch_folder, scratch_space
+from broadsheet.sources import objects
 from broadsheet.sources import table as table_module
 from broadsheet.sources.database import Database
 from broadsheet.sources.files import Location
+from broadsheet.sources.lake import Lake
 from broadsheet.sources.objects import key_of_path, path_of_key
 from broadsheet.sources.table import WriteConflict, retry_on_conflict
 from tests.helpers import bronze_files, frame, put_bronze, tuples
@@ -122,6 +127,28 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_space_is_freed_also_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), scratch_space(spark) as store:
+        file = Location(spark, store(spark.range(3), "numbers").inputFiles()[0])
+        assert file.exists()
+        raise ZeroDivisionError
+    assert not file.exists()
+
+
+def test_tables_are_refused_a_root_without_atomic_renames_but_bronze_is_not(spark, tmp_path):
+    with pytest.raises(ValueError, match="atomic renames, which s3a lacks"):
+        Lake(spark, "s3a://made-up-bucket/lake")
+    assert Lake(spark, str(tmp_path), "s3a://made-up-bucket/bronze/").bronze.root == "s3a://made-up-bucket/bronze"
+
+
+def test_the_topic_cannot_be_rewritten_under_its_readers(spark, lake):
+    topic = lake.topic().append(frame(spark, "topic_messages", [{"partition_no": 0, "msg_offset": 0}]))
+
+    with pytest.raises(PermissionError, match="read as a stream"):
+        topic.compact()
+    assert lake.topic().version == 1
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder_or_database():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -155,6 +182,34 @@ def test_listing_shows_empty_files_but_no_hidden_ones(lake):
     assert lake.bronze.list("missing/").tasks == 0
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "ENTRIES_PER_BATCH", 100)
+    for number in range(250):
+        (tmp_path / f"{number}.json").touch()
+    top = pa.record_batch({"object_key": [""], "path": [""], "size_bytes": pa.nulls(1, pa.int64())})
+
+    assert [len(batch) for batch in objects._open_folders(f"file:{tmp_path}", [top])] == [0, 100, 100, 50]
+    remote = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    assert dict(objects._entries(remote, tmp_path.name)) == {f"{number}.json": 0 for number in range(250)}
+
+
+def test_the_folders_of_a_deep_archive_are_opened_by_several_tasks(lake, tmp_path, monkeypatch):
+    entries = objects._entries
+
+    def noting_the_task(system, folder):
+        if "day_" in folder:
+            (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+        return entries(system, folder)
+
+    monkeypatch.setattr(objects, "_entries", noting_the_task)
+    keys = sorted(f"archived/raw_news/2025/day_{day}/{name}.json" for day in range(20) for name in "ab")
+    for key in keys:
+        put_bronze(lake, key, [])
+
+    assert tuples(lake.bronze.list().files, "object_key") == [(key,) for key in keys]
+    assert len(list(tmp_path.glob("task-*"))) == lake.spark.sparkContext.defaultParallelism
+
+
 def test_moving_keeps_what_was_in_the_way_and_can_be_repeated(lake):
     put_bronze(lake, "in/x", "new")
     put_bronze(lake, "done/in/x", "old")
@@ -179,6 +234,22 @@ def test_a_delivery_skips_the_ids_that_the_database_has(spark):
         database.deliver(frame(spark, "articles_gold", [{"id": "untitled"}]))
 
 
+def test_tables_in_a_database_are_replaced_all_or_none(spark):
+    def rows(*values):
+        return spark.createDataFrame([(value,) for value in values], "name string")
+
+    def held():
+        return [tuples(database.read_table(f"shop.{name}", rows().schema)) for name in "ab"]
+
+    database = Database.embedded(spark)
+    database.replace_tables("shop", {"a": rows("stale"), "b": rows("stale")})
+    database.replace_tables("shop", {"a": rows(None, "", " "), "b": rows()})
+    with pytest.raises(Exception, match="number of values"):
+        database.replace_tables("shop", {"a": rows("new"), "b": rows("new").withColumn("misfit", F.lit("x"))})
+
+    assert held() == [[(None,), ("",), (" ",)], []]
+
+
 def test_a_real_database_gets_golds_types_and_constraints(spark):
     assert Database(spark, "jdbc:postgresql://made-up.example/news").definition() == (
         'CREATE TABLE articles_gold ("id" VARCHAR(255) NOT NULL, "title" TEXT NOT NULL, "author" VARCHAR(255), '

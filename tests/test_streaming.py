@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from broadsheet.jobs import clean
-from broadsheet.schemas import ARTICLE_PAGES
+from broadsheet.schemas import ARTICLE_PAGES, MESSAGES
 from broadsheet.sources import bronze, topic
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.table import Table
 from broadsheet.streaming import closed_days, consumers, live_tables
+from broadsheet.streaming.running import for_each_batch
 from tests import awkward
 from tests.helpers import article, at, bronze_files, crashing_at, frame, message, put_bronze, tuples
 
@@ -61,11 +62,8 @@ def test_a_live_table_does_not_depend_on_batches_order_or_restarts(spark, tmp_pa
 
     lake = Lake(spark, str(tmp_path / "steps"))
     random.Random(1).shuffle(messages)
-    if name == "page_matches":
+    with dying_after_the_batch():
         run(lake, messages[:60], pages[::2])
-    else:
-        with dying_after_the_batch():
-            run(lake, messages[:60], [])
     assert at_once and run(lake, messages[60:], pages[1::2]) == at_once
 
 
@@ -81,7 +79,7 @@ def test_a_replayed_drain_lands_nothing_twice_even_after_archiving(lake):
 
     assert bronze_files(lake) == files
     assert tuples(bronze.pending_records(lake.bronze), "id") == [("é",)]
-    assert tuples(lake.silver().read(), "id", "msg_offset", "extra") == [("a", 5, [("lang", "fr")])] * 2
+    assert tuples(lake.silver().read(), "id", "msg_offset", "extra") == [("a", 5, [("lang", '"fr"')])] * 2
     assert tuples(lake.dead_letters().read(), "msg_value", "reason") == [("ping", "not_json")]
 
 
@@ -116,6 +114,48 @@ def test_the_stream_to_gold_inserts_each_id_once_over_all_batches(lake):
     assert tuples(lake.dead_letters().read(), "msg_offset", "reason") == [(3, "not_object")]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_a_backlog_gives_the_same_gold_and_bronze_however_it_is_cut(spark, lake, monkeypatch, files_per_batch):
+    monkeypatch.setattr(consumers, "RECORDS_PER_INSERT", files_per_batch * 2)
+    send(lake, message(1, 5, article("a")), message(0, 9, article("b")))
+    send(lake, message(0, 7, article("a")), message(0, 9, article("b")))
+    send(lake, message(0, 3, article("b")))
+    reader = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", files_per_batch)
+    backlog = reader.parquet(f"{lake.topic().path}/commit=*")
+
+    consumers.stream_to_gold(lake, backlog)
+    consumers.resume_from_commits(lake, backlog)
+
+    assert tuples(lake.gold().read(), "id", "partition_no", "msg_offset") == [("a", 0, 7), ("b", 0, 3)]
+    assert tuples(bronze.pending_records(lake.bronze), "partition_no", "msg_offset") == [(0, 3), (0, 7), (0, 9), (1, 5)]
+    assert tuples(lake.offset_commits().read(), "partition_no", "next_offset") == [(0, 10), (1, 6)]
+
+
+def test_a_drain_file_by_file_bounds_its_files_and_a_replay_adds_just_the_missing_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze, "RECORDS_PER_FILE", 4)
+    lake, offsets, write = Lake(spark, str(tmp_path / "lake"), str(tmp_path / "bucket")), [*range(9), *[8] * 9], ObjectFolder.write
+
+    def write_some(store, pieces, *args, **kwargs):
+        return write(store, pieces.where("name NOT LIKE '%_0_1.json'"), *args, **kwargs)
+
+    with dying_after_the_batch(), mock.patch.object(ObjectFolder, "write", write_some):
+        consumers.drain_to_bronze(lake, send(lake, *[message(0, offset, article("a")) for offset in offsets]))
+    clean.clean_bronze(lake)
+    consumers.drain_to_bronze(lake, topic.lake_messages(lake))
+
+    files = [json.loads(body) for body in bronze_files(lake).values()]
+    assert sorted(record["_topic_offset"] for records in files for record in records) == offsets
+    assert max(map(len, files)) == bronze.pending_records(lake.bronze).count() == 4
+
+
+def test_a_running_stream_leaves_the_sessions_settings_alone(spark, lake):
+    before, seen = spark.conf.getAll, []
+
+    for_each_batch(lake, "probe", send(lake, message(0, 0, None)), lambda batch: seen.append(spark.conf.getAll))
+
+    assert seen == [before]
+
+
 def test_the_watcher_cleans_each_file_once_also_one_that_was_repaired(lake):
     for name in "ab":
         put_bronze(lake, f"raw_news/{name}.json", [article(name)])
