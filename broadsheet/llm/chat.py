@@ -37,7 +37,10 @@ class Budget:
 
 
 def format_chats(
-    conversations: DataFrame, budget: Budget = Budget(), tokens: Column | None = None, section_turns: int = SECTION_TURNS
+    conversations: DataFrame,
+    budget: Budget = Budget(),
+    tokens: Column | None = None,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """One row per window of ``conversations (conv_id, turn, role, text)``.
 
@@ -184,11 +187,13 @@ def _rendered(turns: Column, n_repeated: Column) -> Column:
 
     def append(window: Column, turn: Column) -> Column:
         text, spans = window["text"], window["loss_spans"]
-        span = F.struct((F.length(text) + F.length(turn["head"])).alias("start"), F.length(turn["body"]).alias("length"))
+        start = F.length(text) + F.length(turn["head"])
+        span = F.struct(start.alias("start"), F.length(turn["body"]).alias("length"))
         return F.struct(
             F.concat(text, turn["head"], turn["body"], F.lit(_END_OF_TURN)).alias("text"),
             F.when(turn["is_target"], F.array_append(spans, span)).otherwise(spans).alias("loss_spans"),
         )
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(F.transform(turns, piece), F.struct(F.lit("").alias("text"), no_spans.alias("loss_spans")), append)
+    empty = F.struct(F.lit("").alias("text"), no_spans.alias("loss_spans"))
+    return F.aggregate(F.transform(turns, piece), empty, append)

@@ -101,7 +101,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = tokens(batch["text"])
         is_toxic = np.repeat(batch["label"].to_numpy() == 1, words.counts)
-        toxic, clean = (np.bincount(words.codes[kind], minlength=len(words.vocabulary)) for kind in (is_toxic, ~is_toxic))
+        toxic = np.bincount(words.codes[is_toxic], minlength=len(words.vocabulary))
+        clean = np.bincount(words.codes) - toxic
         counts = pa.record_batch({"word": words.vocabulary, "toxic": toxic, "clean": clean})
         yield counts.filter(pc.invert(pc.is_in(words.vocabulary, pa.array(_SIGNS))))
 
@@ -114,4 +115,5 @@ def _count_terms(terms: pa.Array, texts: pa.Array) -> pa.StructArray:
     cells = (run_numbers(words.counts)[places, None] * len(terms) + found)[found >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     bounds = offsets_of(np.bincount(cells // len(terms), minlength=len(texts)))
-    return pa.StructArray.from_arrays([as_lists(cells % len(terms), bounds), as_lists(counts, bounds)], ["terms", "counts"])
+    lists = [as_lists(cells % len(terms), bounds), as_lists(counts, bounds)]
+    return pa.StructArray.from_arrays(lists, ["terms", "counts"])

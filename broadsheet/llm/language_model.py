@@ -159,7 +159,8 @@ def _train_partition(
         n_tokens += len(words.codes) + len(batch)
     if n_tokens:
         values = as_lists(network.parameters, [*range(0, len(parameters), _PARAMETERS_PER_ROW), len(parameters)])
-        yield pa.record_batch({"row": np.arange(len(values)), "tokens": np.full(len(values), n_tokens), "values": values})
+        tokens = np.full(len(values), n_tokens)
+        yield pa.record_batch({"row": np.arange(len(values)), "tokens": tokens, "values": values})
 
 
 def _score_common_words(lexicon: Lexicon, shape: Shape, parameters: np.ndarray, texts: pa.Array) -> pa.StructArray:

@@ -40,7 +40,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, le
     """
     words = docs.select("doc_id", once(F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0)).alias("words"))
     index = rare_word_index(templates, _document_frequencies(words, templates))
-    checked = F.transform(_agreed_starts(F.col("words"), index), lambda start: _verify(F.col("words"), start, templates))
+    starts = _agreed_starts(F.col("words"), index)
+    checked = F.transform(starts, lambda start: _verify(F.col("words"), start, templates))
     matches = F.sort_array(F.filter(checked, lambda match: match["coverage"] >= least_coverage))
     return words.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
 

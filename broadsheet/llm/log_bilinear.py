@@ -95,7 +95,9 @@ class LogBilinear:
         predicted[:, :-1] = vectors @ self.positions
         return predicted
 
-    def _step(self, contexts: np.ndarray, symbols: np.ndarray, present: np.ndarray, chance: np.random.Generator) -> None:
+    def _step(
+        self, contexts: np.ndarray, symbols: np.ndarray, present: np.ndarray, chance: np.random.Generator
+    ) -> None:
         """One step on groups of examples. ``present`` is 0 for the seats that only fill a group up."""
         k, classes = self.shape.noise_samples, self.class_of[symbols[:, :1]].astype(np.int64)
 

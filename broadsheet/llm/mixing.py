@@ -31,7 +31,9 @@ def characters() -> Column:
     return F.length(whole_text()) + 1
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, keep: float = 0.8, size: Column | None = None) -> DataFrame:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, keep: float = 0.8, size: Column | None = None
+) -> DataFrame:
     """``(source, weight)`` for a mixture in which large sources count for less.
 
     Weights follow the sources' sizes raised to ``exponent``, except that no source may run out before
@@ -109,14 +111,17 @@ def pfair_period(quotas: DataFrame) -> DataFrame:
         F.array().cast("array<struct<place: int, turn: long>>").alias("turns"),
     )
     turns = F.aggregate(F.sequence(F.lit(0), period - 1), empty, fill)["turns"]
+    all_lanes = F.sort_array(F.collect_list(F.struct("lane", "quota")))
     return (
-        quotas.agg(F.sort_array(F.collect_list(F.struct("lane", "quota"))).alias("lanes"), F.sum("quota").alias("period"))
+        quotas.agg(all_lanes.alias("lanes"), F.sum("quota").alias("period"))
         .select("lanes.lane", F.posexplode(turns).alias("phase", "taken"))
         .select(F.col("lane")[F.col("taken.place")].alias("lane"), "taken.turn", "phase")
     )
 
 
-def _pieces(docs: DataFrame, weights: DataFrame, block_size: int, size: Column | None, epochs: int, seed: int) -> DataFrame:
+def _pieces(
+    docs: DataFrame, weights: DataFrame, block_size: int, size: Column | None, epochs: int, seed: int
+) -> DataFrame:
     with scratch_space(docs.sparkSession) as store:
         rows = store(docs.select(row_key(), F.struct("source").alias("origin"), _size(size).alias("size")), "sizes")
         sources = _sources(rows, weights, store)

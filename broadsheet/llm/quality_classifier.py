@@ -111,7 +111,7 @@ def _structure(texts: pa.Array, words: Words) -> np.ndarray:
     owners = run_numbers(words.counts)
     stutters = np.bincount(owners[1:][(np.diff(words.codes) == 0) & (np.diff(owners) == 0)], minlength=len(texts))
     lines = Words.of_lists(pc.split_pattern(texts, "\n"))
-    shares = [characters / (n_bytes[:, None] + 1), stutters / (words.counts + 1), _repeat_share(words), _repeat_share(lines)]
+    shares = [characters / (n_bytes[:, None] + 1), stutters / (words.counts + 1), *map(_repeat_share, [words, lines])]
     sizes = [np.log1p(words.counts) / 5 - 1, np.log1p(n_bytes / (words.counts + 1)) - 2]
     return np.column_stack([4 * np.sqrt(np.column_stack(shares)), *sizes])
 

@@ -36,7 +36,9 @@ class ToxicityModel:
     coefficients: tuple[float, float, float] = (-3.5, 2.5, 2.0)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_rows: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", most_rows: int = TRAINING_ROWS
+) -> ToxicityModel:
     """Learn from a sample of at most ``most_rows`` documents that have a 0/1 ``label`` in ``labels``.
 
     Null ids and labels teach nothing, and an id counts once. Without labels, the default model results.

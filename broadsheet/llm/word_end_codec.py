@@ -51,20 +51,19 @@ class WordEndCodec:
         _check_kind(spec)
         suffix, n_ids = spec["model"]["end_of_word_suffix"], whole.get_vocab_size()
         specials = {token["content"]: bytes([byte]) for token, byte in zip(spec["added_tokens"], _SPECIAL_BYTES)}
-        stand_ins = {_ALPHABET[mark[0]] + suffix: whole.token_to_id(token) for token, mark in specials.items()}
+        stand_ins = {token: _ALPHABET[mark[0]] + suffix for token, mark in specials.items()}
 
         splitter = Tokenizer(models.BPE())
         splitter.normalizer, splitter.pre_tokenizer = whole.normalizer, whole.pre_tokenizer[0]
-        vocabulary = spec["model"]["vocab"] | stand_ins | {_ALPHABET[_CUT[0]] + suffix: n_ids}
+        vocabulary = spec["model"]["vocab"] | {_ALPHABET[_CUT[0]] + suffix: n_ids}
+        vocabulary |= {stand_in: whole.token_to_id(token) for token, stand_in in stand_ins.items()}
         merger = Tokenizer(models.BPE(vocabulary, list(map(tuple, spec["model"]["merges"])), end_of_word_suffix=suffix))
         merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
 
         spellings = [whole.id_to_token(number) for number in range(n_ids)]
         to_bytes = {ord(letter): byte for byte, letter in enumerate(_ALPHABET)}
-        stretches = [
-            specials[token] + b" " if token in specials else token.replace(suffix, " ").translate(to_bytes).encode("latin-1")
-            for token in spellings
-        ]
+        spaced = [stand_ins.get(token, token).replace(suffix, " ") for token in spellings]
+        stretches = [token.translate(to_bytes).encode("latin-1") for token in spaced]
         return cls(splitter, merger, specials, pa.array(spellings), pa.array(stretches))
 
     def streams(self, texts: pa.Array) -> pa.BinaryArray:

@@ -94,7 +94,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) ->
     return (batch[part] for batch in batches for part in slices(batch["text"], size))
 
 
-def map_slices(compute: Callable[[pa.Array], pa.Array], returns: str, values: Column, size: int = SLICE_BYTES) -> Column:
+def map_slices(
+    compute: Callable[[pa.Array], pa.Array], returns: str, values: Column, size: int = SLICE_BYTES
+) -> Column:
     """Apply an array function to a column without nulls, a bounded stretch at a time and once per row."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

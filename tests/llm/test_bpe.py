@@ -19,7 +19,8 @@ CODEC = WordEndCodec.from_json(FILE.read_text("utf-8"))
 
 FRAGMENTS = [
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "'", "the", "ing", "aaaa", "!!", "42"],
-    *[" ", "\n", " ", "\u0085", "　", "\x1c", "é", "́", "İ", "ΟΔΟΣ", "ß", "½", "漢字", "👩‍👩‍👧", "가"],
+    *[" ", "\n", "\u00a0", "\u0085", "\u3000", "\x1c", "e\u0301", "\u0301", "\u1100\u1161"],
+    *["İ", "ΟΔΟΣ", "ß", "½", "漢字", "👩\u200d👧"],
 ]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3)), max_size=12).map("".join)
 
@@ -60,7 +61,8 @@ def test_a_stream_can_be_cut_at_any_byte(text):
 
 @pytest.mark.parametrize("leaf_bytes", [37, bpe.LEAF_BYTES])
 def test_odd_rows_and_long_unsplit_texts(spark, vocabulary, leaf_bytes):
-    unsplit = ["a" * 20_001, "=" * 777, prose(0, 6000).translate(str.maketrans("0123456789 ", "etaoinshrdl")), "漢字😀" * 3000]
+    letters = prose(0, 6000).translate(str.maketrans("0123456789 ", "etaoinshrdl"))
+    unsplit = ["a" * 20_001, "=" * 777, letters, "漢字😀" * 3000]
     rows = [*ODD_ROWS, *enumerate([*unsplit, " " * 20_000, "".join(FRAGMENTS) * 200], 100), (100, unsplit[0])]
 
     encoded = bpe.encode(documents(spark, rows), vocabulary, leaf_bytes)

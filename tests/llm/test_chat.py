@@ -23,7 +23,8 @@ def table(spark, rows: list[tuple]):
 def in_order(rows: list[tuple]) -> dict[int | None, list[tuple[str, str]]]:
     conversations = defaultdict(list)
     filled = [(conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows]
-    for conv_id, _, role, text in sorted(filled, key=lambda r: (r[1] is None, r[1] or 0, r[2], md5(r[3].encode()).hexdigest())):
+    filled.sort(key=lambda row: (row[1] is None, row[1] or 0, row[2], md5(row[3].encode()).hexdigest()))
+    for conv_id, _, role, text in filled:
         conversations[conv_id].append((role, text))
     return conversations
 
@@ -33,7 +34,8 @@ def digests(rows: list[tuple]) -> Counter:
     for conv_id, turns in in_order(rows).items():
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        expected[conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()] = 1
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected[conv_id, len(turns), whole_digest, len(loss), loss_digest] = 1
     return expected
 
 
@@ -77,7 +79,8 @@ def test_history_is_repeated_without_loss(spark):
     assert (first.first_turn, first.n_repeated, first.n_tokens, len(first.loss_spans)) == (0, 0, 40, 1)
     assert (second.first_turn, second.n_repeated, second.n_tokens) == (4, 3, 40)
     assert second.text == (
-        "<turn system>\ns</turn>\n<turn assistant>\na1</turn>\n<turn user>\nu2</turn>\n<turn assistant>\n<\\/turn></turn>\n"
+        "<turn system>\ns</turn>\n<turn assistant>\na1</turn>\n"
+        "<turn user>\nu2</turn>\n<turn assistant>\n<\\/turn></turn>\n"
     )
     assert [second.text[start : start + length] for start, length in second.loss_spans] == ["<\\/turn>"]
 

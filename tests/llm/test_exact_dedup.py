@@ -36,7 +36,8 @@ def test_names_tell_all_short_texts_apart_even_if_every_hash_collides(spark, buc
 
 
 def test_dropping_keeps_the_longest_copy_once_with_all_its_columns(spark):
-    docs = documents(spark, [(1, "a b"), (2, "a  b"), (3, "a \nb"), (4, "c"), (4, "c"), (None, "d"), (5, None), (6, "")])
+    rows = [(1, "a b"), (2, "a  b"), (3, "a \nb"), (4, "c"), (4, "c"), (None, "d"), (5, None), (6, "")]
+    docs = documents(spark, rows)
 
     kept = drop_exact_duplicates(docs)
 

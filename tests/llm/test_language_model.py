@@ -18,7 +18,8 @@ def tokens_of(text: str | None) -> list[str | None]:
 
 def unigram_scores(text: str | None, counts: Counter) -> tuple[int, int, float]:
     tokens, total = tokens_of(text), counts.total() + len(counts) + 1
-    return len(tokens), sum(token in counts for token in tokens), sum(log10((counts[token] + 1) / total) for token in tokens)
+    score = sum(log10((counts[token] + 1) / total) for token in tokens)
+    return len(tokens), sum(token in counts for token in tokens), score
 
 
 def chain(seed: int) -> str:
@@ -57,7 +58,8 @@ def test_probabilities_add_up_to_one_after_any_context():
     network.parameters += chance.normal(0, 0.5, len(network.parameters))
 
     for context in chance.integers(40, size=(10, 3)):
-        assert np.exp(network.log_probabilities(np.tile(context, (40, 1)), np.arange(40))).sum() == pytest.approx(1, abs=1e-4)
+        chances = np.exp(network.log_probabilities(np.tile(context, (40, 1)), np.arange(40)))
+        assert chances.sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_word_order_is_learned_and_carries_over_to_held_out_texts(spark):

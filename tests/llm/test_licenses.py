@@ -52,7 +52,9 @@ def test_notices_may_be_reworded_but_need_their_key_phrases_in_place(spark):
 
 
 def test_templates_are_indexed_under_their_rarest_key_words():
-    index = rare_word_index([Template("x", "rarest [the open data licence]")], {"the": 90, "open": 9, "data": 30, "licence": 2})
+    frequencies = {"the": 90, "open": 9, "data": 30, "licence": 2}
+
+    index = rare_word_index([Template("x", "rarest [the open data licence]")], frequencies)
 
     assert [list(postings) for postings in index] == [["licence"], ["open"], ["data"]]
     with pytest.raises(ValueError, match="no key phrase"):

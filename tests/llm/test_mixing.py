@@ -28,7 +28,9 @@ def largest_deviation(sequence: list, shares: dict) -> Fraction:
 # In the first case, deadlines alone would let the heavy lane run many blocks ahead.
 @pytest.mark.parametrize("quotas", [[30] + [1] * 30, [7, 5, 3, 2, 13, 1], [1]])
 def test_no_lane_is_ever_a_block_off_its_share(spark, quotas):
-    period = pfair_period(spark.createDataFrame(list(enumerate(quotas)), "lane int, quota long")).orderBy("phase").collect()
+    lanes = spark.createDataFrame(list(enumerate(quotas)), "lane int, quota long")
+
+    period = pfair_period(lanes).orderBy("phase").collect()
 
     assert [row.phase for row in period] == list(range(sum(quotas)))
     shares = {lane: Fraction(quota, sum(quotas)) for lane, quota in enumerate(quotas)}
@@ -42,10 +44,10 @@ def test_every_character_gets_one_place_per_epoch_and_the_mixture_meets_its_weig
     left_out = [(98, "no weight", "unlisted"), (99, "no weight", "zero")]
     given = weights(spark, {"hot": 0.5, "cold": 0.3, None: 0.2, "zero": 0.0, "absent": 9.0})
 
-    pieces = mix_schedule(corpus(spark, rows + left_out), given, block_size=500, epochs=2).orderBy("slot", "offset").collect()
+    schedule = mix_schedule(corpus(spark, rows + left_out), given, block_size=500, epochs=2)
 
     placed, expected, slots = Counter(), Counter(), defaultdict(list)
-    for piece in pieces:
+    for piece in schedule.orderBy("slot", "offset").collect():
         placed[piece.doc_id] += piece.length
         assert piece.offset == sum(earlier.length for earlier in slots[piece.slot])
         assert piece.release <= piece.slot < piece.deadline
@@ -83,7 +85,8 @@ def test_tempered_weights_ask_no_source_for_more_than_it_has(spark):
 def test_sources_too_light_for_a_slot_share_a_lane(spark):
     docs = corpus(spark, [(n, "x", f"host{n}" if n % 3 else "hot") for n in range(9000)])
 
-    pieces = mix_schedule(docs, tempered_weights(docs, exponent=1), block_size=1, size=F.lit(1)).orderBy("slot").collect()
+    schedule = mix_schedule(docs, tempered_weights(docs, exponent=1), block_size=1, size=F.lit(1))
+    pieces = schedule.orderBy("slot").collect()
 
     assert [piece.slot for piece in pieces] == list(range(9000))
     assert largest_deviation([piece.source == "hot" for piece in pieces], {True: Fraction(1, 3)}) < 1

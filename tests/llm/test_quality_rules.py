@@ -50,7 +50,8 @@ def test_fixed_rules_come_first_and_the_first_learned_rule_is_named(spark):
 
 
 def test_a_planted_list_is_recovered_from_noisy_labels(spark):
-    rows = spark.range(6000).select(F.col("id").alias("doc_id"), *[F.rand(n * 99).alias(x) for n, x in enumerate("abcde")])
+    uniform = [F.rand(seed * 99).alias(name) for seed, name in enumerate("abcde")]
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), *uniform)
     is_bad = F.expr("(a >= 0.7 AND b < 0.5) OR c < 0.1")
     noisy = F.when(F.col("e") > 0.99, None).when(F.col("e") < 0.03, is_bad).otherwise(~is_bad)
     labels = rows.where("doc_id % 4 != 0").select("doc_id", noisy.cast("int").alias("quality"))

@@ -47,7 +47,8 @@ def test_license_scan(spark, small, texts):
     for row in rows:
         n_words, places = test_licenses.brute_force(texts[row.doc_id])
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
 
 
@@ -74,7 +75,9 @@ def test_source_mix_places_all_text(spark, small, texts):
 def test_chat_round_trip(spark, small):
     conversations = queries.table(spark, small, "conversations")
 
-    assert bag(queries.chat_round_trip(conversations).drop("formatted_chars")) == test_chat.digests(conversations.collect())
+    digests = queries.chat_round_trip(conversations).drop("formatted_chars")
+
+    assert bag(digests) == test_chat.digests(conversations.collect())
 
 
 @pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
@@ -121,10 +124,12 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, small, text
     assert sorted(encoded) == [(doc_id, test_bpe.ids_of(texts[doc_id])) for doc_id in sorted(mixed)]
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None, None), (1, "", "a"), (2, "two words", None), (2, "two words", None)]])
+@pytest.mark.parametrize("rows", [[], [(None, None, None), (1, "", "a"), *[(2, "two words", None)] * 2]])
 def test_pipeline_on_odd_and_missing_rows(spark, tmp_path, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     docs.withColumns(dict.fromkeys(["key", "row", "ids"], F.lit(1))).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
 
-    assert bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "n_tokens") == Counter([(1, 0), (2, 2)] if rows else [])
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+
+    assert bag(encoded, "doc_id", "n_tokens") == Counter([(1, 0), (2, 2)] if rows else [])

@@ -79,7 +79,8 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_toxic_text(spark):
 
 def test_odd_rows_stay_and_abuse_at_the_very_end_of_a_long_text_counts(spark):
     docs = documents(spark, [*ODD_ROWS, (11, f"{LONG}. I will hurt you, you idiot"), (None, "idiot")])
-    labels = spark.createDataFrame([(1, 0), (4, 0), (6, 0), (6, 0), (None, 1), (2, None), (11, 1)], "doc_id long, toxic int")
+    given = [(1, 0), (4, 0), (6, 0), (6, 0), (None, 1), (2, None), (11, 1)]
+    labels = spark.createDataFrame(given, "doc_id long, toxic int")
 
     kept = drop_toxic(docs, fit_toxicity(docs, labels))
 

@@ -41,7 +41,7 @@ ODD_ROWS = [
     (None, prose(7, 60)),
     (None, prose(9, 60)),
     (None, None),
-    (-8, "ÉTÉ İstanbul K no break 😀 \x00 x\x1fy"),
+    (-8, "ÉTÉ İstanbul \u212a no\u00a0break 😀 \x00 x\x1fy"),
     (9, "One"),
     (10, "ONE"),
 ]
