@@ -27,7 +27,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to tempered weights. The mixture keeps four fifths of the text or more, and repeats none."""
+    """Interleave the sources to tempered weights, keeping four fifths of the text or more and repeating none."""
     return mix_documents(docs, tempered_weights(docs))
 
 
