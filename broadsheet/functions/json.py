@@ -63,7 +63,8 @@ def value_text(value: Column) -> Column:
 
 def value_json(value: Column) -> Column:
     """A member's value as JSON text, with numbers as they were written."""
-    return F.when(value.startswith("#"), _quoted(_unmarked(value))).otherwise(F.coalesce(value_text(value), F.lit("null")))
+    other = F.coalesce(value_text(value), F.lit("null"))
+    return F.when(value.startswith("#"), _quoted(_unmarked(value))).otherwise(other)
 
 
 def value_type(value: Column) -> Column:

@@ -63,7 +63,8 @@ def linked_texts(pages: DataFrame, items: DataFrame) -> DataFrame:
     however many items share the link.
     """
     downloads = pages.where(succeeded()).withColumnRenamed("url", "link")
-    linked = downloads.select("link", "fetched_at", "page_id").join(items.select("link").distinct(), "link", "left_semi")
+    links = items.select("link").distinct()
+    linked = downloads.select("link", "fetched_at", "page_id").join(links, "link", "left_semi")
     chosen = materialize(keep_last(linked, ["link"], ["fetched_at", "page_id"]).select("page_id"), "chosen-pages")
     wanted = downloads.join(broadcast_if_small(chosen), "page_id", "left_semi")
     return with_main_text(wanted).select("link", "page_id", "main_text")

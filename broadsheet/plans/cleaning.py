@@ -79,7 +79,8 @@ def silver_files_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write Silver out as one JSON array per cleaned file, for readers outside Spark, and read the files back."""
     files = ObjectFolder(spark, scratch_folder(spark, "silver-files"))
     migrate.export_silver_files(Lake.sandbox(Snapshot(spark, folder), "silver_articles"), files.root)
-    return files.read(files.list()).select("object_key", F.json_array_length("body").cast("long").alias("records"), "body")
+    records = F.json_array_length("body").cast("long").alias("records")
+    return files.read(files.list()).select("object_key", records, "body")
 
 
 def silver_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:

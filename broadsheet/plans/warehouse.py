@@ -46,7 +46,7 @@ def mart_top_authors(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_models_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build staging and the four marts; returns the marts stacked."""
     built = models.build_models(Lake.sandbox(Snapshot(spark, folder), "articles_gold"))
-    latest_at = F.when(F.col("model") == "mart_top_authors", F.col("last_article_date")).otherwise(F.col("last_ingested_at"))
+    latest_at = F.expr("if(model = 'mart_top_authors', last_article_date, last_ingested_at)")
     return _stacked(built).select("model", "group_value", "article_count", "source_count", latest_at.alias("latest_at"))
 
 

@@ -62,7 +62,8 @@ def predict_categories(staged: DataFrame) -> DataFrame:
     )
     named = labels.select("category", F.col("category").alias("label"))
     hashed = F.array_distinct(F.transform(_words(_text()), lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES))))
-    texts = articles.select("article_id", "category", _fold(labels), F.array_append(hashed, _ANY_TEXT).alias("features"))
+    features = F.array_append(hashed, _ANY_TEXT).alias("features")
+    texts = articles.select("article_id", "category", _fold(labels), features)
 
     with scratch_space(staged.sparkSession) as store:
         labelled = lookup(texts, named, ["category"], spread_by=["article_id"])

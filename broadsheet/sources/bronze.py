@@ -63,7 +63,8 @@ def whole_records_of(parsed: DataFrame, fields: Sequence[str] = tuple(RECORD.nam
     rows = parsed.select("object_key", F.posexplode("records").alias("pos", "members"))
     others = F.map_filter("members", lambda key, _: ~key.isin(*fields))
     texts = [value_text(F.col("members")[field]).alias(field) for field in fields]
-    return rows.select("object_key", "pos", *texts, F.transform_values(others, lambda _, v: value_json(v)).alias("extra"))
+    extra = F.transform_values(others, lambda _, value: value_json(value))
+    return rows.select("object_key", "pos", *texts, extra.alias("extra"))
 
 
 def with_log_place(records: DataFrame) -> DataFrame:

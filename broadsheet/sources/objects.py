@@ -82,15 +82,15 @@ class ObjectFolder:
     root: str
 
     def list(self, prefix: str = "") -> Listing:
-        """The files that are now in the folder ``prefix``, at any depth. Each level's folders are opened side by side."""
+        """The files now in the folder ``prefix``, at any depth. Each level's folders are opened side by side."""
         folders = self.spark.sql("SELECT '' AS object_key, :path AS path, bigint(NULL) AS size_bytes", {"path": prefix})
         open_folders, tasks = partial(_open_folders, self.root), self.spark.sparkContext.defaultParallelism
         levels, count, size, n_folders = [], 0, 0, 1
         while n_folders:
             children = (folders.repartition(tasks) if levels else folders).mapInArrow(open_folders, _LISTING)
-            levels.append(materialize(children.repartition(tasks, "path").mapInArrow(open_folders, _LISTING), "listing"))
-            folders = levels[-1].where(F.isnull("size_bytes"))
-            found = levels[-1].selectExpr("count(size_bytes)", "sum(size_bytes)", "count_if(size_bytes IS NULL)").first()
+            entries = materialize(children.repartition(tasks, "path").mapInArrow(open_folders, _LISTING), "listing")
+            levels, folders = [*levels, entries], entries.where(F.isnull("size_bytes"))
+            found = entries.selectExpr("count(size_bytes)", "sum(size_bytes)", "count_if(size_bytes IS NULL)").first()
             count, size, n_folders = count + found[0], size + (found[1] or 0), found[2]
         files = union_all(levels).where(F.isnotnull("size_bytes"))
         by_size = math.ceil((size + count * BYTES_PER_OPENING) / BYTES_PER_TASK)

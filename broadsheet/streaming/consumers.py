@@ -144,10 +144,9 @@ def _write_file_by_file(lake: Lake, folder: str, articles: DataFrame) -> None:
 
     Further deliveries of a message have their own files, which bounds a file however often one is repeated.
     """
-    side = isqrt(bronze.RECORDS_PER_FILE)
-    first = F.format_string("%d_%d", "partition_no", F.expr(f"msg_offset div {bronze.RECORDS_PER_FILE}"))
-    further = F.format_string("%d_%d_again%d", "partition_no", F.expr(f"msg_offset div {side}"), F.expr(f"copy div {side}"))
-    name = F.concat(F.lit(f"{folder}/streaming_"), F.when(F.col("copy") == 0, first).otherwise(further), F.lit(".json"))
+    size, side = bronze.RECORDS_PER_FILE, isqrt(bronze.RECORDS_PER_FILE)
+    part = F.expr(f"if(copy = 0, string(msg_offset div {size}), msg_offset div {side} || '_again' || copy div {side})")
+    name = F.format_string("%s/streaming_%d_%s.json", F.lit(folder), "partition_no", part)
     copies = articles.groupBy(articles.columns).count().withColumn("copy", F.expr("explode(sequence(0, count - 1))"))
     in_files = copies.withColumn("name", name).repartition("name").sortWithinPartitions("name", "msg_offset")
     lake.bronze.write(in_files.select("name", _record()), bronze.json_array, unless_under=["", bronze.ARCHIVED])

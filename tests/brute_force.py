@@ -420,10 +420,12 @@ def stream_daily_volume(folder):
 
 
 def stream_closed_days(folder):
-    offsets = {key: [m["msg_offset"] for m in rows] for key, rows in grouped(table(folder, "topic_messages"), "partition_no").items()}
-    articles = [row | {"day": row["sent_at"].astype("datetime64[D]")} for row in cleaned_messages(folder) if row["id"] is not None]
+    partitions = grouped(table(folder, "topic_messages"), "partition_no")
+    offsets = {key: [message["msg_offset"] for message in messages] for key, messages in partitions.items()}
+    articles = [row for row in cleaned_messages(folder) if row["id"] is not None]
     for row in articles:
         low, high = min(offsets[row["partition_no"],]), max(offsets[row["partition_no"],])
+        row["day"] = row["sent_at"].astype("datetime64[D]")
         row["wave"] = (row["msg_offset"] - low) * 3 // (high - low + 1)
     first_open = np.datetime64("0001-01-01")
     for _, wave in sorted(grouped(articles, "wave").items()):
@@ -463,10 +465,8 @@ def silver_files_export(folder):
         return pick(row, *FIELDS, processed_at=time, processing_layer=row["processing_layer"])
 
     files = grouped(sorted(table(folder, "silver_articles"), key=lambda row: row["pos"]), "object_key")
-    return [
-        {"object_key": key, "records": len(rows), "body": json.dumps([*map(stored, rows)], indent=2, ensure_ascii=False)}
-        for (key,), rows in files.items()
-    ]
+    bodies = {key: json.dumps([*map(stored, rows)], indent=2, ensure_ascii=False) for key, rows in files.items()}
+    return [{"object_key": key, "records": len(files[key,]), "body": body} for (key,), body in bodies.items()]
 
 
 def story_groups(folder):

@@ -123,12 +123,12 @@ def test_categories_are_predicted_for_held_out_articles(spark, folder, staged):
     assert all(sizes[row["predicted"]] >= 20 and 0 <= row["confidence"] <= 1 for row in rows)
     right = [row["predicted"] == row["label"] for row in rows if row["label"] is not None]
     assert len(right) < 1000 or fmean(right) >= 0.6
-    labelled = [row for row in rows if row["label"] is not None]
+    labelled = [row | {"right": row["predicted"] == row["label"]} for row in rows if row["label"] is not None]
     groups = grouped(labelled, "label") | ({(None,): labelled} if labelled else {})
     assert_same_rows(
         rows_of(insights.category_accuracy(spark, folder)),
         [
-            {"label": label, "articles": len(group), "accuracy": fmean(row["predicted"] == row["label"] for row in group)}
+            {"label": label, "articles": len(group), "accuracy": fmean(row["right"] for row in group)}
             for (label,), group in groups.items()
         ],
     )

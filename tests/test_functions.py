@@ -212,8 +212,9 @@ def test_numbers_keep_the_text_that_they_were_written_in(check):
 
 
 def test_members_tell_text_from_what_it_spells(apply):
-    def described(describe):
-        return dict(apply(lambda text: F.transform_values(parse_member_array(text)[0], lambda _, v: describe(v)), [body])[0])
+    def described(read):
+        [members] = apply(lambda text: F.transform_values(parse_member_array(text)[0], lambda _, v: read(v)), [body])
+        return dict(members)
 
     body = r'[{"a": "7", "b": -7e999, "c": "\"{]", "d": {"x": 1.0, "x": "=2"}, "": [], "f": 1, "f": false, "#": null}]'
     types = {"a": "string", "b": "number", "c": "string", "d": "object", "": "array", "f": "boolean", "#": "null"}

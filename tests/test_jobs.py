@@ -4,7 +4,6 @@ import json
 from functools import partial
 from unittest import mock
 
-import pytest
 from pyspark import TaskContext
 
 from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs, serve

@@ -133,7 +133,8 @@ def test_a_backlog_gives_the_same_gold_and_bronze_however_it_is_cut(spark, lake,
 
 def test_a_drain_file_by_file_bounds_its_files_and_a_replay_adds_just_the_missing_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bronze, "RECORDS_PER_FILE", 4)
-    lake, offsets, write = Lake(spark, str(tmp_path / "lake"), str(tmp_path / "bucket")), [*range(9), *[8] * 9], ObjectFolder.write
+    lake = Lake(spark, str(tmp_path / "lake"), str(tmp_path / "bucket"))
+    offsets, write = [*range(9), *[8] * 9], ObjectFolder.write
 
     def write_some(store, pieces, *args, **kwargs):
         return write(store, pieces.where("name NOT LIKE '%_0_1.json'"), *args, **kwargs)
