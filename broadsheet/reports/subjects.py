@@ -1,6 +1,7 @@
 """What articles are about, learned from their words: suggested categories, and topics found without labels.
 
-Words are hashed into a fixed number of features. The classifier is a table of counts, so any number of labels fits.
+The classifier is a table of counts, so any number of words and labels fits. For topics, words are hashed into a
+fixed number of features, so the size of that model does not grow with the data.
 """
 
 import math
@@ -61,7 +62,7 @@ def predict_categories(staged: DataFrame) -> DataFrame:
         "labels",
     )
     named = labels.select("category", F.col("category").alias("label"))
-    hashed = F.array_distinct(F.transform(_words(_text()), lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES))))
+    hashed = F.array_distinct(F.transform(_words(_text()), lambda word: F.shiftrightunsigned(F.xxhash64(word), 1)))
     features = F.array_append(hashed, _ANY_TEXT).alias("features")
     texts = articles.select("article_id", "category", _fold(labels), features)
 
@@ -155,30 +156,33 @@ def _naive_bayes(texts: DataFrame) -> DataFrame:
     There is a row only where a label has the feature, and its weight is the gain over a word that the
     label lacks. The cost of such a word is ``per_word``, on the row of ``_ANY_TEXT``.
     """
-    taught = texts.where(F.isnotnull("label")).select("fold", "label", F.explode("features").alias("feature"))
+    taught = _features_of(texts.where(F.isnotnull("label")))
     other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
     counts = (
-        taught.groupBy(taught.columns)
-        .count()
+        taught.groupBy("fold", "label", "feature")
+        .agg(F.count("*").alias("texts"), F.sum("n_words").alias("n_words"))
         .withColumn("fold", other_folds)
         .groupBy("fold", "feature", F.col("label").alias("predicted"))
-        .agg(F.sum("count").alias("texts"))
+        .agg(F.sum("texts").alias("texts"), F.sum("n_words").alias("n_words"))
     )
-    is_prior = F.col("feature") == _ANY_TEXT
-    # A label has at most one row per feature here.
-    n_words = F.sum(F.when(~is_prior, F.col("texts"))).over(Window.partitionBy("fold", "predicted"))
+    is_prior, vocabulary = F.col("feature") == _ANY_TEXT, taught.agg(F.count_distinct("feature")).scalar()
     weight = F.when(is_prior, F.log(F.col("texts") + SMOOTHING)).otherwise(F.log1p(F.col("texts") / SMOOTHING))
-    per_word = F.when(is_prior, -F.log(n_words / SMOOTHING + WORD_FEATURES)).otherwise(0)
-    return counts.withColumns({"weight": F.floor(weight / _UNIT), "per_word": F.floor(per_word / _UNIT)}).drop("texts")
+    per_word = F.when(is_prior, -F.log(F.col("n_words") / SMOOTHING + vocabulary)).otherwise(0)
+    in_units = {"weight": F.floor(weight / _UNIT), "per_word": F.floor(per_word / _UNIT)}
+    return counts.withColumns(in_units).drop("texts", "n_words")
+
+
+def _features_of(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("n_words", F.size("features") - 1).withColumn("feature", F.explode("features"))
 
 
 def _best_labels(texts: DataFrame, model: DataFrame) -> DataFrame:
     """``(text_no, predicted, confidence)``. Both sides are stored, so adaptive execution splits frequent words."""
-    words = texts.select("text_no", "fold", (F.size("features") - 1).alias("n"), F.explode("features").alias("feature"))
     scores = (
-        words.join(model, ["fold", "feature"])
+        _features_of(texts)
+        .join(model, ["fold", "feature"])
         .groupBy("text_no", "predicted")
-        .agg(F.expr("sum(weight + n * per_word) AS score"))
+        .agg(F.expr("sum(weight + n_words * per_word) AS score"))
         .withColumn("odds", F.exp((F.col("score") - F.max("score").over(Window.partitionBy("text_no"))) * _UNIT))
     )
     confidence = F.round(1 / F.sum("odds"), 9).alias("confidence")

@@ -75,8 +75,8 @@ def stream_to_gold(lake: Lake, messages: DataFrame) -> None:
     """Decode, clean and check new messages, and insert each id that Gold lacks.
 
     A source may cut its backlog across partitions, so the micro-batches only fill the table ``topic_inbox``.
-    Once the stream has caught up, that is inserted batch by batch in the order of the log. Gold itself
-    remembers the ids, so repeats are caught however far apart, with no stream state.
+    Once the stream has caught up, that is inserted batch by batch in the order of the log, and emptied.
+    Gold itself remembers the ids, so repeats are caught however far apart, with no stream state.
     """
 
     @retry_on_conflict
@@ -99,12 +99,13 @@ def _insert_inbox(lake: Lake) -> None:
     records, done = inbox.read(gold.marks.get(_TAKEN, 0), with_commit=True), {_TAKEN: inbox.version}
     with scratch_space(lake.spark) as store:
         verdicts = store(load.verdicts_on(records), "verdicts")
-        unseen = verdicts.where(F.col("commit") > quarantine.marks.get(_TAKEN, 0))
-        if spans := list(_partition_spans(verdicts)):
-            quarantine.append(load.bad_records(unseen), done)
+        if not (spans := list(_partition_spans(verdicts))):
+            return
+        quarantine.append(load.bad_records(verdicts.where(F.col("commit") > quarantine.marks.get(_TAKEN, 0))), done)
         for span in spans:
             parts = [rows.where(F.col("partition_no").between(*span)).drop("commit") for rows in (records, verdicts)]
             gold = load.insert_new_ids(gold, *parts, done if span == spans[-1] else None)
+    inbox.replace(records.limit(0))
 
 
 def _partition_spans(records: DataFrame) -> Iterator[tuple[int, int]]:

@@ -16,6 +16,7 @@ from broadsheet.jobs.models import is_complete
 from broadsheet.jobs.scrape import succeeded
 from broadsheet.operators.joins import broadcast_if_small, lookup, union_all
 from broadsheet.schemas import LOG_PLACE, LONG, TEXT, TIME, schema_of
+from broadsheet.session import Store, scratch_space
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import articles_of, decode
@@ -135,13 +136,15 @@ def page_matches(lake: Lake, messages: DataFrame, pages: DataFrame, hours: int =
 
     def advance(batch: Batch) -> None:
         events = batch.append_once(lake.table("page_events", arrivals.schema.toNullable()), batch.rows.distinct())
-        batch.append_once(matches(), _new_matches(events, hours))
+        if not batch.is_in(matches()):
+            with scratch_space(lake.spark) as store:
+                matches().append(_new_matches(events, hours, store), batch.marks)
 
     for_each_batch(lake, "page_events", arrivals, advance)
     return matches().read()
 
 
-def _new_matches(events: Table, hours: int) -> DataFrame:
+def _new_matches(events: Table, hours: int, store: Store) -> DataFrame:
     """The pairs of which at least one side first came with the latest commit of ``events``.
 
     Keys hold a time slot of ``hours``, so a message is compared only with nearby downloads.
@@ -151,14 +154,16 @@ def _new_matches(events: Table, hours: int) -> DataFrame:
         slot = F.floor(epoch_seconds(F.col("time")) / (hours * 3600))
         return rows.withColumn("slot", F.explode(F.sequence(slot, slot + F.isnotnull("page_id").cast("int"))))
 
-    touched = in_slots(events.read(since=events.version - 1)).select("url", "slot").distinct()
-    nearby = in_slots(events.read(with_commit=True)).join(broadcast_if_small(touched), ["url", "slot"], "left_semi")
-    seen = nearby.groupBy(*events.schema.names, "slot").agg((F.min("commit") == events.version).alias("is_new"))
+    new, reach = events.read(since=events.version - 1), F.make_dt_interval(hours=F.lit(hours))
+    recent = events.read(with_commit=True).where(F.col("time") >= new.agg(F.min("time") - reach).scalar())
+    touched = broadcast_if_small(store(in_slots(new).select("url", "slot").distinct(), "touched"))
+    nearby = in_slots(recent).join(touched, ["url", "slot"], "left_semi").groupBy(*events.schema.names, "slot")
+    seen = store(nearby.agg((F.min("commit") == events.version).alias("is_new")), "seen")
     articles = seen.where(F.isnull("page_id")).drop("page_id")
     downloads = seen.where(F.isnotnull("page_id")).selectExpr(
         "url", "slot", "page_id", "time AS fetched_at", "is_new AS page_is_new"
     )
-    in_time = F.expr(f"time - fetched_at BETWEEN INTERVAL 0 HOURS AND INTERVAL {hours} HOURS")
+    in_time = (F.col("time") - F.col("fetched_at")).between(F.make_dt_interval(), reach)
     return lookup(articles, downloads, ["url", "slot"], LOG_PLACE.names).where(in_time).where("is_new OR page_is_new")
 
 
