@@ -25,8 +25,10 @@ LONGEST_TERM = 40
 # A candidate is at least this many times as frequent in toxic text as in other text.
 LEAST_LIFT = 8
 MOST_CANDIDATES = 20_000
-# A term must explain as much as this many toxic documents, less the clean ones that it occurs in.
+# A term must explain as much as this many toxic documents, less what it costs in clean ones.
 LEAST_GAIN = 1.5
+# In a clean text of more characters than this, an occurrence is diluted and costs less.
+PASSAGE_CHARS = 1000
 
 _SIGNS = f'.!?;,"“”«»{LINE_BREAK}'
 
@@ -63,19 +65,21 @@ def learn_terms(examples: DataFrame) -> dict[str, float]:
         return {}
     count_terms = partial(_count_terms, pa.array(candidates))
     found = map_slices(count_terms, "terms array<long>, counts array<long>", F.col("text")).alias("found")
-    hits = examples.select("label", found).select("label", "found.*").toArrow()
+    hits = examples.select("label", F.length("text").alias("size"), found).select("label", "size", "found.*").toArrow()
     docs = pc.list_parent_indices(hits["terms"]).to_numpy()
     terms, counts = (pc.list_flatten(hits[name]).to_numpy() for name in ("terms", "counts"))
 
     per_term = partial(np.bincount, terms, minlength=len(candidates))
     unexplained = hits["label"].to_numpy().astype(float)
     n_toxic, n_docs, explained = per_term(unexplained[docs]), per_term(), 1 - 0.5**counts
+    dilution = np.maximum(hits["size"].to_numpy()[docs] / PASSAGE_CHARS, 1)
+    costs = per_term((1 - unexplained[docs]) * (1 - 0.5 ** (counts / dilution)))
     spelled = np.array(candidates)
     # Of terms that do about equally well, the longer one is the safer.
     preference = 1 + 0.01 * np.char.str_len(spelled)
     chosen = {}
     while True:
-        gains = (per_term(unexplained[docs] * explained) - (n_docs - n_toxic) / 2) * preference
+        gains = (per_term(unexplained[docs] * explained) - costs) * preference
         best = gains.round(9).argmax()
         if gains[best] < LEAST_GAIN:
             return chosen

@@ -90,7 +90,7 @@ def test_classifiers_are_right_about_both_kinds_of_held_out_document(spark, data
     assert share_predicted[0] < 0.02 and share_predicted[1] > 0.9
 
 
-def test_quality_rules(spark, small, texts):
+def test_quality_rule_verdicts(spark, small, texts):
     labels = {row["doc_id"]: row["quality"] for row in read_table(small, "labels")}
 
     rows = queries.quality_rule_verdicts(spark, small).collect()
@@ -124,7 +124,7 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, small, text
     assert sorted(encoded) == [(doc_id, test_bpe.ids_of(texts[doc_id])) for doc_id in sorted(mixed)]
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None, None), (1, "", "a"), *[(2, "two words", None)] * 2]])
+@pytest.mark.parametrize("rows", [[], [(None, None, "a"), (1, "", None), *[(2, "two words", None)] * 2]])
 def test_pipeline_on_odd_and_missing_rows(spark, tmp_path, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     docs.withColumns(dict.fromkeys(["key", "row", "ids"], F.lit(1))).write.parquet(f"{tmp_path}/documents.parquet")
