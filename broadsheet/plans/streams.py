@@ -98,7 +98,7 @@ def stream_page_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the topic over three runs, each with a third of every partition's offsets, closing days on the way.
+    """Replay the topic in the order of its offsets over three evenly spaced runs, closing days on the way.
 
     Returns each day's volume, whether it is final, and how many deliveries came too late for it.
     """

@@ -7,6 +7,7 @@ from the lake's own topic table or, with Spark's Kafka connector installed, from
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.dates import epoch_seconds
 from broadsheet.functions.evaluation import once
 from broadsheet.functions.json import is_json, parse_object
 from broadsheet.operators.joins import broadcast_if_small
@@ -54,10 +55,17 @@ def forward_messages(lake: Lake, options: dict[str, str], sink: str = "kafka") -
 
 
 def offset_ranges(messages: DataFrame, parts: int) -> list[DataFrame]:
-    """Stored messages in consecutive ``parts``, each with an equal share of every partition's range of offsets."""
-    ends = messages.groupBy("partition_no").agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
-    placed = messages.join(broadcast_if_small(materialize(ends, "offset-ranges")), "partition_no")
-    part = F.expr(f"(msg_offset - low) * {parts} div (high - low + 1)")
+    """Stored messages in consecutive ``parts``, as a consumer would get them that ran at even intervals.
+
+    Each part is a range of every partition's offsets, and ends before the first message sent after its time.
+    """
+    sent = epoch_seconds(F.col("sent_at"))
+    first, last = (time or 0 for time in messages.agg(F.min(sent), F.max(sent)).first())
+    times = [first + (last - first) * number // parts for number in range(1, parts + 1)]
+    ends = F.array(*[F.min(F.when(sent > time, F.col("msg_offset"))) for time in times]).alias("ends")
+    ranges = materialize(messages.groupBy("partition_no").agg(ends), "offset-ranges")
+    placed = messages.join(broadcast_if_small(ranges), "partition_no")
+    part = F.size(F.filter("ends", lambda end: end <= F.col("msg_offset")))
     return [placed.where(part == number).select(messages.columns) for number in range(parts)]
 
 

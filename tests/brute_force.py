@@ -420,13 +420,19 @@ def stream_daily_volume(folder):
 
 
 def stream_closed_days(folder):
-    partitions = grouped(table(folder, "topic_messages"), "partition_no")
-    offsets = {key: [message["msg_offset"] for message in messages] for key, messages in partitions.items()}
-    articles = [row for row in cleaned_messages(folder) if row["id"] is not None]
-    for row in articles:
-        low, high = min(offsets[row["partition_no"],]), max(offsets[row["partition_no"],])
-        row["day"] = row["sent_at"].astype("datetime64[D]")
-        row["wave"] = (row["msg_offset"] - low) * 3 // (high - low + 1)
+    messages, waves = table(folder, "topic_messages"), {}
+    seconds = [int(message["sent_at"].astype("datetime64[s]").astype(int)) for message in messages]
+    times = [min(seconds) + (max(seconds) - min(seconds)) * run // 3 for run in (1, 2) if seconds]
+    for partition in grouped([m | {"second": s} for m, s in zip(messages, seconds)], "partition_no").values():
+        wave = 0
+        for message in sorted(partition, key=lambda message: message["msg_offset"]):
+            wave = max(wave, sum(message["second"] > time for time in times))
+            waves[message["partition_no"], message["msg_offset"]] = wave
+    articles = [
+        row | {"day": row["sent_at"].astype("datetime64[D]"), "wave": waves[row["partition_no"], row["msg_offset"]]}
+        for row in cleaned_messages(folder)
+        if row["id"] is not None
+    ]
     first_open = np.datetime64("0001-01-01")
     for _, wave in sorted(grouped(articles, "wave").items()):
         for row in wave:
