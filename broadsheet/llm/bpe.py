@@ -49,13 +49,47 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
     Null, empty and blank texts have no ids. Null ids, rows that share an id and repeated rows each get
     the ids of their own text. No rows give no rows.
     """
+    return _encoded(docs, vocabulary, leaf_bytes, "ids array<int>", lambda codec, ids: {"ids": ids})
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """:func:`encode`, plus the column ``decoded`` of :func:`decode`, made by one worker per task instead of two."""
+
+    def outputs(codec: WordEndCodec, ids: pa.ListArray) -> dict[str, pa.Array]:
+        return {"ids": ids, "decoded": codec.spell(ids)}
+
+    return _encoded(docs, vocabulary, leaf_bytes, "ids array<int>, decoded string", outputs)
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The tokens as the vocabulary writes them, joined by spaces: the library's decoding of this kind of tokenizer.
+
+    Special tokens are kept, null and unknown ids are skipped, and a null list gives the empty text.
+    """
+    return vocabulary.apply(WordEndCodec.spell, "string", _or_empty(ids), SLICE_BYTES // 4)
+
+
+def decode_text(ids: Column, vocabulary: Vocabulary) -> Column:
+    """As :func:`decode`, but readable: the normalised text, with one space between its pieces."""
+    return vocabulary.apply(WordEndCodec.restore, "string", _or_empty(ids), SLICE_BYTES // 4)
+
+
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int, schema: str, outputs: Callable) -> DataFrame:
+    """``doc_id`` and the columns of ``schema``, which ``outputs`` makes from a codec and the texts' ids."""
+
+    def result(ids_of: Callable[..., pa.ListArray], values: Column, size: int) -> Column:
+        def work(codec: WordEndCodec, array: pa.Array) -> pa.StructArray:
+            return pa.record_batch(outputs(codec, ids_of(codec, array))).to_struct_array()
+
+        return vocabulary.apply(work, schema, values, size).alias("result")
+
     is_long = F.octet_length(whole_text()) > leaf_bytes
-    ids = vocabulary.apply(lambda codec, texts: codec.merge(codec.streams(texts)), "array<int>", whole_text())
-    short = docs.where(~is_long).select("doc_id", ids.alias("ids"))
+    whole = result(lambda codec, texts: codec.merge(codec.streams(texts)), whole_text(), SLICE_BYTES)
+    short = docs.where(~is_long).select("doc_id", whole)
 
     leaves = vocabulary.apply(partial(_leaves, size=max(leaf_bytes, 2)), "array<binary>", F.col("text"))
     leaf_ids = vocabulary.apply(WordEndCodec.merge, "array<int>", F.col("leaf"))
-    joined = vocabulary.apply(_joined, "array<int>", F.col("leaves.ids"), max(SLICE_BYTES // leaf_bytes, 1))
+    joined = result(_joined, F.col("leaves.ids"), max(SLICE_BYTES // leaf_bytes, 1))
     long = (
         docs.where(is_long)
         .select("doc_id", "text")
@@ -66,23 +100,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
         .withColumn("ids", leaf_ids)
         .groupBy("key", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("leaves"))
-        .select("key.doc_id", joined.alias("ids"), "copies")
+        .select("key.doc_id", joined, "copies")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return short.union(long.select("doc_id", "ids"))
-
-
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The tokens as the vocabulary writes them, joined by spaces: the library's decoding of this kind of tokenizer.
-
-    Special tokens are kept, null and unknown ids are skipped, and a null list gives the empty text.
-    """
-    return vocabulary.apply(WordEndCodec.spell, "string", _or_empty(ids), SLICE_BYTES // 4)
-
-
-def decode_text(ids: Column, vocabulary: Vocabulary) -> Column:
-    """As :func:`decode`, but readable: the normalised text, with one space between its pieces."""
-    return vocabulary.apply(WordEndCodec.restore, "string", _or_empty(ids), SLICE_BYTES // 4)
+    return short.union(long.select("doc_id", "result")).select("doc_id", "result.*")
 
 
 def _or_empty(ids: Column) -> Column:

@@ -116,16 +116,15 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    return bpe.encode(_texts(spark, folder), vocabulary).select("doc_id", *token_digests(vocabulary))
+    return bpe.round_trip(_texts(spark, folder), bpe.Vocabulary.load(spark)).select("doc_id", *token_digests())
 
 
-def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
-    """The number of ``ids``, their SHA-256 in decimal, and that of their decoding."""
+def token_digests() -> list[Column]:
+    """The number of ``ids``, the SHA-256 of their decimal form, and that of ``decoded``."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 

@@ -65,21 +65,22 @@ def test_odd_rows_and_long_unsplit_texts(spark, vocabulary, leaf_bytes):
     unsplit = ["a" * 20_001, "=" * 777, letters, "漢字😀" * 3000]
     rows = [*ODD_ROWS, *enumerate([*unsplit, " " * 20_000, "".join(FRAGMENTS) * 200], 100), (100, unsplit[0])]
 
-    encoded = bpe.encode(documents(spark, rows), vocabulary, leaf_bytes)
+    found = bpe.round_trip(documents(spark, rows), vocabulary, leaf_bytes).collect()
 
-    found = encoded.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary)).collect()
     assert Counter((doc_id, tuple(ids), decoded) for doc_id, ids, decoded in found) == Counter(
         (doc_id, tuple(ids_of(text)), LIBRARY.decode(ids_of(text), skip_special_tokens=False)) for doc_id, text in rows
     )
 
 
-def test_readable_decoding_skips_what_is_no_token(spark, vocabulary):
+def test_decoding_skips_what_is_no_token(spark, vocabulary):
     lists = [ids_of("Héllo,  WORLD😀<|endoftext|>"), [-1, None, *ids_of("ok"), 10**6], [], None]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
 
-    decoded = [text for (text,) in rows.select(bpe.decode_text(F.col("ids"), vocabulary)).collect()]
+    decoded = rows.select(*[decode(F.col("ids"), vocabulary) for decode in (bpe.decode, bpe.decode_text)])
 
-    assert decoded == ["héllo , world 😀 <|endoftext|>", "ok", "", ""]
+    spelled, readable = zip(*decoded.collect())
+    assert spelled == (LIBRARY.decode(lists[0], skip_special_tokens=False), "ok</w>", "", "")
+    assert readable == ("héllo , world 😀 <|endoftext|>", "ok", "", "")
 
 
 def test_no_rows_and_another_kind_of_tokenizer(spark, vocabulary):
