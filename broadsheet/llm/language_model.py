@@ -32,6 +32,8 @@ COMMON_WORDS = 131_072
 LONGEST_COMMON_WORD = 64
 RARE, END, FIRST_WORD = 0, 1, 2
 _PARAMETERS_PER_ROW = 4096
+# The common words are hashed anew for every stretch of text, so stretches are longer here than elsewhere.
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lexicon = model.lexicon
     score = partial(_score_common_words, lexicon, model.shape, model.parameters)
     sums = "n_tokens long, n_known long, log_counts double, score double, rare array<string>"
-    scored = docs.select("doc_id", map_slices(score, sums, whole_text()).alias("sums"))
+    scored = docs.select("doc_id", map_slices(score, sums, whole_text(), _SLICE_BYTES).alias("sums"))
     with scratch_space(docs.sparkSession) as store:
         rows = store(scored.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("row")), "scores")
         seen = rows.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
@@ -142,7 +144,7 @@ def _examples(words: Words, ranks: np.ndarray, shape: Shape) -> tuple[np.ndarray
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The end of a text is counted as the empty word."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _SLICE_BYTES):
         words = _words(batch["text"])
         yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
         yield pa.record_batch({"word": [""], "count": [len(batch)]})
@@ -153,7 +155,7 @@ def _train_partition(
 ) -> Iterator[pa.RecordBatch]:
     network, n_tokens = LogBilinear(shape, lexicon.symbol_counts(shape), parameters), 0.0
     chance = np.random.default_rng([step, TaskContext.get().partitionId()])
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _SLICE_BYTES):
         words = _words(batch["text"])
         network.learn(*_examples(words, lexicon.ranks(words), shape), chance)
         n_tokens += len(words.codes) + len(batch)

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working arrays take some tens of bytes per byte of text, so this keeps a worker's memory near 100 MB.
-SLICE_BYTES = 2 << 20
+# Working arrays take some tens of bytes per byte of text, so this keeps them near 50 MB.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
