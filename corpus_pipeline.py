@@ -33,8 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with checksums of the ids and of their decoding."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    return bpe.encode(docs, vocabulary).select("doc_id", *token_digests(vocabulary), "ids")
+    return bpe.round_trip(docs, bpe.Vocabulary.load(spark)).select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [
