@@ -4,7 +4,7 @@ Tokens are a text's words, with A to Z in lower case, and then one end. The netw
 frequent words. All others share one symbol, whose probability is divided among them by their exact
 counts, with one more share for unseen words, so the probabilities of all tokens add up to one.
 
-Training goes in rounds over disjoint parts of the corpus: each task trains on its rows from the same
+Training takes disjoint parts of the corpus in turn: each task trains on its rows from the same
 starting point, and Spark averages the results. Tasks hold the network and a bounded list of common
 words. The full table of counts stays distributed, and only rare words, none of them hot, are joined to it.
 """
@@ -68,9 +68,9 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, shape: Shape = Shape(), rounds: int = 2, epochs: int = 1, common_words: int = COMMON_WORDS
+    docs: DataFrame, shape: Shape = Shape(), parts: int = 2, epochs: int = 1, common_words: int = COMMON_WORDS
 ) -> LanguageModel:
-    """Count and learn from every token of ``docs``, ``epochs`` times, averaging ``rounds`` times in each.
+    """Count and learn from every token of ``docs``, ``epochs`` times, averaging after each of its ``parts``.
 
     A null or empty text is just an end, and a repeated row counts each time. Without rows, the model
     gives an end and any word equal chances.
@@ -81,8 +81,8 @@ def train_language_model(
     lexicon = _lexicon(counts, common_words)
 
     parameters = LogBilinear(shape, lexicon.symbol_counts(shape)).parameters
-    for step in range(rounds * epochs):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == step % rounds)
+    for step in range(parts * epochs):
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == step % parts)
         slower = replace(shape, learning_rate=shape.learning_rate / np.sqrt(step + 1))
         train = partial(_train_partition, lexicon, slower, parameters, step)
         trained = part.mapInArrow(train, "row long, tokens double, values array<float>")

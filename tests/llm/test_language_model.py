@@ -73,7 +73,7 @@ def test_word_order_is_learned_and_carries_over_to_held_out_texts(spark):
 
 
 def test_no_rows(spark):
-    model = train_language_model(documents(spark, []), SMALL, rounds=1)
+    model = train_language_model(documents(spark, []), SMALL, parts=1)
 
     [row] = score_texts(documents(spark, [(1, "two words")]), model).collect()
 
