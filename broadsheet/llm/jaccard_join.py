@@ -6,15 +6,15 @@ shingles into its own segments, and a pair is sought in the band of its larger s
 H + 1 units on its segments: one unit looks up the sets whose segment is equal, and a second those
 whose segment differs by one shingle, through one-deletion neighbourhoods. By the pigeonhole
 principle, any such allocation meets every partner, so each set takes the shortest posting lists.
-Candidates are then verified on their actual shingles.
+Candidates pass two cheap exact bounds and are then verified on their actual shingles.
 
 Three things keep the work near linear:
 
 * A set with more than H segments that no other text has needs no lookup and can be nobody's partner.
   One pass finds these, which are most of a corpus, and neighbourhoods are built only for the rest.
 * Copies of a text enter the index once.
-* To form groups, each set is first tried against the most central member of each list that it looks
-  up. That connects a crowd of near copies, and only pairs from different groups remain to be tried.
+* To form groups, each set is first tried against a few central members of the lists that it looks up.
+  That connects a crowd of near copies. All other candidates are then tried, if they are in different groups.
 
 Posting lists are joined as stored tables, so adaptive execution splits the long ones.
 """
@@ -30,16 +30,20 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.corpus import keep_rows, row_key, whole_text
 from broadsheet.llm.segments import BITMAP_LONGS, ShingleSets, Similarity
-from broadsheet.llm.shared_keys import KEYS_PER_SHARD, PARCELS, count_shared, parcels
+from broadsheet.llm.shared_keys import PARCELS, distinguishable, parcels, shards_for, shared_keys
 from broadsheet.llm.words import map_slices, places_in_runs, run_numbers, small_batches
 from broadsheet.operators.components import connected_components
-from broadsheet.operators.joins import broadcast_if_small
+from broadsheet.operators.joins import broadcast_if_small, union_all
+from broadsheet.operators.pick import first_n
 from broadsheet.session import Store, materialize, scratch_space
 
+# Only a band's first segments have neighbourhoods and so a second unit. Larger sets have enough first units to spare.
+DEEP_SEGMENTS = 64
+CENTRES_TRIED = 3
+
 # A posting list holds the nodes that have a signature, either as a whole segment or after a deletion.
 _LIST = ["signature", "deleted"]
-_ENTRIES = "node long, segment int, signature long, deleted boolean"
-_MEASURES = "n_shingles long, band long, spare_units long, slack array<long>"
+_ENTRIES = "node long, spare_units int, segment int, signature long, deleted boolean"
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,7 +59,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each group of :func:`find_near_duplicates`, once and with all its columns."""
-    verdicts = _members(docs, similarity).groupBy("key", F.expr("key = first AS kept")).agg(F.count("*").alias("copies"))
+    members = _members(docs, similarity)
+    verdicts = members.groupBy("key", F.expr("key = first AS kept")).agg(F.count("*").alias("copies"))
     return keep_rows(docs, materialize(verdicts, "near-duplicate-verdicts"))
 
 
@@ -69,8 +74,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         index = _Index.build(docs, similarity, store)
         links = index.verified(index.pairs_across(index.texts.selectExpr("node", "node AS component")))
         ids = index.sets.join(index.texts, "digest").groupBy("node").agg(F.min("key.doc_id"))
-        named = links.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
-        ends = F.array_sort(F.array("a_id", "b_id"))
+        named = links.join(ids.toDF("node", "id"), "node").join(ids.toDF("other", "other_id"), "other")
+        ends = F.array_sort(F.array("id", "other_id"))
         pairs = named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "n_shared", "n_either")
         return materialize(pairs, "similar-pairs")
 
@@ -79,16 +84,17 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, n_shingles, first)`` per row, where ``first`` is the key of the first row of its group."""
     with scratch_space(docs.sparkSession) as store:
         index = _Index.build(docs, similarity, store)
-        labels = index.texts.join(index.components(), "node").select("digest", "component")
         group = F.struct(
             "component",
             F.when(F.isnull("component"), F.col("digest")).alias("digest"),
             F.when(F.col("n_shingles") == 0, F.col("key")).alias("alone"),
         )
-        rows = store(index.sets.join(labels, "digest", "left").select("key", "n_shingles", group.alias("group")), "rows")
+        labelled = index.sets.join(index.components(), "digest", "left")
+        rows = store(labelled.select("key", "n_shingles", group.alias("group")), "rows")
         first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-        groups = store(rows.groupBy("group").agg(first.alias("first")), "groups")
-        return materialize(rows.join(groups, "group").drop("group"), "near-duplicates")
+        groups = rows.groupBy("group").agg(first.alias("first"), F.count("*").alias("size"))
+        named = rows.join(store(groups.where("size > 1"), "groups"), "group", "left")
+        return materialize(named.selectExpr("key", "n_shingles", "coalesce(first, key) AS first"), "near-duplicates")
 
 
 @dataclass(frozen=True)
@@ -99,165 +105,228 @@ class _Index:
     store: Store
     # Per row: its key, the digest of its text and the measures of its set.
     sets: DataFrame
-    # Per distinct text that may have a partner: node, digest, text, n_shingles, spare_units and bitmap.
+    # Per distinct text that may have a partner: node, digest, text and a sketch of its set.
     texts: DataFrame
-    # The members of each list that can yield a pair. Each row has the lengths of both lists of its signature.
+    # The members of the lists that can yield a pair, and which lists of the signature each ``looks_up``.
     postings: DataFrame
-    # The lists that each node has chosen to look up, and the members of all lists that some node has chosen.
-    probes: DataFrame
-    listed: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, similarity: Similarity, store: Store) -> "_Index":
         rows = docs.select(row_key(), whole_text()).withColumn("digest", F.unhex(F.sha2("text", 256)))
-        measures = map_slices(partial(_measure, similarity), _MEASURES, F.col("text")).alias("measures")
-        sets = store(rows.select("key", "digest", measures).select("key", "digest", "measures.*"), "sets")
+        measures = map_slices(partial(_measure, similarity), "n_shingles long, slack array<long>", F.col("text"))
+        sets = store(rows.withColumn("measures", measures).select("key", "digest", "measures.*"), "sets")
 
-        contenders = store(_contenders(rows, sets, similarity), "contenders")
-        distinct = rows.drop("key").join(broadcast_if_small(contenders), "digest").dropDuplicates(["digest"])
-        bitmap = map_slices(lambda texts: ShingleSets.of(texts, similarity).bitmaps(), "array<long>", F.col("text"))
-        texts = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "bitmap": bitmap}), "texts")
+        contenders = broadcast_if_small(store(_contenders(rows, sets, similarity), "contenders"))
+        distinct = rows.drop("key").join(contenders, _tag() == F.col("tag"), "left_semi").dropDuplicates(["digest"])
+        numbered = store(distinct.withColumn("node", F.monotonically_increasing_id()), "numbered")
+        texts = store(_sketched(numbered, similarity), "texts")
 
         entries = texts.select("node", "text").mapInArrow(partial(_entries, similarity), _ENTRIES)
         lengths = entries.groupBy("signature").agg(
             F.count_if(~F.col("deleted")).alias("n_whole"), F.count_if("deleted").alias("n_deleted")
         )
         lists = store(lengths.where("n_whole > 0 AND n_whole + n_deleted > 1"), "lists")
-        postings = store(entries.join(lists, "signature"), "postings")
-        probes = store(_allocate(postings, texts), "probes")
-        chosen = store(probes.select(*_LIST).distinct(), "chosen")
-        listed = store(postings.select(*_LIST, "node").join(chosen, _LIST), "listed")
-        return cls(similarity, store, sets, texts, postings, probes, listed)
+        return cls(similarity, store, sets, texts, store(_allocated(entries.join(lists, "signature")), "postings"))
 
     def components(self) -> DataFrame:
-        """``(node, component)`` for the nodes that have a link."""
-        tried = self.store(self.pairs_with_centres(), "tried")
-        groups = connected_components(self.verified(tried), self.store)
-        untried = self.pairs_across(groups).join(tried, ["a", "b"], "left_anti")
-        return connected_components(self.verified(untried).select("a", "b").union(groups), self.store)
+        """``(digest, component)`` for the texts that may have a partner."""
+        groups = connected_components(self.verified(self.pairs_with_centres()), self.store)
+        merged = connected_components(self.verified(self.pairs_across(groups)), self.store).toDF("component", "merged")
+        labelled = _with_component(self.texts, groups).join(merged, "component", "left")
+        return labelled.selectExpr("digest", "coalesce(merged, component) AS component")
 
     def pairs_with_centres(self) -> DataFrame:
-        """Pair each node with one member of each list that it looks up: that whose segments are most widely shared."""
-        shares = self.postings.where("segment IS NOT NULL AND NOT deleted")
-        standing = shares.groupBy("node").agg(F.sum(F.col("n_whole") - 1).alias("standing"))
-        members = self.listed.join(standing, "node", "left")
-        centres = members.groupBy(*_LIST).agg(F.max(F.struct("standing", "node"))["node"].alias("other"))
-        return _distinct_pairs(self.probes.join(self.store(centres, "centres"), _LIST))
+        """Pair each node with those that are most often the centre of a list that it looks up.
+
+        A list's centre is the member whose segments are most widely shared.
+        """
+        of_kind = [F.max_by("node", F.when(F.col("deleted") == kind, F.col("standing"))) for kind in (False, True)]
+        lists = self.postings.groupBy("signature").agg(F.array(*of_kind).alias("centres"), _is_looked_up())
+        votes = (
+            _lookups(self.postings)
+            .join(self.store(lists.where("looked_up"), "centres"), "signature")
+            .groupBy("node", F.expr("centres[int(deleted)] AS other"))
+            .count()
+            .where("node != other")
+        )
+        best = first_n(votes, ["node"], [F.desc("count"), "other"], CENTRES_TRIED)
+        return best.selectExpr("node", "other", "node AS a", "other AS b")
 
     def pairs_across(self, groups: DataFrame) -> DataFrame:
-        """All candidates whose nodes are in different ``groups (node, component)``; none within a group is formed."""
-        nodes = self.texts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        nodes = self.store(nodes.select("node", "component", "n_shingles", "bitmap"), "nodes")
-        others = nodes.toDF("other", "other_component", "other_n_shingles", "other_bitmap")
-        members = self.store(self.listed.withColumnRenamed("node", "other").join(others, "other"), "members")
-
-        part = [*_LIST, "other_component"]
-        foreign = self.probes.join(nodes, "node").join(members.select(*part).distinct(), _LIST)
-        pairs = foreign.where("component != other_component").join(members, part)
-        return _distinct_pairs(pairs.where(_may_be_linked(self.similarity.percent)))
+        """All candidates ``(node, other)`` that are in different ``groups``, which ``a`` and ``b`` name.
+
+        Only a list's outsiders, who are not in the group of its centre, are held against its other members.
+        """
+        nodes = self.store(_with_component(self.texts.select("node", "sketch"), groups), "nodes")
+        labelled = self.postings.join(broadcast_if_small(nodes.select("node", "component", "sketch.size")), "node")
+        lists = labelled.groupBy("signature").agg(
+            F.max_by("component", "standing").alias("central"),
+            F.min("size").alias("least_size"),
+            (F.min("component") < F.max("component")).alias("mixed"),
+            _is_looked_up(),
+        )
+        unsettled = labelled.join(self.store(lists.where("mixed AND looked_up"), "mixed"), "signature")
+        rows = unsettled.join(nodes.drop("component"), "node").where(_suffices("sketch", "least_size", self.similarity))
+        columns = ["node", "component", "deleted", "looks_up", "sketch"]
+        rows = self.store(rows.select("signature", "central", *columns), "unsettled")
+
+        others = rows.select("signature", *[F.col(name).alias(f"other_{name}") for name in columns])
+        pairs = rows.where("component != central").join(others, "signature").where("component != other_component")
+        is_larger = F.array("sketch.size", "node") > F.array("other_sketch.size", "other_node")
+        is_found = F.when(is_larger, F.expr("looks_up = other_deleted")).otherwise(F.expr("other_looks_up = deleted"))
+        ends = ["least(node, other_node) AS node", "greatest(node, other_node) AS other"]
+        ends += ["least(component, other_component) AS a", "greatest(component, other_component) AS b"]
+        return pairs.where(is_found & _may_be_linked(self.similarity)).selectExpr(*ends).distinct()
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """``(a, b, n_shared, n_either)`` for those ``pairs (a, b)`` that are linked."""
-        texts = self.texts.select("node", F.col("text").cast("binary"))
-        both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-        overlaps = both.mapInArrow(partial(_overlaps, self.similarity), "a long, b long, n_shared long, n_either long")
-        return overlaps.where(100 * F.col("n_shared") >= self.similarity.percent * F.col("n_either"))
+        """Those ``pairs`` whose ``node`` and ``other`` are linked, with ``n_shared`` and ``n_either``."""
+        texts = self.texts.select("node", "sketch", F.col("text").cast("binary"))
+        both = pairs.join(texts, "node").join(texts.toDF("other", "other_sketch", "other_text"), "other")
+        count = partial(_overlaps, self.similarity)
+        overlap = map_slices(count, "n_shared long, n_either long", F.struct("text", "other_text"))
+        counted = both.where(_may_be_linked(self.similarity)).withColumn("overlap", overlap)
+        is_linked = f"100 * n_shared >= {self.similarity.percent} * n_either"
+        return counted.select(*pairs.columns, "overlap.*").where(is_linked)
 
 
 def _contenders(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that have too few segments of their own, in one of their bands, to rule out every partner."""
+    """The ``tag`` of each text that has too few segments of its own, in one of its bands, to rule out every partner."""
     # Over its one or two bands, a set has about half as many segments as shingles.
-    shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * KEYS_PER_SHARD)
-    shards = max(shards, rows.sparkSession.sparkContext.defaultParallelism)
-    tag = F.shiftright(F.xxhash64("digest"), 1)
+    shards = shards_for(sets, F.col("n_shingles") / 2)
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            for cut in ShingleSets.of(batch["text"], similarity).segmented():
-                owners, filled = np.repeat(batch["tag"].to_numpy()[cut.rows] + cut.bands, cut.n_segments), cut.filled()
+            for step, cut in enumerate(ShingleSets.of(batch["text"], similarity).segmented()):
+                owners, filled = np.repeat(2 * batch["tag"].to_numpy()[cut.rows] + step, cut.n_segments), cut.filled()
                 yield from parcels(cut.signatures[filled], owners[filled], shards)
 
-    shared = count_shared(rows.select(tag.alias("tag"), "text").mapInArrow(publish, PARCELS))
-    banded = sets.select("*", F.posexplode("slack").alias("step", "allowed")).where(F.isnotnull("allowed"))
-    owners = banded.select("digest", "n_shingles", "spare_units", "allowed", (tag + F.expr("band + step")).alias("owner"))
-    crowded = owners.distinct().join(shared, "owner", "left").where("coalesce(n_shared, 0) > allowed")
-    return crowded.select("digest", "n_shingles", "spare_units").distinct()
+    shared = shared_keys(rows.select(_tag().alias("tag"), "text").mapInArrow(publish, PARCELS))
+    banded = sets.select("digest", F.posexplode("slack").alias("step", "allowed")).where(F.isnotnull("allowed"))
+    owners = union_all([shared, banded.select((2 * _tag() + F.col("step")).alias("owner"), "allowed")])
+    crowded = owners.groupBy("owner").agg(F.expr("count_if(allowed IS NULL) > min(allowed) AS crowded"))
+    return crowded.where("crowded").select(F.shiftright("owner", 1).alias("tag"))
 
 
-def _allocate(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(node, signature, deleted)``: the lists left to look up once a node has given up its costliest spare units.
+def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share enough for a link, with a ``sketch``: size, bitmap and how many shingles others have too."""
+    # A word and its space take about six bytes.
+    shards = shards_for(texts, F.octet_length("text") / 6)
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = ShingleSets.of(batch["text"], similarity)
+            yield from parcels(sets.hashes, np.repeat(batch["node"].to_numpy(), sets.sizes), shards)
+
+    shared = shared_keys(texts.select("node", "text").mapInArrow(publish, PARCELS)).toDF("node").groupBy("node").count()
+    own = map_slices(partial(_sketch, similarity), "size long, bitmap array<long>, uncounted long", F.col("text"))
+    sketch = F.struct("own.size", "own.bitmap", F.expr("least(count + own.uncounted, own.size) AS most_shared"))
+    sketched = texts.withColumn("own", own).join(shared, "node").select(*texts.columns, sketch.alias("sketch"))
+    return sketched.where(f"100 * sketch.most_shared >= {similarity.percent} * sketch.size")
 
-    A segment's second unit is priced together with its first, so it is always given up before that.
-    """
 
-    def lookup(unit: int, deleted: bool, length: Column) -> Column:
-        return F.struct(F.lit(unit).alias("unit"), F.lit(deleted).alias("deleted"), length.alias("length"))
+def _tag() -> Column:
+    """A short name for a text. Texts that share one by chance can only make each other contenders."""
+    return F.shiftright(F.xxhash64("digest"), 1)
 
-    equal, longer = lookup(1, False, F.col("n_whole") - 1), lookup(2, True, F.col("n_deleted"))
-    shorter = lookup(2, False, F.col("n_whole"))
-    lookups = F.when(F.col("deleted"), F.array(shorter)).otherwise(F.array(equal, longer))
-    costliest_first = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("unit"), "segment")
+
+def _allocated(postings: DataFrame) -> DataFrame:
+    """Let each node give up its costliest spare units, and add the lists that it ``looks_up`` and its ``standing``.
+
+    A segment's second unit is priced together with its first, so it is always given up before that.
+    """
+    node, segment = Window.partitionBy("node"), Window.partitionBy("node", "segment")
+    is_whole, is_own, is_deep = ~F.col("deleted"), F.isnotnull("segment"), F.col("segment") < DEEP_SEGMENTS
+    equal = F.when(is_whole & is_own, F.col("n_whole") - 1)
+    one_apart = F.when(is_whole, F.col("n_deleted")).otherwise(F.col("n_whole"))
+    own_unit = F.when(is_own, 1 + F.col("deleted").cast("int"))
+    units = F.when(is_whole & is_deep, F.lit([1, 2])).otherwise(F.array(own_unit))
+    cost = F.when(F.col("unit") == 1, equal).when(F.col("unit") == 2, one_apart)
+    spent = F.dense_rank().over(node.orderBy(F.desc("total"), F.desc("unit"), "segment")) > F.col("spare_units")
+    # A whole segment's second unit looks among the deletions. Its row is only that lookup, and a member of no list.
+    is_extra = is_whole & F.col("unit").eqNullSafe(2)
     return (
-        postings.where(F.isnotnull("segment"))
-        .join(texts.select("node", "spare_units"), "node")
-        .select("node", "spare_units", "segment", "signature", F.inline(lookups))
-        .withColumn("cost", F.sum("length").over(Window.partitionBy("node", "segment").orderBy("unit")))
-        .withColumn("place", F.dense_rank().over(costliest_first))
-        .where("place > spare_units AND length > 0")
-        .select("node", "signature", "deleted")
+        postings.withColumn("standing", F.sum(equal).over(node) + F.pmod(F.hash("node"), F.lit(1024)) / 1024)
+        .withColumn("unit", F.explode(units))
+        .withColumn("total", F.sum(cost).over(segment.orderBy("unit")))
+        .withColumn("looks_up", F.when(spent & (cost > 0), is_extra))
+        .select("signature", F.when(~is_extra, F.col("deleted")).alias("deleted"), "node", "looks_up", "standing")
+        .where("deleted IS NOT NULL OR looks_up")
+        .fillna({"standing": 0})
     )
 
 
-def _may_be_linked(percent: int) -> Column:
-    """Whether the other set is the smaller one, and neither the sizes nor the bitmaps rule out a link."""
-    size, other_size = F.col("n_shingles"), F.col("other_n_shingles")
-    apart = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(BITMAP_LONGS))
-    sizes_fit = (other_size <= size) & (100 * other_size >= percent * size)
-    return sizes_fit & (apart * (100 + percent) <= (size + other_size) * (100 - percent))
+def _lookups(postings: DataFrame) -> DataFrame:
+    """The rows that look a list up, with ``deleted`` naming that list."""
+    return postings.where(F.isnotnull("looks_up")).withColumn("deleted", F.col("looks_up"))
+
+
+def _is_looked_up() -> Column:
+    return (F.count("looks_up") > 0).alias("looked_up")
+
 
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-def _distinct_pairs(rows: DataFrame) -> DataFrame:
-    return rows.where("node != other").selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
+
+def _suffices(sketch: str, other_size: str, similarity: Similarity) -> Column:
+    """Whether all that a set shares with anyone would be enough to link it with a set of ``other_size``."""
+    needed = similarity.percent * (F.col(sketch)["size"] + F.col(other_size))
+    return (100 + similarity.percent) * F.col(sketch)["most_shared"] >= needed
+
+
+def _may_be_linked(similarity: Similarity) -> Column:
+    """Whether ``sketch`` and ``other_sketch`` leave room for a link."""
+    one, other = F.col("sketch"), F.col("other_sketch")
+    apart = sum(F.bit_count(one["bitmap"][i].bitwiseXOR(other["bitmap"][i])) for i in range(BITMAP_LONGS))
+    return (
+        _suffices("sketch", "other_sketch.size", similarity)
+        & _suffices("other_sketch", "sketch.size", similarity)
+        & (apart * (100 + similarity.percent) <= (one["size"] + other["size"]) * (100 - similarity.percent))
+    )
 
 
 def _measure(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
-    """Per text: its size and band, the units that it can give up, and how many segments it can share in each band."""
-    sets = ShingleSets.of(texts, similarity)
-    bands, spare_units = np.zeros((2, len(texts)), np.int64)
-    slack = np.ma.masked_all((len(texts), 2), np.int64)
+    """Per text: its size, and in each of its bands how many segments it can share and still have no partner."""
+    sets, slack = ShingleSets.of(texts, similarity), np.ma.masked_all((len(texts), 2), np.int64)
     for step, cut in enumerate(sets.segmented()):
-        n_filled = np.bincount(run_numbers(cut.n_segments)[cut.filled()], minlength=len(cut.rows))
-        slack[cut.rows, step] = n_filled - (cut.most_differences + 1)
-        if cut.is_own_band:
-            sizes = sets.sizes[cut.rows]
-            bands[cut.rows] = cut.bands
-            spare_units[cut.rows] = 2 * cut.n_segments - (similarity.most_differences(sizes, sizes) + 1)
+        filled = cut.filled()
+        n_sent = distinguishable(cut.signatures[filled], run_numbers(cut.n_segments)[filled], len(cut.rows))
+        slack[cut.rows, step] = n_sent - (cut.most_differences + 1)
     slack_lists = pa.array(slack.tolist(), pa.list_(pa.int64()))
-    names = ["n_shingles", "band", "spare_units", "slack"]
-    return pa.StructArray.from_arrays([sets.sizes, bands, spare_units, slack_lists], names)
+    return pa.StructArray.from_arrays([sets.sizes, slack_lists], ["n_shingles", "slack"])
+
+
+def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
+    sets = ShingleSets.of(texts, similarity)
+    uncounted = sets.sizes - distinguishable(sets.hashes, run_numbers(sets.sizes), len(texts))
+    return pa.StructArray.from_arrays([sets.sizes, sets.bitmaps(), uncounted], ["size", "bitmap", "uncounted"])
 
 
 def _entries(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each segment and each one-deletion neighbour. ``segment`` is null in the next band, where a node only is found."""
+    """Each segment and one-deletion neighbour. ``segment`` is null in the next band, where a node is only found."""
     for batch in small_batches(batches):
-        for cut in ShingleSets.of(batch["text"], similarity).segmented():
-            sources = np.concatenate([np.arange(len(cut.signatures)), cut.homes])
-            segments = places_in_runs(cut.n_segments).astype(np.int32)[sources]
+        sets = ShingleSets.of(batch["text"], similarity)
+        for cut in sets.segmented():
+            segments, sizes = places_in_runs(cut.n_segments).astype(np.int32), sets.sizes[cut.rows]
+            units = cut.n_segments + np.minimum(cut.n_segments, DEEP_SEGMENTS)
+            is_deep = segments[cut.homes] < DEEP_SEGMENTS
+            sources = np.concatenate([np.arange(len(segments)), cut.homes[is_deep]])
+            owners = run_numbers(cut.n_segments)[sources]
             yield pa.record_batch(
                 {
-                    "node": np.repeat(batch["node"].to_numpy()[cut.rows], cut.n_segments)[sources],
-                    "segment": segments if cut.is_own_band else pa.nulls(len(sources), pa.int32()),
-                    "signature": np.concatenate([cut.signatures, cut.deletion_signatures()]),
-                    "deleted": np.arange(len(sources)) >= len(cut.signatures),
+                    "node": batch["node"].to_numpy()[cut.rows][owners],
+                    "spare_units": (units - similarity.most_differences(sizes, sizes) - 1).astype(np.int32)[owners],
+                    "segment": segments[sources] if cut.is_own_band else pa.nulls(len(sources), pa.int32()),
+                    "signature": np.concatenate([cut.signatures, cut.deletion_signatures()[is_deep]]),
+                    "deleted": np.arange(len(sources)) >= len(segments),
                 }
             )
 
 
-def _overlaps(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_shared, n_either = np.zeros((2, len(batch)), np.int64)
-        for row, texts in enumerate(zip(batch["a_text"], batch["b_text"])):
-            one, other = (similarity.shingles(text.as_py()) for text in texts)
-            n_shared[row] = len(one & other)
-            n_either[row] = len(one) + len(other) - n_shared[row]
-        yield pa.record_batch({"a": batch["a"], "b": batch["b"], "n_shared": n_shared, "n_either": n_either})
+def _overlaps(similarity: Similarity, pairs: pa.StructArray) -> pa.StructArray:
+    n_shared, n_either = np.zeros((2, len(pairs)), np.int64)
+    for row, pair in enumerate(pairs.to_pylist()):
+        one, other = map(similarity.shingles, pair.values())
+        n_shared[row] = len(one & other)
+        n_either[row] = len(one) + len(other) - n_shared[row]
+    return pa.StructArray.from_arrays([n_shared, n_either], ["n_shared", "n_either"])

@@ -1,4 +1,4 @@
-"""Count, per owner, the keys that another owner has too, where keys are very many and mostly unique.
+"""Find the keys that have more than one owner, where keys are very many and mostly unique.
 
 Keys are shuffled in arrays, one per shard and batch, which costs a fraction of a row per key.
 A batch sends at most two owners of a key, since two prove it shared, so a hot key loads no shard.
@@ -9,47 +9,62 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.words import as_lists, offsets_of
 
-PARCELS = "shard long, keys array<long>, owners array<long>"
+PARCELS = "shard long, keys array<int>, owners array<long>"
 # A shard's keys are sorted in memory.
 KEYS_PER_SHARD = 1 << 20
 
 
+def shards_for(rows: DataFrame, n_keys: Column) -> int:
+    """The number of shards for ``rows`` that have about ``n_keys`` keys each."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, int(rows.agg(F.sum(n_keys)).first()[0] or 0) // KEYS_PER_SHARD)
+
+
+def distinguishable(keys: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
+    """For each owner, numbered from 0, how many of its keys are sure to be told apart once they are sent."""
+    pairs = np.sort((owners << 32) + keys.astype(np.uint32))
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32, minlength=n_owners)
+
+
 def parcels(keys: np.ndarray, owners: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """Pack pairs of key and owner as rows of ``PARCELS``. A row without keys lists owners known to share one."""
     keys, owners, sharing = _thinned(keys, owners)
-    homes = (keys % shards).astype(np.min_scalar_type(shards))
+    # Half of a key chooses its shard, and only the other half is sent.
+    homes = ((keys >> 32) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(homes, kind="stable")
     used, counts = np.unique(homes[order], return_counts=True)
-    bounds = offsets_of(counts)
-    yield pa.record_batch(
-        {"shard": used.astype(np.int64), "keys": as_lists(keys[order], bounds), "owners": as_lists(owners[order], bounds)}
-    )
+    keys, owners = (as_lists(values[order], offsets_of(counts)) for values in (keys.astype(np.int32), owners))
+    yield pa.record_batch({"shard": used.astype(np.int64), "keys": keys, "owners": owners})
     if len(sharing):
         anywhere = sharing.sum(keepdims=True) % shards
-        yield pa.record_batch({"shard": anywhere, "keys": pa.nulls(1, pa.list_(pa.int64())), "owners": [sharing]})
+        yield pa.record_batch({"shard": anywhere, "keys": pa.nulls(1, keys.type), "owners": [sharing]})
 
 
-def count_shared(packed: DataFrame) -> DataFrame:
-    """``(owner, n_shared)`` from :func:`parcels`. A count is never too low; a pair sent twice may count twice."""
-    counts = packed.groupBy("shard").applyInArrow(_count_shard, "owner long, n_shared long")
-    return counts.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
+def shared_keys(packed: DataFrame) -> DataFrame:
+    """From :func:`parcels`, a row ``(owner)`` for each of an owner's keys that another owner has too.
 
+    No :func:`distinguishable` key is missed. An owner gets a few rows too many if a pair was sent twice,
+    or if its key looks like another's in the same shard.
+    """
+    return packed.groupBy("shard").applyInArrow(_sharing_owners, "owner long")
 
-def _count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys = owners = np.empty(0, np.int64)
+
+def _sharing_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, owners = np.empty(0, np.int32), np.empty(0, np.int64)
     for batch in batches:
         has_keys = pc.is_valid(batch["keys"])
         keys, owners, sharing = _thinned(
             np.concatenate([keys, batch["keys"].flatten()]),
             np.concatenate([owners, batch["owners"].filter(has_keys).flatten()]),
         )
-        yield _tally(np.concatenate([sharing, batch["owners"].filter(pc.invert(has_keys)).flatten()]))
-    yield _tally(owners[_has_equal_neighbour(keys)])
+        known = batch["owners"].filter(pc.invert(has_keys)).flatten()
+        yield pa.record_batch({"owner": np.concatenate([sharing, known])})
+    yield pa.record_batch({"owner": owners[_has_equal_neighbour(keys)]})
 
 
 def _thinned(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +86,3 @@ def _has_equal_neighbour(keys: np.ndarray) -> np.ndarray:
     equal = np.zeros(len(keys) + 1, bool)
     equal[1:-1] = keys[1:] == keys[:-1]
     return equal[1:] | equal[:-1]
-
-
-def _tally(owners: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique(owners, return_counts=True)), names=["owner", "n_shared"])

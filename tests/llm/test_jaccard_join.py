@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from broadsheet.llm import jaccard_join
 from broadsheet.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, similar_pairs
 from broadsheet.llm.segments import ShingleSets, Similarity
-from broadsheet.llm.shared_keys import count_shared, parcels
+from broadsheet.llm.shared_keys import parcels, shared_keys
 from tests.llm.texts import ODD_ROWS, bag, documents, edited, lower_ascii, prose, words_of
 
 
@@ -45,7 +45,8 @@ def borderline_rows() -> list[tuple]:
     chance, texts = random.Random(3), set()
     for seed in range(70):
         original = prose(seed, int(1.085**seed) + 3, vocabulary=chance.choice([3, 5000]))
-        texts |= {original, *[edited(original, 10 * seed + n, chance.randint(1, 2 + len(original) // 100)) for n in range(3)]}
+        n_edits = [chance.randint(1, 2 + len(original) // 100) for _ in range(3)]
+        texts |= {original, *[edited(original, 10 * seed + n, edits) for n, edits in enumerate(n_edits)]}
     words = prose(100, 90).split()
     texts |= {" ".join(words[:length]) for length in range(1, 90, 2)}
     texts |= {f"{prose(101, 80)} {prose(200 + n, chance.randint(5, 30))}" for n in range(60)}
@@ -83,7 +84,8 @@ def test_a_crowd_of_near_copies_is_grouped_with_linearly_many_comparisons(spark)
 
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
     text = prose(0, 200)
-    docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (4, ""), (5, ""), (6, "x")])
+    rows = [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (4, ""), (5, ""), (6, "x")]
+    docs = documents(spark, rows)
 
     kept = drop_near_duplicates(docs)
 
@@ -107,7 +109,8 @@ def test_hashed_sets_have_the_size_of_the_exact_ones(texts, width):
 def test_a_hot_key_sends_two_owners_per_batch_and_is_still_counted_for_all(spark):
     owners = np.arange(1000)
     batches = [(np.full(500, 7), owners[:500]), (np.full(500, 7), owners[500:]), (owners + 10, owners), ([10], [1])]
-    packed = pa.Table.from_batches([rows for keys, some in batches for rows in parcels(np.array(keys), np.array(some), 4)])
+    packed = pa.Table.from_batches([rows for batch in batches for rows in parcels(*map(np.array, batch), shards=4)])
 
     assert sum(keys.count(7) for keys in packed["keys"].drop_null().to_pylist()) == 4
-    assert dict(count_shared(spark.createDataFrame(packed)).collect()) == {0: 2, 1: 2} | dict.fromkeys(range(2, 1000), 1)
+    counts = shared_keys(spark.createDataFrame(packed)).groupBy("owner").count()
+    assert dict(counts.collect()) == {0: 2, 1: 2} | dict.fromkeys(range(2, 1000), 1)
