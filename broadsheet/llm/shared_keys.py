@@ -21,7 +21,8 @@ KEYS_PER_SHARD = 1 << 20
 
 def shards_for(rows: DataFrame, n_keys: Column) -> int:
     """The number of shards for ``rows`` that have about ``n_keys`` keys each."""
-    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Shards are dealt to tasks by a hash, which is even only if each task gets several.
+    least = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(least, int(rows.agg(F.sum(n_keys)).first()[0] or 0) // KEYS_PER_SHARD)
 
 
@@ -35,14 +36,10 @@ def parcels(keys: np.ndarray, owners: np.ndarray, shards: int) -> Iterator[pa.Re
     """Pack pairs of key and owner as rows of ``PARCELS``. A row without keys lists owners known to share one."""
     keys, owners, sharing = _thinned(keys, owners)
     # Half of a key chooses its shard, and only the other half is sent.
-    homes = ((keys >> 32) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    used, counts = np.unique(homes[order], return_counts=True)
-    keys, owners = (as_lists(values[order], offsets_of(counts)) for values in (keys.astype(np.int32), owners))
-    yield pa.record_batch({"shard": used.astype(np.int64), "keys": keys, "owners": owners})
+    yield _by_shard(keys >> 32, shards, keys=keys.astype(np.int32), owners=owners)
     if len(sharing):
-        anywhere = sharing.sum(keepdims=True) % shards
-        yield pa.record_batch({"shard": anywhere, "keys": pa.nulls(1, keys.type), "owners": [sharing]})
+        known = _by_shard(sharing, shards, owners=sharing)
+        yield known.add_column(1, "keys", pa.nulls(len(known), pa.list_(pa.int32())))
 
 
 def shared_keys(packed: DataFrame) -> DataFrame:
@@ -54,6 +51,14 @@ def shared_keys(packed: DataFrame) -> DataFrame:
     return packed.groupBy("shard").applyInArrow(_sharing_owners, "owner long")
 
 
+def _by_shard(numbers: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    homes = (numbers % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    used, counts = np.unique(homes[order], return_counts=True)
+    lists = {name: as_lists(values[order], offsets_of(counts)) for name, values in columns.items()}
+    return pa.record_batch({"shard": used.astype(np.int64), **lists})
+
+
 def _sharing_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, owners = np.empty(0, np.int32), np.empty(0, np.int64)
     for batch in batches:
