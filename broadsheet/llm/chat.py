@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.evaluation import once
 from broadsheet.llm.corpus import whole_text
-from broadsheet.operators.joins import broadcast_if_small
+from broadsheet.operators.joins import broadcast_if_small, join_null_safe, union_all
 from broadsheet.operators.ordered import running_total
 from broadsheet.session import materialize, scratch_space
 
@@ -52,41 +52,41 @@ def format_chats(
     and then by the MD5 of their text. Rows with a null ``conv_id`` form one conversation. No text is ever
     cut: a turn too long for the budget gets a window of its own, marked ``over_budget``. No rows give no rows.
     """
+    return union_all(format_in_parts(conversations, budget, tokens, section_turns))
+
+
+def format_in_parts(
+    conversations: DataFrame,
+    budget: Budget = Budget(),
+    tokens: Column | None = None,
+    section_turns: int = SECTION_TURNS,
+) -> list[DataFrame]:
+    """The rows of :func:`format_chats`: those of ordinary conversations, then those of any with several sections.
+
+    The first part comes partitioned by ``conv_id``, so grouping it by conversation needs no further shuffle.
+    """
     if not 0 <= budget.history_turns < section_turns:
         raise ValueError("A section must be longer than the history.")
     if tokens is None:
         tokens = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|\S"))
-    role = F.coalesce("role", F.lit("")).alias("role")
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
-        F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, F.md5(whole_text()).alias("md5")).alias("order"),
-        role,
+        "conv_id",
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
         whole_text(),
         (F.greatest(tokens, F.lit(0)).cast("long") + MARKER_TOKENS).alias("tokens"),
     )
-    so_far = Window.partitionBy("conversation", "section").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    sections = (
-        _in_sections(turns, section_turns, budget.history_turns)
-        .withColumn("end", F.sum("tokens").over(so_far))
-        .groupBy("conversation", "section")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("end", "tokens", "may_open", "role", "text"))).alias("turns"),
-            F.count_if("handed_on").cast("int").alias("n_handed_on"),
-        )
-        .withColumn("n_system", F.expr("int(turns[0].may_open AND turns[0].role = 'system')"))
-        .withColumn("sums", once(F.array_prepend("turns.end", F.lit(0).cast("long"))))
-        .withColumn("spans", once(_spans(budget)))
-    )
-    windows = sections.select("conversation.conv_id", "section", "n_handed_on", F.inline(_windows()))
-    n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("long"), lambda total, more: total + more)
-    return windows.select(
-        "conv_id",
-        (F.col("section") * section_turns + F.col("first") - F.col("n_handed_on")).alias("first_turn"),
-        "n_repeated",
-        n_tokens.alias("n_tokens"),
-        (n_tokens > budget.tokens).alias("over_budget"),
-        F.inline(F.array(_rendered(F.col("turns"), F.col("n_repeated")))),
-    )
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > section_turns).drop("count"), "long-conversations")
+    if long.isEmpty():
+        return [_formatted(_in_one_section(turns), budget, section_turns)]
+
+    long = broadcast_if_small(long)
+    parts = [
+        _in_one_section(join_null_safe(turns, long, ["conv_id"], "left_anti")),
+        _in_sections(join_null_safe(turns, long, ["conv_id"], "left_semi"), section_turns, budget.history_turns),
+    ]
+    return [_formatted(part, budget, section_turns) for part in parts]
 
 
 def read_turns(text: Column) -> Column:
@@ -116,32 +116,62 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*/?turn)", "<")
 
 
-def _in_sections(turns: DataFrame, size: int, history_turns: int) -> DataFrame:
-    """Add ``section``. A turn that a later section needs as context is copied there and marked ``handed_on``.
+def _with_order(turns: DataFrame) -> DataFrame:
+    order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", F.md5("text").alias("md5"))
+    return turns.withColumn("order", order)
 
-    A section's first row is the conversation's first turn if it has ``may_open``.
+
+def _in_one_section(turns: DataFrame) -> DataFrame:
+    """As :func:`_in_sections`, for conversations that fit in one.
+
+    Digests do not compress, so the order is worked out only after the shuffle.
     """
     whole = {"section": F.lit(0).cast("long"), "handed_on": F.lit(False), "may_open": F.lit(True)}
-    sizes = turns.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > size).drop("count"), "long-conversations")
-    if long.isEmpty():
-        return turns.withColumns(whole)
+    return _with_order(turns.repartition("conv_id")).withColumns(whole)
 
-    long = broadcast_if_small(long)
+
+def _in_sections(turns: DataFrame, size: int, history_turns: int) -> DataFrame:
+    """Add ``order`` and ``section``. A turn that a later section needs is copied there and marked ``handed_on``.
+
+    A section's first row is the conversation's first turn if it has ``may_open``.
+    """
     with scratch_space(turns.sparkSession) as store:
         # The serial number lets the sort split even a run of identical rows.
-        rows = turns.join(long, "conversation", "left_semi").withColumn("serial", F.monotonically_increasing_id())
-        ranges = store(rows, "turns").repartitionByRange("conversation", "order", "serial")
+        rows = _with_order(turns).withColumn("serial", F.monotonically_increasing_id())
+        ranges = store(rows, "turns").repartitionByRange("conv_id", "order", "serial")
         blocks = materialize(ranges.withColumn("block", F.spark_partition_id()), "sorted-turns")
-    ranked = running_total(blocks, ["conversation"], F.col("block"), ["order", "serial"], F.lit(1))
+    ranked = running_total(blocks, ["conv_id"], F.col("block"), ["order", "serial"], F.lit(1))
 
     rank, own, last = F.col("before"), F.expr(f"before DIV {size}"), F.expr(f"(total - 1) DIV {size}")
     is_system = (rank == 0) & (F.col("role") == "system")
     furthest = F.when(is_system, last).otherwise(F.least(F.expr(f"(before + {history_turns}) DIV {size}"), last))
-    copies = ranked.withColumn("section", F.explode(F.sequence(own, furthest))).select(
-        *turns.columns, "section", (F.col("section") > own).alias("handed_on"), (rank == 0).alias("may_open")
+    copies = ranked.withColumn("section", F.explode(F.sequence(own, furthest)))
+    return copies.withColumns({"handed_on": F.col("section") > own, "may_open": rank == 0})
+
+
+def _formatted(turns: DataFrame, budget: Budget, section_turns: int) -> DataFrame:
+    so_far = Window.partitionBy("conv_id", "section").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    sections = (
+        turns.withColumn("end", F.sum("tokens").over(so_far))
+        .groupBy("conv_id", "section")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("end", "tokens", "may_open", "role", "text"))).alias("turns"),
+            F.count_if("handed_on").cast("int").alias("n_handed_on"),
+        )
+        .withColumn("n_system", F.expr("int(turns[0].may_open AND turns[0].role = 'system')"))
+        .withColumn("sums", once(F.array_prepend("turns.end", F.lit(0).cast("long"))))
+        .withColumn("spans", once(_spans(budget)))
+    )
+    windows = sections.select("conv_id", "section", "n_handed_on", F.inline(_windows()))
+    n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("long"), lambda total, more: total + more)
+    return windows.select(
+        "conv_id",
+        (F.col("section") * section_turns + F.col("first") - F.col("n_handed_on")).alias("first_turn"),
+        "n_repeated",
+        n_tokens.alias("n_tokens"),
+        (n_tokens > budget.tokens).alias("over_budget"),
+        F.inline(F.array(_rendered(F.col("turns"), F.col("n_repeated")))),
     )
-    return turns.join(long, "conversation", "left_anti").withColumns(whole).unionByName(copies)
 
 
 def _spans(budget: Budget) -> Column:

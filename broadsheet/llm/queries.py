@@ -14,6 +14,7 @@ from broadsheet.llm.mixing import mix_schedule, tempered_weights
 from broadsheet.llm.quality_classifier import fit_quality, score_quality
 from broadsheet.llm.quality_rules import apply_rules, learn_rules
 from broadsheet.llm.text_statistics import text_statistics
+from broadsheet.operators.joins import union_all
 from broadsheet.session import materialize
 
 QUALITY_THRESHOLD = 0.7
@@ -70,7 +71,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format ``conversations``, and digest for each what can be read back from its windows and loss masks."""
-    return chat_digests(chat.format_chats(conversations))
+    return union_all(map(chat_digests, chat.format_in_parts(conversations)))
 
 
 def chat_digests(windows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from hashlib import md5, sha256
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.chat import Budget, format_chats, read_turns
-from broadsheet.llm.queries import chat_digests
+from broadsheet.llm.chat import SECTION_TURNS, Budget, format_chats, format_in_parts, read_turns
+from broadsheet.llm.queries import chat_digests, chat_round_trip
 from tests.helpers import plan_of
 from tests.llm.texts import LONG, bag
 
@@ -85,5 +85,17 @@ def test_history_is_repeated_without_loss(spark):
     assert [second.text[start : start + length] for start, length in second.loss_spans] == ["<\\/turn>"]
 
 
+def test_ordinary_conversations_are_digested_in_one_shuffle_even_beside_a_very_long_one(spark):
+    rows = [(None, turn, "assistant", f"answer {turn}") for turn in range(SECTION_TURNS + 5)]
+    rows += [(1, 0, "user", "question"), (1, 1, "assistant", "answer")]
+
+    ordinary, long = format_in_parts(table(spark, rows))
+
+    [shuffled] = re.findall(r"\) Exchange\nInput (.*)", plan_of(chat_digests(ordinary)))
+    assert re.findall(r"(\w+)#", shuffled) == ["conv_id", "turn", "role", "text", "tokens"]
+    assert set(bag(ordinary, "conv_id")) == {(1,)} and set(bag(long, "conv_id")) == {(None,)}
+    assert bag(chat_round_trip(table(spark, rows)).drop("formatted_chars")) == digests(rows)
+
+
 def test_no_rows(spark):
     assert chat_digests(format_chats(table(spark, []))).isEmpty()
