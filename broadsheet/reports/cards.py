@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import day_of, day_text
 from broadsheet.jobs.models import stage
 from broadsheet.operators.joins import union_all
-from broadsheet.operators.pick import top_n
+from broadsheet.operators.pick import first_n, top_n
 
 TOP_AUTHORS = 10
 LATEST_ARTICLES = 20
@@ -44,19 +44,10 @@ def latest_articles(gold: DataFrame, n: int = LATEST_ARTICLES) -> DataFrame:
 
 
 def dashboard(gold: DataFrame) -> DataFrame:
-    """All cards as ``(card, label, article_count)``. Each reads only its own columns, of the same Gold files."""
-    labelled = {
-        "total_articles": (total_articles(gold), F.lit(None)),
-        "by_category": (by_category(gold), F.col("category")),
-        "by_source": (by_source(gold), F.col("source")),
-        "top_authors": (top_authors(gold), F.col("author")),
-        "over_time": (daily_volume(gold), day_text("article_date")),
-        "latest_articles": (latest_articles(gold).withColumn("article_count", F.lit(1)), F.col("id")),
-    }
-    return union_all(
-        rows.select(F.lit(card).alias("card"), label.cast("string").alias("label"), "article_count")
-        for card, (rows, label) in labelled.items()
-    )
+    """All cards as ``(card, label, article_count)``, from the same Gold files. No column is read twice."""
+    total = total_articles(gold).withColumn("card", F.lit("total_articles"))
+    latest = latest_articles(gold).selectExpr("'latest_articles' AS card", "id AS label", "1 AS article_count")
+    return union_all([_grouped_cards(gold), total, latest])
 
 
 def gap_to_marts(gold: DataFrame) -> DataFrame:
@@ -77,5 +68,21 @@ def gap_to_marts(gold: DataFrame) -> DataFrame:
     )
 
 
+def _grouped_cards(gold: DataFrame) -> DataFrame:
+    """The four cards that count by a column, in one scan and one aggregation."""
+    cards = {"category": "by_category", "source": "by_source", "author": "top_authors", "day": "over_time"}
+    card = F.coalesce(*[F.when(F.grouping(column) == 0, name) for column, name in cards.items()])
+    counts = (
+        gold.withColumn("day", day_of("date"))
+        .groupingSets([[column] for column in cards], *cards)
+        .agg(card.alias("card"), F.count("*").alias("article_count"))
+        .select("card", F.coalesce("category", "source", "author", day_text("day")).alias("label"), "article_count")
+    )
+    # Only the authors compete for places. Any other label is alone in its contest.
+    contests = counts.withColumn("contest", F.when(F.col("card") != "top_authors", F.col("label")))
+    best = first_n(contests, ["card", "contest"], [F.desc("article_count"), F.asc_nulls_last("label")], TOP_AUTHORS)
+    return best.select(counts.columns)
+
+
 def _count_by(gold: DataFrame, *keys: Column | str) -> DataFrame:
     return gold.groupBy(*keys).agg(F.count("*").alias("article_count"))

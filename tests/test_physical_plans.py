@@ -56,6 +56,11 @@ def test_only_the_needed_columns_are_read(plan, name, columns):
     assert columns_read(plan(name)) == set(columns.split())
 
 
+def test_the_dashboard_counts_its_four_groupings_in_one_scan(plan):
+    scans = [columns_read(scan) for scan in re.findall("ReadSchema: .*", plan("dashboard_refresh"))]
+    assert sorted(scans, key=len) == [set(), {"id", "processed_at"}, {"author", "category", "source", "date"}]
+
+
 def test_staging_needs_no_shuffle(plan):
     assert "Exchange" not in plan("stg_articles")
 
