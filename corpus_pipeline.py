@@ -1,4 +1,8 @@
-"""From raw documents to token ids: drop toxic texts and copies, mix the sources, and encode."""
+"""From raw documents to token ids: drop toxic texts and copies, mix the sources, and encode.
+
+Every stage reads texts of any length whole and gives no rows for no rows. All but the last return the
+columns that they were given, whatever their names, so further columns and their nulls pass through.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +16,46 @@ from broadsheet.session import materialize, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the clause grammar, fitted to the folder's training labels, rejects."""
+    """Drop the documents that the clause grammar, fitted to the folder's training labels, rejects.
+
+    Null and empty texts get the lowest score. Each row is judged by its own text, so null ids and repeated
+    rows are treated like any other. Null labels teach nothing; without labels the built-in terms apply.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space.
+
+    The longest stays; of tied ones that with the smallest id, a null id coming last. Null, empty and blank
+    texts are copies of each other, and a repeated row stays at most once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that 80% similar sets of five-word shingles connect."""
+    """Keep one document of each group that 80% similar sets of five-word shingles connect.
+
+    The smallest id stays, a null id coming last. Null, empty and blank texts are linked with nothing and
+    all stay. A repeated row stays at most once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to tempered weights, keeping four fifths of the text or more and repeating none."""
+    """Interleave the sources to tempered weights, keeping four fifths of the text or more and repeating none.
+
+    Null is a source like any other, and tied deadlines go to the source that sorts first. Null and empty
+    texts have size 1. Null ids and each copy of a repeated row are scheduled like any other row.
+    """
     return mix_documents(docs, tempered_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with checksums of the ids and of their decoding."""
+    """Each document's token ids, with checksums of the ids and of their decoding.
+
+    Null, empty and blank texts have no ids. Null ids and repeated rows each get the ids of their own text.
+    """
     return bpe.round_trip(docs, bpe.Vocabulary.load(spark)).select("doc_id", *token_digests(), "ids")
 
 
