@@ -83,7 +83,9 @@ def mix_documents(
 ) -> DataFrame:
     """The whole rows of ``docs`` that begin within the mixture of :func:`mix_schedule`, in that order."""
     beginnings = _pieces(docs, weights, block_size, size, epochs, seed).where("in_mix AND start = 0")
-    rows = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # A stored key has nullable fields. If the join had to cast to that type, it would shuffle the texts once more.
+    key = row_key().cast(beginnings.schema["key"].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(beginnings, "key").orderBy("slot", "offset").select("row.*")
 
 
