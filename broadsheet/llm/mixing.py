@@ -5,25 +5,27 @@ from 0, of a source of weight w is released at slot floor(k / w) and due before
 Every slot takes the released block with the earliest deadline. After any number of slots, each source
 is then less than one block away from its share.
 
-With weights that are whole quotas of a period, the schedule repeats. One period is worked out from the
-quotas alone, and every block of the corpus finds its slot from it by arithmetic. Offsets within a source
-come from prefix sums over many small ranges, so no source passes through a single task.
+Every source, however light, has its own releases and deadlines, taken from its weight as given. Both the
+slots and the offsets within a source come from prefix sums over many ranges, so neither the schedule nor
+any source passes through a single task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.evaluation import let
 from broadsheet.llm.corpus import row_key, whole_text
+from broadsheet.operators.deadlines import earliest_deadline_first
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.ordered import running_total
 from broadsheet.session import Store, materialize, scratch_space
 
 BLOCK_SIZE = 8192
-# Weights are rounded down to multiples of one in this many, which also bounds the period and the number of lanes.
-RESOLUTION = 3600
 # Each source's prefix sums are cut into 2 ** 12 ranges by the top bits of the shuffling hash.
 _RANGE_BITS = 12
+# Keeps a quotient such as 3 / 0.3 from missing its whole number for lack of binary digits.
+_FLOAT_ERROR = 2.0**-48
+# Leaves room in a long for the slots of a source whose weight is all but zero.
+_LAST_RELEASE = 1 << 62
 
 
 def characters() -> Column:
@@ -61,11 +63,11 @@ def mix_schedule(
 ) -> DataFrame:
     """One row per piece of a document in a block, for ``docs`` with a ``source`` and ``weights (source, weight)``.
 
-    Gives ``doc_id``, ``source``, ``epoch``, the piece's ``start`` and ``length`` in units of ``size``, the rounded
-    ``weight``, and the ``block`` with its ``release``, ``deadline`` and ``slot``. Each source is gone through
-    ``epochs`` times. ``in_mix`` marks the slots before the first that finds its source used up.
+    Gives ``doc_id``, ``source``, ``epoch``, the piece's ``start`` and ``length`` in units of ``size``, the source's
+    share of the slots as ``weight``, and the ``block`` with its ``release``, ``deadline`` and ``slot``. Each source
+    is gone through ``epochs`` times, and its last block takes a slot even if it is short. ``in_mix`` marks the
+    slots before the first that finds its source used up.
 
-    Sources too light for one slot per period share a lane, whose slots stay empty once it is used up.
     A source without a positive weight is left out, and null is a source like any other. Null and empty
     texts have size 1, and long ones span several blocks. Null ids and repeated rows are all scheduled.
     Tied deadlines go to the source that sorts first. No rows give no rows.
@@ -92,33 +94,14 @@ def mix_documents(
 def pfair_period(quotas: DataFrame) -> DataFrame:
     """``(lane, turn, phase)``: the slot within a period of each of a lane's ``quota`` turns, earliest deadline first.
 
-    The period is the sum of the quotas, and ``quotas`` must be as small as that.
+    The period is the sum of the quotas.
     """
-    lanes, period = F.col("lanes"), F.col("period")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def offer(taken: Column, place: Column) -> Column:
-            release, deadline = _release_and_deadline(taken, lanes[place]["quota"], period)
-            return F.when(release <= slot, F.struct(deadline, place.alias("place")))
-
-        def take(chosen: Column) -> Column:
-            taken = F.transform(state["taken"], lambda count, place: count + (place == chosen).cast("long"))
-            turn = F.struct(chosen.alias("place"), state["taken"][chosen].alias("turn"))
-            return F.struct(taken.alias("taken"), F.array_append(state["turns"], turn).alias("turns"))
-
-        return let(F.array_min(F.transform(state["taken"], offer))["place"], take)
-
-    empty = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(lanes)).alias("taken"),
-        F.array().cast("array<struct<place: int, turn: long>>").alias("turns"),
-    )
-    turns = F.aggregate(F.sequence(F.lit(0), period - 1), empty, fill)["turns"]
-    all_lanes = F.sort_array(F.collect_list(F.struct("lane", "quota")))
-    return (
-        quotas.agg(all_lanes.alias("lanes"), F.sum("quota").alias("period"))
-        .select("lanes.lane", F.posexplode(turns).alias("phase", "taken"))
-        .select(F.col("lane")[F.col("taken.place")].alias("lane"), "taken.turn", "phase")
-    )
+    weight = F.col("quota") / F.lit(quotas.agg(F.sum("quota")).first()[0])
+    turn = F.explode(F.sequence(F.lit(0), F.col("quota") - 1))
+    blocks = quotas.select(F.col("lane").alias("origin"), weight.alias("weight"), turn.alias("block"))
+    with scratch_space(quotas.sparkSession) as store:
+        period = _in_slots(blocks, store).selectExpr("origin AS lane", "block AS turn", "slot AS phase")
+        return materialize(period, "period")
 
 
 def _pieces(
@@ -127,42 +110,36 @@ def _pieces(
     with scratch_space(docs.sparkSession) as store:
         rows = store(docs.select(row_key(), F.struct("source").alias("origin"), _size(size).alias("size")), "sizes")
         sources = _sources(rows, weights, store)
-        lanes = sources.groupBy("lane").agg(
-            F.greatest(F.floor(F.sum("slots")), F.lit(1)).alias("quota"),
-            F.ceil(F.sum("total") * epochs / block_size).alias("n_blocks"),
-        )
-        lanes = store(lanes, "lanes")
-        phases = F.broadcast(store(pfair_period(lanes), "period"))
-        period = F.lit(phases.count())
-
-        def in_slots(blocks: DataFrame) -> DataFrame:
-            turns = blocks.withColumn("turn", F.col("block") % F.col("quota")).join(phases, ["lane", "turn"])
-            return turns.withColumn("slot", F.expr("block DIV quota") * period + F.col("phase"))
-
-        dry = in_slots(lanes.where("NOT lane.shared").withColumnRenamed("n_blocks", "block"))
-        horizon = F.lit(dry.agg(F.min("slot")).first()[0]).cast("long")
-
-        drawn = lookup(rows, sources.select("origin", "lane"), ["origin"], ["key"]).where(F.isnotnull("lane"))
+        drawn = lookup(rows, sources.select("origin", "weight"), ["origin"], ["key"]).where(F.isnotnull("weight"))
         drawn = store(drawn.withColumn("draw", F.xxhash64(F.lit(seed), "key")), "drawn")
-        laid = running_total(drawn, ["lane"], F.shiftright("draw", 64 - _RANGE_BITS), ["draw", "key"], F.col("size"))
-        release, deadline = _release_and_deadline(F.col("block"), F.col("quota"), period)
-        pieces = in_slots(_cut(laid, block_size, epochs).join(F.broadcast(lanes), "lane")).select(
-            *["key", "origin.source", "epoch", "start", "length"],
-            (F.col("quota") / period).alias("weight"),
-            *["block", "offset", release.alias("release"), deadline.alias("deadline"), "slot"],
-            F.coalesce(F.col("slot") < horizon, F.lit(True)).alias("in_mix"),
+        laid = running_total(drawn, ["origin"], F.shiftright("draw", 64 - _RANGE_BITS), ["draw", "key"], F.col("size"))
+        cut = _cut(laid, block_size, epochs)
+        cut = store(cut.select("key", "origin", "weight", "epoch", "start", "length", "block", "offset"), "pieces")
+
+        # Each source also asks for the first block that it lacks. The earliest slot of those ends the mixture.
+        n_blocks = _quotient(F.col("total") * epochs + block_size - 1, F.lit(block_size))
+        lacking = sources.select("origin", "weight", n_blocks.alias("block"), F.lit(True).alias("lacking"))
+        present = cut.where("offset = 0").select("origin", "weight", "block", F.lit(False).alias("lacking"))
+        blocks = store(_in_slots(present.unionByName(lacking), store).drop("weight"), "blocks")
+        horizon = F.lit(blocks.where("lacking").agg(F.min("slot")).first()[0]).cast("long")
+
+        pieces = cut.join(blocks, ["origin", "block"]).select(
+            *["key", "origin.source", "epoch", "start", "length", "weight"],
+            *["block", "offset", "release", "deadline", "slot"],
+            (F.col("slot") < horizon).alias("in_mix"),
         )
         return materialize(pieces, "mix")
 
 
 def _sources(rows: DataFrame, weights: DataFrame, store: Store) -> DataFrame:
-    """Per source that has rows and a weight: its ``total`` size, its ``slots`` per period and its ``lane``."""
-    given = weights.where("weight > 0").groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    """Per source that has rows and a weight: its ``total`` size and its ``weight`` as a share of all of them."""
+    given = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
+    given = given.agg(F.sum("weight").cast("double").alias("weight"))
     sources = store(rows.groupBy("origin").agg(F.sum("size").alias("total")).join(given, "origin"), "sources")
-    # The small addend keeps a weight such as 0.3 from being rounded down for lack of binary digits.
-    slots = F.col("weight") / F.lit(sources.agg(F.sum("weight")).first()[0]) * RESOLUTION + 1e-9
-    lane = F.struct((slots < 1).alias("shared"), F.when(slots >= 1, F.col("origin.source")).alias("source"))
-    return sources.withColumns({"slots": slots, "lane": lane})
+    relative = F.col("weight") / F.lit(sources.agg(F.max("weight")).first()[0])
+    # A sum of doubles would depend on their order, and its error would grow with the number of sources.
+    whole = sources.agg(F.sum(relative.cast("decimal(38, 26)")).cast("double")).first()[0]
+    return sources.withColumn("weight", relative / F.lit(whole))
 
 
 def _cut(laid: DataFrame, block_size: int, epochs: int) -> DataFrame:
@@ -180,8 +157,13 @@ def _cut(laid: DataFrame, block_size: int, epochs: int) -> DataFrame:
     )
 
 
-def _release_and_deadline(block: Column, quota: Column, period: Column) -> tuple[Column, Column]:
-    return _quotient(block * period, quota), _quotient((block + 1) * period + quota - 1, quota)
+def _in_slots(blocks: DataFrame, store: Store) -> DataFrame:
+    """Add ``release``, ``deadline`` and ``slot`` to ``blocks (origin, weight, block)``."""
+    block, weight = F.col("block"), F.col("weight")
+    release = F.least(F.floor(block / weight * (1 + _FLOAT_ERROR)), F.lit(_LAST_RELEASE))
+    deadline = F.ceil((block + 1) / weight * (1 - _FLOAT_ERROR))
+    jobs = blocks.withColumns({"release": release, "deadline": deadline})
+    return earliest_deadline_first(jobs, ["origin", "block"], store)
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

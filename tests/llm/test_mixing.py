@@ -25,6 +25,24 @@ def largest_deviation(sequence: list, shares: dict) -> Fraction:
     return worst
 
 
+def mixed_sources(docs, given) -> list:
+    """The source of each slot of the mixture, where a document is one block."""
+    pieces = mix_schedule(docs, given, block_size=1, size=F.lit(1)).where("in_mix").orderBy("slot").collect()
+    assert [piece.slot for piece in pieces] == list(range(len(pieces)))
+    return [piece.source for piece in pieces]
+
+
+def largest_lag(sequence: list, given: dict) -> Fraction:
+    """The largest deviation from whole-numbered weights, which lies next to a source's own slot or at the end."""
+    taken, whole, worst = Counter(), sum(given.values()), 0
+    for slot, source in enumerate(sequence):
+        behind = given[source] * slot - taken[source] * whole
+        worst = max(worst, behind, whole - behind - given[source])
+        taken[source] += 1
+    at_end = [weight * len(sequence) - taken[source] * whole for source, weight in given.items()]
+    return Fraction(max(worst, *at_end), whole)
+
+
 # In the first case, deadlines alone would let the heavy lane run many blocks ahead.
 @pytest.mark.parametrize("quotas", [[30] + [1] * 30, [7, 5, 3, 2, 13, 1], [1]])
 def test_no_lane_is_ever_a_block_off_its_share(spark, quotas):
@@ -82,7 +100,7 @@ def test_tempered_weights_ask_no_source_for_more_than_it_has(spark):
     )
 
 
-def test_sources_too_light_for_a_slot_share_a_lane(spark):
+def test_thousands_of_light_sources_leave_no_slot_empty(spark):
     docs = corpus(spark, [(n, "x", f"host{n}" if n % 3 else "hot") for n in range(9000)])
 
     schedule = mix_schedule(docs, tempered_weights(docs, exponent=1), block_size=1, size=F.lit(1))
@@ -92,6 +110,28 @@ def test_sources_too_light_for_a_slot_share_a_lane(spark):
     assert largest_deviation([piece.source == "hot" for piece in pieces], {True: Fraction(1, 3)}) < 1
 
 
+def test_light_sources_keep_their_own_weights_and_end_the_mixture(spark):
+    hosts = {f"host{n}": 1 + n % 2 for n in range(5000)}
+    given = hosts | {"hot": 1500}
+    docs = corpus(spark, [(n, "x", source) for n, source in enumerate([*hosts] * 4 + ["hot"] * 10000)])
+
+    mixed = mixed_sources(docs, weights(spark, {source: float(weight) for source, weight in given.items()}))
+
+    assert Counter(mixed[:18000]) == {source: 2 * weight for source, weight in given.items()}
+    # The hot source has the earliest deadline once more, and then a host is found used up.
+    assert mixed[18000:] == ["hot"]
+    assert largest_lag(mixed, given) < 1
+
+
+def test_a_weight_of_all_but_zero_is_placed_after_the_mixture(spark):
+    docs = corpus(spark, [(n, "x", "ab"[n % 2]) for n in range(10)])
+
+    pieces = mix_schedule(docs, weights(spark, {"a": 1.0, "b": 1e-30}), block_size=2).orderBy("slot").collect()
+
+    assert [(piece.source, piece.in_mix) for piece in pieces] == [("a", True)] * 5 + [("b", False)] * 5
+    assert all(piece.release <= piece.slot < piece.deadline for piece in pieces)
+
+
 def test_no_rows(spark):
     docs = corpus(spark, [])
 
