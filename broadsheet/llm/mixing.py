@@ -34,12 +34,15 @@ def characters() -> Column:
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, keep: float = 0.8, size: Column | None = None
+    docs: DataFrame, exponent: float = 0.5, keep: float = 0.8, size: Column | None = None, block_size: int | None = None
 ) -> DataFrame:
     """``(source, weight)`` for a mixture in which large sources count for less.
 
     Weights follow the sources' sizes raised to ``exponent``, except that no source may run out before
     the mixture has ``keep`` times the corpus's size; what a small one lacks is spread over the others.
+
+    A short block takes a whole slot. Given the mixture's ``block_size``, a source whose share reaches into
+    its last block counts that block as full, so that many small sources still get their share of the text.
     """
     totals = docs.groupBy("source").agg(F.sum(_size(size)).cast("double").alias("total"))
     totals = materialize(totals.withColumn("appeal", F.pow("total", exponent)), "source-sizes")
@@ -49,8 +52,13 @@ def tempered_weights(
         wanted = keep * F.sum("total") - F.sum(F.when(used_up, F.col("total")).otherwise(0))
         fill = totals.agg(F.count_if(used_up), wanted / F.sum(F.when(~used_up, F.col("appeal")))).first()
         if fill[0] <= n_used_up or fill[1] is None:
-            return totals.select("source", F.least("total", scale * F.col("appeal")).alias("weight"))
+            break
         n_used_up, scale = fill
+    weight = F.least("total", scale * F.col("appeal"))
+    if block_size:
+        padded = F.ceil(F.col("total") / block_size) * block_size
+        weight = F.when(weight > padded - block_size, padded).otherwise(weight)
+    return totals.select("source", weight.alias("weight"))
 
 
 def mix_schedule(

@@ -10,7 +10,7 @@ from broadsheet.llm.jaccard_join import find_near_duplicates
 from broadsheet.llm.language_model import score_texts, train_language_model
 from broadsheet.llm.license_templates import BASE_NAMES
 from broadsheet.llm.licenses import label_list, scan_licenses
-from broadsheet.llm.mixing import mix_schedule, tempered_weights
+from broadsheet.llm.mixing import BLOCK_SIZE, mix_schedule, tempered_weights
 from broadsheet.llm.quality_classifier import fit_quality, score_quality
 from broadsheet.llm.quality_rules import apply_rules, learn_rules
 from broadsheet.llm.text_statistics import text_statistics
@@ -66,7 +66,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Give every piece of every document its slot in a mixture that tones large sources down."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mix_schedule(docs, tempered_weights(docs))
+    return mix_schedule(docs, tempered_weights(docs, block_size=BLOCK_SIZE))
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.llm import bpe
 from broadsheet.llm.exact_dedup import drop_exact_duplicates
 from broadsheet.llm.jaccard_join import drop_near_duplicates
-from broadsheet.llm.mixing import mix_documents, tempered_weights
+from broadsheet.llm.mixing import BLOCK_SIZE, mix_documents, tempered_weights
 from broadsheet.llm.queries import table, token_digests, training_labels
 from broadsheet.llm.toxicity import drop_toxic, fit_toxicity
 from broadsheet.session import materialize, scratch_space
@@ -47,8 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other, and tied deadlines go to the source that sorts first. Null and empty
     texts have size 1. Null ids and each copy of a repeated row are scheduled like any other row.
+    The mixture ends with a whole block, so it can miss the four fifths by less than one block.
     """
-    return mix_documents(docs, tempered_weights(docs))
+    return mix_documents(docs, tempered_weights(docs, block_size=BLOCK_SIZE))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,6 +123,17 @@ def test_light_sources_keep_their_own_weights_and_end_the_mixture(spark):
     assert largest_lag(mixed, given) < 1
 
 
+def test_a_long_mixture_does_not_drift_from_uneven_weights(spark):
+    given = {f"rank{rank}": 10**9 // rank for rank in range(1, 201)}
+    sources = [source for source, weight in given.items() for _ in range(weight // 200_000)]
+    docs = corpus(spark, [(n, "x", source) for n, source in enumerate(sources)])
+
+    mixed = mixed_sources(docs, weights(spark, {source: float(weight) for source, weight in given.items()}))
+
+    assert largest_lag(mixed, given) < 1
+    assert len(mixed) > 29000
+
+
 def test_a_weight_of_all_but_zero_is_placed_after_the_mixture(spark):
     docs = corpus(spark, [(n, "x", "ab"[n % 2]) for n in range(10)])
 
