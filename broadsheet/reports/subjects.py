@@ -7,17 +7,20 @@ fixed number of features, so the size of that model does not grow with the data.
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sparse import row_sums
 from broadsheet.functions.text import null_if_empty
 from broadsheet.jobs.scrape import DEFAULT_CATEGORY
-from broadsheet.operators.joins import lookup
+from broadsheet.operators.joins import broadcast_if_small, lookup
 from broadsheet.operators.pick import first_n
-from broadsheet.session import cached, materialize, scratch_space
+from broadsheet.session import Store, cached, materialize, scratch_space
 
 WORD_FEATURES = 1 << 14
 
@@ -30,6 +33,8 @@ SMOOTHING = 0.1
 _UNIT = 1e-6
 # A feature that every text has. Its weights are the labels' priors.
 _ANY_TEXT = -1
+# Texts are scored in blocks of about this many words. A block gets only the weights of its own words.
+WORDS_PER_BLOCK = 500_000
 
 TOPICS = 12
 # A word must occur in this many texts to say anything about a topic.
@@ -58,10 +63,12 @@ def predict_categories(staged: DataFrame) -> DataFrame:
         articles.where(F.col("category") != DEFAULT_CATEGORY)
         .groupBy("category")
         .agg(F.count("*").alias("articles"), F.min("group").alias("lowest"), F.max("group").alias("highest"))
-        .where(F.col("articles") >= MIN_LABELLED),
+        .where(F.col("articles") >= MIN_LABELLED)
+        .orderBy("category")
+        .withColumn("label_no", F.monotonically_increasing_id()),
         "labels",
     )
-    named = labels.select("category", F.col("category").alias("label"))
+    named = labels.select("category", F.col("category").alias("label"), "label_no")
     hashed = F.array_distinct(F.transform(_words(_text()), lambda word: F.shiftrightunsigned(F.xxhash64(word), 1)))
     features = F.array_append(hashed, _ANY_TEXT).alias("features")
     texts = articles.select("article_id", "category", _fold(labels), features)
@@ -69,8 +76,9 @@ def predict_categories(staged: DataFrame) -> DataFrame:
     with scratch_space(staged.sparkSession) as store:
         labelled = lookup(texts, named, ["category"], spread_by=["article_id"])
         texts = store(labelled.withColumn("text_no", F.monotonically_increasing_id()), "texts")
-        best = _best_labels(texts, store(_naive_bayes(texts), "model"))
-        predictions = texts.join(best, "text_no", "left").select("article_id", "label", "predicted", "confidence")
+        best = _best_labels(texts, store(_naive_bayes(texts), "model"), store)
+        names = broadcast_if_small(labels.select("label_no", F.col("category").alias("predicted")))
+        predictions = best.join(names, "label_no", "left").select("article_id", "label", "predicted", "confidence")
         return materialize(predictions, "predictions")
 
 
@@ -151,39 +159,61 @@ def _fold(labels: DataFrame) -> Column:
 
 
 def _naive_bayes(texts: DataFrame) -> DataFrame:
-    """For each fold, the model that the other folds teach, as ``(fold, feature, predicted, weight, per_word)``.
+    """For each fold, the model that the other folds teach, as ``(fold, feature, weights)``.
 
-    There is a row only where a label has the feature, and its weight is the gain over a word that the
-    label lacks. The cost of such a word is ``per_word``, on the row of ``_ANY_TEXT``.
+    ``weights`` lists ``(label_no, weight, per_word)`` only for the labels that have the feature. A weight is the
+    gain over a word that the label lacks. The cost of such a word is ``per_word``, on the row of ``_ANY_TEXT``.
     """
-    taught = _features_of(texts.where(F.isnotnull("label")))
+    taught = _features_of(texts.where(F.isnotnull("label_no")))
     other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
     counts = (
-        taught.groupBy("fold", "label", "feature")
+        taught.groupBy("fold", "label_no", "feature")
         .agg(F.count("*").alias("texts"), F.sum("n_words").alias("n_words"))
         .withColumn("fold", other_folds)
-        .groupBy("fold", "feature", F.col("label").alias("predicted"))
+        .groupBy("fold", "feature", "label_no")
         .agg(F.sum("texts").alias("texts"), F.sum("n_words").alias("n_words"))
     )
     is_prior, vocabulary = F.col("feature") == _ANY_TEXT, taught.agg(F.count_distinct("feature")).scalar()
     weight = F.when(is_prior, F.log(F.col("texts") + SMOOTHING)).otherwise(F.log1p(F.col("texts") / SMOOTHING))
     per_word = F.when(is_prior, -F.log(F.col("n_words") / SMOOTHING + vocabulary)).otherwise(0)
-    in_units = {"weight": F.floor(weight / _UNIT), "per_word": F.floor(per_word / _UNIT)}
-    return counts.withColumns(in_units).drop("texts", "n_words")
+    in_units = {"weight": F.floor(weight / _UNIT).cast("int"), "per_word": F.floor(per_word / _UNIT).cast("int")}
+    weights = F.collect_list(F.struct("label_no", *in_units)).alias("weights")
+    return counts.withColumns(in_units).groupBy("fold", "feature").agg(weights)
 
 
 def _features_of(texts: DataFrame) -> DataFrame:
     return texts.withColumn("n_words", F.size("features") - 1).withColumn("feature", F.explode("features"))
 
 
-def _best_labels(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """``(text_no, predicted, confidence)``. Both sides are stored, so adaptive execution splits frequent words."""
-    scores = (
-        _features_of(texts)
-        .join(model, ["fold", "feature"])
-        .groupBy("text_no", "predicted")
-        .agg(F.expr("sum(weight + n_words * per_word) AS score"))
-        .withColumn("odds", F.exp((F.col("score") - F.max("score").over(Window.partitionBy("text_no"))) * _UNIT))
-    )
-    confidence = F.round(1 / F.sum("odds"), 9).alias("confidence")
-    return scores.groupBy("text_no").agg(F.expr("max(struct(score, predicted)).predicted AS predicted"), confidence)
+def _best_labels(texts: DataFrame, model: DataFrame, store: Store) -> DataFrame:
+    """``(article_id, label, label_no, confidence)``, where ``label_no`` is that of the predicted label.
+
+    A frequent word has a weight for nearly every label, so joining the model to single texts would make a row per
+    text, word and label. Instead a word's weights go once to each block that has the word, and are added up there.
+    """
+    sizes = texts.groupBy("fold").agg(F.ceil(F.sum(F.size("features")) / WORDS_PER_BLOCK).alias("blocks"))
+    blocks = texts.join(F.broadcast(sizes), "fold").withColumn("block", F.pmod(F.xxhash64("text_no"), "blocks"))
+    keys = ["fold", "block"]
+    wanted = blocks.repartition(*keys).select(*keys, F.explode("features").alias("feature")).distinct()
+    weights = model.join(store(wanted, "wanted").hint("merge"), ["fold", "feature"])
+    paired = blocks.select(*keys, "article_id", "label", "features").groupBy(keys).cogroup(weights.groupBy(keys))
+    scored = texts.select("article_id", "label", "label_no", F.lit(None).cast("double").alias("confidence")).schema
+    return paired.applyInArrow(_score_block, scored).withColumn("confidence", F.round("confidence", 9))
+
+
+def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
+    """Each text's likeliest label, of tied ones the last, and its probability. Both are null without a model."""
+    best, confidence = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    if len(model):
+        model = model.sort_by("feature")
+        priors = model["weights"][0].values.sort("descending", by="label_no")
+        labels, prior, per_word = (field.to_numpy() for field in priors.flatten())
+        features = texts["features"].combine_chunks()
+        n_words = features.value_lengths().to_numpy() - 1.0
+        for part, scores in row_sums(features, model["feature"][1:], model["weights"][1:], labels):
+            scores += np.outer(n_words[part], per_word) + prior
+            best[part] = labels[scores.argmax(axis=1)]
+            confidence[part] = 1 / np.exp((scores - scores.max(axis=1, keepdims=True)) * _UNIT).sum(axis=1)
+    unknown = np.full(len(texts), not len(model))
+    scored = texts.select(["article_id", "label"]).append_column("label_no", pa.array(best, mask=unknown))
+    return scored.append_column("confidence", pa.array(confidence, mask=unknown))
