@@ -1,10 +1,13 @@
 """Scoring articles against many labels. The articles are made up for the test."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.functions.sparse import row_sums
 from broadsheet.reports import subjects
@@ -46,3 +49,29 @@ def test_row_sums_equal_the_dense_product_in_bounded_stretches(cells):
 
     assert np.array_equal(np.vstack([sums for _, sums in parts]), [matrix[keys].sum(axis=0) for keys in picks])
     assert all(len(sums) == len(picks[part]) and sums.size <= cells + 40 for part, sums in parts)
+
+
+def test_scoring_in_blocks_gives_the_predictions_of_plain_naive_bayes(spark, monkeypatch):
+    draw = random.Random(2)
+    labels = [f"tag{n % 7}" for n in range(210)] + [None] * 30
+    words = [{"", "the", *(f"w{draw.randrange(10 + n)}" for _ in range(n % 9))} for n in range(240)]
+    # Two labels with the same texts tie everywhere, and the later name wins.
+    labels, words = labels + ["twin b"] * 21 + ["twin a"] * 21, words + [{"", "twin"}] * 42
+    vocabulary = len(set().union(*(own for own, label in zip(words, labels) if label))) + 1
+    monkeypatch.setattr(subjects, "WORDS_PER_BLOCK", 100)
+    monkeypatch.setattr(subjects, "_fold", lambda _: F.expr("int(article_id) % 3 AS fold"))
+
+    def score(n: int, label: str) -> float:
+        taught = [own for m, own in enumerate(words) if labels[m] == label and m % 3 != n % 3]
+        counts = Counter(word for own in taught for word in own)
+        chances = [(counts[word] + 0.1) / (counts.total() + 0.1 * vocabulary) for word in words[n]]
+        return (len(taught) + 0.1) * math.prod(chances)
+
+    rows = [(str(n), label or "General", "", "", " ".join(words[n])) for n, label in enumerate(labels)]
+    found = {int(n): rest for n, *rest in tuples(subjects.predict_categories(spark.createDataFrame(rows, STAGED)))}
+
+    assert len(found) == len(rows)
+    for n, label in enumerate(labels):
+        scores = sorted((score(n, other), other) for other in set(labels) - {None})
+        confidence = scores[-1][0] / sum(value for value, _ in scores)
+        assert found[n] == [label, scores[-1][1], pytest.approx(confidence, abs=1e-4)]
