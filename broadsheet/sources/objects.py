@@ -26,11 +26,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.batches import BYTES_PER_BATCH, bounded_parts, limit_arrow_batches
 from broadsheet.operators.joins import union_all
 from broadsheet.session import materialize
 
 BYTES_PER_TASK = 128 << 20
-BYTES_PER_BATCH = 16 << 20
 ENTRIES_PER_BATCH = 10_000
 # Opening a file costs about as much as reading this many bytes of it.
 BYTES_PER_OPENING = 64 << 10
@@ -81,6 +81,9 @@ class ObjectFolder:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        limit_arrow_batches(self.spark)
+
     def list(self, prefix: str = "") -> Listing:
         """The files now in the folder ``prefix``, at any depth. Each level's folders are opened side by side."""
         folders = self.spark.sql("SELECT '' AS object_key, :path AS path, bigint(NULL) AS size_bytes", {"path": prefix})
@@ -204,7 +207,8 @@ def _as_text(content: Column) -> Column:
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns])
+        for part in bounded_parts(batch):
+            yield from zip(*[column.to_pylist() for column in part.columns])
 
 
 def _connect(root: str) -> tuple[fs.FileSystem, str]:
