@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,5 +75,5 @@ def _report(lake: Lake, problems: DataFrame) -> None:
         log.warning("Some files or times could not be read; see %s.", report.path)
 
 
-def _indented_array(records: Sequence[str]) -> str:
-    return json.dumps(list(map(json.loads, records)), indent=2, ensure_ascii=False)
+def _indented_array(records: Iterable[str]) -> Iterator[str]:
+    yield json.dumps(list(map(json.loads, records)), indent=2, ensure_ascii=False)

@@ -1,6 +1,6 @@
 """The Bronze store: raw article records in files that each hold one JSON array."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,12 @@ PLACE_KEYS = {"partition_no": "_topic_partition", "msg_offset": "_topic_offset"}
 RECORD = schema_of(ARTICLE, **dict.fromkeys(PLACE_KEYS.values(), TEXT))
 
 
-def json_array(records: Iterable[str]) -> str:
-    """The text of a Bronze file, from the JSON text of its records."""
-    return "[\n" + ",\n".join(records) + "\n]\n"
+def json_array(records: Iterable[str]) -> Iterator[str]:
+    """The text of a Bronze file, part by part, from the JSON text of its records."""
+    yield "[\n"
+    for place, record in enumerate(records):
+        yield ",\n" + record if place else record
+    yield "\n]\n"
 
 
 def silver_key(object_key: Column | str, prefix: str = PENDING) -> Column:

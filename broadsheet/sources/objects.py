@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -88,16 +88,16 @@ class ObjectFolder:
         """The files now in the folder ``prefix``, at any depth. Each level's folders are opened side by side."""
         folders = self.spark.sql("SELECT '' AS object_key, :path AS path, bigint(NULL) AS size_bytes", {"path": prefix})
         open_folders, tasks = partial(_open_folders, self.root), self.spark.sparkContext.defaultParallelism
-        levels, count, size, n_folders = [], 0, 0, 1
+        levels, n_files, size, n_folders = [], 0, 0, 1
         while n_folders:
             children = (folders.repartition(tasks) if levels else folders).mapInArrow(open_folders, _LISTING)
             entries = materialize(children.repartition(tasks, "path").mapInArrow(open_folders, _LISTING), "listing")
             levels, folders = [*levels, entries], entries.where(F.isnull("size_bytes"))
             found = entries.selectExpr("count(size_bytes)", "sum(size_bytes)", "count_if(size_bytes IS NULL)").first()
-            count, size, n_folders = count + found[0], size + (found[1] or 0), found[2]
+            n_files, size, n_folders = n_files + found[0], size + (found[1] or 0), found[2]
         files = union_all(levels).where(F.isnotnull("size_bytes"))
-        by_size = math.ceil((size + count * BYTES_PER_OPENING) / BYTES_PER_TASK)
-        return Listing(files, min(count, max(by_size, tasks)))
+        by_size = math.ceil((size + n_files * BYTES_PER_OPENING) / BYTES_PER_TASK)
+        return Listing(files, min(n_files, max(by_size, tasks)))
 
     def read(self, listing: Listing) -> DataFrame:
         """``(object_key, path, body)`` of the listed files that still exist. ``body`` is null unless it is UTF-8."""
@@ -134,19 +134,24 @@ class ObjectFolder:
         return files.select(key.alias("object_key"), _as_text(F.col("content")).alias("body"))
 
     def write(
-        self, pieces: DataFrame, render: Callable[[Sequence[str]], str] = "".join, unless_under: Sequence[str] = ()
+        self,
+        pieces: DataFrame,
+        render: Callable[[Iterable[str]], Iterable[str]] = iter,
+        unless_under: Sequence[str] = (),
     ) -> int:
         """Write one UTF-8 file per run of ``(key, text)`` rows with the same key; return the number of rows written.
 
+        ``render`` turns a file's texts into its parts, which are written as they come, so no file is held in memory.
         A file appears whole or not at all. It is skipped if it exists under one of the prefixes ``unless_under``.
         """
 
         def store(system: fs.FileSystem, base: str, rows: Iterator[tuple]) -> Iterator[int]:
             for key, group in groupby(rows, itemgetter(0)):
-                path, texts = path_of_key(key), [text for _, text in group]
+                path, taken = path_of_key(key), count()
                 if not any(system.get_file_info(f"{base}/{prefix}{path}").is_file for prefix in unless_under):
-                    _put(system, f"{base}/{path}", render(texts).encode())
-                    yield len(texts)
+                    texts = (text for (_, text), _ in zip(group, taken))
+                    _put(system, f"{base}/{path}", map(str.encode, render(texts)))
+                    yield next(taken)
 
         return self._sum_over_tasks(pieces, store)
 
@@ -161,7 +166,7 @@ class ObjectFolder:
                 source, target = f"{base}/{path}", f"{base}/{into}{path}"
                 if system.get_file_info(target).is_file and system.get_file_info(source).is_file:
                     earlier = _get(system, target)
-                    _put(system, f"{base}/{displaced}{path}.{hashlib.sha256(earlier).hexdigest()[:16]}", earlier)
+                    _put(system, f"{base}/{displaced}{path}.{hashlib.sha256(earlier).hexdigest()[:16]}", [earlier])
                 system.create_dir(posixpath.dirname(target))
                 # An overlapping run or an earlier attempt of this task may have moved it already.
                 with suppress(FileNotFoundError):
@@ -220,10 +225,10 @@ def _get(system: fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
-def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
+def _put(system: fs.FileSystem, path: str, content: Iterable[bytes]) -> None:
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
+    with system.open_output_stream(unfinished, compression=None, buffer_size=BYTES_PER_OPENING) as stream:
+        stream.writelines(content)
     system.move(unfinished, path)
