@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.batches import limit_arrow_batches
 from broadsheet.llm.corpus import row_key, whole_text
 from broadsheet.llm.word_end_codec import WordEndCodec
 from broadsheet.llm.words import SLICE_BYTES, map_slices
@@ -83,6 +84,7 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int, schema: s
 
         return vocabulary.apply(work, schema, values, size).alias("result")
 
+    limit_arrow_batches(docs.sparkSession)
     is_long = F.octet_length(whole_text()) > leaf_bytes
     whole = result(lambda codec, texts: codec.merge(codec.streams(texts)), whole_text(), SLICE_BYTES)
     short = docs.where(~is_long).select("doc_id", whole)

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.batches import limit_arrow_batches
 from broadsheet.llm.corpus import keep_rows, row_key, whole_text
 from broadsheet.llm.segments import BITMAP_LONGS, ShingleSets, Similarity
 from broadsheet.llm.shared_keys import PARCELS, distinguishable, parcels, shards_for, shared_keys
@@ -112,6 +113,7 @@ class _Index:
 
     @classmethod
     def build(cls, docs: DataFrame, similarity: Similarity, store: Store) -> "_Index":
+        limit_arrow_batches(docs.sparkSession)
         rows = docs.select(row_key(), whole_text()).withColumn("digest", F.unhex(F.sha2("text", 256)))
         measures = map_slices(partial(_measure, similarity), "n_shingles long, slack array<long>", F.col("text"))
         sets = store(rows.withColumn("measures", measures).select("key", "digest", "measures.*"), "sets")

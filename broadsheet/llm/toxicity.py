@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.batches import limit_arrow_batches
 from broadsheet.llm.clause_grammar import FUNCTION_WORDS, TRANSDUCERS, Grammar, Symbol
 from broadsheet.llm.corpus import labelled_sample, whole_text
 from broadsheet.llm.insult_lexicon import BUILT_IN_TERMS, learn_terms, matching_terms, tokens
@@ -43,6 +44,7 @@ def fit_toxicity(
 
     Null ids and labels teach nothing, and an id counts once. Without labels, the default model results.
     """
+    limit_arrow_batches(docs.sparkSession)
     with scratch_space(docs.sparkSession) as store:
         examples = store(labelled_sample(docs.select("doc_id", whole_text()), labels, label, most_rows), "examples")
         model = ToxicityModel(BUILT_IN_TERMS | learn_terms(examples))
@@ -58,6 +60,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     Null and empty texts match nothing and get the lowest score. Texts of any length are read whole, and of
     tied clauses the first is shown. Null ids and repeated rows pass through. No rows give no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     matched = docs.select("doc_id", _matches(model).alias("matches"))
     score = _probability(model, F.col("matches")).alias("score")
     return matched.select("doc_id", score, "matches.n_clauses", "matches.worst_clause")
@@ -65,6 +68,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score_toxicity` puts below ``threshold``, with all their columns."""
+    limit_arrow_batches(docs.sparkSession)
     matched = docs.select(F.struct("*").alias("row"), _matches(model).alias("matches"))
     return matched.where(_probability(model, F.col("matches")) < threshold).select("row.*")
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from broadsheet.batches import release_memory
+
 # Working arrays take some tens of bytes per byte of text, so this keeps them near 50 MB.
 SLICE_BYTES = 1 << 20
 
@@ -91,7 +93,8 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in the column ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+    yield from (batch[part] for batch in batches for part in slices(batch["text"], size))
+    release_memory()
 
 
 def map_slices(
@@ -100,7 +103,8 @@ def map_slices(
     """Apply an array function to a column without nulls, a bounded stretch at a time and once per row."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(batch[part]) for batch in batches for part in slices(batch, size))
+        yield from (compute(batch[part]) for batch in batches for part in slices(batch, size))
+        release_memory()
 
     # Spark copies a deterministic function into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
