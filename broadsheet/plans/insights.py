@@ -85,7 +85,7 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested category for every article. The accuracy on held-out articles is logged."""
-    predictions = subjects.predict_categories(_texts(spark, folder))
+    predictions = subjects.predict_categories(_staged(spark, folder))
     for overall in subjects.held_out_accuracy(predictions).where("label IS NULL").collect():
         log.info("Held-out accuracy is %.3f on %d articles.", overall.accuracy, overall.articles)
     return predictions
@@ -93,7 +93,7 @@ def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How far the suggested categories can be trusted: the held-out accuracy per category and overall."""
-    return subjects.held_out_accuracy(subjects.predict_categories(_texts(spark, folder)))
+    return subjects.held_out_accuracy(subjects.predict_categories(_staged(spark, folder)))
 
 
 def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.batches import limit_arrow_batches, release_memory
 from broadsheet.functions.sparse import row_sums
 from broadsheet.functions.text import null_if_empty
 from broadsheet.jobs.scrape import DEFAULT_CATEGORY
@@ -33,8 +34,11 @@ SMOOTHING = 0.1
 _UNIT = 1e-6
 # A feature that every text has. Its weights are the labels' priors.
 _ANY_TEXT = -1
-# Texts are scored in blocks of about this many words. A block gets only the weights of its own words.
-WORDS_PER_BLOCK = 500_000
+# Texts are scored in blocks of about this many words. A block gets only the weights of its own words, but those
+# of frequent words are most of the model, so small blocks would move more weights than words.
+WORDS_PER_BLOCK = 2_000_000
+# Blocks are laid out before the texts are split, so their words are estimated.
+_BYTES_PER_WORD = 6
 
 TOPICS = 12
 # A word must occur in this many texts to say anything about a topic.
@@ -69,14 +73,19 @@ def predict_categories(staged: DataFrame) -> DataFrame:
         "labels",
     )
     named = labels.select("category", F.col("category").alias("label"), "label_no")
-    hashed = F.array_distinct(F.transform(_words(_text()), lambda word: F.shiftrightunsigned(F.xxhash64(word), 1)))
-    features = F.array_append(hashed, _ANY_TEXT).alias("features")
-    texts = articles.select("article_id", "category", _fold(labels), features)
-
-    with scratch_space(staged.sparkSession) as store:
-        labelled = lookup(texts, named, ["category"], spread_by=["article_id"])
-        texts = store(labelled.withColumn("text_no", F.monotonically_increasing_id()), "texts")
-        best = _best_labels(texts, store(_naive_bayes(texts), "model"), store)
+    texts = articles.select("article_id", "category", _fold(labels), _text())
+    per_fold = _blocks_per_fold(texts)
+    block = F.pmod(F.hash("article_id", "text"), F.lit(per_fold)) * FOLDS + F.col("fold")
+    labelled = lookup(texts, named, ["category"], spread_by=["article_id"])
+    dealt = labelled.withColumn("block", block).repartitionById(per_fold * FOLDS, "block")
+    hashed = F.transform(_words(F.col("text")), lambda word: F.shiftrightunsigned(F.xxhash64(word), 1))
+    features = F.array_append(F.array_distinct(hashed), _ANY_TEXT).alias("features")
+    blocks = dealt.select("block", "fold", "article_id", "label", "label_no", features)
+
+    limit_arrow_batches(staged.sparkSession)
+    # The cache keeps each block in its partition, so learning and scoring shuffle no text again.
+    with scratch_space(staged.sparkSession) as store, cached(blocks) as blocks:
+        best = _best_labels(blocks, per_fold * FOLDS, store(_naive_bayes(blocks, store), "model"), store)
         names = broadcast_if_small(labels.select("label_no", F.col("category").alias("predicted")))
         predictions = best.join(names, "label_no", "left").select("article_id", "label", "predicted", "confidence")
         return materialize(predictions, "predictions")
@@ -158,62 +167,88 @@ def _fold(labels: DataFrame) -> Column:
     return F.when(group == lowest, 0).when(group == highest, 1).otherwise(others).cast("int").alias("fold")
 
 
-def _naive_bayes(texts: DataFrame) -> DataFrame:
-    """For each fold, the model that the other folds teach, as ``(fold, feature, weights)``.
+def _blocks_per_fold(texts: DataFrame) -> int:
+    """As many as the largest fold needs, and enough to give every core a block."""
+    sizes = texts.groupBy("fold").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    words = (sizes.agg(F.max("bytes")).first()[0] or 0) / _BYTES_PER_WORD
+    return math.ceil(max(words / WORDS_PER_BLOCK, texts.sparkSession.sparkContext.defaultParallelism / FOLDS))
 
-    ``weights`` lists ``(label_no, weight, per_word)`` only for the labels that have the feature. A weight is the
-    gain over a word that the label lacks. The cost of such a word is ``per_word``, on the row of ``_ANY_TEXT``.
+
+def _naive_bayes(texts: DataFrame, store: Store) -> DataFrame:
+    """For each fold, the model that the other folds teach, as ``(fold, feature, labels, weights, per_word)``.
+
+    ``labels`` and their ``weights`` list only the labels that have the feature. A weight is the gain over a word
+    that the label lacks. The costs of such a word are listed in ``per_word``, only on the row of ``_ANY_TEXT``.
     """
-    taught = _features_of(texts.where(F.isnotnull("label_no")))
+    taught = store(
+        _features_of(texts.where(F.isnotnull("label_no")))
+        .groupBy("fold", "label_no", "feature")
+        .agg(F.count("*").alias("texts"), F.sum("n_words").alias("n_words")),
+        "counts",
+    )
     other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
     counts = (
-        taught.groupBy("fold", "label_no", "feature")
-        .agg(F.count("*").alias("texts"), F.sum("n_words").alias("n_words"))
-        .withColumn("fold", other_folds)
+        taught.withColumn("fold", other_folds)
         .groupBy("fold", "feature", "label_no")
         .agg(F.sum("texts").alias("texts"), F.sum("n_words").alias("n_words"))
     )
     is_prior, vocabulary = F.col("feature") == _ANY_TEXT, taught.agg(F.count_distinct("feature")).scalar()
     weight = F.when(is_prior, F.log(F.col("texts") + SMOOTHING)).otherwise(F.log1p(F.col("texts") / SMOOTHING))
-    per_word = F.when(is_prior, -F.log(F.col("n_words") / SMOOTHING + vocabulary)).otherwise(0)
+    per_word = F.when(is_prior, -F.log(F.col("n_words") / SMOOTHING + vocabulary))
     in_units = {"weight": F.floor(weight / _UNIT).cast("int"), "per_word": F.floor(per_word / _UNIT).cast("int")}
-    weights = F.collect_list(F.struct("label_no", *in_units)).alias("weights")
-    return counts.withColumns(in_units).groupBy("fold", "feature").agg(weights)
+    entries = F.collect_list(F.struct("label_no", *in_units)).alias("entries")
+    listed = counts.withColumns(in_units).groupBy("fold", "feature").agg(entries)
+    # In a shuffle, lists of plain numbers take under a third of the room of one list of structs.
+    lists = {"labels": F.col("entries.label_no"), "weights": F.col("entries.weight")}
+    return listed.withColumns(lists | {"per_word": F.when(is_prior, F.col("entries.per_word"))}).drop("entries")
 
 
 def _features_of(texts: DataFrame) -> DataFrame:
     return texts.withColumn("n_words", F.size("features") - 1).withColumn("feature", F.explode("features"))
 
 
-def _best_labels(texts: DataFrame, model: DataFrame, store: Store) -> DataFrame:
+def _best_labels(blocks: DataFrame, n_blocks: int, model: DataFrame, store: Store) -> DataFrame:
     """``(article_id, label, label_no, confidence)``, where ``label_no`` is that of the predicted label.
 
     A frequent word has a weight for nearly every label, so joining the model to single texts would make a row per
     text, word and label. Instead a word's weights go once to each block that has the word, and are added up there.
     """
-    sizes = texts.groupBy("fold").agg(F.ceil(F.sum(F.size("features")) / WORDS_PER_BLOCK).alias("blocks"))
-    blocks = texts.join(F.broadcast(sizes), "fold").withColumn("block", F.pmod(F.xxhash64("text_no"), "blocks"))
-    keys = ["fold", "block"]
-    wanted = blocks.repartition(*keys).select(*keys, F.explode("features").alias("feature")).distinct()
-    weights = model.join(store(wanted, "wanted").hint("merge"), ["fold", "feature"])
-    paired = blocks.select(*keys, "article_id", "label", "features").groupBy(keys).cogroup(weights.groupBy(keys))
-    scored = texts.select("article_id", "label", "label_no", F.lit(None).cast("double").alias("confidence")).schema
+    wanted = blocks.select("block", "fold", F.explode("features").alias("feature")).distinct()
+    weights = model.join(store(wanted, "wanted").hint("merge"), ["fold", "feature"]).repartitionById(n_blocks, "block")
+    texts = blocks.select("block", "article_id", "label", "features")
+    paired = texts.groupBy("block").cogroup(weights.groupBy("block"))
+    scored = blocks.select("article_id", "label", "label_no", F.lit(None).cast("double").alias("confidence")).schema
     return paired.applyInArrow(_score_block, scored).withColumn("confidence", F.round("confidence", 9))
 
 
 def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
     """Each text's likeliest label, of tied ones the last, and its probability. Both are null without a model."""
-    best, confidence = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    best, confidence = pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.float64())
     if len(model):
-        model = model.sort_by("feature")
-        priors = model["weights"][0].values.sort("descending", by="label_no")
-        labels, prior, per_word = (field.to_numpy() for field in priors.flatten())
-        features = texts["features"].combine_chunks()
-        n_words = features.value_lengths().to_numpy() - 1.0
-        for part, scores in row_sums(features, model["feature"][1:], model["weights"][1:], labels):
-            scores += np.outer(n_words[part], per_word) + prior
-            best[part] = labels[scores.argmax(axis=1)]
-            confidence[part] = 1 / np.exp((scores - scores.max(axis=1, keepdims=True)) * _UNIT).sum(axis=1)
-    unknown = np.full(len(texts), not len(model))
-    scored = texts.select(["article_id", "label"]).append_column("label_no", pa.array(best, mask=unknown))
-    return scored.append_column("confidence", pa.array(confidence, mask=unknown))
+        best, confidence = _likeliest(texts["features"].combine_chunks(), model.sort_by("feature"))
+        release_memory()
+    return texts.select(["article_id", "label"]).append_column("label_no", best).append_column("confidence", confidence)
+
+
+def _likeliest(features: pa.ListArray, model: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """The label and the probability for each list of ``features``. The first row of ``model`` holds the priors."""
+    priors = pa.table({name: model[name][0].values for name in ("labels", "weights", "per_word")})
+    labels, prior, per_word = (column.to_numpy() for column in priors.sort_by([("labels", "descending")]).columns)
+    having, weights = (model[name].combine_chunks()[1:] for name in ("labels", "weights"))
+    entries = pa.StructArray.from_arrays([having.values, weights.values], ["label_no", "weight"])
+    rows = pa.chunked_array([pa.ListArray.from_arrays(having.offsets, entries)])
+    amounts = np.column_stack([features.value_lengths().to_numpy() - 1.0, np.ones(len(features))])
+    rates = np.array([per_word, prior], float)
+    # All labels this far behind the best add up to less than the last bit of the probability.
+    reach = math.log(len(labels) / np.finfo(float).epsneg) / _UNIT
+
+    best, confidence = np.zeros(len(features), np.int64), np.zeros(len(features))
+    for part, scores in row_sums(features, model["feature"][1:], rows, labels):
+        scores += amounts[part] @ rates
+        winners = scores.argmax(axis=1, keepdims=True)
+        scores -= np.take_along_axis(scores, winners, axis=1)
+        near = np.flatnonzero(scores > -reach)
+        firsts = np.searchsorted(near, np.arange(len(scores)) * len(labels))
+        best[part] = labels[winners[:, 0]]
+        confidence[part] = 1 / np.add.reduceat(np.exp(scores.take(near) * _UNIT), firsts)
+    return pa.array(best), pa.array(confidence)

@@ -35,6 +35,47 @@ def test_a_further_article_shuffles_less_than_a_byte_per_label(spark):
     assert cost(2 * step) - cost(step) < step * n_labels
 
 
+def test_the_words_of_an_article_are_shuffled_once(spark):
+    draw, n_words, step, bytes_per_word = random.Random(3), 500, 1000, 8
+    vocabulary = [f"w{n}" for n in range(20_000)]
+    taught = [(f"t{n}", f"tag{n % 2}", "", "", f"about tag{n % 2}") for n in range(60)]
+
+    def cost(n_articles: int) -> int:
+        texts = [" ".join(draw.sample(vocabulary, n_words)) for _ in range(n_articles)]
+        rows = taught + [(str(n), "General", "", "", text) for n, text in enumerate(texts)]
+        before = shuffled_bytes(spark)
+        assert subjects.predict_categories(spark.createDataFrame(rows, STAGED)).count() == len(rows)
+        return shuffled_bytes(spark) - before
+
+    assert cost(2 * step) - cost(step) < 1.4 * step * n_words * bytes_per_word
+
+
+def test_one_url_with_most_of_the_text_is_scored_in_many_blocks(spark, monkeypatch):
+    def block_size(texts: pa.Table, _: pa.Table) -> pa.Table:
+        scored = texts.select(["article_id", "label"]).append_column("label_no", pa.nulls(len(texts), pa.int64()))
+        return scored.append_column("confidence", pa.repeat(float(len(texts)), len(texts)))
+
+    monkeypatch.setattr(subjects, "WORDS_PER_BLOCK", 20_000)
+    monkeypatch.setattr(subjects, "_score_block", block_size)
+    live_page = " ".join(f"w{n:04}" for n in range(100))
+    rows = [(str(n), "Space", "live", "", live_page) for n in range(2000)]
+    rows += [(f"other{n}", "Games", "", "", "about games") for n in range(40)]
+
+    sizes = [size for (size,) in tuples(subjects.predict_categories(spark.createDataFrame(rows, STAGED)), "confidence")]
+
+    assert len(sizes) == len(rows) and max(sizes) < 1.3 * 20_000 / 100
+
+
+@pytest.mark.parametrize("value", [15_000_000, -(1 << 31)])
+def test_row_sums_may_exceed_the_type_of_the_values(value):
+    entries = [[(0, value), (1, 1)]] * 1000
+    rows = pa.chunked_array([entries], pa.list_(pa.struct({"at": pa.int64(), "value": pa.int32()})))
+
+    [(_, sums)] = row_sums(pa.array([list(range(1000)), [7]]), pa.chunked_array([range(1000)]), rows, np.arange(2))
+
+    assert sums.tolist() == [[1000 * value, 1000], [value, 1]]
+
+
 @pytest.mark.parametrize("cells", [1, 500, 1 << 19])
 def test_row_sums_equal_the_dense_product_in_bounded_stretches(cells):
     draw, matrix, columns = random.Random(1), np.zeros((400, 40), np.int64), np.arange(40)[::-1] << 33
