@@ -4,6 +4,7 @@ import json
 from functools import partial
 from unittest import mock
 
+import pytest
 from pyspark import TaskContext
 
 from broadsheet.jobs import clean, ingest, load, migrate, models, quality, runs, serve
@@ -15,7 +16,7 @@ from broadsheet.sources.objects import ObjectFolder
 from broadsheet.sources.table import Table
 from broadsheet.streaming import consumers
 from tests.awkward import feed, plain_items
-from tests.helpers import article, at, bronze_files, crashing_at, frame, put_bronze, rows_of, tuples
+from tests.helpers import article, at, bronze_files, crashing_at, frame, put_bronze, rows_of, settings, tuples
 
 
 def downloads(spark, kind, *run_ids, items=3):
@@ -154,6 +155,38 @@ def test_a_load_reads_only_new_silver_and_quarantines_each_record_once(lake):
     assert tuples(lake.quarantine().read(), "object_key", "pos", "reasons") == [("cleaned_news/2", 0, ["date_invalid"])]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_large_and_small_loads_treat_nulls_repeats_and_empty_input_alike(spark, lake, broadcast_limit):
+    def counts():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            return tuples(load.load_with_quarantine(lake).per_file(), "processed", "rejected", "inserted", "skipped")
+
+    assert counts() == []
+    add_silver(lake, "all bad", article(None), article("a", title=None))
+    assert counts() == [(2, 2, 0, 0)]
+    add_silver(lake, "all good", article("a", title="kept"))
+    assert counts() == [(1, 0, 1, 0)]
+    odd = [article("a"), article("", date=None, content=None), article("b", title="first"), article("b"), article(None)]
+    for _ in range(2):
+        add_silver(lake, "twice", *odd)
+    assert counts() == [(10, 2, 2, 6)]
+    assert counts() == []
+
+    assert tuples(lake.gold().read(), "id", "title") == [("", "Title "), ("a", "kept"), ("b", "first")]
+    assert tuples(lake.quarantine().read(), "reasons") == [(["id_null"],)] * 3 + [(["title_null"],)]
+
+
+def test_a_load_leaves_the_session_as_it_was(spark, lake):
+    add_silver(lake, "1", article("a"), article(None))
+    before, java_io = spark.conf.getAll, spark._jvm.java.io
+
+    loaded = load.load_with_quarantine(lake)
+
+    assert spark.conf.getAll == before and loaded.verdicts.sparkSession is spark
+    # Some of Spark's fitted models take their session along to the executors.
+    java_io.ObjectOutputStream(java_io.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
+
+
 def test_every_loaded_file_is_reported_once_despite_a_crash_or_an_overlap(lake):
     add_silver(lake, "1", article("a"), article("a"), article(None))
     with crashing_at(Table, "append", writes_to("load_reports")):

@@ -114,3 +114,27 @@ def test_a_load_checks_each_record_once_and_shuffles_only_the_winners_content(sp
     assert sum("date_invalid" in step for step in steps) == 1
     [insert] = [step for step in steps if "processed_by" in step and "content" in inputs_of([step], "Aggregate")]
     assert insert.index(") BroadcastHashJoin") < insert.index(") Exchange")
+
+
+def parts_of_verdicts_read(plans):
+    """The partition filter of each scan of stored verdicts."""
+    return sorted(re.findall(r"PartitionFilters: .*?((?:NOT )?good)#\d+\]", "\n".join(plans)))
+
+
+def test_a_large_load_reads_each_verdict_and_each_winner_once(spark, data_dir):
+    lake = Lake.sandbox(Snapshot(spark, str(data_dir / "sf0.001")), "silver_articles", "articles_gold")
+    only_writes = mock.patch.object(type(spark.range(0)), "collect", side_effect=AssertionError("a pass of its own"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_of_writes() as steps, only_writes:
+        load.load_with_quarantine(lake)
+
+    assert parts_of_verdicts_read(steps) == ["NOT good", "good"]
+
+
+def test_a_small_load_narrows_golds_ids_without_shuffling_them(spark, data_dir):
+    lake = Lake.sandbox(Snapshot(spark, str(data_dir / "sf0.001")), "silver_articles", "articles_gold")
+
+    with plans_of_writes() as steps:
+        load.load_with_quarantine(lake)
+
+    assert sum("BroadcastHashJoin LeftSemi" in step for step in steps) == 1
