license_scan: split texts into words for less CPU

Symptom: The licence scan took 445 CPU seconds a GB, nearly all in the JVM.
Evidence: The pass that only counts key words cost as much as the one that matches templates (110 and 114 s). Both lower-case each character through a map and run a pattern of four negated ranges once per word.
Fix: Signs become spaces and the text is cut at spaces; all-ASCII texts use the built-in lower. The words, and so the index and the matches, are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4876 -> 1446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 57 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 245 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,9 @@ def whole_text() -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # ``translate`` looks up every character in a map. Where all are ASCII, ``lower`` does the same for far less.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -10,6 +10,7 @@ Only key words are indexed, and a match must have them all, so the index loses n
 as the catalogue and travels inside the plan; the scan itself shuffles nothing.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -25,6 +26,8 @@ from broadsheet.llm.license_templates import TEMPLATES, WORD, Template
 INDEXED_WORDS = 3
 # A proposal is one number: the template's, then 32 bits of start. The start is raised, as it may be negative.
 _START_BIAS = 1 << 20
+# All that parts words, except the space. Java tests listed characters with one lookup, but ranges one after another.
+_SIGNS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(f" |{WORD}", chr(code).lower()))
 
 # From a word to the proposals that it makes if it stands at position 0.
 Postings = Mapping[str, list[int]]
@@ -38,7 +41,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, le
     Matches may overlap. Null and empty texts have no words and no matches, and texts of any length are
     scanned whole. Rows are independent, so null ids and repeated rows pass through. No rows give no rows.
     """
-    words = docs.select("doc_id", once(F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0)).alias("words"))
+    words = docs.select("doc_id", once(_split_words(lower_ascii(whole_text()))).alias("words"))
     index = rare_word_index(templates, _document_frequencies(words, templates))
     starts = _agreed_starts(F.col("words"), index)
     checked = F.transform(starts, lambda start: _verify(F.col("words"), start, templates))
@@ -67,6 +70,12 @@ def rare_word_index(templates: Sequence[Template], frequencies: Mapping[str, int
     return index
 
 
+def _split_words(text: Column) -> Column:
+    """Every ``WORD`` of a lower-cased text. Cutting at spaces spares a pattern match for each word."""
+    spaced = F.regexp_replace(text, f"[{_SIGNS}][ {_SIGNS}]*", " ")
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _document_frequencies(words: DataFrame, templates: Sequence[Template]) -> dict[str, int]:
     key_words = sorted({word for template in templates for _, phrase in template.key_phrases() for word in phrase})
     found = words.select(F.explode(F.array_intersect("words", F.lit(key_words))).alias("word"))

@@ -33,6 +33,27 @@ def test_names_are_found_at_every_place(spark):
     assert found == Counter((doc_id, *brute_force(text)) for doc_id, text in rows)
 
 
+def test_only_ascii_signs_part_words_and_only_ascii_letters_lose_their_case(spark):
+    # Made-up texts. Unicode would lower-case the Kelvin sign, U+212A, to a plain k.
+    between = [*map(chr, range(256)), "\u0130", "\u2028", "\u212a", "😀"]
+    rows = [*ODD_ROWS, *enumerate(f"{sign} MIT{sign}License  {sign * 2}CC {sign} by{sign}" for sign in between)]
+    custom = [Template("accent", "[Été libre]"), Template("plain", "[kopimi]")]
+    cased = documents(spark, list(enumerate(["ÉTé LIBRE", "été libre", "KOPIMI", "\u212aopimi"])))
+
+    scanned = scan_licenses(documents(spark, rows), BASE_NAMES).collect()
+
+    found = Counter((row.doc_id, row.n_words, tuple((hit.start, hit.label) for hit in row.matches)) for row in scanned)
+    assert found == Counter((doc_id, *brute_force(text)) for doc_id, text in rows)
+    assert [len(row.matches) for row in sorted(scan_licenses(cased, custom).collect())] == [1, 0, 1, 0]
+
+
+def test_a_text_is_split_once_and_without_a_pattern_match_per_word(spark):
+    plan = plan_of(scan_licenses(documents(spark, [(1, "MIT License")])))
+
+    assert "regexp_extract_all" not in plan
+    assert plan.count("split(") == 1
+
+
 def test_notices_may_be_reworded_but_need_their_key_phrases_in_place(spark):
     plain = [re.sub(r"[][]", "", template.wording) for template in NOTICES]
     texts = [
