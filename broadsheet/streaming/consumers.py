@@ -13,7 +13,7 @@ from broadsheet.functions.json import add_members
 from broadsheet.jobs import clean, load
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import LOG_PLACE, SILVER_TABLE
-from broadsheet.session import cached, scratch_space, session_with
+from broadsheet.session import Totals, cached, scratch_space, session_with
 from broadsheet.sources import bronze, topic
 from broadsheet.sources.files import Location
 from broadsheet.sources.lake import Lake
@@ -97,10 +97,12 @@ def _inbox(lake: Lake) -> Table:
 def _insert_inbox(lake: Lake) -> None:
     gold, quarantine, inbox = lake.gold(), lake.quarantine(), _inbox(lake)
     records, done = inbox.read(gold.marks.get(_TAKEN, 0), with_commit=True), {_TAKEN: inbox.version}
+    totals = Totals(records=F.count("*"), span=F.struct(F.min("partition_no"), F.max("partition_no")))
     with scratch_space(lake.spark) as store:
-        verdicts = store(load.verdicts_on(records), "verdicts")
-        if not (spans := list(_partition_spans(verdicts))):
+        verdicts = store(load.verdicts_on(records), "verdicts", split_by="good", totals=totals)
+        if not totals["records"]:
             return
+        spans = list(_partition_spans(verdicts, totals["records"], totals["span"]))
         quarantine.append(load.bad_records(verdicts.where(F.col("commit") > quarantine.marks.get(_TAKEN, 0))), done)
         for span in spans:
             parts = [rows.where(F.col("partition_no").between(*span)).drop("commit") for rows in (records, verdicts)]
@@ -108,8 +110,14 @@ def _insert_inbox(lake: Lake) -> None:
     inbox.replace(records.limit(0))
 
 
-def _partition_spans(records: DataFrame) -> Iterator[tuple[int, int]]:
-    """The topic's partitions in order, as ranges of about ``RECORDS_PER_INSERT`` records."""
+def _partition_spans(records: DataFrame, total: int, whole: tuple[int, int]) -> Iterator[tuple[int, int]]:
+    """The ``whole`` range of the topic's partitions in order, as ranges of about ``RECORDS_PER_INSERT`` records.
+
+    The ``records`` are read only if their ``total`` is too large for one range.
+    """
+    if total <= RECORDS_PER_INSERT:
+        yield whole
+        return
     sizes = sorted(records.groupBy("partition_no").count().collect())
     starts = accumulate((count for _, count in sizes), initial=0)
     for _, span in groupby(zip(sizes, starts), lambda pair: pair[1] // RECORDS_PER_INSERT):

@@ -11,6 +11,7 @@ from broadsheet.cli import plans_by_name
 from broadsheet.jobs import load
 from broadsheet.sources.lake import Lake
 from broadsheet.sources.snapshot import Snapshot
+from broadsheet.streaming import consumers
 from tests.helpers import plan_of, settings
 
 
@@ -138,3 +139,14 @@ def test_a_small_load_narrows_golds_ids_without_shuffling_them(spark, data_dir):
         load.load_with_quarantine(lake)
 
     assert sum("BroadcastHashJoin LeftSemi" in step for step in steps) == 1
+
+
+def test_the_stream_to_gold_reads_each_verdict_once(spark, data_dir):
+    snapshot = Snapshot(spark, str(data_dir / "sf0.001"))
+    lake = Lake.sandbox(snapshot, "articles_gold")
+    only_writes = mock.patch.object(type(spark.range(0)), "collect", side_effect=AssertionError("a pass of its own"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_of_writes() as steps, only_writes:
+        consumers.stream_to_gold(lake, snapshot.stream("topic_messages"))
+
+    assert parts_of_verdicts_read(steps) == ["NOT good", "good"]

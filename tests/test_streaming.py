@@ -114,6 +114,19 @@ def test_the_stream_to_gold_inserts_each_id_once_over_all_batches(lake):
     assert tuples(lake.dead_letters().read(), "msg_offset", "reason") == [(3, "not_object")]
 
 
+def test_the_stream_to_gold_takes_runs_without_articles_without_good_ones_and_with_redeliveries(lake):
+    consumers.stream_to_gold(lake, send(lake, message(0, 0, None, key=None)))
+    assert lake.gold().version == lake.quarantine().version == 0
+    consumers.stream_to_gold(lake, send(lake, message(0, 1, article(None)), message(0, 2, {})))
+    twice = message(7, 0, article("a", date=None, content=None))
+
+    consumers.stream_to_gold(lake, send(lake, message(9, 0, article("a")), twice, twice, message(2, 4, article(""))))
+
+    assert tuples(lake.gold().read(), "id", "partition_no") == [("", 2), ("a", 7)]
+    assert tuples(lake.quarantine().read(), "reasons") == [(["id_null"],), (["id_null", "title_null"],)]
+    assert tuples(lake.dead_letters().read(), "reason") == [("null_value",)]
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 3])
 def test_a_backlog_gives_the_same_gold_and_bronze_however_it_is_cut(spark, lake, monkeypatch, files_per_batch):
     monkeypatch.setattr(consumers, "RECORDS_PER_INSERT", files_per_batch * 2)
